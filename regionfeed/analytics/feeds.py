@@ -14,6 +14,7 @@ from regionfeed.operators.pages import (
     HTTP_ERROR,
     NO_RESPONSE,
     decode_pages,
+    decode_pages_as,
     distinct_pages,
     fetch_outcomes,
     find_stops,
@@ -29,14 +30,13 @@ from regionfeed.scratch import materialize
 
 def judge_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per fetch: where and why it stopped, how many records it gave, and whether it is complete."""
-    outcomes = fetch_outcomes(materialize(summarize_pages(decode_pages(pages), page_size)))
-    return outcomes.select(*FETCH_KEY, "stop_reason", "stop_page", "n_records", "n_pages_ignored", "is_complete")
+    return fetch_outcomes(materialize(summarize_pages(decode_pages(pages, fields=()), page_size)))
 
 
 def audit_fetch_counts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Check each complete fetch for records lost or doubled because the feed moved between pages."""
     serial_numbers = F.array_compact(F.col("records.sn"))
-    summaries = materialize(summarize_pages(decode_pages(pages), page_size, sns=serial_numbers))
+    summaries = materialize(summarize_pages(decode_pages(pages, ["sn"]), page_size, sns=serial_numbers))
     complete = find_stops(summaries).where(F.col("stop_reason") == COMPLETE)
     stops = lookup_table(complete.select(*FETCH_KEY, "last_page", F.col("total_count").alias("last_total")))
     read = summaries.join(stops, list(FETCH_KEY)).where(is_read())
@@ -65,7 +65,7 @@ def daily_health(pages: DataFrame) -> DataFrame:
     """Per day of fetching: the requests made, and how many failed in which way."""
     kinds = [NO_RESPONSE, HTTP_ERROR, BAD_PAYLOAD, "bad_body"]
     failure = F.coalesce("fault", F.when(~F.col("has_list"), kinds[-1]))
-    judged = decode_pages(pages).select(
+    judged = decode_pages(pages, fields=()).select(
         *PAGE_KEY, F.col("fetched_at").cast("date").alias("fetch_day"), failure.alias("failure")
     )
     return judged.distinct().groupBy("fetch_day").agg(
@@ -98,7 +98,7 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     A record is filed under the comparison that its poll ends and the one that it starts, so one
     aggregate sees both sides. Only digests of the records are shuffled.
     """
-    stops = find_stops(summarize_pages(decode_pages(pages), page_size))
+    stops = find_stops(summarize_pages(decode_pages(pages, fields=()), page_size))
     complete = materialize(stops.where(F.col("stop_reason") == COMPLETE).select(*FETCH_KEY, "last_page"))
     polls = in_group_order(complete, LISTING_KEY, ["fetch_id"], carry=["fetch_id"]).where(F.col("n_rows") > 1)
     neighbours = [F.col("previous.fetch_id").alias("earlier"), F.col("following.fetch_id").alias("later")]
@@ -129,7 +129,7 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
 
 def field_drift(pages: DataFrame) -> DataFrame:
     """The keys and value types that the records really have; ``expected`` marks the fixed schema's."""
-    decoded = decode_pages(distinct_pages(pages), record_shape=MapType(StringType(), VariantType()))
+    decoded = decode_pages_as(distinct_pages(pages), MapType(StringType(), VariantType()))
     records = decoded.select(*LISTING_KEY, F.explode_outer("records").alias("record"))
     fields = records.select(*LISTING_KEY, F.explode("record").alias("field_name", "value"))
     per_feed = fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"), *LISTING_KEY).count()

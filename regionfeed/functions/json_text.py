@@ -80,3 +80,11 @@ def escape_json(document: Column) -> Column:
     """Compact JSON text as it appears between the quotes of a JSON string."""
     doubled = F.replace(document, F.lit("\\"), F.lit("\\\\"))
     return F.replace(doubled, F.lit('"'), F.lit('\\"'))
+
+
+def unescape_json(text: Column) -> Column:
+    """The inverse of :func:`escape_json`."""
+    # JSON text holds no raw control character, so one can stand in for the escaped backslashes.
+    stand_in = F.lit("\x01")
+    unquoted = F.replace(F.replace(text, F.lit("\\\\"), stand_in), F.lit('\\"'), F.lit('"'))
+    return F.replace(unquoted, stand_in, F.lit("\\"))

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from regionfeed.functions.json_text import parse_object
+from regionfeed.functions.json_text import json_type, parse_object, parse_value
 from regionfeed.functions.messages import with_json_keys
+from regionfeed.functions.times import as_column
 from regionfeed.schema import JSON_MESSAGE, MESSAGE, REGION_PAIR
 
 OMIT_NULLS = {"ignoreNullFields": "true"}
@@ -51,16 +52,26 @@ def wrap_line(json_data: Column) -> Column:
     return F.to_json(F.struct(json_data.alias("json_data")), OMIT_NULLS)
 
 
-def decode_timeline(line: Column | str, wrapped: bool = True) -> Column:
-    """A snapshot line as ``(primary_region, secondary_region, messages)``.
+def decode_timeline(line: Column | str) -> Column:
+    """A snapshot line of any origin as ``(primary_region, secondary_region, messages)``.
 
-    Null if either layer is not a JSON object. ``messages`` is null if ``data`` is no list,
+    Null unless both layers are JSON objects and ``json_data`` is a string.
+    ``messages`` is null if ``data`` is no list,
     and holds null for each element that is no object.
     """
-    json_data = parse_object(line, _WRAPPER)["json_data"] if wrapped else line
+    line = as_column(line)
+    # The parser would also turn an object into text. Only unusual lines need checking for that.
+    outer_type = json_type(F.try_variant_get(parse_value(line), "$.json_data", "variant"))
+    is_text = F.when(line.startswith(LineFormat().opening), True).otherwise(outer_type == "string")
+    json_data = F.when(is_text, parse_object(line, _WRAPPER)["json_data"])
     return parse_object(json_data, _JSON_TIMELINE).cast(_TIMELINE)
 
 
+def decode_own_timeline(json_data: Column) -> Column:
+    """The inverse of :func:`encode_timeline`. It is faster, and fails the job on damaged text."""
+    return F.from_json(json_data, _JSON_TIMELINE, {"mode": "FAILFAST"}).cast(_TIMELINE)
+
+
 def rows_to_json(timelines: DataFrame) -> DataFrame:
     """Add each timeline's JSON text, ``json_data``, and its snapshot line, ``wrapped_line``."""
     encoded = timelines.withColumn("json_data", encode_timeline())

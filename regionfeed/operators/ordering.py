@@ -31,7 +31,7 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     """
     return checkpoint(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(_shuffle_partitions(rows), *order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
         .withColumn(ROW, F.monotonically_increasing_id())
@@ -44,15 +44,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     These are the largest groups, at most four per shuffle partition, so that no other can
     exceed a quarter of a partition's fair share. Small groups are never hot.
     """
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    partitions = int(
-        conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or conf.get("spark.sql.shuffle.partitions")
-    )
+    min_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+    most_groups = _HOT_GROUPS_PER_PARTITION * _shuffle_partitions(rows)
     sizes = rows.groupBy(_fingerprint(keys).alias("group")).count()
     largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count"), "group")
-    return [row.group for row in largest.limit(_HOT_GROUPS_PER_PARTITION * partitions).collect()]
+    return [row.group for row in largest.limit(most_groups).collect()]
 
 
 def in_group_order(
@@ -72,11 +68,53 @@ def in_group_order(
     hot = find_hot_groups(rows, keys) if hot is None else hot
     if not hot:
         return _order_whole_groups(rows, keys, order, carry)
-    is_hot = _fingerprint(keys).isin(hot)
+    is_hot = _is_hot(keys, hot)
     ordinary = _order_whole_groups(rows.where(~is_hot), keys, order, carry)
     return ordinary.unionByName(_order_sliced_groups(rows.where(is_hot), keys, order, carry))
 
 
+def collect_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Per group of ``keys``, the list ``name`` of its non-null ``value``s, ascending by ``order``.
+
+    A hot group's slices are sorted and listed in parallel, and only put end to end in one task.
+    The list itself must still fit in a row.
+    """
+
+    def in_order(entry: Column) -> Column:
+        return F.sort_array(F.collect_list(entry))[value]
+
+    hot = find_hot_groups(rows, keys)
+    ordinary = rows.where(~_is_hot(keys, hot)) if hot else rows
+    entry = F.when(F.col(value).isNotNull(), F.struct(*dict.fromkeys([*order, value])))
+    # Partial lists would not shrink the shuffle, so rows are shuffled first and listed once.
+    lists = ordinary.repartition(*keys).groupBy(*keys).agg(in_order(entry).alias(name))
+    if not hot:
+        return lists
+    sliced = _slice(rows.where(_is_hot(keys, hot)), keys, order)
+    entry = F.when(F.col(value).isNotNull(), F.struct(ROW, value))
+    parts = sliced.groupBy(*keys, _SLICE).agg(in_order(entry).alias(value))
+    joined = F.flatten(in_order(F.struct(_SLICE, value)))
+    return lists.unionByName(parts.groupBy(*keys).agg(joined.alias(name)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    """Asked for by number, so that repetitive rows, which compress well, are not merged again."""
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_hot(keys: Sequence[str], hot: list[int]) -> Column:
+    return _fingerprint(keys).isin(hot)
+
+
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = sort_into_slices(rows, [*keys, *order])
+    return in_order.withColumn(_SLICE, F.shiftright(ROW, _ROW_BITS_PER_SLICE))
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     # A collision only makes an ordinary group take the route of the hot ones.
     return F.xxhash64(*keys)
@@ -97,13 +135,13 @@ def _order_whole_groups(
 def _order_sliced_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
-    in_order = sort_into_slices(rows, [*keys, *order])
-    sliced = in_order.withColumn(_SLICE, F.shiftright(ROW, _ROW_BITS_PER_SLICE))
+    sliced = _slice(rows, keys, order)
     cuts = lookup_table(_describe_cuts(sliced, keys, carry))
     joined = join_null_safe(sliced, cuts, [*keys, _SLICE])
 
     added = {"pos": F.col("_before") + F.col(ROW) - F.col("_first_row") + 1, "n_rows": F.col("_total")}
     if carry:
+        joined = joined.repartition(_shuffle_partitions(rows), *keys, _SLICE)
         within = Window.partitionBy(*keys, _SLICE).orderBy(ROW)
         added["previous"] = F.coalesce(F.lag(F.struct(*carry)).over(within), "_previous")
         added["following"] = F.coalesce(F.lead(F.struct(*carry)).over(within), "_following")

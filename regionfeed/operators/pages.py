@@ -5,24 +5,16 @@ first page that is missing, failed, without a body, without a total count, or th
 total count. Only the last of these makes it *complete*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from regionfeed.functions.json_text import is_null_value, parse_object, parse_value
 from regionfeed.operators.relational import evaluate_once, lookup_table, newest
-from regionfeed.schema import (
-    ALERT,
-    ALERT_FIELDS,
-    FETCH_KEY,
-    JSON_ALERT,
-    LISTING_KEY,
-    PAGE_KEY,
-    PAGE_SIZE,
-)
+from regionfeed.schema import ALERT_FIELDS, FETCH_KEY, LISTING_KEY, PAGE_KEY, PAGE_SIZE
 
 COMPLETE = "complete"
 NO_TOTAL = "no_total"
@@ -43,17 +35,27 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_KEY))
 
 
-def decode_pages(pages: DataFrame, record_shape: DataType = JSON_ALERT) -> DataFrame:
+def decode_pages(pages: DataFrame, fields: Sequence[str] = ALERT_FIELDS) -> DataFrame:
     """Parse each response once and add what it says.
 
     - ``fault``: why the page failed, or null for a good page
     - ``total_count``: the length of the whole listing, if the page gives one
     - ``has_body``, ``has_list``: whether ``body`` is non-null, and whether it is a list
-    - ``records``: the objects in a good page's list, as ``record_shape``; never null
+    - ``records``: the objects in a good page's list; never null
+
+    The parser skips all but the alert ``fields`` asked for, which halves its work for a count.
     """
-    shape = StructType(
-        [StructField("totalCount", VariantType()), StructField("body", ArrayType(record_shape))]
-    )
+
+    def record_with(names: Iterable[str]) -> StructType:
+        return StructType([StructField(name, StringType()) for name in names])
+
+    decoded = decode_pages_as(pages, record_with(map(str.upper, fields)))
+    return decoded.withColumn("records", F.col("records").cast(ArrayType(record_with(fields))))
+
+
+def decode_pages_as(pages: DataFrame, record_shape: DataType) -> DataFrame:
+    """:func:`decode_pages` with the records in any shape, such as a map of all their keys."""
+    shape = StructType().add("totalCount", VariantType()).add("body", ArrayType(record_shape))
     answered = F.when(F.col("status") == 200, parse_object("payload", shape))
     parsed = evaluate_once(pages, "_envelope", answered)
 
@@ -65,17 +67,17 @@ def decode_pages(pages: DataFrame, record_shape: DataType = JSON_ALERT) -> DataF
         .when(F.col("status") != 200, HTTP_ERROR)
         .when(envelope.isNull() | ~(is_null_value(total) | is_integer), BAD_PAYLOAD)
     )
+    # Only the rare page without a list is parsed again, to see if its body is something else.
     other_body = ~is_null_value(F.try_variant_get(parse_value("payload"), "$.body", "variant"))
-    objects = F.filter(body, lambda record: record.isNotNull())
+    has_body = F.when(body.isNotNull(), True).when(envelope.isNull(), False).otherwise(other_body)
     no_records = F.array().cast(ArrayType(record_shape))
-    records = F.coalesce(F.when(fault.isNull(), objects), no_records)
     return parsed.withColumns(
         {
             "fault": fault,
             "total_count": F.when(is_integer, total.cast("long")),
-            "has_body": body.isNotNull() | (envelope.isNotNull() & other_body),
+            "has_body": has_body,
             "has_list": body.isNotNull(),
-            "records": records.cast(ArrayType(ALERT)) if record_shape == JSON_ALERT else records,
+            "records": F.coalesce(F.when(fault.isNull(), F.array_compact(body)), no_records),
         }
     ).drop("_envelope")
 
@@ -118,29 +120,35 @@ def summarize_pages(decoded: DataFrame, page_size: int = PAGE_SIZE, **measures:
     ).distinct()
 
 
-def find_stops(summaries: DataFrame) -> DataFrame:
+def find_stops(summaries: DataFrame, flag: str | None = None) -> DataFrame:
     """Per fetch: ``stop_page``, ``stop_reason``, that page's ``total_count``, and ``last_page``.
 
-    ``last_page`` is the last page whose records count. Every page also calls for the next one
-    and for page 1; a page that is called for but absent is a stop like any other. Two
-    aggregates then find the first stop, however many pages a fetch has.
+    ``last_page`` is the last page whose records count. A boolean column ``flag`` of the pages
+    becomes one of the fetches, true if it holds for any page that counts.
+
+    Every page also calls for the next one and for page 1; a page that is called for but absent
+    is a stop like any other. Two aggregates then find the first stop, however long a fetch is.
     """
     page_no = F.col("page_no").cast("long")
+    flagged = (F.col(flag) if flag else F.lit(False)).alias("flagged")
     slots = summaries.select(
         *FETCH_KEY,
-        "stop_reason",
-        "total_count",
-        F.posexplode(F.array(page_no, page_no + 1, F.lit(1))).alias("role", "stop_page"),
-    ).where(F.col("stop_page") >= 1)
-    own = F.when(F.col("role") == 0, F.struct("stop_reason", "total_count"))
-    pages = slots.groupBy(*FETCH_KEY, "stop_page").agg(F.max(own).alias("page"))
-    reason = F.when(F.col("page").isNull(), MISSING_PAGE).otherwise(F.col("page.stop_reason"))
-    stop = F.struct(F.col("stop_page").cast("int").alias("stop_page"), reason.alias("stop_reason"), "page.total_count")
-    first = pages.groupBy(*FETCH_KEY).agg(F.min(F.when(reason.isNotNull(), stop)).alias("stop"))
-    own_records_count = F.col("stop_reason").isin(COMPLETE, NO_TOTAL)
-    return first.select(*FETCH_KEY, "stop.*").withColumn(
-        "last_page", F.col("stop_page") - F.when(own_records_count, 0).otherwise(1)
+        F.struct("stop_reason", "total_count", flagged).alias("page"),
+        F.posexplode(F.array(page_no, page_no + 1, F.lit(1))).alias("role", "slot"),
+    ).where(F.col("slot") >= 1)
+    page, slot = F.col("page"), F.col("slot")
+    pages = slots.groupBy(*FETCH_KEY, "slot").agg(F.max(F.when(F.col("role") == 0, page)).alias("page"))
+
+    reason = F.when(page.isNull(), MISSING_PAGE).otherwise(page["stop_reason"])
+    stop = F.struct(slot.cast("int").alias("stop_page"), reason.alias("stop_reason"), "page.total_count")
+    fetches = pages.groupBy(*FETCH_KEY).agg(
+        F.min(F.when(reason.isNotNull(), stop)).alias("stop"),
+        F.min(F.when(page["flagged"], slot)).alias("first_flagged"),
     )
+    own_records_count = F.col("stop.stop_reason").isin(COMPLETE, NO_TOTAL)
+    last_page = F.col("stop.stop_page") - F.when(own_records_count, 0).otherwise(1)
+    flags = [F.coalesce(F.col("first_flagged") <= last_page, F.lit(False)).alias(flag)] if flag else []
+    return fetches.select(*FETCH_KEY, "stop.*", last_page.alias("last_page"), *flags)
 
 
 def is_read() -> Column:
@@ -148,18 +156,16 @@ def is_read() -> Column:
     return F.col("page_no").between(1, F.col("last_page"))
 
 
-def fetch_outcomes(summaries: DataFrame, **measures: Column) -> DataFrame:
-    """Per fetch: its stop, ``n_records``, ``n_pages_ignored``, ``is_complete`` and ``measures``.
+def fetch_outcomes(summaries: DataFrame) -> DataFrame:
+    """Per fetch: its stop, ``n_records``, ``n_pages_ignored`` and ``is_complete``.
 
-    ``measures`` are aggregates over the fetch's page summaries; :func:`is_read` tells which
-    of the pages count. ``summaries`` is read twice, so save it first.
+    ``summaries`` is read twice, so save it first.
     """
-    stops = lookup_table(find_stops(summaries).withColumnRenamed("total_count", "last_total"))
-    pages = summaries.drop("stop_reason").join(stops, list(FETCH_KEY))
-    outcomes = pages.groupBy(*stops.columns).agg(
+    stops = lookup_table(find_stops(summaries).drop("total_count"))
+    pages = summaries.select(*PAGE_KEY, "n_records").join(stops, list(FETCH_KEY))
+    outcomes = pages.groupBy(*FETCH_KEY, "stop_reason", "stop_page").agg(
         F.sum(F.when(is_read(), F.col("n_records")).otherwise(0)).alias("n_records"),
         F.count_if(F.col("page_no") > F.col("stop_page")).alias("n_pages_ignored"),
-        *(measure.alias(name) for name, measure in measures.items()),
     )
     return outcomes.withColumn("is_complete", F.col("stop_reason") == COMPLETE)
 
@@ -184,7 +190,7 @@ def cut_pages(
     """
     if on_error not in ("fail", "partial"):
         raise ValueError(f"on_error must be 'fail' or 'partial', not {on_error!r}")
-    stops = lookup_table(find_stops(summarize_pages(decode_pages(pages), page_size)))
+    stops = lookup_table(find_stops(summarize_pages(decode_pages(pages, fields=()), page_size)))
     if on_error == "fail":
         raise_for_failed_fetches(stops)
     kept = pages_read(pages, stops.select(*FETCH_KEY, "last_page", "stop_reason"))

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from regionfeed.functions.json_text import parse_exactly
-from regionfeed.functions.regions import recipient_pieces
 from regionfeed.functions.times import parse_time
 from regionfeed.operators.relational import evaluate_once
 from regionfeed.schema import ALERT_FIELDS, JSON_ALERT, RECIPIENTS
 
-REJECTING_PROBLEMS = ("bad_time", "no_recipient")
-
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:
     """Add the alert fields of each ``raw_line``, and its ``outcome``.
@@ -60,8 +57,9 @@ def check_records(landed: DataFrame) -> DataFrame:
     """
     require_alert_fields(landed)
     created_at = parse_time("crt_dt")
-    no_recipient = _is_blank(F.translate(RECIPIENTS, ",", " "))
-    empty_key = F.exists(recipient_pieces(), lambda piece: piece.rlike(r"\A(?:\z| |[^ ]* (?:\z| ))"))
+    no_recipient = F.coalesce(F.btrim(RECIPIENTS, F.lit(" ,")), F.lit("")) == ""
+    # A piece that is empty, starts with a space, or has nothing after its first space.
+    empty_key = F.trim(RECIPIENTS).rlike(r"(?:\A|,)(?:[^ ,]+ )?(?:[ ,]|\z)")
     checks = {
         "bad_time": created_at.isNull(),
         "no_recipient": no_recipient,
@@ -71,8 +69,8 @@ def check_records(landed: DataFrame) -> DataFrame:
         "future_time": created_at > F.col("landed_at"),
     }
     problems = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
-    accepted = ~F.arrays_overlap("problems", F.lit(list(REJECTING_PROBLEMS)))
-    return evaluate_once(landed, "problems", problems).withColumn("accepted", accepted)
+    accepted = ~(checks["bad_time"] | checks["no_recipient"])
+    return landed.withColumns({"problems": problems, "accepted": accepted})
 
 
 def _is_blank(text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Small relational steps that stay safe when one key holds much of a table."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,18 +63,19 @@ def fields_differ(left: str, right: str, fields: Sequence[str]) -> Column:
     return ~reduce(Column.__and__, [F.col(left)[name].eqNullSafe(F.col(right)[name]) for name in fields])
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows``, which should be cheap to read, are small enough to broadcast."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return (rows.agg(size).first()[0] or 0) <= BROADCAST_BYTES
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` with a broadcast hint if their measured size allows it.
+    """``rows``, which should be cheap to read, with a broadcast hint if their measured size allows it.
 
     Beyond that size the join shuffles, and adaptive execution splits its skewed partitions.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if rows.agg(_size_in_bytes(rows)).first()[0] <= BROADCAST_BYTES else rows
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute ``rows`` once, and tell whether they turned out small enough to broadcast."""
+    written = Observation()
+    saved = materialize(rows.observe(written, _size_in_bytes(rows).alias("bytes")))
+    return saved, written.get["bytes"] <= BROADCAST_BYTES
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -82,7 +84,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Saving it also lets adaptive execution split a hot key of the other side, which it cannot
     do when the join reads straight from an aggregate.
     """
-    return broadcast_if_small(materialize(rows))
+    saved, is_small = materialize_and_measure(rows)
+    return F.broadcast(saved) if is_small else saved
+
+
+def _size_in_bytes(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
 
 
 def join_null_safe(
@@ -108,7 +115,7 @@ def on_dates(rows: DataFrame, dates: Sequence[str] | None, column: str = "start_
 
 def date_rows(spark: SparkSession, dates: Sequence[str], column: str) -> DataFrame:
     """A table with one row per date key."""
-    keys = F.lit(list(dates)).cast("array<string>")
+    keys = F.from_json(F.lit(json.dumps(list(dates))), "array<string>")
     return spark.range(1, numPartitions=1).select(F.explode(keys).alias(column))
 
 

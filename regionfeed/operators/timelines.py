@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import message_struct, ranked_messages
 from regionfeed.functions.times import AFTER_ALL_TIMES, time_rank
-from regionfeed.operators.ordering import in_group_order
+from regionfeed.operators.ordering import collect_in_order, in_group_order
 from regionfeed.operators.relational import evaluate_once, join_null_safe
 from regionfeed.schema import MESSAGE_FIELDS, REGION_PAIR
 
@@ -28,9 +28,7 @@ def collect_by_region(deliveries: DataFrame, keys: Sequence[str] = REGION_PAIR)
     No time is parsed; :func:`sort_timeline` puts the lists in time order.
     """
     packed = pack_message(deliveries.select(*keys, *MESSAGE_FIELDS))
-    # Partial lists would not shrink the shuffle, so rows are shuffled first and collected once.
-    grouped = packed.repartition(*keys).groupBy(*keys)
-    return grouped.agg(F.sort_array(F.collect_list("message")).alias("messages"))
+    return collect_in_order(packed, keys, ["message"], "message", name="messages")
 
 
 def order_regions(timelines: DataFrame, keys: Sequence[str] = REGION_PAIR) -> DataFrame:
@@ -99,9 +97,9 @@ def page_timelines(deliveries: DataFrame, page_size: int, keys: Sequence[str] =
 
 def merge_chunks(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the lists that share ``keys`` into one in time order, without null elements."""
-    listed = chunks.select(*keys, F.array_compact("messages").alias("messages"))
-    merged = listed.groupBy(*keys).agg(F.flatten(F.collect_list("messages")).alias("messages"))
-    return sort_timeline(merged, on_bad_time="last").drop("n_invalid")
+    listed = chunks.select(*keys, F.explode_outer("messages").alias("message"))
+    ranked = listed.withColumn("rank", time_rank("message.crt_dt"))
+    return collect_in_order(ranked, keys, ["rank", "message"], "message", name="messages")
 
 
 def region_tree(timelines: DataFrame, within: Sequence[str] = ()) -> DataFrame:

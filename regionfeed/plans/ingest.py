@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regionfeed.operators.merges import FETCH_ORDER, merge_alerts, merge_entries
 from regionfeed.operators.pages import unpack_pages
-from regionfeed.operators.records import check_records, parse_record_lines, require_alert_fields
+from regionfeed.operators.records import check_records, parse_record_lines
 from regionfeed.operators.relational import newest
 from regionfeed.operators.timelines import number_timelines
 from regionfeed.schema import ALERT_FIELDS, MESSAGE_FIELDS, PAGE_KEY, REGION_PAIR
@@ -34,12 +34,9 @@ def validate_records(landed: DataFrame, storage: Storage) -> DataFrame:
 
     Returns both tables' rows.
     """
-    require_alert_fields(landed)
-    accepted = F.col("accepted")
-    # A record's copies share its verdict, so each table removes the repeats of its own share.
-    checked = check_records(landed)
-    clean = Table(storage.child("clean")).replace(checked.where(accepted).dropDuplicates(["record_id"]))
-    rejected = Table(storage.child("quarantine")).replace(checked.where(~accepted).dropDuplicates(["record_id"]))
+    checked = check_records(landed.distinct())
+    clean = Table(storage.child("clean")).replace(checked.where("accepted"))
+    rejected = Table(storage.child("quarantine")).replace(checked.where(~F.col("accepted")))
     return clean.unionByName(rejected)
 
 

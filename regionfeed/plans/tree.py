@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionfeed.functions.messages import message_struct
 from regionfeed.functions.times import time_rank
 from regionfeed.operators.encoding import tree_to_json
+from regionfeed.operators.ordering import collect_in_order
 from regionfeed.operators.pages import (
     decode_pages,
     failed_pages,
@@ -19,7 +19,7 @@ from regionfeed.operators.pages import (
 )
 from regionfeed.operators.regions import explode_regions, region_paths
 from regionfeed.operators.relational import broadcast_if_small, distinct_values, lookup_table, on_dates
-from regionfeed.operators.timelines import region_tree
+from regionfeed.operators.timelines import pack_message, region_tree
 from regionfeed.schema import PAGE_SIZE, REGION_PAIR
 from regionfeed.scratch import materialize
 from regionfeed.sinks.snapshot_files import DATE, replace_date_folders
@@ -37,11 +37,11 @@ def run_region_trees(
     the table ``failed_pages``. Returns the documents with ``n_deliveries`` and ``date_total``.
     """
     pages = on_dates(pages, dates)
-    summaries = materialize(summarize_pages(decode_pages(pages), page_size))
+    summaries = materialize(summarize_pages(decode_pages(pages, fields=()), page_size))
     Table(storage.child("failed_pages")).replace(failed_pages(summaries))
 
     used = lookup_table(latest_fetches(find_stops(summaries)))
-    deliveries = region_paths(explode_regions(unpack_pages(pages_read(pages, used))))
+    deliveries = region_paths(explode_regions(materialize(unpack_pages(pages_read(pages, used)))))
     tree = region_tree(_timelines_in_feed_order(deliveries), within=["start_date"])
     documents = materialize(tree_to_json(tree).withColumnRenamed("n_messages", "n_deliveries"))
     lines = documents.select(F.col("start_date").alias(DATE), "tree_json")
@@ -54,7 +54,6 @@ def run_region_trees(
 
 
 def _timelines_in_feed_order(deliveries: DataFrame) -> DataFrame:
-    keys = ["start_date", *REGION_PAIR]
-    entry = F.struct(time_rank("crt_dt"), "feed_id", "page_no", "pos", message_struct().alias("message"))
-    grouped = deliveries.select(*keys, entry.alias("entry")).repartition(*keys).groupBy(*keys)
-    return grouped.agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages"))
+    keys, order = ["start_date", *REGION_PAIR], ["rank", "feed_id", "page_no", "pos"]
+    ranked = pack_message(deliveries.withColumn("rank", time_rank("crt_dt")))
+    return collect_in_order(ranked.select(*keys, *order, "message"), keys, order, "message", name="messages")

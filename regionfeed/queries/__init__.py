@@ -5,3 +5,34 @@ new folder under ``spark.checkpoint.dir`` and return what they wrote; call the f
 wrap to choose the folder and other settings. ``sql/`` states most results a second time in plain
 DuckDB SQL, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from regionfeed.queries import (
+    archive,
+    feeds,
+    landings,
+    models,
+    publishing,
+    reports,
+    streams,
+    timelines,
+)
+
+_QUERIES = {
+    name: function
+    for module in (archive, feeds, landings, models, publishing, reports, streams, timelines)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def query_names() -> list[str]:
+    return sorted(_QUERIES)
+
+
+def find_query(name: str) -> Callable[..., DataFrame]:
+    return _QUERIES[name]

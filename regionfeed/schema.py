@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -91,6 +92,17 @@ LINKS = _struct(
 )
 FEED_LINKS = StructType([StructField("feed_id", LongType()), *LINKS.fields])
 DISTRICTS = _struct(district_id=LongType(), **_texts(REGION_PAIR), population=LongType())
+FEED_STATUS = _struct(
+    feed_id=LongType(),
+    start_date=StringType(),
+    n_fetches=LongType(),
+    n_complete=LongType(),
+    latest_fetch_id=LongType(),
+    last_complete_fetch_id=LongType(),
+    total_count=LongType(),
+    n_incomplete_since=LongType(),
+    needs_refetch=BooleanType(),
+)
 NOTIFICATIONS = _struct(sn=StringType(), district_id=LongType(), **_texts(REGION_PAIR))
 
 TABLES = {

@@ -44,6 +44,12 @@ class Table:
     def exists(self) -> bool:
         return bool(self.storage.list(_COMMITS))
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Let readers find an empty table until the first rows are written."""
+        base = self._last_commit()
+        if base.schema is None:
+            self._commit(base, schema, {})
+
     def read(
         self, partitions: Collection[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -85,7 +91,7 @@ class Table:
         touched = [_WHOLE_TABLE]
         if self.partition_by:
             touched = distinct_values(self._with_partition(changes), self.partition_by)
-        if touched or not self.exists():
+        if touched:
             stored = self.read(touched, changes.schema)
             self.replace_partitions(combine(stored, changes), touched)
 

@@ -27,9 +27,9 @@ class Storage:
         for key, value in self.options.items():
             self._conf.set(key, value)
         self._fs = self._path_class(self.root).getFileSystem(self._conf)
-        if self._fs.getClass().getSimpleName().endswith("LocalFileSystem") and (
-            self._fs.getChildFileSystems()
-        ):
+        self._copy_bytes = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        self._is_local = self._fs.getUri().getScheme() == "file"
+        if self._is_local and self._fs.getChildFileSystems():
             # Skip the checksum side files, which could not be swapped with their file.
             self._fs = self._fs.getChildFileSystems()[0]
 
@@ -80,7 +80,7 @@ class Storage:
         """Make a finished file the new content of ``target``, which is never seen half-written."""
         origin, destination = self._locate(source), self._locate(target)
         self._fs.mkdirs(destination.getParent())
-        if self._fs.getUri().getScheme() == "file" or not self.exists(target):
+        if self._is_local or not self.exists(target):
             if not self._fs.rename(origin, destination):
                 raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")
             return
@@ -89,22 +89,25 @@ class Storage:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(origin, destination, mode)
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join files into a new one in the same folder.
+    def concatenate(self, parts: Sequence[str], target: str, ending: str = "") -> None:
+        """Join files, and a short ``ending``, into a new file in the same folder.
 
         HDFS only relinks the blocks. Stores without that operation stream the bytes.
         """
         destination = self._locate(target)
-        sources = [self._locate(part) for part in parts]
-        if sources and self._fs.hasPathCapability(destination, _CONCAT_CAPABILITY):
+        if parts and self._can_relink(destination):
             self.write_text(target, "")
-            self._fs.concat(destination, self._array(self._path_class, sources))
+            if ending:
+                parts = [*parts, f"{target}.ending"]
+                self.write_text(parts[-1], ending)
+            sources = self._array(self._path_class, [self._locate(part) for part in parts])
+            self._fs.concat(destination, sources)
             return
-        copy = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
         with closing(self._fs.create(destination, False)) as output:
-            for source in sources:
-                with closing(self._fs.open(source)) as part:
-                    copy(part, output, _COPY_BUFFER_BYTES, False)
+            for part in parts:
+                with closing(self._fs.open(self._locate(part))) as source:
+                    self._copy_bytes(source, output, _COPY_BUFFER_BYTES, False)
+            output.write(bytearray(ending.encode()))
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -116,6 +119,9 @@ class Storage:
         finally:
             self._fs.delete(self._locate(name), True)
 
+    def _can_relink(self, path) -> bool:
+        return not self._is_local and self._fs.hasPathCapability(path, _CONCAT_CAPABILITY)
+
     def _locate(self, name: str):
         return self._path_class(self.path(name))
 

@@ -28,6 +28,7 @@ def keep_latest_per_region(landed: DataFrame, board: Table, schedule: Schedule)
     candidates = once_per_address(timed).select("address", *shown, *LANDING_ORDER)
     latest = newest(candidates, ["address"], ["created_at", "sn", *LANDING_ORDER])
     changes = latest.select(*pair_of("address"), *shown)
+    board.create_if_missing(changes.schema)
     return for_each_batch(changes, lambda batch: board.upsert(batch, REGION_PAIR), schedule, "board")
 
 
@@ -51,6 +52,7 @@ def keep_window_counts(
     totals = first_seen(sightings).groupBy(*keys).agg(
         F.count_if(~F.col("as_urgent")).alias("n_alerts"), F.count_if("as_urgent").alias("n_urgent")
     )
+    counts.create_if_missing(totals.schema)
     return for_each_batch(totals, lambda batch: counts.upsert(batch, keys), schedule, "window_counts")
 
 

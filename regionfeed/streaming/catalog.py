@@ -22,6 +22,7 @@ def keep_catalog(updates: DataFrame, catalog: Table, schedule: Schedule, seed: D
     """
     if seed is not None and not catalog.exists():
         catalog.replace(seed)
+    catalog.create_if_missing(updates.schema)
 
     def merge(batch: DataFrame) -> None:
         catalog.merge(batch, lambda stored, writes: upsert_catalog(stored, writes).drop("action"))

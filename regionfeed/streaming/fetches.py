@@ -4,8 +4,6 @@ Each batch's pages are added to a log, and the feeds and dates that it touches a
 from that log. Repeats count once when the log is read, so a replayed batch does no harm.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +20,7 @@ from regionfeed.operators.pages import (
 )
 from regionfeed.operators.relational import distinct_values, lookup_table, on_dates
 from regionfeed.plans.daily import publish_records
-from regionfeed.schema import FETCH_KEY, LISTING_KEY, PAGE_KEY, PAGE_SIZE
+from regionfeed.schema import ALERT_FIELDS, FEED_STATUS, FETCH_KEY, LISTING_KEY, PAGE_KEY, PAGE_SIZE
 from regionfeed.scratch import materialize
 from regionfeed.sinks.snapshot_store import SnapshotStore, new_run_id
 from regionfeed.sinks.table import Table
@@ -43,9 +41,11 @@ def track_freshness(
     def update(batch: DataFrame) -> None:
         logged = _log_pages(batch, storage)
         touched = logged.join(lookup_table(batch.select(*LISTING_KEY).distinct()), list(LISTING_KEY), "semi")
-        status.upsert(materialize(feed_freshness(materialize(find_stops(touched)))), LISTING_KEY)
+        status.upsert(feed_freshness(materialize(find_stops(touched))), LISTING_KEY)
 
-    return for_each_batch(_judge_pages(pages, page_size), update, schedule, "freshness")
+    judged = _judge_pages(pages, page_size, with_records=False)
+    status.create_if_missing(FEED_STATUS)
+    return for_each_batch(judged, update, schedule, "freshness")
 
 
 def refresh_snapshots(
@@ -68,15 +68,17 @@ def refresh_snapshots(
             publish_records(explode_records(read), dates, store, new_run_id())
             published.upsert(on_dates(winners, dates), LISTING_KEY)
 
-    return for_each_batch(_judge_pages(pages, page_size, ["records"]), refresh, schedule, "refresh")
+    return for_each_batch(_judge_pages(pages, page_size, with_records=True), refresh, schedule, "refresh")
 
 
 def _by_month(storage: Storage) -> Table:
     return Table(storage, partition_by="month", partition_value=F.substring("start_date", 1, 6))
 
 
-def _judge_pages(pages: DataFrame, page_size: int, keep: Sequence[str] = ()) -> DataFrame:
-    return decode_pages(pages).select(*PAGE_KEY, stop_reason(page_size).alias("stop_reason"), "total_count", *keep)
+def _judge_pages(pages: DataFrame, page_size: int, with_records: bool) -> DataFrame:
+    decoded = decode_pages(pages, ALERT_FIELDS if with_records else ())
+    judged = [*PAGE_KEY, stop_reason(page_size).alias("stop_reason"), "total_count"]
+    return decoded.select(*judged, *(["records"] if with_records else []))
 
 
 def _log_pages(batch: DataFrame, storage: Storage) -> DataFrame:

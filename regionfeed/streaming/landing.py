@@ -32,7 +32,7 @@ def land_records(
 
 def quarantine_failed_pages(pages: DataFrame, storage: Storage, schedule: Schedule) -> StreamingQuery:
     """Append each failed response, with its status, payload and ``fault``, to ``failed_pages``."""
-    failed = decode_pages(pages).where(F.col("fault").isNotNull())
+    failed = decode_pages(pages, fields=()).where(F.col("fault").isNotNull())
     return append_to(failed.select(*API_PAGES.names, "fault"), storage, schedule, FAILED_PAGES)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionfeed.functions.messages import alert_identity
+from regionfeed.functions.text import digest
 from regionfeed.functions.times import date_key, parse_time
 from regionfeed.operators.regions import deliveries
 from regionfeed.operators.relational import distinct_values, newest, on_dates
@@ -45,9 +46,10 @@ def _apply_changes(changes: DataFrame, store: SnapshotStore) -> None:
     current = changes.where(F.col(DATE).isNotNull()).select("identity", DATE, *ALERT_FIELDS)
     stored = table.read(distinct_values(changes, F.explode("days")), current.schema)
 
-    replaced = stored.join(changes, "identity", "semi")
-    differences = replaced.unionByName(current).groupBy(*current.columns).count().where(F.col("count") == 1)
-    dates = distinct_values(differences, DATE)
+    filing = ["identity", DATE, digest(*ALERT_FIELDS).alias("content")]
+    replaced = stored.select(*filing).join(changes, "identity", "semi")
+    filings = replaced.union(current.select(*filing)).groupBy(*replaced.columns).count()
+    dates = distinct_values(filings.where(F.col("count") == 1), DATE)
     if not dates:
         return
     kept = stored.join(changes, "identity", "anti")
