@@ -10,7 +10,7 @@ from regionfeed.functions.times import date_key, parse_date_key, to_seconds
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.regions import once_per_primary
 
-# 2**14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
+# 2**14 registers of a byte: 16 KB per sketch at most, with a standard error of 0.8%.
 _HLL_PRECISION = 14
 # A percentile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 10_000

@@ -1,37 +1,24 @@
-"""The daily job as deployed: live feeds in, snapshots to an object store, links to a key-value store."""
-
-from collections.abc import Callable
+"""The daily job as deployed: from live feeds to published snapshots and their links."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from regionfeed.plans.daily import run_guarded_daily
 from regionfeed.scratch import scratch_scope
-from regionfeed.sinks.key_value import ItemWriter, sync_catalog
 from regionfeed.sinks.snapshot_store import SnapshotStore, new_run_id
 from regionfeed.sources.feed import scan_listings
 from regionfeed.sources.feed_client import FeedClient
 
 
 def run_live(
-    listings: DataFrame,
-    client: FeedClient,
-    store: SnapshotStore,
-    open_writer: Callable[[], ItemWriter] | None = None,
-    run_id: int | None = None,
+    listings: DataFrame, client: FeedClient, store: SnapshotStore, run_id: int | None = None
 ) -> DataFrame:
-    """Fetch the listings ``(feed_id, url, start_date)``, publish their dates and announce the links.
-
-    A broken fetch never replaces a good snapshot, and a link is announced only after its file
-    is in place. Credentials stay with what needs them: the service key with ``client``, storage
-    keys with ``store``, and the key-value store's with ``open_writer``.
+    """Fetch the listings ``(feed_id, url, start_date)`` and publish their dates.
 
-    Returns the run's summary, one row per date.
+    A date for which no feed answers completely keeps its earlier snapshot. Credentials stay with
+    what needs them: the service key with ``client``, and those of the object store and the
+    key-value store with ``store``. Returns the run's summary, one row per date.
     """
     run_id = new_run_id() if run_id is None else run_id
     with scratch_scope(store.spark):
         pages = scan_listings(listings, client, fetch_id=run_id)
-        summary = run_guarded_daily(pages, store, run_id=run_id, page_size=client.page_size)
-    if open_writer:
-        sync_catalog(store.catalog().where(F.col("run_id") == run_id), open_writer, ["snapshot_date"])
-    return summary
+        return run_guarded_daily(pages, store, run_id=run_id, page_size=client.page_size)

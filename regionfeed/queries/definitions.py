@@ -5,24 +5,19 @@
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_SQL = files(__package__) / "sql"
+_SQL = Path(__file__).parent / "sql"
 
 
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement per query name."""
-    views = _read_folder(_SQL / "views")
-    return {name: _with_views(text, views) for name, text in _read_folder(_SQL).items()}
+    return {name: with_views(statement) for name, statement in _read_folder(_SQL).items()}
 
 
-def _read_folder(folder) -> dict[str, str]:
-    entries = sorted((entry for entry in folder.iterdir() if entry.is_file()), key=lambda e: e.name)
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
-
-
-def _with_views(statement: str, views: dict[str, str]) -> str:
-    needed: dict[str, str] = {}
+def with_views(statement: str) -> str:
+    """``statement`` with the views that it uses, directly or not, defined in front of it."""
+    views, needed = _read_folder(_SQL / "views"), {}
 
     def add_views_of(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
@@ -35,3 +30,7 @@ def _with_views(statement: str, views: dict[str, str]) -> str:
         return statement
     prelude = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return f"WITH {prelude}\nSELECT * FROM (\n{statement})"
+
+
+def _read_folder(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in sorted(folder.glob("*.sql"))}

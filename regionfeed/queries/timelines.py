@@ -12,6 +12,7 @@ from regionfeed.operators.timelines import (
     merge_chunks,
     number_regions,
     number_timelines,
+    order_regions,
     page_timelines,
     region_tree,
     sort_timeline,
@@ -58,6 +59,13 @@ def collect_region_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.select(*keys, "region_no", "messages")
 
 
+def daily_region_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run date's snapshot would hold, as a nested table in the order of its lines."""
+    keys = ["start_date", *REGION_PAIR]
+    timelines = collect_by_region(deliveries(load_table(spark, data_dir, "alerts")), keys)
+    return order_regions(sort_timeline(timelines, on_bad_time="last"), keys)
+
+
 def sort_stored_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored list in time order, with invalid times last."""
     return sort_timeline(load_table(spark, data_dir, "timeline_chunks"), on_bad_time="last")

@@ -37,12 +37,16 @@ def scan_paged_api(
     **client_settings,
 ) -> DataFrame:
     """Fetch one feed's listings of ``start_dates``; ``client_settings`` go to :class:`FeedClient`."""
-    listings = date_rows(spark, start_dates, "start_date").withColumns(
-        {"feed_id": F.lit(feed_id), "url": F.lit(url)}
-    )
+    listings = listings_of(spark, url, start_dates, feed_id)
     return scan_listings(listings, FeedClient(service_key, **client_settings))
 
 
+def listings_of(spark: SparkSession, url: str, start_dates: Sequence[str], feed_id: int = 0) -> DataFrame:
+    """What to ask of one feed, in the form that :func:`scan_listings` takes."""
+    dates = date_rows(spark, start_dates, "start_date")
+    return dates.withColumns({"feed_id": F.lit(feed_id), "url": F.lit(url)})
+
+
 def scan_listings(listings: DataFrame, client: FeedClient, fetch_id: int | None = None) -> DataFrame:
     """Fetch every listing ``(feed_id, url, start_date)`` until its total count is covered.
 

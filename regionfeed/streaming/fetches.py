@@ -59,14 +59,20 @@ def refresh_snapshots(
     published = _by_month(store.storage.child("published_fetches"))
 
     def refresh(batch: DataFrame) -> None:
-        logged = _log_pages(batch, store.storage)
+        # Only such pages can be part of a complete fetch; the others may as well be missing.
+        sound = batch.where(F.coalesce("stop_reason", F.lit(COMPLETE)) == COMPLETE)
+        logged = _log_pages(sound, store.storage)
         winners = lookup_table(latest_fetches(find_stops(logged).where(F.col("stop_reason") == COMPLETE)))
         newer = winners.join(published.read(schema=winners.schema), list(FETCH_KEY), "anti")
         dates = distinct_values(newer, "start_date")
-        if dates:
-            read = pages_read(on_dates(logged, dates).select(*PAGE_KEY, "records"), winners)
-            publish_records(explode_records(read), dates, store, new_run_id())
-            published.upsert(on_dates(winners, dates), LISTING_KEY)
+        if not dates:
+            return
+        used = on_dates(winners, dates)
+        # The plain bound lets Parquet skip the files of all the polls that have been superseded.
+        is_recent = F.col("fetch_id") >= used.agg(F.min("fetch_id")).first()[0]
+        read = pages_read(on_dates(logged, dates).where(is_recent).select(*PAGE_KEY, "records"), used)
+        publish_records(explode_records(read), dates, store, new_run_id())
+        published.upsert(used, LISTING_KEY)
 
     return for_each_batch(_judge_pages(pages, page_size, with_records=True), refresh, schedule, "refresh")
 

@@ -14,10 +14,11 @@ from regionfeed.schema import ALERT
 from regionfeed.sources.feed import read_listings, scan_listings, scan_paged_api
 from regionfeed.sources.feed_client import FeedClient
 from regionfeed.sources.polling import Poller, ScriptedClock, WallClock, poll_paged_api
+from regionfeed.streaming.fetches import refresh_snapshots
 from regionfeed.streaming.landing import ALERTS, land_records
 from regionfeed.streaming.runtime import Schedule, drain, read_appended
 from tests.fakes import SERVICE_KEY, URL, FakeFeed, FileClock
-from tests.support import DAY, NOON, alert, column, envelope, frame, rows
+from tests.support import DAY, NOON, alert, column, envelope, frame, published, rows
 
 TEN_MINUTES = timedelta(minutes=10)
 
@@ -121,6 +122,19 @@ def test_a_scripted_clock_polls_each_new_tick_once():
     assert polled_ticks(ScriptedClock(moments), after=NOON) == [NOON + TEN_MINUTES, NOON + 4 * TEN_MINUTES]
 
 
+def test_polls_keep_todays_snapshot_current(spark, store, tmp_path):
+    feed = FakeFeed([alert("1", landed_at=NOON), alert("2", landed_at=NOON + TEN_MINUTES)])
+    clock = FileClock(tmp_path / "now")
+    clock.set(NOON)
+    pages = poll_paged_api(spark, URL, feed.client(), clock=clock)
+    query = refresh_snapshots(pages, store, Schedule(str(tmp_path / "checkpoint"), "0 seconds"))
+    query.processAllAvailable()
+    first_version = published(store)
+    clock.set(NOON + TEN_MINUTES)
+    drain(query)
+    assert (first_version, published(store)) == ([("A", "B", ["1"])], [("A", "B", ["1", "2"])])
+
+
 def test_polling_moves_on_at_midnight_and_never_makes_up_for_downtime(spark, storage, tmp_path):
     midnight = datetime(2025, 9, 2)
     early = [alert(f"early-{n:02}", landed_at=NOON) for n in range(70)]

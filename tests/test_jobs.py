@@ -17,6 +17,7 @@ from regionfeed.plans.live import run_live
 from regionfeed.plans.tree import run_region_trees
 from regionfeed.schema import ALERT_FIELDS, FEED_LINKS, LINKS, SNAPSHOT_LINES, TIMELINE_CHUNKS
 from regionfeed.sinks.key_value import FolderWriter, read_folder_items
+from regionfeed.sinks.snapshot_store import SnapshotStore
 from regionfeed.sinks.table import Table
 from regionfeed.sources.records import load_records, read_record_lines
 from tests.fakes import URL, FakeFeed
@@ -96,11 +97,12 @@ def test_a_backfill_resumes_without_redoing_finished_dates(spark, store, monkeyp
     assert rows(store.read_line_index(), "snapshot_date", "sns") == [(date, (date,)) for date in dates[1:]]
 
 
-def test_the_live_job_announces_links_to_files_that_exist(spark, store, tmp_path):
+def test_the_live_job_announces_links_to_files_that_exist(spark, tmp_path):
     feed = FakeFeed([alert(f"{n:02}", at(-n)) for n in range(40)])
     listings = frame(spark, "feed_id long, url string, start_date string", [(1, URL, DAY)])
     items = str(tmp_path / "items")
-    run_live(listings, feed.client(page_size=7), store, partial(FolderWriter, items), run_id=5)
+    store = SnapshotStore(spark, str(tmp_path / "bucket"), BASE_URL, open_writer=partial(FolderWriter, items))
+    run_live(listings, feed.client(page_size=7), store, run_id=5)
     assert rows(read_folder_items(spark, items, LINKS), "link", "run_id") == [(f"{BASE_URL}/data/{DAY}/file.json", 5)]
     assert published(store) == [("A", "B", [a["sn"] for a in reversed(feed.alerts)])]
 
