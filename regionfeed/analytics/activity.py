@@ -38,7 +38,9 @@ def search_messages(landed: DataFrame, terms: Sequence[str]) -> DataFrame:
     hits = F.array(*(count_occurrences("text", term) for term in terms))
     # Texts are searched before the newest version is chosen, so only the counts are shuffled.
     alerts = current_alerts(composed.withColumn("hits", hits), "hits", RECIPIENTS)
-    found = F.array_compact(F.array(*(F.when(F.col("hits")[i] > 0, term) for i, term in enumerate(terms))))
+    found = F.array_compact(
+        F.array(*(F.when(F.col("hits")[i] > 0, term) for i, term in enumerate(terms)))
+    )
     return alerts.where(F.array_max("hits") > 0).select(
         "sn",
         from_seconds("seconds").alias("created_at"),
@@ -58,7 +60,9 @@ def hourly_board(landed: DataFrame) -> DataFrame:
     )
     is_first = F.coalesce("place", F.lit(0)) == 0
     by_category, by_region = ["hour", "dst_se_nm"], ["hour", "primary_region"]
-    counts = alerts.groupingSets([by_category, by_region], "hour", "dst_se_nm", "primary_region").agg(
+    counts = alerts.groupingSets(
+        [by_category, by_region], "hour", "dst_se_nm", "primary_region"
+    ).agg(
         F.count_if(is_first).alias("n"),
         F.count_if(is_first & F.col("urgent")).alias("n_urgent"),
         (F.grouping("dst_se_nm") == 0).alias("is_category"),
@@ -85,7 +89,9 @@ def monthly_rollup(landed: DataFrame) -> DataFrame:
     """
     alerts = current_alerts(landed, RECIPIENTS, "emrg_step_nm", "dst_se_nm")
     # An address has a space and a province has none; null stands for the nation.
-    areas = F.concat(distinct_addresses(), distinct_primaries(), F.array(F.lit(None).cast("string")))
+    areas = F.concat(
+        distinct_addresses(), distinct_primaries(), F.array(F.lit(None).cast("string"))
+    )
     reached = alerts.select(
         month_key(from_seconds("seconds")).alias("created_month"),
         "dst_se_nm",
@@ -95,7 +101,10 @@ def monthly_rollup(landed: DataFrame) -> DataFrame:
     level, area = F.col("level"), F.col("area")
     counts = reached.groupBy("created_month", "dst_se_nm", "area").agg(
         F.count("*").alias("n_alerts"),
-        *(F.count_if(level == rank).alias(name) for rank, name in enumerate(["n_low", "n_medium", "n_high"], 1)),
+        *(
+            F.count_if(level == rank).alias(name)
+            for rank, name in enumerate(["n_low", "n_medium", "n_high"], 1)
+        ),
         F.count_if(level.isNull()).alias("n_other"),
     )
     primary, secondary = pair_of(area)
@@ -103,14 +112,19 @@ def monthly_rollup(landed: DataFrame) -> DataFrame:
     return counts.select(
         "created_month",
         "dst_se_nm",
-        F.when(area.isNull(), "nation").when(is_pair, "secondary").otherwise("primary").alias("area_level"),
+        F.when(area.isNull(), "nation")
+        .when(is_pair, "secondary")
+        .otherwise("primary")
+        .alias("area_level"),
         primary,
         F.when(is_pair, secondary).alias("secondary_region"),
         *counts.columns[3:],
     )
 
 
-def find_bursts(landed: DataFrame, lookback_hours: int = 168, min_alerts: int = 5, factor: int = 3) -> DataFrame:
+def find_bursts(
+    landed: DataFrame, lookback_hours: int = 168, min_alerts: int = 5, factor: int = 3
+) -> DataFrame:
     """The hours in which a province gets ``factor`` times its usual number of alerts, or more.
 
     ``baseline`` is the mean of its non-empty hours among the ``lookback_hours`` before. The
@@ -120,8 +134,12 @@ def find_bursts(landed: DataFrame, lookback_hours: int = 168, min_alerts: int =
     hours = reached.groupBy("primary_region", floor_to("seconds", HOUR).alias("hour")).agg(
         F.count("*").alias("n_alerts")
     )
-    before = Window.partitionBy("primary_region").orderBy("hour").rangeBetween(-lookback_hours * HOUR, -1)
-    compared = hours.withColumns({"total": F.sum("n_alerts").over(before), "n_hours": F.count("*").over(before)})
+    before = Window.partitionBy("primary_region").orderBy("hour").rangeBetween(
+        -lookback_hours * HOUR, -1
+    )
+    compared = hours.withColumns(
+        {"total": F.sum("n_alerts").over(before), "n_hours": F.count("*").over(before)}
+    )
     n_alerts, total, n_hours = F.col("n_alerts"), F.col("total"), F.col("n_hours")
     return compared.where((n_alerts >= min_alerts) & (n_alerts * n_hours >= factor * total)).select(
         "primary_region",
@@ -139,15 +157,23 @@ def peak_load(landed: DataFrame, span_seconds: int = HOUR) -> DataFrame:
     of the next, which bounds it whatever the volume.
     """
     width = max(DAY, span_seconds)
-    per_second = once_per_address(current_alerts(landed, RECIPIENTS)).groupBy("address", "seconds").count()
-    reaching_days = F.array_distinct(F.array(floor_to("seconds", width), floor_to(F.col("seconds") - span_seconds, width)))
+    per_second = (
+        once_per_address(current_alerts(landed, RECIPIENTS)).groupBy("address", "seconds").count()
+    )
+    reaching_days = F.array_distinct(
+        F.array(floor_to("seconds", width), floor_to(F.col("seconds") - span_seconds, width))
+    )
     by_day = per_second.select("*", F.explode(reaching_days).alias("day"))
 
     # Two running totals take linear time; a sliding frame would add up every span anew.
     in_order = Window.partitionBy("address", "day").orderBy("seconds")
-    until_end = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, span_seconds - 1))
+    until_end = F.sum("count").over(
+        in_order.rangeBetween(Window.unboundedPreceding, span_seconds - 1)
+    )
     before_start = F.sum("count").over(in_order) - F.col("count")
-    spans = by_day.withColumn("load", until_end - before_start).where(F.col("day") == floor_to("seconds", width))
+    spans = by_day.withColumn("load", until_end - before_start).where(
+        F.col("day") == floor_to("seconds", width)
+    )
 
     peaks = spans.groupBy("address").agg(
         F.min(F.struct((-F.col("load")).alias("minus_load"), "seconds")).alias("peak"),

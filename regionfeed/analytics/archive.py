@@ -4,15 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import ranked_messages
-from regionfeed.functions.times import AFTER_ALL_TIMES, DAY, parse_date_key, parse_seconds, to_seconds
+from regionfeed.functions.times import (
+    AFTER_ALL_TIMES,
+    DAY,
+    parse_date_key,
+    parse_seconds,
+    to_seconds,
+)
 from regionfeed.operators.archive import LINE_KEY, decode_lines, explode_messages, file_versions
 from regionfeed.operators.relational import evaluate_once, lookup_table, newest
 from regionfeed.schema import CATALOG_KEY, FILE_KEY, REGION_PAIR
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file: unreadable lines, repeated regions, bad times, other days' messages and disorder."""
-    valid_times = F.filter(F.transform("messages", lambda message: parse_seconds(message["crt_dt"])), Column.isNotNull)
+    """Per file: unreadable lines, repeated regions, bad times, other days and wrong order."""
+    valid_times = F.filter(
+        F.transform("messages", lambda message: parse_seconds(message["crt_dt"])), Column.isNotNull
+    )
     timed = evaluate_once(decode_lines(lines), "times", valid_times)
     midnight = to_seconds(parse_date_key("snapshot_date").cast("timestamp_ntz"))
     timed = evaluate_once(timed, "midnight", midnight)
@@ -23,10 +31,19 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "n_other_day": F.array_size(other_days),
         "n_unsorted": (F.col("times") != F.sort_array("times")).cast("int"),
     }
-    per_line = timed.select(*LINE_KEY, "readable", *REGION_PAIR, *(value.alias(name) for name, value in measures.items())).distinct()
+    per_line = (
+        timed.select(
+            *LINE_KEY,
+            "readable",
+            *REGION_PAIR,
+            *(value.alias(name) for name, value in measures.items()),
+        ).distinct()
+    )
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    per_pair = per_line.groupBy(*FILE_KEY, "readable", *REGION_PAIR).agg(F.count("*").alias("n_lines"), *sums)
+    per_pair = per_line.groupBy(*FILE_KEY, "readable", *REGION_PAIR).agg(
+        F.count("*").alias("n_lines"), *sums
+    )
     readable = F.col("readable")
     files = per_pair.groupBy(*FILE_KEY).agg(
         F.sum("n_lines").alias("n_lines"),
@@ -34,41 +51,62 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.sum(F.when(readable, F.col("n_lines") - 1).otherwise(0)).alias("n_repeated_pairs"),
         *sums,
     )
-    return files.withColumn("sound", F.greatest("n_unreadable", "n_repeated_pairs", "n_bad_time", "n_unsorted") == 0)
+    return files.withColumn(
+        "sound", F.greatest("n_unreadable", "n_repeated_pairs", "n_bad_time", "n_unsorted") == 0
+    )
 
 
 def lost_messages(lines: DataFrame) -> DataFrame:
-    """The messages that an earlier file of a feed and date lists under a region and the final one does not."""
+    """The messages that a feed's earlier file of a date lists for a region, but not its last."""
     overwritten = file_versions(lines).where(F.col("first_run_id") < F.col("final_run_id"))
     versions = lines.join(lookup_table(overwritten.drop("first_run_id")), list(CATALOG_KEY))
     keys, order = [*CATALOG_KEY, *REGION_PAIR, "sn", "final_run_id"], ["run_id", "line_no", "pos"]
     listings = explode_messages(decode_lines(versions)).where(F.col("sn").isNotNull())
     last_listings = newest(listings.select(*keys, *order, "crt_dt", "msg_cn"), keys, order)
     return last_listings.where(F.col("run_id") < F.col("final_run_id")).select(
-        *CATALOG_KEY, *REGION_PAIR, "sn", F.col("run_id").alias("last_run_id"), "final_run_id", "crt_dt", "msg_cn"
+        *CATALOG_KEY,
+        *REGION_PAIR,
+        "sn",
+        F.col("run_id").alias("last_run_id"),
+        "final_run_id",
+        "crt_dt",
+        "msg_cn",
     )
 
 
 def dangling_entries(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """The catalog entries that have no link, or whose run left no file."""
     files = lines.select(*FILE_KEY).distinct().withColumn("has_file", F.lit(True))
-    problem = F.when(F.col("link").isNull(), "null_link").when(F.col("has_file").isNull(), "no_file")
-    judged = catalog.join(files, list(FILE_KEY), "left").select(*catalog.columns, problem.alias("problem"))
+    problem = F.when(F.col("link").isNull(), "null_link").when(
+        F.col("has_file").isNull(), "no_file"
+    )
+    judged = catalog.join(files, list(FILE_KEY), "left").select(
+        *catalog.columns, problem.alias("problem")
+    )
     return judged.where(F.col("problem").isNotNull())
 
 
 def latest_published_messages(catalog: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per date and region, over the files that the catalog links to, the message with the latest valid time."""
+    """Per date and region, the latest message in the files that the catalog links to."""
     linked = catalog.where(F.col("link").isNotNull()).select(*FILE_KEY)
     served = decode_lines(lines.join(linked, list(FILE_KEY), "semi"))
     timed = F.filter(ranked_messages("messages"), lambda entry: entry["rank"] < AFTER_ALL_TIMES)
     per_line = (
         evaluate_once(served, "timed", timed)
         .where(F.size("timed") > 0)
-        .select(*LINE_KEY, *REGION_PAIR, F.size("timed").alias("n"), F.array_max("timed").alias("latest"))
+        .select(
+            *LINE_KEY,
+            *REGION_PAIR,
+            F.size("timed").alias("n"),
+            F.array_max("timed").alias("latest"),
+        )
         .distinct()
     )
     regions = per_line.groupBy("snapshot_date", *REGION_PAIR).agg(
-        F.count_distinct("feed_id").alias("n_feeds"), F.sum("n").alias("n_messages"), F.max("latest").alias("latest")
+        F.count_distinct("feed_id").alias("n_feeds"),
+        F.sum("n").alias("n_messages"),
+        F.max("latest").alias("latest"),
+    )
+    return regions.select(
+        "snapshot_date", *REGION_PAIR, "n_feeds", "n_messages", "latest.message.*"
     )
-    return regions.select("snapshot_date", *REGION_PAIR, "n_feeds", "n_messages", "latest.message.*")

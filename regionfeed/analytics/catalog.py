@@ -17,7 +17,9 @@ def audit_links(catalog: DataFrame) -> DataFrame:
     """
     day = parse_date_key("snapshot_date")
     next_day = F.lead(day).over(Window.partitionBy("feed_id").orderBy("snapshot_date"))
-    spans = catalog.select("feed_id", "link", F.sequence(day, F.coalesce(F.date_sub(next_day, 1), day)).alias("days"))
+    spans = catalog.select(
+        "feed_id", "link", F.sequence(day, F.coalesce(F.date_sub(next_day, 1), day)).alias("days")
+    )
     dated = spans.select("feed_id", "link", F.posexplode("days").alias("days_after_entry", "day"))
 
     has_entry, date = F.col("days_after_entry") == 0, date_key("day")
@@ -38,9 +40,11 @@ def audit_links(catalog: DataFrame) -> DataFrame:
 
 
 def link_history(updates: DataFrame, overdue_minutes: int = 2 * POLL_MINUTES) -> DataFrame:
-    """Each write as the period in which its link was served, and whether its successor was overdue."""
+    """Each write as the period in which its link was served, and if the next was overdue."""
     hot = find_hot_groups(updates, CATALOG_KEY)
-    writes = in_group_order(updates.distinct(), CATALOG_KEY, WRITE_ORDER, carry=["link", "updated_at"], hot=hot)
+    writes = in_group_order(
+        updates.distinct(), CATALOG_KEY, WRITE_ORDER, carry=["link", "updated_at"], hot=hot
+    )
     valid_to = F.col("following.updated_at")
     overdue = valid_to - F.col("updated_at") > F.make_dt_interval(mins=F.lit(overdue_minutes))
     return writes.select(
@@ -51,5 +55,7 @@ def link_history(updates: DataFrame, overdue_minutes: int = 2 * POLL_MINUTES) ->
         F.col("updated_at").alias("valid_from"),
         valid_to.alias("valid_to"),
         F.coalesce(overdue, F.lit(False)).alias("overdue"),
-        ((F.col("pos") > 1) & ~F.col("link").eqNullSafe(F.col("previous.link"))).alias("link_changed"),
+        (
+            (F.col("pos") > 1) & ~F.col("link").eqNullSafe(F.col("previous.link"))
+        ).alias("link_changed"),
     )

@@ -31,13 +31,19 @@ def daily_inbox(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """
     areas = once_per_area(current_alerts(landed, RECIPIENTS, "emrg_step_nm"))
     outermost = F.col("is_outermost")
-    counts = areas.groupBy("address", from_seconds("seconds").cast("date").alias("created_day")).agg(
+    counts = areas.groupBy(
+        "address", from_seconds("seconds").cast("date").alias("created_day")
+    ).agg(
         F.count("*").alias("n_named"),
         F.count_if(outermost).alias("n_outermost"),
         F.count_if(outermost & is_urgent()).alias("n_urgent"),
     )
-    coverage = broadcast_if_small(covered_districts(districts).select("address", "district_id", "is_own"))
-    n_alerts, n_direct = F.sum("n_outermost"), F.sum(F.when(F.col("is_own"), F.col("n_named")).otherwise(0))
+    coverage = broadcast_if_small(
+        covered_districts(districts).select("address", "district_id", "is_own")
+    )
+    n_alerts, n_direct = F.sum("n_outermost"), F.sum(
+        F.when(F.col("is_own"), F.col("n_named")).otherwise(0)
+    )
     return (
         counts.join(coverage, "address")
         .groupBy("district_id", "created_day")
@@ -51,13 +57,15 @@ def daily_inbox(landed: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def population_reach(landed: DataFrame, districts: DataFrame) -> DataFrame:
-    """How many districts, provinces and people each alert reached, and how many addresses missed."""
+    """The districts, provinces and people that each alert reached, and its unknown addresses."""
     area_sizes = covered_districts(districts).groupBy("address").agg(
         F.count("*").alias("districts"),
         F.count_distinct("primary_region").alias("provinces"),
         F.sum("population").alias("people"),
     )
-    areas = once_per_area(current_alerts(landed, RECIPIENTS)).join(broadcast_if_small(area_sizes), "address", "left")
+    areas = once_per_area(current_alerts(landed, RECIPIENTS)).join(
+        broadcast_if_small(area_sizes), "address", "left"
+    )
 
     def of_outermost(column: str):
         return F.when(F.col("is_outermost"), F.col(column))
@@ -81,12 +89,18 @@ def population_reach(landed: DataFrame, districts: DataFrame) -> DataFrame:
 
 def quiet_spells(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """For every district, when it was last addressed by name, and its longest silence."""
-    named = once_per_address(current_alerts(landed, RECIPIENTS)).join(district_addresses(districts), "address")
+    named = once_per_address(current_alerts(landed, RECIPIENTS)).join(
+        district_addresses(districts), "address"
+    )
     per_second = materialize(named.groupBy("district_id", "seconds").count())
-    totals = per_second.groupBy("district_id").agg(F.sum("count").alias("n_alerts"), F.max("seconds").alias("last"))
+    totals = per_second.groupBy("district_id").agg(
+        F.sum("count").alias("n_alerts"), F.max("seconds").alias("last")
+    )
     silences = neighbouring_values(per_second, ["district_id"], "seconds", _BITS_OF_A_TIME)
     longest = silences.groupBy("district_id").agg(
-        F.min(F.struct((F.col("lower") - F.col("higher")).alias("minus_length"), "lower")).alias("silence")
+        F.min(
+            F.struct((F.col("lower") - F.col("higher")).alias("minus_length"), "lower")
+        ).alias("silence")
     )
     # Several alerts without a silence between them were all sent in the same second.
     has_several = F.col("n_alerts") > 1
@@ -98,8 +112,12 @@ def quiet_spells(landed: DataFrame, districts: DataFrame) -> DataFrame:
             "district_id",
             F.coalesce("n_alerts", F.lit(0)).alias("n_alerts"),
             from_seconds("last").alias("last_alert_at"),
-            F.when(has_several, F.coalesce(-F.col("silence.minus_length"), F.lit(0))).alias("longest_gap_seconds"),
-            F.when(has_several, from_seconds(F.coalesce("silence.lower", "last"))).alias("gap_started_at"),
+            F.when(has_several, F.coalesce(-F.col("silence.minus_length"), F.lit(0))).alias(
+                "longest_gap_seconds"
+            ),
+            F.when(has_several, from_seconds(F.coalesce("silence.lower", "last"))).alias(
+                "gap_started_at"
+            ),
         )
     )
 
@@ -111,10 +129,18 @@ def co_alerted(landed: DataFrame, districts: DataFrame) -> DataFrame:
     task multiplies its list-by-district matrix with its transpose, which the directory bounds.
     """
     lists = current_alerts(landed, RECIPIENTS).groupBy(RECIPIENTS).count()
-    named = lists.select("*", F.explode(distinct_addresses()).alias("address")).join(district_addresses(districts), "address")
-    district_sets = named.groupBy(RECIPIENTS, "count").agg(F.collect_set("district_id").alias("districts"))
-    partial = district_sets.select("districts", "count").mapInArrow(_co_occurrences, "district_a long, district_b long, n long")
-    counts = materialize(partial.groupBy("district_a", "district_b").agg(F.sum("n").alias("n_both")))
+    named = lists.select("*", F.explode(distinct_addresses()).alias("address")).join(
+        district_addresses(districts), "address"
+    )
+    district_sets = named.groupBy(RECIPIENTS, "count").agg(
+        F.collect_set("district_id").alias("districts")
+    )
+    partial = district_sets.select("districts", "count").mapInArrow(
+        _co_occurrences, "district_a long, district_b long, n long"
+    )
+    counts = materialize(
+        partial.groupBy("district_a", "district_b").agg(F.sum("n").alias("n_both"))
+    )
 
     alone = counts.where(F.col("district_a") == F.col("district_b"))
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
@@ -122,18 +148,31 @@ def co_alerted(landed: DataFrame, districts: DataFrame) -> DataFrame:
         counts.where(F.col("district_a") < F.col("district_b"))
         .join(alone.select("district_a", F.col("n_both").alias("n_a")), "district_a")
         .join(alone.select("district_b", F.col("n_both").alias("n_b")), "district_b")
-        .select("district_a", "district_b", "n_both", "n_a", "n_b", (F.col("n_both") / n_either).alias("overlap"))
+        .select(
+            "district_a",
+            "district_b",
+            "n_both",
+            "n_a",
+            "n_b",
+            (F.col("n_both") / n_either).alias("overlap"),
+        )
     )
 
 
-def co_alert_zones(landed: DataFrame, districts: DataFrame, min_overlap: Fraction = Fraction(1, 10)) -> DataFrame:
+def co_alert_zones(
+    landed: DataFrame, districts: DataFrame, min_overlap: Fraction = Fraction(1, 10)
+) -> DataFrame:
     """Zones of districts joined by chains of pairs that are often alerted together.
 
     A zone is named after its smallest ``district_id``; an unlinked district is a zone alone.
     """
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    links = co_alerted(landed, districts).where(F.col("n_both") * min_overlap.denominator >= n_either * min_overlap.numerator)
-    components = connected_components(links.select("district_a", "district_b")).toDF("district_id", "zone_id")
+    links = co_alerted(landed, districts).where(
+        F.col("n_both") * min_overlap.denominator >= n_either * min_overlap.numerator
+    )
+    components = connected_components(links.select("district_a", "district_b")).toDF(
+        "district_id", "zone_id"
+    )
     zones = districts.join(materialize(components), "district_id", "left").select(
         "district_id", F.coalesce("zone_id", "district_id").alias("zone_id")
     )
@@ -150,4 +189,6 @@ def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         names[np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy()), columns] = 1
         together = np.triu(names.T @ (names * batch["count"].to_numpy()[:, None]))
         a, b = np.nonzero(together)
-        yield pa.record_batch({"district_a": ids[a], "district_b": ids[b], "n": together[a, b].astype(np.int64)})
+        yield pa.record_batch(
+            {"district_a": ids[a], "district_b": ids[b], "n": together[a, b].astype(np.int64)}
+        )

@@ -24,7 +24,15 @@ from regionfeed.operators.pages import (
     unpack_pages,
 )
 from regionfeed.operators.relational import lookup_table
-from regionfeed.schema import ALERT_FIELDS, FETCH_KEY, JSON_ALERT, LISTING_KEY, PAGE_KEY, PAGE_SIZE, POLL_MINUTES
+from regionfeed.schema import (
+    ALERT_FIELDS,
+    FETCH_KEY,
+    JSON_ALERT,
+    LISTING_KEY,
+    PAGE_KEY,
+    PAGE_SIZE,
+    POLL_MINUTES,
+)
 from regionfeed.scratch import materialize
 
 
@@ -34,11 +42,15 @@ def judge_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def audit_fetch_counts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Check each complete fetch for records lost or doubled because the feed moved between pages."""
+    """Check each complete fetch for records lost or doubled as the feed moved between pages."""
     serial_numbers = F.array_compact(F.col("records.sn"))
-    summaries = materialize(summarize_pages(decode_pages(pages, ["sn"]), page_size, sns=serial_numbers))
+    summaries = materialize(
+        summarize_pages(decode_pages(pages, ["sn"]), page_size, sns=serial_numbers)
+    )
     complete = find_stops(summaries).where(F.col("stop_reason") == COMPLETE)
-    stops = lookup_table(complete.select(*FETCH_KEY, "last_page", F.col("total_count").alias("last_total")))
+    stops = lookup_table(
+        complete.select(*FETCH_KEY, "last_page", F.col("total_count").alias("last_total"))
+    )
     read = summaries.join(stops, list(FETCH_KEY)).where(is_read())
 
     totals = read.groupBy(*FETCH_KEY, "last_total").agg(
@@ -80,9 +92,17 @@ def daily_health(pages: DataFrame) -> DataFrame:
 def missed_polls(pages: DataFrame, interval_minutes: int = POLL_MINUTES) -> DataFrame:
     """The stretches of a day in which a feed's ticks passed without a poll."""
     interval = interval_minutes * MINUTE
-    fetches = pages.groupBy(*FETCH_KEY).agg(floor_to(to_seconds(F.min("fetched_at")), interval).alias("tick"))
-    ticks = fetches.where(date_key(from_seconds("tick")) == F.col("start_date")).select(*LISTING_KEY, "tick").distinct()
-    stepped = ticks.withColumn("before", F.lag("tick").over(Window.partitionBy(*LISTING_KEY).orderBy("tick")))
+    fetches = pages.groupBy(*FETCH_KEY).agg(
+        floor_to(to_seconds(F.min("fetched_at")), interval).alias("tick")
+    )
+    ticks = (
+        fetches.where(date_key(from_seconds("tick")) == F.col("start_date"))
+        .select(*LISTING_KEY, "tick")
+        .distinct()
+    )
+    stepped = ticks.withColumn(
+        "before", F.lag("tick").over(Window.partitionBy(*LISTING_KEY).orderBy("tick"))
+    )
     pause = F.col("tick") - F.col("before")
     return stepped.where(pause > interval).select(
         *LISTING_KEY,
@@ -99,9 +119,16 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     aggregate sees both sides. Only digests of the records are shuffled.
     """
     stops = find_stops(summarize_pages(decode_pages(pages, fields=()), page_size))
-    complete = materialize(stops.where(F.col("stop_reason") == COMPLETE).select(*FETCH_KEY, "last_page"))
-    polls = in_group_order(complete, LISTING_KEY, ["fetch_id"], carry=["fetch_id"]).where(F.col("n_rows") > 1)
-    neighbours = [F.col("previous.fetch_id").alias("earlier"), F.col("following.fetch_id").alias("later")]
+    complete = materialize(
+        stops.where(F.col("stop_reason") == COMPLETE).select(*FETCH_KEY, "last_page")
+    )
+    polls = in_group_order(complete, LISTING_KEY, ["fetch_id"], carry=["fetch_id"]).where(
+        F.col("n_rows") > 1
+    )
+    neighbours = [
+        F.col("previous.fetch_id").alias("earlier"),
+        F.col("following.fetch_id").alias("later"),
+    ]
     compared = lookup_table(polls.select(*FETCH_KEY, "last_page", *neighbours))
 
     records = unpack_pages(pages_read(pages, compared), keep=[*PAGE_KEY, "earlier", "later"])
@@ -120,26 +147,40 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     def content_in(poll: str):
         return F.max(F.when(F.col("fetch_id") == F.col(poll), F.col("listing")))["content"]
 
-    sides = filed.groupBy(*LISTING_KEY, "new", "old", "sn").agg(content_in("old").alias("was"), content_in("new").alias("now"))
-    change = F.when(F.col("was").isNull(), "added").when(F.col("now").isNull(), "withdrawn").otherwise("revised")
+    sides = filed.groupBy(*LISTING_KEY, "new", "old", "sn").agg(
+        content_in("old").alias("was"), content_in("new").alias("now")
+    )
+    change = F.when(F.col("was").isNull(), "added").when(
+        F.col("now").isNull(), "withdrawn"
+    ).otherwise("revised")
     return sides.where(~F.col("was").eqNullSafe(F.col("now"))).select(
-        *LISTING_KEY, F.col("new").alias("fetch_id"), F.col("old").alias("previous_fetch_id"), "sn", change.alias("change")
+        *LISTING_KEY,
+        F.col("new").alias("fetch_id"),
+        F.col("old").alias("previous_fetch_id"),
+        "sn",
+        change.alias("change"),
     )
 
 
 def field_drift(pages: DataFrame) -> DataFrame:
-    """The keys and value types that the records really have; ``expected`` marks the fixed schema's."""
+    """The keys and value types that records really have, and whether the schema expects them."""
     decoded = decode_pages_as(distinct_pages(pages), MapType(StringType(), VariantType()))
     records = decoded.select(*LISTING_KEY, F.explode_outer("records").alias("record"))
     fields = records.select(*LISTING_KEY, F.explode("record").alias("field_name", "value"))
-    per_feed = fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"), *LISTING_KEY).count()
+    per_feed = (
+        fields.groupBy(
+            "field_name", json_type(F.col("value")).alias("json_type"), *LISTING_KEY
+        ).count()
+    )
     profile = per_feed.groupBy("field_name", "json_type").agg(
         F.sum("count").alias("n_records"),
         F.count_distinct("feed_id").alias("n_feeds"),
         F.min("start_date").alias("first_date"),
         F.max("start_date").alias("last_date"),
     )
-    expected = F.col("field_name").isin(JSON_ALERT.names) & F.col("json_type").isin("string", "null")
+    expected = (
+        F.col("field_name").isin(JSON_ALERT.names) & F.col("json_type").isin("string", "null")
+    )
     return profile.withColumn("expected", expected)
 
 
@@ -155,5 +196,7 @@ def feed_freshness(stops: DataFrame) -> DataFrame:
     )
     is_since = F.coalesce(F.col("fetch_id") > F.col("last_complete_fetch_id"), F.lit(True))
     judged = stops.select(*FETCH_KEY).join(lookup_table(listings), list(LISTING_KEY))
-    counted = judged.groupBy(*listings.columns).agg(F.count_if(is_since).alias("n_incomplete_since"))
+    counted = judged.groupBy(*listings.columns).agg(
+        F.count_if(is_since).alias("n_incomplete_since")
+    )
     return counted.withColumn("needs_refetch", F.col("n_incomplete_since") > 0)

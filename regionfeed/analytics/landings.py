@@ -20,10 +20,15 @@ def revision_history(landed: DataFrame) -> DataFrame:
     content = ALERT_FIELDS[1:]
     numbered = landed.where(F.col("sn").isNotNull()).select(*ALERT_FIELDS, *LANDING_ORDER)
     hot = find_hot_groups(numbered, ["sn"])
-    landings = in_group_order(numbered.dropDuplicates(["record_id"]), ["sn"], LANDING_ORDER, carry=content, hot=hot)
+    landings = in_group_order(
+        numbered.dropDuplicates(["record_id"]), ["sn"], LANDING_ORDER, carry=content, hot=hot
+    )
 
     previous = F.col("previous")
-    changed = [F.when(previous.isNotNull() & ~F.col(name).eqNullSafe(previous[name]), name) for name in content]
+    changed = [
+        F.when(previous.isNotNull() & ~F.col(name).eqNullSafe(previous[name]), name)
+        for name in content
+    ]
     starts = landings.select(
         *ALERT_FIELDS,
         "landed_at",
@@ -32,7 +37,9 @@ def revision_history(landed: DataFrame) -> DataFrame:
         F.array_compact(F.array(*changed)).alias("changed_fields"),
     ).where((F.col("landing_no") == 1) | (F.size("changed_fields") > 0))
 
-    versions = in_group_order(starts, ["sn"], ["landing_no"], carry=["landing_no", "landed_at"], hot=hot)
+    versions = in_group_order(
+        starts, ["sn"], ["landing_no"], carry=["landing_no", "landed_at"], hot=hot
+    )
     next_start = F.coalesce("following.landing_no", F.col("n_all_landings") + 1)
     return versions.select(
         *ALERT_FIELDS,
@@ -45,8 +52,10 @@ def revision_history(landed: DataFrame) -> DataFrame:
 
 
 def missing_serials(landed: DataFrame) -> DataFrame:
-    """The runs of numeric serial numbers that never landed, between the smallest and the largest."""
-    numbers = landed.where(F.col("sn").rlike(r"\A[0-9]{1,18}\z")).select(F.col("sn").try_cast("long").alias("number"))
+    """The runs of numbers that never landed, between the lowest and highest serial number."""
+    numbers = landed.where(F.col("sn").rlike(r"\A[0-9]{1,18}\z")).select(
+        F.col("sn").try_cast("long").alias("number")
+    )
     gaps = neighbouring_values(numbers, [], "number").select(
         (F.col("lower") + 1).alias("first_missing"),
         (F.col("higher") - 1).alias("last_missing"),
@@ -56,7 +65,7 @@ def missing_serials(landed: DataFrame) -> DataFrame:
 
 
 def missed_by_day_end(landed: DataFrame) -> DataFrame:
-    """Per creation day, the alerts that first landed after it, which a today-only refresh misses."""
+    """Per creation day, the alerts that landed after it and so miss a today-only refresh."""
     alerts = current_alerts(landed, "emrg_step_nm", first_landing=True)
     created_day = from_seconds("seconds").cast("date")
     days_late = F.datediff(F.col("first_landed_at").cast("date"), created_day)

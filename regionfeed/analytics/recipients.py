@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionfeed.functions.regions import address_of, path_pair, recipient_pieces, strip_padding, token_pair
+from regionfeed.functions.regions import (
+    address_of,
+    path_pair,
+    recipient_pieces,
+    strip_padding,
+    token_pair,
+)
 from regionfeed.functions.text import nfc
 from regionfeed.operators.alerts import distinct_records
 from regionfeed.operators.regions import deliveries
@@ -14,36 +20,52 @@ from regionfeed.scratch import materialize
 
 def rule_disagreements(landed: DataFrame) -> DataFrame:
     """The spellings of a piece that the token rule and the path rule file differently."""
-    pieces = _list_counts(landed).withColumn("pieces", recipient_pieces())
-    listed = pieces.select("*", F.posexplode("pieces").alias("place", "piece"))
-    is_first_mention = F.array_position("pieces", F.col("piece")) == F.col("place") + 1
+    # Every piece is listed once for its deliveries, and every distinct one again for its records.
+    pieces = recipient_pieces()
+    twice = F.posexplode(F.concat(pieces, F.array_distinct(pieces))).alias("place", "piece")
+    listed = _list_counts(landed).withColumn("n_pieces", F.size(pieces)).select("*", twice)
+    is_delivery = F.col("place") < F.col("n_pieces")
     counts = listed.groupBy("piece").agg(
-        F.sum("count").alias("n_deliveries"), F.sum(F.when(is_first_mention, F.col("count"))).alias("n_records")
+        F.sum(F.when(is_delivery, F.col("count"))).alias("n_deliveries"),
+        F.sum(F.when(~is_delivery, F.col("count"))).alias("n_records"),
     )
     names = ["token_primary", "token_secondary", "path_primary", "path_secondary"]
     keys = [*token_pair("piece"), *path_pair(strip_padding("piece"))]
-    keyed = counts.select("piece", *(key.alias(name) for key, name in zip(keys, names)), "n_deliveries", "n_records")
+    keyed = counts.select(
+        "piece", *(key.alias(name) for key, name in zip(keys, names)), "n_deliveries", "n_records"
+    )
     return keyed.where(
-        (F.col("token_primary") != F.col("path_primary")) | (F.col("token_secondary") != F.col("path_secondary"))
+        (F.col("token_primary") != F.col("path_primary"))
+        | (F.col("token_secondary") != F.col("path_secondary"))
     )
 
 
-def repair_unknown_regions(landed: DataFrame, districts: DataFrame, max_distance: int = 2) -> DataFrame:
+def repair_unknown_regions(
+    landed: DataFrame, districts: DataFrame, max_distance: int = 2
+) -> DataFrame:
     """The delivered region pairs that the directory does not know, with the nearest known one.
 
     Two names within ``max_distance`` edits become equal when up to that many characters are
     deleted from each. Candidates therefore come from an equi-join on those shortened forms,
     which misses none, and only candidates are measured.
     """
-    known = materialize(_known_pairs(districts).withColumn("known_name", nfc(address_of(*REGION_PAIR))))
+    known = materialize(
+        _known_pairs(districts).withColumn("known_name", nfc(address_of(*REGION_PAIR)))
+    )
     longest = known.agg(F.max(F.length("known_name"))).first()[0]
     suggestions = known.toDF("suggested_primary", "suggested_secondary", "known_name")
     known_forms = _shortened_forms(suggestions, F.col("known_name"), max_distance)
 
-    delivered = deliveries(_list_counts(landed)).groupBy(*REGION_PAIR).agg(F.sum("count").alias("n_deliveries"))
-    unknown = delivered.join(known, list(REGION_PAIR), "anti").withColumn("name", nfc(address_of(*REGION_PAIR)))
+    delivered = deliveries(_list_counts(landed)).groupBy(*REGION_PAIR).agg(
+        F.sum("count").alias("n_deliveries")
+    )
+    unknown = delivered.join(known, list(REGION_PAIR), "anti").withColumn(
+        "name", nfc(address_of(*REGION_PAIR))
+    )
     within_reach = F.when(F.length("name") <= longest + max_distance, F.col("name"))
-    candidates = _shortened_forms(unknown, within_reach, max_distance).join(broadcast_if_small(known_forms), "form", "left")
+    candidates = _shortened_forms(unknown, within_reach, max_distance).join(
+        broadcast_if_small(known_forms), "form", "left"
+    )
 
     distance = F.levenshtein("name", "known_name")
     suggestion = F.struct(distance.alias("distance"), "suggested_primary", "suggested_secondary")
@@ -51,7 +73,11 @@ def repair_unknown_regions(landed: DataFrame, districts: DataFrame, max_distance
         F.min(F.when(distance <= max_distance, suggestion)).alias("nearest")
     )
     return nearest.select(
-        *REGION_PAIR, "n_deliveries", "nearest.suggested_primary", "nearest.suggested_secondary", "nearest.distance"
+        *REGION_PAIR,
+        "n_deliveries",
+        "nearest.suggested_primary",
+        "nearest.suggested_secondary",
+        "nearest.distance",
     )
 
 
@@ -63,7 +89,12 @@ def _list_counts(landed: DataFrame) -> DataFrame:
 def _known_pairs(districts: DataFrame) -> DataFrame:
     whole = F.lit(ALL_REGIONS)
     nation = districts.sparkSession.range(1).select(whole, whole)
-    return districts.select(*REGION_PAIR).union(districts.select("primary_region", whole)).union(nation).distinct()
+    return (
+        districts.select(*REGION_PAIR)
+        .union(districts.select("primary_region", whole))
+        .union(nation)
+        .distinct()
+    )
 
 
 def _shortened_forms(rows: DataFrame, name: Column, deletions: int) -> DataFrame:

@@ -18,6 +18,9 @@ from regionfeed.schema import RECIPIENTS
 from regionfeed.scratch import materialize
 
 _SERIES = ["address", "dst_se_nm"]
+# A cell is one period of one series. All alerts in it are close enough in time to be linked.
+_CELL = [*_SERIES, "period"]
+_ANCHOR_CELL = ["anchor", "dst_se_nm", "period"]
 
 
 def find_episodes(landed: DataFrame, pause_seconds: int = HOUR) -> DataFrame:
@@ -34,7 +37,9 @@ def find_episodes(landed: DataFrame, pause_seconds: int = HOUR) -> DataFrame:
         F.count("*").alias("n_alerts"),
         F.max(level_rank()).alias("level"),
     )
-    numbered = _name_episodes(periods, F.col("first.seconds"), F.col("last.seconds"), F.col("period"), pause_seconds)
+    numbered = _name_episodes(
+        periods, F.col("first.seconds"), F.col("last.seconds"), F.col("period"), pause_seconds
+    )
     episodes = numbered.groupBy(*_SERIES, "episode").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
@@ -55,7 +60,8 @@ def find_episodes(landed: DataFrame, pause_seconds: int = HOUR) -> DataFrame:
 
 def find_escalations(landed: DataFrame, within_seconds: int = 6 * HOUR) -> DataFrame:
     """The alerts whose level is above that of the region's previous alert of the same category."""
-    alerts = current_alerts(landed.withColumn("level", level_rank()), RECIPIENTS, "dst_se_nm", "level")
+    ranked = landed.withColumn("level", level_rank())
+    alerts = current_alerts(ranked, RECIPIENTS, "dst_se_nm", "level")
     graded = once_per_address(alerts.dropna(subset=["dst_se_nm", "level"]))
     steps = _with_recent_predecessor(graded, _SERIES, within_seconds, carry=["level"])
     return steps.where(F.col("level") > F.col("previous.level")).select(
@@ -77,7 +83,9 @@ def find_repeat_sends(landed: DataFrame, within_seconds: int = HOUR) -> DataFram
     """
     plain = landed.withColumn("text", collapse_blanks(nfc("msg_cn")))
     digested = plain.withColumn("text", F.when(F.col("text") != "", digest("text")))
-    worded = once_per_address(current_alerts(digested, RECIPIENTS, "text").where(F.col("text").isNotNull()))
+    worded = once_per_address(
+        current_alerts(digested, RECIPIENTS, "text").where(F.col("text").isNotNull())
+    )
     return _with_recent_predecessor(worded, ["address", "text"], within_seconds).select(
         *pair_of("address"),
         "sn",
@@ -99,7 +107,9 @@ def category_follow_ups(landed: DataFrame, within_seconds: int = 6 * HOUR) -> Da
     timed = per_second.withColumn("period", floor_to("seconds", within_seconds))
 
     period = F.col("period")
-    seen_from = timed.select("*", F.explode(F.array(period, period - within_seconds)).alias("viewed_from"))
+    seen_from = timed.select(
+        "*", F.explode(F.array(period, period - within_seconds)).alias("viewed_from")
+    )
     is_own_period = F.col("viewed_from") == period
     followers = seen_from.groupBy(
         "address", F.col("viewed_from").alias("period"), F.col("dst_se_nm").alias("next_category")
@@ -119,7 +129,9 @@ def category_follow_ups(landed: DataFrame, within_seconds: int = 6 * HOUR) -> Da
         .agg(F.sum("count").alias("n_followed"))
     )
     totals = firsts.groupBy("first_category").agg(F.sum("count").alias("n_first"))
-    return followed.join(totals, "first_category").withColumn("follow_share", F.col("n_followed") / F.col("n_first"))
+    return followed.join(totals, "first_category").withColumn(
+        "follow_share", F.col("n_followed") / F.col("n_first")
+    )
 
 
 def find_incidents(landed: DataFrame, within_seconds: int = HOUR) -> DataFrame:
@@ -130,41 +142,20 @@ def find_incidents(landed: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     alert to several regions ties their episodes to that of its first region. The graph's size
     therefore depends on regions and time span, not on the number of alerts.
     """
-    alerts = materialize(
-        current_alerts(landed, RECIPIENTS, "dst_se_nm").select(
-            "sn",
-            "seconds",
-            "dst_se_nm",
-            floor_to("seconds", within_seconds).alias("period"),
-            distinct_addresses().alias("addresses"),
-        )
-    ).withColumn("anchor", F.get("addresses", 0))
-    cell, anchor_cell = [*_SERIES, "period"], ["anchor", "dst_se_nm", "period"]
-    ties = materialize(
-        alerts.where(F.col("dst_se_nm").isNotNull())
-        .select("*", F.explode("addresses").alias("address"))
-        .groupBy("anchor", *cell)
-        .agg(F.count("*").alias("n"), F.min("sn").alias("sn"), F.min("seconds").alias("first"), F.max("seconds").alias("last"))
-    )
-
-    periods = ties.groupBy(*cell).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    named = _name_episodes(periods, F.col("first"), F.col("last"), F.monotonically_increasing_id(), within_seconds)
-    episodes = materialize(named.select(*cell, "episode"))
-    anchor_episodes = episodes.withColumnsRenamed({"address": "anchor", "episode": "node"})
-    edges = ties.where(F.col("anchor") != F.col("address")).join(episodes, cell).join(anchor_episodes, anchor_cell)
-    components = connected_components(edges.select("node", "episode"))
-
-    anchored = materialize(
-        ties.where(F.col("anchor") == F.col("address"))
-        .join(anchor_episodes, anchor_cell)
-        .join(components, "node", "left")
-        .withColumn("incident", F.coalesce("component", "node"))
+    alerts = current_alerts(landed, RECIPIENTS, "dst_se_nm").withColumns(
+        {"period": floor_to("seconds", within_seconds), "addresses": distinct_addresses()}
     )
-    incidents = anchored.groupBy("incident").agg(
-        F.min("sn").alias("incident_id"), F.sum("n").alias("n_alerts"), F.min("first").alias("first"), F.max("last").alias("last")
+    alerts = materialize(alerts.drop(RECIPIENTS)).withColumn("anchor", F.get("addresses", 0))
+    cells = _label_incidents(_tie_regions(alerts), within_seconds)
+    incidents = cells.groupBy("incident").agg(
+        F.min("sn").alias("incident_id"),
+        F.sum("n").alias("n_alerts"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
-    incident_of_cell = lookup_table(anchored.select(*anchor_cell, "incident").join(incidents, "incident").drop("incident"))
-    return alerts.join(incident_of_cell, anchor_cell, "left").select(
+    incident_of_cell = cells.select(*_ANCHOR_CELL, "incident").join(incidents, "incident")
+    # An alert without a category or recipients is in no cell, and is an incident alone.
+    return alerts.join(lookup_table(incident_of_cell), _ANCHOR_CELL, "left").select(
         "sn",
         F.coalesce("incident_id", "sn").alias("incident_id"),
         F.coalesce("n_alerts", F.lit(1)).alias("n_alerts"),
@@ -173,12 +164,47 @@ def find_incidents(landed: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     )
 
 
-def _name_episodes(periods: DataFrame, first: Column, last: Column, name: Column, pause_seconds: int) -> DataFrame:
-    """Give every period of a series, as ``episode``, the ``name`` of the period that opens its episode."""
+def _tie_regions(alerts: DataFrame) -> DataFrame:
+    """Sum up the alerts that reach a cell, per ``anchor``: the first region in their list."""
+    categorized = alerts.where(F.col("dst_se_nm").isNotNull())
+    reached = categorized.select("*", F.explode("addresses").alias("address"))
+    ties = reached.groupBy("anchor", *_CELL).agg(
+        F.count("*").alias("n"),
+        F.min("sn").alias("sn"),
+        F.min("seconds").alias("first"),
+        F.max("seconds").alias("last"),
+    )
+    return materialize(ties)
+
+
+def _label_incidents(ties: DataFrame, within_seconds: int) -> DataFrame:
+    """The cells that alerts are anchored in, each with a number that its ``incident`` shares."""
+    periods = ties.groupBy(*_CELL).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    fresh_id = F.monotonically_increasing_id()
+    named = _name_episodes(periods, F.col("first"), F.col("last"), fresh_id, within_seconds)
+    episodes = materialize(named.select(*_CELL, "episode"))
+    anchor_episodes = episodes.withColumnsRenamed({"address": "anchor", "episode": "node"})
+
+    is_anchor = F.col("anchor") == F.col("address")
+    edges = ties.where(~is_anchor).join(episodes, _CELL).join(anchor_episodes, _ANCHOR_CELL)
+    components = connected_components(edges.select("node", "episode"))
+    return materialize(
+        ties.where(is_anchor)
+        .join(anchor_episodes, _ANCHOR_CELL)
+        .join(components, "node", "left")
+        .withColumn("incident", F.coalesce("component", "node"))
+    )
+
+
+def _name_episodes(
+    periods: DataFrame, first: Column, last: Column, name: Column, pause_seconds: int
+) -> DataFrame:
+    """Add ``episode``: the ``name`` of the period that opens each period's episode."""
     in_order = Window.partitionBy(*_SERIES).orderBy("period")
     goes_on = F.coalesce(first - F.lag(last).over(in_order) <= pause_seconds, F.lit(False))
     marked = periods.withColumn("opens", ~goes_on).withColumn("name", name)
-    return marked.withColumn("episode", F.last(F.when(F.col("opens"), F.col("name")), True).over(in_order))
+    opener = F.last(F.when(F.col("opens"), F.col("name")), ignorenulls=True)
+    return marked.withColumn("episode", opener.over(in_order))
 
 
 def _with_recent_predecessor(

@@ -44,10 +44,14 @@ def landing_delays(landed: DataFrame) -> DataFrame:
     delay = to_seconds("first_landed_at") - F.col("seconds")
     levels = current_alerts(landed, "emrg_step_nm", first_landing=True).groupBy("emrg_step_nm").agg(
         F.count("*").alias("n_alerts"),
-        F.percentile_approx(delay, [percent / 100 for percent in percents], _QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(
+            delay, [percent / 100 for percent in percents], _QUANTILE_ACCURACY
+        ).alias("quantiles"),
         F.max(delay).alias("max_seconds"),
     )
-    quantiles = [F.col("quantiles")[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)]
+    quantiles = [
+        F.col("quantiles")[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)
+    ]
     return levels.select("emrg_step_nm", "n_alerts", *quantiles, "max_seconds")
 
 
@@ -60,9 +64,17 @@ def frequent_terms(landed: DataFrame, min_share: float = 0.01) -> DataFrame:
     threshold = min_share - _TERM_COUNT_ERROR
     if threshold < _TERM_COUNT_ERROR:
         raise ValueError(f"min_share must be at least {2 * _TERM_COUNT_ERROR}")
-    texts = current_alerts(landed, "dst_se_nm", "msg_cn").select("dst_se_nm", nfc("msg_cn").alias("text"))
+    texts = current_alerts(landed, "dst_se_nm", "msg_cn").select(
+        "dst_se_nm", nfc("msg_cn").alias("text")
+    )
     terms = texts.select("dst_se_nm", F.explode(split_terms("text")).alias("term"))
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(math.ceil(1 / threshold)), F.lit(_TERMS_TRACKED))
-    categories = terms.groupBy("dst_se_nm").agg(leaders.alias("leaders"), F.count("*").alias("n_terms"))
-    counted = categories.select("dst_se_nm", F.inline("leaders").alias("term", "approx_count"), "n_terms")
+    leaders = F.call_function(
+        "approx_top_k", F.col("term"), F.lit(math.ceil(1 / threshold)), F.lit(_TERMS_TRACKED)
+    )
+    categories = terms.groupBy("dst_se_nm").agg(
+        leaders.alias("leaders"), F.count("*").alias("n_terms")
+    )
+    counted = categories.select(
+        "dst_se_nm", F.inline("leaders").alias("term", "approx_count"), "n_terms"
+    )
     return counted.where(F.col("approx_count") >= threshold * F.col("n_terms"))

@@ -1,4 +1,4 @@
-"""Run the jobs from a shell or a scheduler. Secrets come from the environment, never from options."""
+"""Run the jobs from a shell or a scheduler. Secrets are taken from the environment only."""
 
 import argparse
 import logging
@@ -61,7 +61,9 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = _store(spark, args)
-    run_backfill(load_table(spark, args.data_dir, "alerts"), store, args.run_id, args.first, args.last)
+    run_backfill(
+        load_table(spark, args.data_dir, "alerts"), store, args.run_id, args.first, args.last
+    )
     return store.catalog()
 
 
@@ -83,7 +85,7 @@ def _client(args: argparse.Namespace) -> FeedClient:
 
 
 def _aws_keys() -> tuple[str, str] | None:
-    """The keys in the environment, unless they are temporary ones that the cluster should supply."""
+    """The keys in the environment, unless they are temporary and so left to the cluster."""
     keys = os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY")
     return keys if all(keys) and "AWS_SESSION_TOKEN" not in os.environ else None
 
@@ -94,20 +96,28 @@ def _storage_options(args: argparse.Namespace) -> dict[str, str]:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> SnapshotStore:
-    open_writer = partial(FolderWriter, args.items_folder) if args.items_folder else None
+    open_writer = None
+    if args.items_folder:
+        open_writer = partial(FolderWriter, Storage(spark, args.items_folder).uri())
     if args.dynamodb_table:
         keys = dict(zip(["aws_access_key_id", "aws_secret_access_key"], _aws_keys() or ()))
         names = dict(pair.split("=", 1) for pair in args.attribute)
-        open_writer = partial(DynamoDbWriter, args.dynamodb_table, names, region_name=args.aws_region, **keys)
+        open_writer = partial(
+            DynamoDbWriter, args.dynamodb_table, names, region_name=args.aws_region, **keys
+        )
     options = _storage_options(args)
-    return SnapshotStore(spark, args.root, args.base_url, options, open_writer, not args.plain_json, args.time_zone)
+    return SnapshotStore(
+        spark, args.root, args.base_url, options, open_writer, not args.plain_json, args.time_zone
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = partial(argparse.ArgumentParser, add_help=False)
     tables, dates, output, feed = shared(), shared(), shared(), shared()
     tables.add_argument("--data-dir", required=True, help="folder of the landed tables")
-    dates.add_argument("--dates", nargs="+", metavar="yyyyMMdd", help="default: all, or today if live")
+    dates.add_argument(
+        "--dates", nargs="+", metavar="yyyyMMdd", help="default: all, or today if live"
+    )
     output.add_argument("--root", required=True, help="output folder, such as s3a://bucket")
     output.add_argument("--aws-region", default="ap-northeast-2")
     feed.add_argument("--url", required=True, help="address of the paged feed")
@@ -120,7 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     announce = store.add_mutually_exclusive_group()
     announce.add_argument("--dynamodb-table", help="also put the links into this table")
     announce.add_argument("--items-folder", help="also put the links into this shared folder")
-    store.add_argument("--attribute", action="append", default=[], metavar="COLUMN=NAME", help="rename for DynamoDB")
+    store.add_argument(
+        "--attribute",
+        action="append",
+        default=[],
+        metavar="COLUMN=NAME",
+        help="rename for DynamoDB",
+    )
 
     parser = argparse.ArgumentParser(prog="regionfeed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -132,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_live, "fetch a feed once and publish it", feed, store, dates)
     refresh = command(_refresh, "poll a feed and keep today's snapshot current", feed, store)
-    refresh.add_argument("--checkpoint", required=True, help="shared folder for the stream's position")
+    refresh.add_argument(
+        "--checkpoint", required=True, help="shared folder for the stream's position"
+    )
     refresh.add_argument("--minutes", type=int, default=POLL_MINUTES)
     daily = command(_daily, "publish snapshots from logged responses", tables, store, dates)
     daily.add_argument("--guarded", action="store_true", help="use complete fetches only")

@@ -46,7 +46,9 @@ def parse_exactly(text: Column | str, shape: DataType) -> Column:
     Keys match exactly, other keys are ignored, and a non-string value in a string's place
     becomes its JSON text.
     """
-    holder = StructType([StructField("pair", ArrayType(shape)), StructField("corrupt", StringType())])
+    holder = StructType(
+        [StructField("pair", ArrayType(shape)), StructField("corrupt", StringType())]
+    )
     held = F.concat(F.lit('{"pair":['), as_column(text), F.lit(",null]}"))
     return let(
         F.from_json(held, holder, _STRICT),

@@ -33,10 +33,14 @@ def forecast_volumes(
     # The history of a province starts with the first day on which the nation had any alert.
     past = daily.where(F.col("offset") < 0)
     nation = past.groupBy("offset", "weekday").agg(F.sum("n").alias("n"))
-    first_offset = nation.agg(F.min(F.when(F.col("n") > 0, F.col("offset")))).first()[0] or -_HISTORY_DAYS
+    first_offset = (
+        nation.agg(F.min(F.when(F.col("n") > 0, F.col("offset")))).first()[0] or -_HISTORY_DAYS
+    )
     observed = F.col("offset") >= first_offset
 
-    typical = nation.where(observed).groupBy("weekday").agg((F.median("n") + _PRIOR_ALERTS).alias("typical"))
+    typical = nation.where(observed).groupBy("weekday").agg(
+        (F.median("n") + _PRIOR_ALERTS).alias("typical")
+    )
     overall = typical.agg(F.avg("typical")).first()[0]
     factors = typical.select("weekday", (F.col("typical") / F.lit(overall)).alias("factor"))
     adjusted = daily.join(factors, "weekday", "left").fillna(1.0, ["factor"])
@@ -45,7 +49,9 @@ def forecast_volumes(
     history = F.when(observed & (F.col("offset") < 0), F.col("n") / F.col("factor"))
     quartiles = F.percentile(history, [0.25, 0.5, 0.75]).over(province)
     recent = F.when(F.col("offset").between(-_BASELINE_DAYS, -1), F.col("n"))
-    fitted = adjusted.withColumns({"quartiles": quartiles, "baseline": F.sum(recent).over(province) / _BASELINE_DAYS})
+    fitted = adjusted.withColumns(
+        {"quartiles": quartiles, "baseline": F.sum(recent).over(province) / _BASELINE_DAYS}
+    )
     lower, middle, upper = (F.col("quartiles")[i] for i in range(3))
     result = fitted.where(F.col("offset") >= 0).select(
         "primary_region",
@@ -55,17 +61,28 @@ def forecast_volumes(
         ((lower + 2 * middle + upper) / 4 * F.col("factor")).alias("forecast"),
     )
     result = materialize(result)
-    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline")]
+    errors = [
+        F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error")
+        for name in ("forecast", "baseline")
+    ]
     Table(storage.child("errors")).replace(result.agg(*errors))
     return result
 
 
-def _daily_counts(landed: DataFrame, districts: DataFrame, first_day: date, n_days: int) -> DataFrame:
-    """Alerts ``n`` per province and day, zeros included; ``offset`` counts days from ``first_day``."""
-    days = F.sequence(F.lit(first_day - timedelta(_HISTORY_DAYS)), F.lit(first_day + timedelta(n_days - 1)))
-    calendar = districts.select("primary_region").distinct().select("*", F.explode(days).alias("day"))
+def _daily_counts(
+    landed: DataFrame, districts: DataFrame, first_day: date, n_days: int
+) -> DataFrame:
+    """Alerts ``n`` per province and day, zeros too; ``offset`` is the days since ``first_day``."""
+    days = F.sequence(
+        F.lit(first_day - timedelta(_HISTORY_DAYS)), F.lit(first_day + timedelta(n_days - 1))
+    )
+    calendar = (
+        districts.select("primary_region").distinct().select("*", F.explode(days).alias("day"))
+    )
     reached = once_per_primary(current_alerts(landed, RECIPIENTS))
-    counts = reached.groupBy("primary_region", from_seconds("seconds").cast("date").alias("day")).count()
+    counts = (
+        reached.groupBy("primary_region", from_seconds("seconds").cast("date").alias("day")).count()
+    )
     return calendar.join(counts, ["primary_region", "day"], "left").select(
         "primary_region",
         "day",

@@ -28,25 +28,37 @@ def cluster_districts(
     counts = named.groupBy("district_id", "dst_se_nm").count()
     mixes = materialize(
         counts.groupBy("district_id").agg(
-            F.sum("count").alias("n_alerts"), F.map_from_entries(F.collect_list(F.struct("dst_se_nm", "count"))).alias("mix")
+            F.sum("count").alias("n_alerts"),
+            F.map_from_entries(F.collect_list(F.struct("dst_se_nm", "count"))).alias("mix"),
         )
     )
     categories = F.lit(distinct_values(mixes, F.explode(F.map_keys("mix")))).cast("array<string>")
-    shares = F.transform(categories, lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("n_alerts"))
+    shares = F.transform(
+        categories,
+        lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("n_alerts"),
+    )
     # A fixed order makes the seeded starts, and so the clusters, repeatable.
-    profiles = materialize(mixes.select("district_id", "n_alerts", shares.alias("shares")).orderBy("district_id"))
+    profiles = materialize(
+        mixes.select("district_id", "n_alerts", shares.alias("shares")).orderBy("district_id")
+    )
 
     assigned = profiles.withColumn("cluster", F.lit(0))
     if not profiles.isEmpty():
         points = profiles.withColumn("features", array_to_vector("shares"))
         assigned = best_kmeans(points, n_clusters, starts, maxIter=200, tol=0.0).transform(points)
 
-    by_category = assigned.select("*", F.inline(F.arrays_zip(categories.alias("dst_se_nm"), F.col("shares").alias("share"))))
-    by_category = materialize(by_category.select("district_id", "n_alerts", "cluster", "dst_se_nm", "share"))
+    by_category = assigned.select(
+        "*", F.inline(F.arrays_zip(categories.alias("dst_se_nm"), F.col("shares").alias("share")))
+    )
+    by_category = materialize(
+        by_category.select("district_id", "n_alerts", "cluster", "dst_se_nm", "share")
+    )
     means = by_category.groupBy("cluster", "dst_se_nm").agg(
         F.min("district_id").alias("cluster_id"), F.avg("share").alias("mean_share")
     )
-    Table(storage.child("cluster_profiles")).replace(means.select("cluster_id", "dst_se_nm", "mean_share"))
+    Table(storage.child("cluster_profiles")).replace(
+        means.select("cluster_id", "dst_se_nm", "mean_share")
+    )
     return (
         by_category.join(means, ["cluster", "dst_se_nm"])
         .groupBy("district_id", "n_alerts", "cluster_id")

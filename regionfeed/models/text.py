@@ -59,20 +59,30 @@ class WordClassifier:
         scored = self.model.stages[1].transform(_hash_words(rows))
         scored = scored.withColumn("_evidence", vector_to_array("rawPrediction"))
         best = F.array_max("_evidence")
-        weighed = scored.withColumn("_odds", F.transform("_evidence", lambda e: F.exp((e - best) / _TEMPERATURE)))
+        weighed = scored.withColumn(
+            "_odds", F.transform("_evidence", lambda e: F.exp((e - best) / _TEMPERATURE))
+        )
         total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-        return weighed.select(*rows.columns, F.transform("_odds", lambda odds: odds / total).alias("probabilities"))
+        return weighed.select(
+            *rows.columns, F.transform("_odds", lambda odds: odds / total).alias("probabilities")
+        )
 
 
 def predict_categories(classifier: WordClassifier | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` from ``msg_cn``; nulls without a classifier."""
     if classifier is None:
         nothing = F.lit(None)
-        return rows.withColumns({"predicted_category": nothing.cast("string"), "confidence": nothing.cast("double")})
+        return rows.withColumns(
+            {"predicted_category": nothing.cast("string"), "confidence": nothing.cast("double")}
+        )
     scored = classifier.score(_with_text_words(rows))
     confidence = F.array_max("probabilities")
-    predicted = F.element_at(F.lit(classifier.labels), F.array_position("probabilities", confidence).cast("int"))
-    return scored.select(*rows.columns, predicted.alias("predicted_category"), confidence.alias("confidence"))
+    predicted = F.element_at(
+        F.lit(classifier.labels), F.array_position("probabilities", confidence).cast("int")
+    )
+    return scored.select(
+        *rows.columns, predicted.alias("predicted_category"), confidence.alias("confidence")
+    )
 
 
 def score_urgency(classifier: WordClassifier | None, rows: DataFrame) -> DataFrame:
@@ -83,11 +93,13 @@ def score_urgency(classifier: WordClassifier | None, rows: DataFrame) -> DataFra
     if classifier is None or len(classifier.labels) < 2:
         return rows.withColumn("score", F.lit(0.5))
     scored = classifier.score(_with_urgency_words(rows))
-    return scored.select(*rows.columns, F.col("probabilities")[classifier.labels.index("true")].alias("score"))
+    return scored.select(
+        *rows.columns, F.col("probabilities")[classifier.labels.index("true")].alias("score")
+    )
 
 
 def classify_categories(landed: DataFrame, cutoff_date: str, storage: Storage) -> DataFrame:
-    """Train on labelled alerts created before ``cutoff_date``, and predict the category of all others.
+    """Train on labelled alerts created before ``cutoff_date``, and classify all others.
 
     Saves the classifier as ``model``, and its accuracy on the later, labelled alerts as the table
     ``quality``.
@@ -109,16 +121,30 @@ def rank_by_urgency(landed: DataFrame, cutoff_date: str, storage: Storage) -> Da
     Saves the classifier as ``model``, and the area under the ROC curve of the later alerts with a
     known level as the table ``quality``.
     """
-    alerts = _alerts_with_text(landed, F.when(level_rank().isNotNull(), is_urgent().cast("string")), cutoff_date)
+    alerts = _alerts_with_text(
+        landed, F.when(level_rank().isNotNull(), is_urgent().cast("string")), cutoff_date
+    )
     classifier = _train(_with_urgency_words(alerts.where("is_example")), storage)
     scored = score_urgency(classifier, alerts.where(~F.col("is_example")))
-    result = materialize(scored.select("sn", F.col("label").cast("boolean").alias("is_urgent"), "score"))
-
-    held_out = result.dropna(subset=["is_urgent"]).withColumn("label", F.col("is_urgent").cast("double"))
-    counts = held_out.agg(F.count("*").alias("n_held_out"), F.count_if("is_urgent").alias("n_urgent"))
+    result = materialize(
+        scored.select("sn", F.col("label").cast("boolean").alias("is_urgent"), "score")
+    )
+
+    held_out = result.dropna(subset=["is_urgent"]).withColumn(
+        "label", F.col("is_urgent").cast("double")
+    )
+    counts = held_out.agg(
+        F.count("*").alias("n_held_out"), F.count_if("is_urgent").alias("n_urgent")
+    )
     n_held_out, n_urgent = counts.first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out) if 0 < n_urgent < n_held_out else None
-    Table(storage.child("quality")).replace(counts.withColumn("area_under_roc", F.lit(area).cast("double")))
+    area = (
+        BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
+        if 0 < n_urgent < n_held_out
+        else None
+    )
+    Table(storage.child("quality")).replace(
+        counts.withColumn("area_under_roc", F.lit(area).cast("double"))
+    )
     return result
 
 
@@ -126,7 +152,9 @@ def _alerts_with_text(landed: DataFrame, label: Column, cutoff_date: str) -> Dat
     alerts = current_alerts(landed.withColumn("label", label), "msg_cn", "dst_se_nm", "label")
     cutoff = to_seconds(parse_date_key(F.lit(cutoff_date)).cast("timestamp_ntz"))
     is_example = (F.col("seconds") < cutoff) & F.col("label").isNotNull()
-    return materialize(alerts.where(F.col("msg_cn").isNotNull()).withColumn("is_example", is_example))
+    return materialize(
+        alerts.where(F.col("msg_cn").isNotNull()).withColumn("is_example", is_example)
+    )
 
 
 def _train(examples: DataFrame, storage: Storage) -> WordClassifier | None:
@@ -148,4 +176,6 @@ def _with_urgency_words(rows: DataFrame) -> DataFrame:
 
 def _hash_words(rows: DataFrame) -> DataFrame:
     # Presence rather than counts, so one very long text cannot outweigh a thousand short ones.
-    return HashingTF(inputCol="words", outputCol="_features", numFeatures=_N_FEATURES, binary=True).transform(rows)
+    return HashingTF(
+        inputCol="words", outputCol="_features", numFeatures=_N_FEATURES, binary=True
+    ).transform(rows)

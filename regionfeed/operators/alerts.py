@@ -25,7 +25,7 @@ def distinct_records(landed: DataFrame, *columns: str) -> DataFrame:
 
 
 def newest_records(landed: DataFrame, *columns: str) -> DataFrame:
-    """``sn`` and ``columns`` of each serial number's newest landing. Rows without one are left out."""
+    """``sn`` and ``columns`` of each non-null serial number's newest landing."""
     wanted = dict.fromkeys(["sn", *columns, *LANDING_ORDER])
     numbered = landed.where(F.col("sn").isNotNull()).select(*wanted)
     return newest(numbered, ["sn"], LANDING_ORDER).select("sn", *columns)
@@ -47,7 +47,7 @@ def current_alerts(landed: DataFrame, *columns: str, first_landing: bool = False
 
 
 def alerts_of_run_dates(landed: DataFrame) -> DataFrame:
-    """Per ``start_date``, each serial number's newest landing and each distinct record without one."""
+    """Per ``start_date``, each serial number's newest landing and each distinct unnumbered one."""
     identified = landed.select(
         "start_date", alert_identity().alias("identity"), *LANDING_ORDER, *ALERT_FIELDS
     )

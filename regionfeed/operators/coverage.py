@@ -20,7 +20,9 @@ def province_address(primary: Column | str) -> Column:
 
 def district_addresses(districts: DataFrame) -> DataFrame:
     """Each ``district_id`` with the ``address`` that names it, ready to be joined."""
-    return broadcast_if_small(districts.select("district_id", address_of(*REGION_PAIR).alias("address")))
+    return broadcast_if_small(
+        districts.select("district_id", address_of(*REGION_PAIR).alias("address"))
+    )
 
 
 def covered_districts(districts: DataFrame) -> DataFrame:

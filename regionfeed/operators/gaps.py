@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = 15
 
 
-def neighbouring_values(rows: DataFrame, keys: Sequence[str], value: str, bits: int = 64) -> DataFrame:
+def neighbouring_values(
+    rows: DataFrame, keys: Sequence[str], value: str, bits: int = 64
+) -> DataFrame:
     """Per key, one row ``(lower, higher)`` for each two distinct values with none between them.
 
     Values are first compared within blocks of 2**15 numbers, then the blocks' lowest and
@@ -30,5 +32,7 @@ def neighbouring_values(rows: DataFrame, keys: Sequence[str], value: str, bits:
 
 def _between_spans(spans: DataFrame, keys: Sequence[str], block: Sequence[str]) -> DataFrame:
     ascending = Window.partitionBy(*keys, *block).orderBy("low")
-    pairs = spans.select(*keys, F.lag("high").over(ascending).alias("lower"), F.col("low").alias("higher"))
+    pairs = spans.select(
+        *keys, F.lag("high").over(ascending).alias("lower"), F.col("low").alias("higher")
+    )
     return pairs.where(F.col("lower").isNotNull())

@@ -43,7 +43,10 @@ def merge_alerts(store: DataFrame, fetched: DataFrame) -> DataFrame:
     kept = F.col("action") == "kept"
     return both.withColumn("action", action).select(
         "sn",
-        *(F.when(kept, stored[name]).otherwise(incoming[name]).alias(name) for name in _ALERT_CONTENT),
+        *(
+            F.when(kept, stored[name]).otherwise(incoming[name]).alias(name)
+            for name in _ALERT_CONTENT
+        ),
         F.when(kept, stored["seen_at"]).otherwise(incoming["fetched_at"]).alias("seen_at"),
         "action",
     )
@@ -72,11 +75,9 @@ def merge_entries(entries: DataFrame, landed: DataFrame) -> DataFrame:
         stored_order=["pos"],
     )
     stored, incoming = F.col("stored"), F.col("incoming")
-    action = (
-        F.when(stored.isNull(), "added")
-        .when(incoming.isNotNull() & fields_differ("stored", "incoming", _MESSAGE_CONTENT), "revised")
-        .otherwise("kept")
-    )
+    action = F.when(stored.isNull(), "added").when(
+        incoming.isNotNull() & fields_differ("stored", "incoming", _MESSAGE_CONTENT), "revised"
+    ).otherwise("kept")
     winner = F.coalesce(incoming, stored.dropFields("pos"))
     return both.select(
         *ENTRY_KEY, *(winner[name].alias(name) for name in _MESSAGE_CONTENT), action.alias("action")

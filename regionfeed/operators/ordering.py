@@ -139,7 +139,10 @@ def _order_sliced_groups(
     cuts = lookup_table(_describe_cuts(sliced, keys, carry))
     joined = join_null_safe(sliced, cuts, [*keys, _SLICE])
 
-    added = {"pos": F.col("_before") + F.col(ROW) - F.col("_first_row") + 1, "n_rows": F.col("_total")}
+    added = {
+        "pos": F.col("_before") + F.col(ROW) - F.col("_first_row") + 1,
+        "n_rows": F.col("_total"),
+    }
     if carry:
         joined = joined.repartition(_shuffle_partitions(rows), *keys, _SLICE)
         within = Window.partitionBy(*keys, _SLICE).orderBy(ROW)

@@ -87,7 +87,9 @@ def explode_records(decoded: DataFrame, keep: Sequence[str] = PAGE_KEY) -> DataF
     listed = decoded.select(*keep, F.posexplode_outer("records").alias("pos", "record"))
     # The outer form spares the optimizer's own emptiness filter, which builds each list twice.
     return listed.where(F.col("pos").isNotNull()).select(
-        *keep, (F.col("pos") + 1).alias("pos"), *(F.col("record")[name].alias(name) for name in ALERT_FIELDS)
+        *keep,
+        (F.col("pos") + 1).alias("pos"),
+        *(F.col("record")[name].alias(name) for name in ALERT_FIELDS),
     )
 
 
@@ -106,8 +108,10 @@ def stop_reason(page_size: int = PAGE_SIZE) -> Column:
     )
 
 
-def summarize_pages(decoded: DataFrame, page_size: int = PAGE_SIZE, **measures: Column) -> DataFrame:
-    """One narrow row per distinct page: ``stop_reason``, ``total_count``, ``n_records``, ``measures``.
+def summarize_pages(
+    decoded: DataFrame, page_size: int = PAGE_SIZE, **measures: Column
+) -> DataFrame:
+    """Per distinct page: ``stop_reason``, ``total_count``, ``n_records`` and ``measures``.
 
     Repeats are removed after the payload is gone, so it never enters a shuffle.
     """
@@ -137,17 +141,23 @@ def find_stops(summaries: DataFrame, flag: str | None = None) -> DataFrame:
         F.posexplode(F.array(page_no, page_no + 1, F.lit(1))).alias("role", "slot"),
     ).where(F.col("slot") >= 1)
     page, slot = F.col("page"), F.col("slot")
-    pages = slots.groupBy(*FETCH_KEY, "slot").agg(F.max(F.when(F.col("role") == 0, page)).alias("page"))
+    pages = slots.groupBy(*FETCH_KEY, "slot").agg(
+        F.max(F.when(F.col("role") == 0, page)).alias("page")
+    )
 
     reason = F.when(page.isNull(), MISSING_PAGE).otherwise(page["stop_reason"])
-    stop = F.struct(slot.cast("int").alias("stop_page"), reason.alias("stop_reason"), "page.total_count")
+    stop = F.struct(
+        slot.cast("int").alias("stop_page"), reason.alias("stop_reason"), "page.total_count"
+    )
     fetches = pages.groupBy(*FETCH_KEY).agg(
         F.min(F.when(reason.isNotNull(), stop)).alias("stop"),
         F.min(F.when(page["flagged"], slot)).alias("first_flagged"),
     )
     own_records_count = F.col("stop.stop_reason").isin(COMPLETE, NO_TOTAL)
     last_page = F.col("stop.stop_page") - F.when(own_records_count, 0).otherwise(1)
-    flags = [F.coalesce(F.col("first_flagged") <= last_page, F.lit(False)).alias(flag)] if flag else []
+    flags = (
+        [F.coalesce(F.col("first_flagged") <= last_page, F.lit(False)).alias(flag)] if flag else []
+    )
     return fetches.select(*FETCH_KEY, "stop.*", last_page.alias("last_page"), *flags)
 
 
@@ -176,7 +186,7 @@ def latest_fetches(stops: DataFrame) -> DataFrame:
 
 
 def pages_read(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The distinct pages of ``fetches`` up to their ``last_page``, with the fetches' other columns."""
+    """The distinct pages of ``fetches`` up to their ``last_page``, with their other columns."""
     return distinct_pages(pages.join(fetches, list(FETCH_KEY)).where(is_read())).drop("last_page")
 
 

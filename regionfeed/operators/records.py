@@ -44,7 +44,11 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
 def require_alert_fields(alerts: DataFrame) -> None:
     """Raise ``ValueError`` unless all six alert fields are there as text."""
     types = dict(alerts.dtypes)
-    wrong = [f"{name} ({types.get(name, 'missing')})" for name in ALERT_FIELDS if types.get(name) != "string"]
+    wrong = [
+        f"{name} ({types.get(name, 'missing')})"
+        for name in ALERT_FIELDS
+        if types.get(name) != "string"
+    ]
     if wrong:
         raise ValueError(f"Alert fields must be strings: {', '.join(wrong)}")
 

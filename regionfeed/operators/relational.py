@@ -55,20 +55,26 @@ def newest_on_both_sides(
     both = side(stored, stored_order, "stored").unionByName(
         side(incoming, incoming_order, "incoming"), allowMissingColumns=True
     )
-    return both.groupBy(*keys).agg(F.max("stored").alias("stored"), F.max("incoming").alias("incoming"))
+    return both.groupBy(*keys).agg(
+        F.max("stored").alias("stored"), F.max("incoming").alias("incoming")
+    )
 
 
 def fields_differ(left: str, right: str, fields: Sequence[str]) -> Column:
     """Whether two struct columns differ in any of ``fields``, nulls being equal."""
-    return ~reduce(Column.__and__, [F.col(left)[name].eqNullSafe(F.col(right)[name]) for name in fields])
+    return ~reduce(
+        Column.__and__, [F.col(left)[name].eqNullSafe(F.col(right)[name]) for name in fields]
+    )
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, which should be cheap to read, with a broadcast hint if their measured size allows it.
+    """Measure ``rows``, which should be cheap to read, and hint a broadcast if they are small.
 
     Beyond that size the join shuffles, and adaptive execution splits its skewed partitions.
     """
-    return F.broadcast(rows) if rows.agg(_size_in_bytes(rows)).first()[0] <= BROADCAST_BYTES else rows
+    return (
+        F.broadcast(rows) if rows.agg(_size_in_bytes(rows)).first()[0] <= BROADCAST_BYTES else rows
+    )
 
 
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:

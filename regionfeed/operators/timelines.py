@@ -43,7 +43,9 @@ def number_regions(timelines: DataFrame, deliveries: DataFrame, within: str) ->
     """
     keys = [within, *REGION_PAIR]
     ascending = Window.partitionBy(within).orderBy(*REGION_PAIR)
-    numbers = deliveries.select(*keys).distinct().withColumn("region_no", F.row_number().over(ascending))
+    numbers = (
+        deliveries.select(*keys).distinct().withColumn("region_no", F.row_number().over(ascending))
+    )
     return join_null_safe(timelines, numbers, keys)
 
 
@@ -60,7 +62,9 @@ def sort_timeline(
     """
     if on_bad_time not in ("fail", "last"):
         raise ValueError(f"on_bad_time must be 'fail' or 'last', not {on_bad_time!r}")
-    ranked = evaluate_once(timelines, "_ranked", F.sort_array(ranked_messages(column, time_pattern)))
+    ranked = evaluate_once(
+        timelines, "_ranked", F.sort_array(ranked_messages(column, time_pattern))
+    )
     entries = F.col("_ranked")
     in_order = F.transform(entries, lambda entry: entry["message"])
     n_invalid = F.array_size(F.filter(entries, lambda entry: entry["rank"] == AFTER_ALL_TIMES))
@@ -86,8 +90,10 @@ def number_timelines(
     return numbered.drop("_rank").withColumnRenamed("n_rows", "n_messages")
 
 
-def page_timelines(deliveries: DataFrame, page_size: int, keys: Sequence[str] = REGION_PAIR) -> DataFrame:
-    """Nested timelines cut into pages of ``page_size`` messages, so no row grows with its region."""
+def page_timelines(
+    deliveries: DataFrame, page_size: int, keys: Sequence[str] = REGION_PAIR
+) -> DataFrame:
+    """Nested timelines in pages of ``page_size`` messages, so no row grows with its region."""
     page_no = (F.floor((F.col("pos") - 1) / page_size) + 1).alias("page_no")
     n_pages = F.ceil(F.col("n_messages") / page_size).alias("n_pages")
     entry = F.struct("pos", message_struct().alias("message"))

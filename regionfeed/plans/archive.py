@@ -31,7 +31,7 @@ def read_archive(lines: DataFrame, storage: Storage) -> DataFrame:
 
 
 def compact_by_month(lines: DataFrame, storage: Storage) -> DataFrame:
-    """Compact the final daily files into the table ``timelines``, one timeline per month and region.
+    """Compact the final daily files into the table ``timelines``, by month and region.
 
     A message that several files list appears once, with the ``first_date`` that lists it. Only
     the months in ``lines`` are replaced, and unreadable lines are listed in ``skipped_lines``.
@@ -41,12 +41,16 @@ def compact_by_month(lines: DataFrame, storage: Storage) -> DataFrame:
     timeline = ["snapshot_month", *REGION_PAIR]
     table = Table(storage.child("timelines"), partition_by="snapshot_month")
     with scratch_scope(storage.spark):
-        final_files = lookup_table(file_versions(lines).select(*CATALOG_KEY, F.col("final_run_id").alias("run_id")))
+        final_files = lookup_table(
+            file_versions(lines).select(*CATALOG_KEY, F.col("final_run_id").alias("run_id"))
+        )
         decoded = materialize(decode_lines(distinct_lines(lines.join(final_files, list(FILE_KEY)))))
         Table(storage.child("skipped_lines")).replace(unreadable_lines(decoded))
 
         messages = explode_messages(decoded).groupBy(month, *REGION_PAIR, *MESSAGE_FIELDS)
-        numbered = number_timelines(materialize(messages.agg(F.min("snapshot_date").alias("first_date"))), timeline)
+        numbered = number_timelines(
+            materialize(messages.agg(F.min("snapshot_date").alias("first_date"))), timeline
+        )
         compacted = numbered.select(*timeline, "pos", *MESSAGE_FIELDS, "first_date")
         table.replace_partitions(compacted, distinct_values(final_files, month))
     return table.read()

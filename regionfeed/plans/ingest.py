@@ -21,11 +21,15 @@ def load_lines(lines: DataFrame, storage: Storage) -> DataFrame:
     Returns every line's outcome and alert fields.
     """
     is_malformed = F.col("outcome") == "malformed"
-    parsed = parse_record_lines(lines).withColumn("raw_line", F.when(is_malformed, F.col("raw_line")))
+    parsed = parse_record_lines(lines).withColumn(
+        "raw_line", F.when(is_malformed, F.col("raw_line"))
+    )
     parsed = materialize(parsed)
     loaded = parsed.where(F.col("outcome").isin("object", "array"))
     Table(storage.child("alerts")).replace(loaded.select("line_id", *ALERT_FIELDS))
-    Table(storage.child("quarantine")).replace(parsed.where(is_malformed).select("line_id", "file_name", "raw_line"))
+    Table(storage.child("quarantine")).replace(
+        parsed.where(is_malformed).select("line_id", "file_name", "raw_line")
+    )
     return parsed.select("line_id", "outcome", *ALERT_FIELDS)
 
 
@@ -41,7 +45,7 @@ def validate_records(landed: DataFrame, storage: Storage) -> DataFrame:
 
 
 def merge_pages_into_store(store: DataFrame, pages: DataFrame, storage: Storage) -> DataFrame:
-    """Upsert the records of all good pages into ``store``, and write the result as the table ``alerts``.
+    """Upsert the records of all good pages into ``store``, and write it as the table ``alerts``.
 
     ``store`` may be that table's current version. Records without a serial number cannot be
     matched and go to the table ``unnumbered``. Returns the new store with each alert's ``action``.
@@ -50,7 +54,9 @@ def merge_pages_into_store(store: DataFrame, pages: DataFrame, storage: Storage)
     numbered = F.col("sn").isNotNull()
     place = F.when(~numbered, F.struct(*PAGE_KEY, "pos"))
     with scratch_scope(storage.spark):
-        fetched = materialize(newest(records.withColumn("place", place), ["sn", "place"], FETCH_ORDER).drop("place"))
+        fetched = materialize(
+            newest(records.withColumn("place", place), ["sn", "place"], FETCH_ORDER).drop("place")
+        )
         Table(storage.child("unnumbered")).replace(fetched.where(~numbered))
         return Table(storage.child("alerts")).replace(merge_alerts(store, fetched.where(numbered)))
 
@@ -63,6 +69,8 @@ def merge_into_timelines(entries: DataFrame, landed: DataFrame, storage: Storage
     """
     timeline = ["start_date", *REGION_PAIR]
     with scratch_scope(storage.spark):
-        numbered = number_timelines(materialize(merge_entries(entries, landed)), timeline, ties=["sn"])
+        numbered = number_timelines(
+            materialize(merge_entries(entries, landed)), timeline, ties=["sn"]
+        )
         merged = numbered.select(*timeline, F.col("pos").cast("int"), *MESSAGE_FIELDS, "action")
         return Table(storage, partition_by="start_date").replace(merged)

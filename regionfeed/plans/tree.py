@@ -18,7 +18,12 @@ from regionfeed.operators.pages import (
     unpack_pages,
 )
 from regionfeed.operators.regions import explode_regions, region_paths
-from regionfeed.operators.relational import broadcast_if_small, distinct_values, lookup_table, on_dates
+from regionfeed.operators.relational import (
+    broadcast_if_small,
+    distinct_values,
+    lookup_table,
+    on_dates,
+)
 from regionfeed.operators.timelines import pack_message, region_tree
 from regionfeed.schema import PAGE_SIZE, REGION_PAIR
 from regionfeed.scratch import materialize
@@ -28,7 +33,10 @@ from regionfeed.storage import Storage
 
 
 def run_region_trees(
-    pages: DataFrame, storage: Storage, dates: Sequence[str] | None = None, page_size: int = PAGE_SIZE
+    pages: DataFrame,
+    storage: Storage,
+    dates: Sequence[str] | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Write one JSON document per date and province under ``data/<date>/``, a line each.
 
@@ -56,4 +64,6 @@ def run_region_trees(
 def _timelines_in_feed_order(deliveries: DataFrame) -> DataFrame:
     keys, order = ["start_date", *REGION_PAIR], ["rank", "feed_id", "page_no", "pos"]
     ranked = pack_message(deliveries.withColumn("rank", time_rank("crt_dt")))
-    return collect_in_order(ranked.select(*keys, *order, "message"), keys, order, "message", name="messages")
+    return collect_in_order(
+        ranked.select(*keys, *order, "message"), keys, order, "message", name="messages"
+    )

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionfeed.analytics.archive import audit_files, lost_messages
 from regionfeed.analytics.catalog import audit_links, link_history
-from regionfeed.plans.archive import apply_link_updates, compact_by_month, look_up_regions, read_archive
+from regionfeed.plans.archive import (
+    apply_link_updates,
+    compact_by_month,
+    look_up_regions,
+    read_archive,
+)
 from regionfeed.queries.workspace import new_storage
 from regionfeed.schema import FEED_LINKS
-from regionfeed.scratch import scratch_folder
 from regionfeed.sinks.key_value import FolderWriter, read_folder_items, sync_catalog
 from regionfeed.sources.tables import load_table
 
@@ -36,19 +40,23 @@ def compact_archive_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's latest message of the day, as a service that follows the catalog finds it."""
-    catalog, lines = load_table(spark, data_dir, "link_catalog"), load_table(spark, data_dir, "snapshot_lines")
+    catalog, lines = load_table(spark, data_dir, "link_catalog"), load_table(
+        spark, data_dir, "snapshot_lines"
+    )
     return look_up_regions(catalog, lines, new_storage(spark))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after the log of writes is applied."""
-    catalog, updates = load_table(spark, data_dir, "link_catalog"), load_table(spark, data_dir, "link_updates")
+    catalog, updates = load_table(spark, data_dir, "link_catalog"), load_table(
+        spark, data_dir, "link_updates"
+    )
     return apply_link_updates(catalog, updates, new_storage(spark))
 
 
 def catalog_external_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of a key-value store, here a folder, after the newest links are pushed to it."""
-    folder = scratch_folder(spark, "items")
+    folder = new_storage(spark).uri()
     sync_catalog(load_table(spark, data_dir, "link_updates"), partial(FolderWriter, folder))
     return read_folder_items(spark, folder, FEED_LINKS)
 

@@ -23,13 +23,17 @@ def validate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store after the fetched records are upserted into it."""
     store = store_rows(load_table(spark, data_dir, "alerts"))
-    return ingest.merge_pages_into_store(store, load_table(spark, data_dir, "api_pages"), new_storage(spark))
+    return ingest.merge_pages_into_store(
+        store, load_table(spark, data_dir, "api_pages"), new_storage(spark)
+    )
 
 
 def merge_alerts_into_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored timelines after new, late and revised alerts have taken their places."""
     entries = chunk_entries(load_table(spark, data_dir, "timeline_chunks"))
-    return ingest.merge_into_timelines(entries, load_table(spark, data_dir, "alerts"), new_storage(spark))
+    return ingest.merge_into_timelines(
+        entries, load_table(spark, data_dir, "alerts"), new_storage(spark)
+    )
 
 
 def alert_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +58,6 @@ def region_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_region_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region pairs that the directory does not know, with the nearest known name."""
-    return recipients.repair_unknown_regions(load_table(spark, data_dir, "alerts"), load_table(spark, data_dir, "districts"))
+    return recipients.repair_unknown_regions(
+        load_table(spark, data_dir, "alerts"), load_table(spark, data_dir, "districts")
+    )

@@ -25,7 +25,9 @@ def latest_alerts_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.latest_per_region(_alerts(spark, data_dir))
 
 
-def keyword_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = EVACUATION_TERMS) -> DataFrame:
+def keyword_search(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = EVACUATION_TERMS
+) -> DataFrame:
     """The alerts that speak of evacuation, with when and where they were sent."""
     return activity.search_messages(_alerts(spark, data_dir), terms)
 
@@ -101,8 +103,10 @@ def co_alert_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_region_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and province, and estimate weekly and overall counts from those alone."""
-    stored = Table(new_storage(spark)).replace(sketches.daily_region_sketches(_alerts(spark, data_dir)))
+    """Store a sketch per day and province, and estimate weekly and overall counts from those."""
+    stored = Table(new_storage(spark)).replace(
+        sketches.daily_region_sketches(_alerts(spark, data_dir))
+    )
     return sketches.estimate_region_counts(stored)
 
 

@@ -13,54 +13,88 @@ from regionfeed.streaming.runtime import drain, read_appended
 def refresh_snapshots_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the snapshots after every newer complete poll has replaced its day."""
     store = new_snapshot_store(spark)
-    drain(fetches.refresh_snapshots(stream_table(spark, data_dir, "api_pages"), store, catch_up_once(spark)))
+    drain(
+        fetches.refresh_snapshots(
+            stream_table(spark, data_dir, "api_pages"), store, catch_up_once(spark)
+        )
+    )
     return store.read_line_index()
 
 
 def maintain_snapshots_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the snapshots after all repeats, revisions and late rows are merged."""
     store = new_snapshot_store(spark)
-    drain(*snapshots.maintain_snapshots(stream_table(spark, data_dir, "alerts"), store, catch_up_once(spark)))
+    drain(
+        *snapshots.maintain_snapshots(
+            stream_table(spark, data_dir, "alerts"), store, catch_up_once(spark)
+        )
+    )
     return store.read_messages().drop("link", "line_no")
 
 
 def stream_land_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the overlapping polls, once."""
     storage = new_storage(spark)
-    drain(*landing.land_new_alerts(stream_table(spark, data_dir, "api_pages"), storage, catch_up_once(spark)))
+    drain(
+        *landing.land_new_alerts(
+            stream_table(spark, data_dir, "api_pages"), storage, catch_up_once(spark)
+        )
+    )
     return read_appended(storage, landing.ALERTS, ALERT)
 
 
 def stream_region_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute alert counts per province."""
     counts = boards.window_count_table(new_storage(spark))
-    drain(boards.keep_window_counts(stream_table(spark, data_dir, "alerts"), counts, catch_up_once(spark)))
+    drain(
+        boards.keep_window_counts(
+            stream_table(spark, data_dir, "alerts"), counts, catch_up_once(spark)
+        )
+    )
     return counts.read()
 
 
 def stream_latest_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest message of each region."""
     board = Table(new_storage(spark))
-    drain(boards.keep_latest_per_region(stream_table(spark, data_dir, "alerts"), board, catch_up_once(spark)))
+    drain(
+        boards.keep_latest_per_region(
+            stream_table(spark, data_dir, "alerts"), board, catch_up_once(spark)
+        )
+    )
     return board.read()
 
 
 def stream_urgent_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per urgent alert and district that it covers."""
     storage, districts = new_storage(spark), load_table(spark, data_dir, "districts")
-    drain(boards.fan_out_urgent(stream_table(spark, data_dir, "alerts"), districts, storage, catch_up_once(spark)))
+    drain(
+        boards.fan_out_urgent(
+            stream_table(spark, data_dir, "alerts"), districts, storage, catch_up_once(spark)
+        )
+    )
     return read_appended(storage, boards.OUTBOX, NOTIFICATIONS)
 
 
 def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feeds and dates lack a complete latest fetch."""
     storage = new_storage(spark)
-    drain(fetches.track_freshness(stream_table(spark, data_dir, "api_pages"), storage, catch_up_once(spark)))
+    drain(
+        fetches.track_freshness(
+            stream_table(spark, data_dir, "api_pages"), storage, catch_up_once(spark)
+        )
+    )
     return fetches.freshness_table(storage).read()
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the stream of writes is merged into it."""
-    table, seed = catalog.catalog_table(new_storage(spark)), load_table(spark, data_dir, "link_catalog")
-    drain(catalog.keep_catalog(stream_table(spark, data_dir, "link_updates"), table, catch_up_once(spark), seed))
+    table, seed = catalog.catalog_table(new_storage(spark)), load_table(
+        spark, data_dir, "link_catalog"
+    )
+    drain(
+        catalog.keep_catalog(
+            stream_table(spark, data_dir, "link_updates"), table, catch_up_once(spark), seed
+        )
+    )
     return table.read()

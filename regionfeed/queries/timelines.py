@@ -23,9 +23,13 @@ from regionfeed.sources.tables import load_table
 _DELIVERY_COLUMNS = ("record_id", "piece_no", "regions", *REGION_PAIR, *MESSAGE_FIELDS)
 
 
-def alerts_since_date(spark: SparkSession, data_dir: str, start_date: str = "20250915") -> DataFrame:
+def alerts_since_date(
+    spark: SparkSession, data_dir: str, start_date: str = "20250915"
+) -> DataFrame:
     """The landed rows created on or after a date."""
-    return since_date(load_table(spark, data_dir, "alerts").select("record_id", *ALERT_FIELDS), start_date)
+    return since_date(
+        load_table(spark, data_dir, "alerts").select("record_id", *ALERT_FIELDS), start_date
+    )
 
 
 def region_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +52,13 @@ def region_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_timeline_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """Each region's whole timeline as nested pages of bounded size, oldest first."""
-    return page_timelines(deliveries(load_table(spark, data_dir, "alerts").select(*ALERT_FIELDS)), page_size)
+    return page_timelines(
+        deliveries(load_table(spark, data_dir, "alerts").select(*ALERT_FIELDS)), page_size
+    )
 
 
 def collect_region_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run date's messages as one nested list per region, with the regions numbered in order."""
+    """Each run date's messages as one nested list per region, with the regions numbered."""
     delivered = deliveries(load_table(spark, data_dir, "alerts"))
     keys = ["start_date", *REGION_PAIR]
     timelines = number_regions(collect_by_region(delivered, keys), delivered, within="start_date")
@@ -73,7 +79,9 @@ def sort_stored_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists merged into a nested table: province, district, time-ordered messages."""
-    timelines = merge_chunks(load_table(spark, data_dir, "timeline_chunks"), ["start_date", *REGION_PAIR])
+    timelines = merge_chunks(
+        load_table(spark, data_dir, "timeline_chunks"), ["start_date", *REGION_PAIR]
+    )
     return region_tree(timelines, within=["start_date"])
 
 
@@ -91,4 +99,6 @@ def delivery_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored list as JSON text and as the twice-encoded line that snapshot readers expect."""
-    return rows_to_json(load_table(spark, data_dir, "timeline_chunks")).select("chunk_id", "json_data", "wrapped_line")
+    return rows_to_json(load_table(spark, data_dir, "timeline_chunks")).select(
+        "chunk_id", "json_data", "wrapped_line"
+    )

@@ -35,7 +35,10 @@ class Table:
     """
 
     def __init__(
-        self, storage: Storage, partition_by: str | None = None, partition_value: Column | None = None
+        self,
+        storage: Storage,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
     ):
         self.storage = storage
         self.partition_by = partition_by
@@ -86,7 +89,9 @@ class Table:
         kept = {key: folder for key, folder in base.folders.items() if key not in partitions}
         self._commit(base, rows.schema, kept | self._write(rows))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         touched = [_WHOLE_TABLE]
         if self.partition_by:
@@ -97,7 +102,9 @@ class Table:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes``, one row per key, in place of the rows with the same non-null keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
+        self.merge(
+            changes, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new)
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions. The table never deletes them; a retention job may."""
@@ -116,7 +123,9 @@ class Table:
             return {_WHOLE_TABLE: folder}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         spread = self._with_partition(rows).hint("rebalance", F.col(self.partition_by))
-        self.storage.writer(spread).partitionBy(self.partition_by).parquet(self.storage.path(folder))
+        self.storage.writer(spread).partitionBy(self.partition_by).parquet(
+            self.storage.path(folder)
+        )
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self.storage.list(folder)}
 
     def _last_commit(self) -> _Commit:
@@ -130,5 +139,7 @@ class Table:
     def _commit(self, base: _Commit, schema: StructType, folders: dict[str, str]) -> None:
         """Raises ``FileExistsError`` if another writer has committed since ``base``."""
         draft = f"{_COMMITS}/_{uuid.uuid4().hex}"
-        self.storage.write_text(draft, json.dumps({"schema": schema.jsonValue(), "folders": folders}))
+        self.storage.write_text(
+            draft, json.dumps({"schema": schema.jsonValue(), "folders": folders})
+        )
         self.storage.move(draft, f"{_COMMITS}/{base.number + 1:012d}.json")

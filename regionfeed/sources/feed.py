@@ -36,18 +36,22 @@ def scan_paged_api(
     feed_id: int = 0,
     **client_settings,
 ) -> DataFrame:
-    """Fetch one feed's listings of ``start_dates``; ``client_settings`` go to :class:`FeedClient`."""
+    """Fetch one feed's listings of ``start_dates``, with the settings of :class:`FeedClient`."""
     listings = listings_of(spark, url, start_dates, feed_id)
     return scan_listings(listings, FeedClient(service_key, **client_settings))
 
 
-def listings_of(spark: SparkSession, url: str, start_dates: Sequence[str], feed_id: int = 0) -> DataFrame:
+def listings_of(
+    spark: SparkSession, url: str, start_dates: Sequence[str], feed_id: int = 0
+) -> DataFrame:
     """What to ask of one feed, in the form that :func:`scan_listings` takes."""
     dates = date_rows(spark, start_dates, "start_date")
     return dates.withColumns({"feed_id": F.lit(feed_id), "url": F.lit(url)})
 
 
-def scan_listings(listings: DataFrame, client: FeedClient, fetch_id: int | None = None) -> DataFrame:
+def scan_listings(
+    listings: DataFrame, client: FeedClient, fetch_id: int | None = None
+) -> DataFrame:
     """Fetch every listing ``(feed_id, url, start_date)`` until its total count is covered.
 
     First pages are fetched in parallel, and the further pages that they announce are then
@@ -58,17 +62,21 @@ def scan_listings(listings: DataFrame, client: FeedClient, fetch_id: int | None
     listing = [F.col("feed_id").cast("long"), "url", "start_date"]
     first_page = [F.lit(1).alias("first"), F.lit(1).alias("last")]
     first_pages = _fetch(listings.select(*listing, *first_page).distinct(), client, fetch_id)
-    further_pages = _fetch(first_pages.select(*listing, F.inline("further_ranges")), client, fetch_id)
+    further_pages = _fetch(
+        first_pages.select(*listing, F.inline("further_ranges")), client, fetch_id
+    )
 
     pages = first_pages.unionByName(further_pages)
     n_broken = pages.where(F.col("pages_listed") == 0).count()
     if n_broken:
-        _LOG.warning("%d pages of fetch %d failed or lacked a body or total count", n_broken, fetch_id)
+        _LOG.warning(
+            "%d pages of fetch %d failed or lacked a body or total count", n_broken, fetch_id
+        )
     return pages.select(*API_PAGES.names)
 
 
 def read_listings(listings: DataFrame, client: FeedClient) -> DataFrame:
-    """The records of all listings, with their page, place ``pos`` and the ``total_count`` announced.
+    """The records of all listings, with their page, place ``pos`` and ``total_count``.
 
     A page that fails raises ``FailedFetchError``. To work with what did arrive, call
     :func:`scan_listings` and then ``cut_pages`` with ``on_error="partial"``.
@@ -89,9 +97,18 @@ def _fetch(ranges: DataFrame, client: FeedClient, fetch_id: int) -> DataFrame:
     def pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for wanted in batch.to_pylist():
-                for page in client.read(wanted["url"], wanted["start_date"], wanted["first"], wanted["last"]):
+                for page in client.read(
+                    wanted["url"], wanted["start_date"], wanted["first"], wanted["last"]
+                ):
                     further = client.page_ranges(2, page.pages_listed) if page.page_no == 1 else []
-                    yield {**wanted, **page._asdict(), "fetch_id": fetch_id, "further_ranges": further}
+                    yield {
+                        **wanted,
+                        **page._asdict(),
+                        "fetch_id": fetch_id,
+                        "further_ranges": further,
+                    }
 
     shared_out = ranges.repartition(client.max_connections)
-    return materialize(shared_out.mapInArrow(lambda batches: to_batches(pages_of(batches), arrow_schema), _SCANNED))
+    return materialize(
+        shared_out.mapInArrow(lambda batches: to_batches(pages_of(batches), arrow_schema), _SCANNED)
+    )

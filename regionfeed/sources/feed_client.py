@@ -25,7 +25,7 @@ class PageRequest:
 
 
 class Page(NamedTuple):
-    """A response. ``pages_listed`` is how many pages it announces, or 0 if it ends its fetch early."""
+    """A response. ``pages_listed`` is how many pages it announces, or 0 if it is broken."""
 
     page_no: int
     fetched_at: datetime
@@ -41,7 +41,9 @@ def http_get(page: PageRequest) -> tuple[int, str]:
     """The default transport: status and text of an HTTP response."""
     joiner = "&" if parse.urlsplit(page.url).query else "?"
     try:
-        response = request.urlopen(page.url + joiner + parse.urlencode(page.params), timeout=page.timeout_seconds)
+        response = request.urlopen(
+            page.url + joiner + parse.urlencode(page.params), timeout=page.timeout_seconds
+        )
     except error.HTTPError as refusal:
         response = refusal
     with response:
@@ -92,7 +94,7 @@ class FeedClient:
                 return
 
     def page_ranges(self, first: int, pages_listed: int) -> list[tuple[int, int | None]]:
-        """Share pages ``first`` to ``pages_listed`` out among the connections; the last range is open."""
+        """Share the pages from ``first`` on out among the connections; the last range is open."""
         step = max(1, -(-(pages_listed - first + 1) // self.max_connections))
         return [
             (start, start + step - 1 if start + step <= pages_listed else None)

@@ -132,4 +132,6 @@ class Poller(DataSourceStreamReader):
 
     def _plan(self, tick: datetime) -> list[tuple[datetime, int, int | None]]:
         pages_listed = self.client.get(self.url, f"{tick:%Y%m%d}", 1, tick).pages_listed
-        return [(tick, first, last) for first, last in self.client.page_ranges(1, max(1, pages_listed))]
+        return [
+            (tick, first, last) for first, last in self.client.page_ranges(1, max(1, pages_listed))
+        ]

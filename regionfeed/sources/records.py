@@ -29,7 +29,9 @@ def load_records(
     """
     if isinstance(source, str):
         parsed = parse_record_lines(read_record_lines(spark, source))
-        return parsed.where(F.col("outcome").isin("object", "array")).select(*ALERT_FIELDS).to(schema)
+        return (
+            parsed.where(F.col("outcome").isin("object", "array")).select(*ALERT_FIELDS).to(schema)
+        )
 
     def values(record: Mapping | Sequence) -> Sequence:
         if isinstance(record, Mapping):

@@ -39,6 +39,10 @@ class Storage:
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root
 
+    def uri(self) -> str:
+        """The root with its scheme, for libraries that do not know the cluster's default store."""
+        return self._fs.makeQualified(self._locate("")).toUri().toString()
+
     def reader(self) -> DataFrameReader:
         return self.spark.read.options(**self.options)
 

@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regionfeed.functions.messages import is_urgent
 from regionfeed.functions.regions import pair_of
-from regionfeed.functions.times import MINUTE, floor_to, from_seconds, month_key, parse_seconds, parse_time
+from regionfeed.functions.times import (
+    MINUTE,
+    floor_to,
+    from_seconds,
+    month_key,
+    parse_seconds,
+    parse_time,
+)
 from regionfeed.operators.coverage import covered_districts
 from regionfeed.operators.regions import once_per_address, once_per_primary
 from regionfeed.operators.relational import broadcast_if_small, evaluate_once, newest
@@ -24,12 +31,16 @@ def keep_latest_per_region(landed: DataFrame, board: Table, schedule: Schedule)
     Equal times go by serial number, then landing. A late, older message displaces nothing.
     """
     shown = ["created_at", "sn", "msg_cn", "emrg_step_nm", "dst_se_nm"]
-    timed = evaluate_once(landed, "created_at", parse_time("crt_dt")).where(F.col("created_at").isNotNull())
+    timed = evaluate_once(landed, "created_at", parse_time("crt_dt")).where(
+        F.col("created_at").isNotNull()
+    )
     candidates = once_per_address(timed).select("address", *shown, *LANDING_ORDER)
     latest = newest(candidates, ["address"], ["created_at", "sn", *LANDING_ORDER])
     changes = latest.select(*pair_of("address"), *shown)
     board.create_if_missing(changes.schema)
-    return for_each_batch(changes, lambda batch: board.upsert(batch, REGION_PAIR), schedule, "board")
+    return for_each_batch(
+        changes, lambda batch: board.upsert(batch, REGION_PAIR), schedule, "board"
+    )
 
 
 def window_count_table(storage: Storage) -> Table:
@@ -45,7 +56,9 @@ def keep_window_counts(
     """
     keys = ["window_start", "primary_region"]
     window_start = from_seconds(floor_to(parse_seconds("crt_dt"), window_minutes * MINUTE))
-    timed = evaluate_once(landed, "window_start", window_start).dropna(subset=["sn", "window_start"])
+    timed = evaluate_once(landed, "window_start", window_start).dropna(
+        subset=["sn", "window_start"]
+    )
     # An urgent row is a sighting for both counts, any other only for the first.
     kinds = F.when(is_urgent(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     sightings = once_per_primary(timed).select(*keys, "sn", F.explode(kinds).alias("as_urgent"))
@@ -53,15 +66,21 @@ def keep_window_counts(
         F.count_if(~F.col("as_urgent")).alias("n_alerts"), F.count_if("as_urgent").alias("n_urgent")
     )
     counts.create_if_missing(totals.schema)
-    return for_each_batch(totals, lambda batch: counts.upsert(batch, keys), schedule, "window_counts")
+    return for_each_batch(
+        totals, lambda batch: counts.upsert(batch, keys), schedule, "window_counts"
+    )
 
 
-def fan_out_urgent(landed: DataFrame, districts: DataFrame, storage: Storage, schedule: Schedule) -> StreamingQuery:
+def fan_out_urgent(
+    landed: DataFrame, districts: DataFrame, storage: Storage, schedule: Schedule
+) -> StreamingQuery:
     """Append one notification per urgent alert and district that it covers to ``outbox``.
 
     A revision can add districts but withdraws none.
     """
     urgent = landed.where(F.col("sn").isNotNull() & is_urgent()).select("sn", RECIPIENTS)
-    coverage = broadcast_if_small(covered_districts(districts).select("address", "district_id", *REGION_PAIR))
+    coverage = broadcast_if_small(
+        covered_districts(districts).select("address", "district_id", *REGION_PAIR)
+    )
     notifications = once_per_address(urgent).join(coverage, "address").drop("address")
     return append_to(first_seen(notifications, ["sn", "district_id"]), storage, schedule, OUTBOX)

@@ -15,7 +15,9 @@ def catalog_table(storage: Storage) -> Table:
     return Table(storage, partition_by="month", partition_value=F.substring("snapshot_date", 1, 6))
 
 
-def keep_catalog(updates: DataFrame, catalog: Table, schedule: Schedule, seed: DataFrame | None = None) -> StreamingQuery:
+def keep_catalog(
+    updates: DataFrame, catalog: Table, schedule: Schedule, seed: DataFrame | None = None
+) -> StreamingQuery:
     """Merge each batch of writes into ``catalog``, which starts as ``seed`` if it does not exist.
 
     The greatest write wins wherever it arrives, so late, repeated and replayed ones change nothing.

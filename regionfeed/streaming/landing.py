@@ -30,7 +30,9 @@ def land_records(
     return append_to(first_seen(records, ["digest"]).drop("digest"), storage, schedule, ALERTS)
 
 
-def quarantine_failed_pages(pages: DataFrame, storage: Storage, schedule: Schedule) -> StreamingQuery:
+def quarantine_failed_pages(
+    pages: DataFrame, storage: Storage, schedule: Schedule
+) -> StreamingQuery:
     """Append each failed response, with its status, payload and ``fault``, to ``failed_pages``."""
     failed = decode_pages(pages, fields=()).where(F.col("fault").isNotNull())
     return append_to(failed.select(*API_PAGES.names, "fault"), storage, schedule, FAILED_PAGES)
@@ -38,4 +40,7 @@ def quarantine_failed_pages(pages: DataFrame, storage: Storage, schedule: Schedu
 
 def land_new_alerts(pages: DataFrame, storage: Storage, schedule: Schedule) -> list[StreamingQuery]:
     """Land the records of a stream of logged pages, and quarantine the pages that failed."""
-    return [land_records(pages, storage, schedule), quarantine_failed_pages(pages, storage, schedule)]
+    return [
+        land_records(pages, storage, schedule),
+        quarantine_failed_pages(pages, storage, schedule),
+    ]

@@ -34,7 +34,9 @@ class Schedule:
 
     def start(self, writer: DataStreamWriter, spark: SparkSession, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        scheduled = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
+        scheduled = writer.trigger(**trigger).option(
+            "checkpointLocation", f"{self.checkpoint}/{name}"
+        )
         with _state_on_disk(spark):
             return scheduled.start()
 
@@ -58,7 +60,9 @@ def for_each_batch(
 
 def append_to(stream: DataFrame, storage: Storage, schedule: Schedule, name: str) -> StreamingQuery:
     """Append every row exactly once to the Parquet folder ``name`` under ``storage``."""
-    writer = stream.writeStream.format("parquet").options(**storage.options, path=storage.path(name))
+    writer = stream.writeStream.format("parquet").options(
+        **storage.options, path=storage.path(name)
+    )
     return schedule.start(writer, stream.sparkSession, name)
 
 
@@ -79,7 +83,9 @@ def first_seen(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFram
 
     def drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            indexed = pa.table(batch.select(keys)).append_column("_index", pa.arange(0, batch.num_rows))
+            indexed = pa.table(batch.select(keys)).append_column(
+                "_index", pa.arange(0, batch.num_rows)
+            )
             firsts = indexed.group_by(keys, use_threads=False).aggregate([("_index", "min")])
             yield batch.take(firsts["_index_min"].combine_chunks())
 
@@ -100,7 +106,11 @@ def drain(*queries: StreamingQuery) -> None:
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let a query that starts in the block keep its state in RocksDB, unless the session chose."""
     chosen = spark.conf.getAll
-    settings = {} if _STATE_PROVIDER in chosen else {k: v for k, v in _STATE_ON_DISK.items() if k not in chosen}
+    settings = (
+        {}
+        if _STATE_PROVIDER in chosen
+        else {k: v for k, v in _STATE_ON_DISK.items() if k not in chosen}
+    )
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:

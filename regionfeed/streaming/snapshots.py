@@ -24,7 +24,9 @@ def alert_table(store: SnapshotStore) -> Table:
     return Table(store.storage.child("alerts"), partition_by=DATE)
 
 
-def maintain_snapshots(landed: DataFrame, store: SnapshotStore, schedule: Schedule) -> list[StreamingQuery]:
+def maintain_snapshots(
+    landed: DataFrame, store: SnapshotStore, schedule: Schedule
+) -> list[StreamingQuery]:
     """File the newest version of each alert under its creation day, however late it lands.
 
     The stream's state knows each alert's newest version and the days it has been on, so a batch
@@ -33,10 +35,14 @@ def maintain_snapshots(landed: DataFrame, store: SnapshotStore, schedule: Schedu
     """
     dated = landed.withColumn(DATE, date_key(parse_time("crt_dt")))
     versions = dated.select(alert_identity().alias("identity"), DATE, *LANDING_ORDER, *ALERT_FIELDS)
-    changes = newest(versions, ["identity"], LANDING_ORDER, also=[F.collect_set(DATE).alias("days")])
+    changes = newest(
+        versions, ["identity"], LANDING_ORDER, also=[F.collect_set(DATE).alias("days")]
+    )
     return [
         for_each_batch(changes, lambda batch: _apply_changes(batch, store), schedule, "snapshots"),
-        append_to(dated.where(F.col(DATE).isNull()).drop(DATE), store.storage, schedule, QUARANTINE),
+        append_to(
+            dated.where(F.col(DATE).isNull()).drop(DATE), store.storage, schedule, QUARANTINE
+        ),
     ]
 
 

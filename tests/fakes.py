@@ -29,12 +29,16 @@ class FakeFeed:
         if page_no in self.failing_pages:
             return self.failing_pages[page_no], "out of order"
         now = request.as_of or datetime.max
-        listed = [a for a in self.alerts if a["start_date"] == params["crtDt"] and a["landed_at"] <= now]
+        listed = [
+            a for a in self.alerts if a["start_date"] == params["crtDt"] and a["landed_at"] <= now
+        ]
         total = self.first_page_total if page_no == 1 and self.first_page_total else len(listed)
         return 200, envelope(listed[(page_no - 1) * size : page_no * size], total)
 
     def client(self, **settings) -> FeedClient:
-        return FeedClient(SERVICE_KEY, transport=self, backoff_seconds=0, max_connections=2, **settings)
+        return FeedClient(
+            SERVICE_KEY, transport=self, backoff_seconds=0, max_connections=2, **settings
+        )
 
 
 @dataclass(frozen=True)

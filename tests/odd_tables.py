@@ -24,27 +24,87 @@ DISTRICTS = [
 ]
 PIECES = [
     *["가도 가시", "가도 나군", "나도 가시", "나도 다구"] * 4,
-    *["가도", "가도 전체", "다시", "전체", "전체 전체", "전체 가시", "가도 가시 전체", "라도 빈 곳"],
+    *[
+        "가도",
+        "가도 전체",
+        "다시",
+        "전체",
+        "전체 전체",
+        "전체 가시",
+        "가도 가시 전체",
+        "라도 빈 곳",
+    ],
     *["", " ", " 가도 가시", "가도 가시 ", "가도  가시", "나도 ", "\t나도 다구　", " 가도\x1f"],
-    *["가도 가씨", "나도가시", "마도 마구", "🚨 \U0001f600", "～ z", unicodedata.normalize("NFD", "가도 가시")],
+    *[
+        "가도 가씨",
+        "나도가시",
+        "마도 마구",
+        "🚨 \U0001f600",
+        "～ z",
+        unicodedata.normalize("NFD", "가도 가시"),
+    ],
 ]
 TEXTS = [
-    *["대피 하세요", " 대피\t하세요\r\n", unicodedata.normalize("NFD", "대피 하세요"), "대피대피 SHELTER shelter"],
-    *[None, "", "  ", "\t", "ſhelter", 'say "hi" \\ / 🚨', '{"SN":"1"},{', '\\"SN\\":', "a\x01 b", "]}\"}"],
+    *[
+        "대피 하세요",
+        " 대피\t하세요\r\n",
+        unicodedata.normalize("NFD", "대피 하세요"),
+        "대피대피 SHELTER shelter",
+    ],
+    *[
+        None,
+        "",
+        "  ",
+        "\t",
+        "ſhelter",
+        'say "hi" \\ / 🚨',
+        '{"SN":"1"},{',
+        '\\"SN\\":',
+        "a\x01 b",
+        "]}\"}",
+    ],
 ]
 BAD_TIMES = [
     *[None, "", "2025-08-01 10:00:00", "2025/08/01", "2025/02/30 00:00:00", "2025/08/01 24:00:00"],
-    *["2025/08/01 23:59:60", " 2025/08/01 10:00:00", "2025/08/01 10:00:00\n", "２０２５/08/01 10:00:00"],
+    *[
+        "2025/08/01 23:59:60",
+        " 2025/08/01 10:00:00",
+        "2025/08/01 10:00:00\n",
+        "２０２５/08/01 10:00:00",
+    ],
 ]
 # The first is in an hour that daylight saving skips in the tests' session zone.
 FAR_TIMES = ["2025/03/09 02:30:00", "1969/12/31 23:59:59", "1500/2/28 0:0:0", "2024/2/29 1:2:3"]
-SERIALS = [None, "", "007", "7", "T-1", "9", "10", "999999999999999999", "1234567890123456789", "-3"]
+SERIALS = [
+    None,
+    "",
+    "007",
+    "7",
+    "T-1",
+    "9",
+    "10",
+    "999999999999999999",
+    "1234567890123456789",
+    "-3",
+]
 BAD_PAYLOADS = [
     *[None, "", "null", "17", "[]", "<html>", '{"totalCount":1,"body":[{"SN":"1', "{'body':[]}"],
     *['{"totalCount":1,"body":[]} x', '{"totalCount":1,"body":[]},{}', "{}", '{"totalCount":0}'],
-    *['{"totalCount":"1","body":[]}', '{"totalCount":1.0,"body":[]}', '{"totalCount":true,"body":[]}'],
-    *['{"totalCount":5,"body":null}', '{"totalCount":5,"body":{"SN":"1"}}', '{"totalCount":99,"body":""}'],
-    *['{"totalCount":1,"body":"[{\\"SN\\":\\"1\\"}]"}', '{"totalCount":-4,"body":[]}', '{"Body":[{}]}'],
+    *[
+        '{"totalCount":"1","body":[]}',
+        '{"totalCount":1.0,"body":[]}',
+        '{"totalCount":true,"body":[]}',
+    ],
+    *[
+        '{"totalCount":5,"body":null}',
+        '{"totalCount":5,"body":{"SN":"1"}}',
+        '{"totalCount":99,"body":""}',
+    ],
+    *[
+        '{"totalCount":1,"body":"[{\\"SN\\":\\"1\\"}]"}',
+        '{"totalCount":-4,"body":[]}',
+        '{"Body":[{}]}',
+    ],
 ]
 
 
@@ -56,9 +116,14 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         "record_lines": [draw.record_line(n) for n in range(120)],
         "timeline_chunks": [draw.chunk(n) for n in range(60)],
         "snapshot_lines": draw.with_copies([line for n in range(24) for line in draw.file(n)]),
-        "link_catalog": list({(e["feed_id"], e["snapshot_date"]): e for e in map(draw.entry, range(9))}.values()),
+        "link_catalog": list(
+            {(e["feed_id"], e["snapshot_date"]): e for e in map(draw.entry, range(9))}.values()
+        ),
         "link_updates": draw.with_copies([draw.update(n) for n in range(40)]),
-        "districts": [dict(zip(["district_id", "primary_region", "secondary_region", "population"], d)) for d in DISTRICTS],
+        "districts": [
+            dict(zip(["district_id", "primary_region", "secondary_region", "population"], d))
+            for d in DISTRICTS
+        ],
     }
     for name, records in tables.items():
         draw.shuffle(records)
@@ -77,11 +142,15 @@ class _Draw(random.Random):
         """Whole hours and their neighbouring seconds, which hit every boundary."""
         hours = self.choice([0, 1, 1, 1, 2, 7, 23, 24])
         seconds = self.choice([0, 0, 0, 1, -1, 600, 1200, 3000])
-        return datetime.strptime(date or self.choice(DATES), "%Y%m%d") + timedelta(hours=hours, seconds=seconds)
+        return datetime.strptime(date or self.choice(DATES), "%Y%m%d") + timedelta(
+            hours=hours, seconds=seconds
+        )
 
     def alert(self, bad_times: float = 0.1) -> dict:
         t = self.moment()
-        time = self.choice([f"{t:%Y/%m/%d %H:%M:%S}", f"{t.year}/{t.month}/{t.day} {t.hour}:{t.minute}:{t.second}"])
+        time = self.choice(
+            [f"{t:%Y/%m/%d %H:%M:%S}", f"{t.year}/{t.month}/{t.day} {t.hour}:{t.minute}:{t.second}"]
+        )
         time = self.sometimes(0.04, self.choice(FAR_TIMES), time)
         pieces = self.choices(PIECES, k=self.choice([1, 1, 1, 2, 3, 6]))
         return {
@@ -101,24 +170,45 @@ class _Draw(random.Random):
         # Some records repeat another's content under a landing of their own.
         content = self.sometimes(0.2, _Draw(self.randrange(6)), self).alert()
         landed_at = self.moment() + timedelta(milliseconds=self.choice([0, 0, 500]))
-        return {"record_id": number, **content, "start_date": self.choice(DATES), "landed_at": landed_at}
+        return {
+            "record_id": number,
+            **content,
+            "start_date": self.choice(DATES),
+            "landed_at": landed_at,
+        }
 
     def json_record(self, alert: dict):
         record = {name.upper(): value for name, value in alert.items() if self.random() < 0.97}
-        odd_keys = [{"SN": 7}, {"SN": True}, {"MSG_CN": ["a", 1]}, {"MSG_CN": {"a": None}}, {"sn": "x"}, {"X": 1.5}]
+        odd_keys = [
+            {"SN": 7},
+            {"SN": True},
+            {"MSG_CN": ["a", 1]},
+            {"MSG_CN": {"a": None}},
+            {"sn": "x"},
+            {"X": 1.5},
+        ]
         return record | self.sometimes(0.2, self.choice(odd_keys), {})
 
     def json_text(self, value) -> str:
-        return json.dumps(value, ensure_ascii=self.random() < 0.3, indent=self.choice([None, None, 1]))
+        return json.dumps(
+            value, ensure_ascii=self.random() < 0.3, indent=self.choice([None, None, 1])
+        )
 
     def fetch(self, number: int) -> list[dict]:
         date, feed_id, n_pages = self.choice(DATES), self.randrange(3), self.choice([1, 1, 2, 3])
         began = self.moment(date)
         pages = []
         for page_no in range(self.sometimes(0.05, 0, 1), n_pages + self.sometimes(0.15, 3, 1)):
-            alerts = [self.sometimes(0.5, _Draw(self.randrange(20)), self).alert(0.02) for _ in range(self.randrange(6))]
+            alerts = [
+                self.sometimes(0.5, _Draw(self.randrange(20)), self).alert(0.02)
+                for _ in range(self.randrange(6))
+            ]
             body = [self.json_record(alert) for alert in alerts]
-            body += self.sometimes(0.15, [self.choice([None, 3, '{"SN":"1"}', [{}]]), self.json_record(self.alert(0))], [])
+            body += self.sometimes(
+                0.15,
+                [self.choice([None, 3, '{"SN":"1"}', [{}]]), self.json_record(self.alert(0))],
+                [],
+            )
             total = self.choice([*[n_pages * 30] * 9, n_pages * 30 - 29, len(body), None])
             pages.append(
                 {
@@ -128,7 +218,11 @@ class _Draw(random.Random):
                     "page_no": page_no,
                     "fetched_at": began + timedelta(seconds=page_no),
                     "status": self.sometimes(0.05, self.choice([None, 204, 503]), 200),
-                    "payload": self.sometimes(0.15, self.choice(BAD_PAYLOADS), self.json_text({"body": body, "totalCount": total})),
+                    "payload": self.sometimes(
+                        0.15,
+                        self.choice(BAD_PAYLOADS),
+                        self.json_text({"body": body, "totalCount": total}),
+                    ),
                 }
             )
         return [page for page in pages if self.random() < 0.95] or pages
@@ -136,10 +230,30 @@ class _Draw(random.Random):
     def record_line(self, number: int) -> dict:
         alert = self.alert()
         values = [alert[name] for name in ALERT_FIELDS]
-        value = self.choice([self.json_record(alert), values, values[:5], [*values, 1], [7, {"a": 1}, *values[2:]]])
+        value = self.choice(
+            [self.json_record(alert), values, values[:5], [*values, 1], [7, {"a": 1}, *values[2:]]]
+        )
         text = self.json_text(value)
-        odd = self.choice([None, "", "   ", "\t", "null", '"text"', "{}", text[:-1], text + "]", text + text, f" {text}\t"])
-        return {"line_id": number, "file_name": "landing/a.jsonl", "raw_line": self.sometimes(0.4, odd, text)}
+        odd = self.choice(
+            [
+                None,
+                "",
+                "   ",
+                "\t",
+                "null",
+                '"text"',
+                "{}",
+                text[:-1],
+                text + "]",
+                text + text,
+                f" {text}\t",
+            ]
+        )
+        return {
+            "line_id": number,
+            "file_name": "landing/a.jsonl",
+            "raw_line": self.sometimes(0.4, odd, text),
+        }
 
     def chunk(self, number: int) -> dict:
         messages = [self.sometimes(0.1, None, self.message()) for _ in range(self.randrange(7))]
@@ -153,16 +267,37 @@ class _Draw(random.Random):
 
     def file(self, run_id: int) -> list[dict]:
         key = {"run_id": run_id, **self.key_of_run(run_id)}
-        return [{**key, "line_no": n + 1, "raw_line": self.snapshot_line()} for n in range(self.randrange(1, 7))]
+        return [
+            {**key, "line_no": n + 1, "raw_line": self.snapshot_line()}
+            for n in range(self.randrange(1, 7))
+        ]
 
     def snapshot_line(self) -> str | None:
         chunk = self.chunk(0)
-        data = [{k.upper(): v for k, v in m.items() if v is not None} if m else self.choice([None, 1]) for m in chunk["messages"] or []]
-        timeline = {name: chunk[name] for name in ["primary_region", "secondary_region"] if chunk[name] is not None}
+        data = [
+            {k.upper(): v for k, v in m.items() if v is not None} if m else self.choice([None, 1])
+            for m in chunk["messages"] or []
+        ]
+        timeline = {
+            name: chunk[name]
+            for name in ["primary_region", "secondary_region"]
+            if chunk[name] is not None
+        }
         inner = self.json_text(timeline | {"data": data})
         wrapped = self.json_text({"json_data": inner})
-        odd_inner = self.choice([inner[:-1], inner + "}", "[]", json.dumps(timeline | {"data": {}}), json.loads(inner)])
-        odd = self.choice([None, "", wrapped[:-3], inner, json.dumps({"json_data": odd_inner}), json.dumps({"json_data": odd_inner})])
+        odd_inner = self.choice(
+            [inner[:-1], inner + "}", "[]", json.dumps(timeline | {"data": {}}), json.loads(inner)]
+        )
+        odd = self.choice(
+            [
+                None,
+                "",
+                wrapped[:-3],
+                inner,
+                json.dumps({"json_data": odd_inner}),
+                json.dumps({"json_data": odd_inner}),
+            ]
+        )
         return self.sometimes(0.25, odd, wrapped)
 
     def key_of_run(self, run_id: int) -> dict:
@@ -171,8 +306,22 @@ class _Draw(random.Random):
     def update(self, run_id: int) -> dict:
         key = self.key_of_run(run_id)
         link = f"https://feed.example/data/{key['snapshot_date']}/file.json"
-        odd = self.choice([None, "", link + "\n", link.upper(), link.replace("2025", "2024"), link.replace("file.", "file_")])
-        return {**key, "run_id": run_id, "link": self.sometimes(0.5, odd, link), "updated_at": self.moment(DATES[0])}
+        odd = self.choice(
+            [
+                None,
+                "",
+                link + "\n",
+                link.upper(),
+                link.replace("2025", "2024"),
+                link.replace("file.", "file_"),
+            ]
+        )
+        return {
+            **key,
+            "run_id": run_id,
+            "link": self.sometimes(0.5, odd, link),
+            "updated_at": self.moment(DATES[0]),
+        }
 
     def entry(self, number: int) -> dict:
         entry = self.update(self.randrange(26))

@@ -27,9 +27,20 @@ def test_daily_then_backfill(store, to_store, tmp_path, capsys):
     assert f"{BASE_URL}/data/{DAY}/file.json" in capsys.readouterr().out
 
 
-def test_live_fails_for_a_scheduler_to_see_and_keeps_the_snapshot(store, to_store, tmp_path, monkeypatch):
+def test_live_fails_for_a_scheduler_to_see_and_keeps_the_snapshot(
+    store, to_store, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cli, "FeedClient", partial(FeedClient, transport=FakeFeed([alert("1")])))
-    command = ["live", "--url", URL, "--dates", DAY, "--items-folder", str(tmp_path / "items"), *to_store]
+    command = [
+        "live",
+        "--url",
+        URL,
+        "--dates",
+        DAY,
+        "--items-folder",
+        str(tmp_path / "items"),
+        *to_store,
+    ]
     monkeypatch.setenv(cli.SERVICE_KEY_VARIABLE, SERVICE_KEY)
     cli.main(command)
     monkeypatch.setenv(cli.SERVICE_KEY_VARIABLE, "another made-up key")
@@ -40,5 +51,7 @@ def test_live_fails_for_a_scheduler_to_see_and_keeps_the_snapshot(store, to_stor
 
 
 def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
-    cli.main(["query", "delivery_total", "--data-dir", odd_dir, "--output", str(tmp_path / "total")])
+    cli.main(
+        ["query", "delivery_total", "--data-dir", odd_dir, "--output", str(tmp_path / "total")]
+    )
     assert pq.read_table(tmp_path / "total").column_names == ["total"]

@@ -10,11 +10,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionfeed.analytics.sketches import daily_region_sketches, estimate_region_counts, frequent_terms
+from regionfeed.analytics.sketches import (
+    daily_region_sketches,
+    estimate_region_counts,
+    frequent_terms,
+)
 from regionfeed.functions.times import parse_time
 from regionfeed.models.forecast import forecast_volumes
 from regionfeed.models.hazards import cluster_districts
-from regionfeed.models.text import WordClassifier, classify_categories, predict_categories, rank_by_urgency
+from regionfeed.models.text import (
+    WordClassifier,
+    classify_categories,
+    predict_categories,
+    rank_by_urgency,
+)
 from regionfeed.models.topics import discover_topics
 from regionfeed.queries import reports
 from regionfeed.queries.definitions import with_views
@@ -52,9 +61,15 @@ def test_region_counts_are_within_five_percent(spark, data_dir):
         day = datetime.strptime(start_date, "%Y%m%d")
         for period in ("all", f"{day - timedelta(day.weekday()):%Y%m%d}"):
             serial_numbers[region, period].add(sn)
-    estimates = {(region, period): n for region, period, n in rows(reports.approx_region_alert_counts(spark, data_dir))}
+    estimates = {
+        (region, period): n
+        for region, period, n in rows(reports.approx_region_alert_counts(spark, data_dir))
+    }
     assert estimates.keys() == serial_numbers.keys()
-    assert all(abs(estimates[key] - len(sns)) <= max(2, 0.05 * len(sns)) for key, sns in serial_numbers.items())
+    assert all(
+        abs(estimates[key] - len(sns)) <= max(2, 0.05 * len(sns))
+        for key, sns in serial_numbers.items()
+    )
 
 
 def test_sketches_stay_small_and_merge_across_days(spark):
@@ -65,12 +80,16 @@ def test_sketches_stay_small_and_merge_across_days(spark):
     )
     sketches = daily_region_sketches(many)
     assert max(size for (size,) in rows(sketches, F.length("sketch"))) < 2**14 + 100
-    assert [n for (n,) in rows(estimate_region_counts(sketches), "approx_alerts")] == pytest.approx([400_000] * 2, rel=0.05)
+    assert [n for (n,) in rows(estimate_region_counts(sketches), "approx_alerts")] == pytest.approx(
+        [400_000] * 2, rel=0.05
+    )
 
 
 def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     delays = defaultdict(list)
-    for level, created_at, landed_at in exact(data_dir, "SELECT emrg_step_nm, created_at, first_landed_at FROM current_alerts"):
+    for level, created_at, landed_at in exact(
+        data_dir, "SELECT emrg_step_nm, created_at, first_landed_at FROM current_alerts"
+    ):
         delays[level].append(floor((landed_at - created_at).total_seconds()))
     estimates = rows(reports.approx_landing_delay(spark, data_dir))
     assert {row[0] for row in estimates} == delays.keys()
@@ -85,10 +104,16 @@ def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
 def assert_frequent_terms(estimates, texts) -> None:
     counts = defaultdict(Counter)
     for category, text in texts:
-        counts[category].update(re.findall(r"[^ \t\r\n]+", unicodedata.normalize("NFC", text or "")))
-    reported = {(category, term): (count, total) for category, term, count, total in rows(estimates)}
+        counts[category].update(
+            re.findall(r"[^ \t\r\n]+", unicodedata.normalize("NFC", text or ""))
+        )
+    reported = {
+        (category, term): (count, total) for category, term, count, total in rows(estimates)
+    }
     for category, terms in counts.items():
-        assert all((category, term) in reported for term, n in terms.items() if n >= 0.01 * terms.total())
+        assert all(
+            (category, term) in reported for term, n in terms.items() if n >= 0.01 * terms.total()
+        )
     for (category, term), (count, total) in reported.items():
         assert total == counts[category].total()
         assert counts[category][term] >= 0.008 * total
@@ -101,7 +126,10 @@ def test_frequent_terms_are_all_found(spark, data_dir):
 
 
 def test_frequent_terms_stand_out_from_more_words_than_the_sketch_can_hold(spark):
-    texts = [" ".join([f"rare-{n}-{i}" for i in range(982)] + ["often"] * 10 + ["less"] * 7 + ["once"]) for n in range(100)]
+    texts = [
+        " ".join([f"rare-{n}-{i}" for i in range(982)] + ["often"] * 10 + ["less"] * 7 + ["once"])
+        for n in range(100)
+    ]
     alerts = landed(spark, *(alert(str(n), msg_cn=text) for n, text in enumerate(texts)))
     assert_frequent_terms(frequent_terms(alerts), [("호우", text) for text in texts])
 
@@ -120,66 +148,103 @@ def test_categories_are_learned_from_earlier_alerts_only(spark, sample, storage)
     assert rows(report(storage, "quality")) == [(len(labelled), pytest.approx(accuracy))]
     assert predicted.where(~F.col("confidence").between(0, 1)).isEmpty()
 
-    relabelled = classify_categories(with_later(sample, "dst_se_nm", "other"), CUTOFF, storage.child("again"))
+    relabelled = classify_categories(
+        with_later(sample, "dst_se_nm", "other"), CUTOFF, storage.child("again")
+    )
     assert rows(relabelled.drop("label")) == rows(predicted.drop("label"))
 
     saved = WordClassifier.load(storage.path("model"))
-    text = frame(spark, "msg_cn string", [(unicodedata.normalize("NFD", "태풍이 다가와 비바람이 거세지고"),)])
+    text = frame(
+        spark, "msg_cn string", [(unicodedata.normalize("NFD", "태풍이 다가와 비바람이 거세지고"),)]
+    )
     assert rows(predict_categories(saved, text), "predicted_category") == [("태풍",)]
 
 
 def test_urgent_alerts_outscore_the_others(sample, storage):
     scored = rank_by_urgency(sample, CUTOFF, storage)
-    urgent, others = (np.ravel(rows(scored.where(F.col("is_urgent") == flag), "score")) for flag in (True, False))
+    urgent, others = (
+        np.ravel(rows(scored.where(F.col("is_urgent") == flag), "score")) for flag in (True, False)
+    )
     wins = np.mean((np.sign(urgent[:, None] - others) + 1) / 2)
     assert wins >= 0.8
     assert rows(report(storage, "quality"), "area_under_roc") == [(pytest.approx(wins, abs=0.005),)]
 
-    regraded = rank_by_urgency(with_later(sample, "emrg_step_nm", "위급"), CUTOFF, storage.child("again"))
+    regraded = rank_by_urgency(
+        with_later(sample, "emrg_step_nm", "위급"), CUTOFF, storage.child("again")
+    )
     assert rows(regraded, "sn", "score") == rows(scored, "sn", "score")
 
 
 def test_too_little_to_learn_from(spark, storage):
     later = [alert("2", "2025/10/5 0:0:0", msg_cn=""), alert("3", "2025/10/5 0:0:0", msg_cn=None)]
-    assert rows(classify_categories(landed(spark, *later), CUTOFF, storage.child("a"))) == [("2", "호우", None, None)]
+    assert rows(classify_categories(landed(spark, *later), CUTOFF, storage.child("a"))) == [
+        ("2", "호우", None, None)
+    ]
     one_class = landed(spark, alert("1", dst_se_nm=" 산불 "), *later)
-    assert rows(classify_categories(one_class, CUTOFF, storage.child("b"))) == [("2", "호우", "산불", 1.0)]
+    assert rows(classify_categories(one_class, CUTOFF, storage.child("b"))) == [
+        ("2", "호우", "산불", 1.0)
+    ]
     assert rows(rank_by_urgency(one_class, CUTOFF, storage.child("c"))) == [("2", False, 0.5)]
 
 
-def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sample_dir, sample, storage):
+def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(
+    spark, sample_dir, sample, storage
+):
     districts = load_table(spark, sample_dir, "districts")
     forecast = forecast_volumes(sample, districts, FIRST_FORECAST_DAY, storage)
-    counts = Counter((r, d) for r, d, _ in exact(sample_dir, "SELECT DISTINCT primary_region, created_at::DATE, sn FROM alert_pairs"))
+    counts = Counter(
+        (r, d)
+        for r, d, _ in exact(
+            sample_dir, "SELECT DISTINCT primary_region, created_at::DATE, sn FROM alert_pairs"
+        )
+    )
     results = rows(forecast)
     assert len(results) == 17 * 14
     for region, day, actual, baseline, predicted in results:
         recent = sum(counts[region, FIRST_FORECAST_DAY - timedelta(back)] for back in range(1, 29))
-        assert (actual, baseline) == (counts[region, day], pytest.approx(recent / 28)) and predicted >= 0
+        assert (
+            (actual, baseline) == (counts[region, day], pytest.approx(recent / 28))
+            and predicted >= 0
+        )
     errors = [np.mean([abs(row[column] - row[2]) for row in results]) for column in (4, 3)]
     assert errors[0] < errors[1]
     assert rows(report(storage, "errors")) == [pytest.approx(tuple(errors))]
 
     is_ahead = parse_time("crt_dt") >= F.lit(FIRST_FORECAST_DAY).cast("timestamp_ntz")
-    blind = sample.withColumn("rcptn_rgn_nm", F.when(is_ahead, "nowhere").otherwise(F.col("rcptn_rgn_nm")))
-    assert rows(forecast_volumes(blind, districts, FIRST_FORECAST_DAY, storage).drop("actual")) == rows(forecast.drop("actual"))
+    blind = sample.withColumn(
+        "rcptn_rgn_nm", F.when(is_ahead, "nowhere").otherwise(F.col("rcptn_rgn_nm"))
+    )
+    assert rows(
+        forecast_volumes(blind, districts, FIRST_FORECAST_DAY, storage).drop("actual")
+    ) == rows(forecast.drop("actual"))
 
 
 def test_hazard_clusters_are_tight_and_stable(spark, sample_dir, sample, storage):
-    statement = """SELECT district_id, dst_se_nm FROM alert_pairs JOIN districts USING (primary_region, secondary_region)
-                   WHERE dst_se_nm IS NOT NULL"""
+    statement = """
+        SELECT district_id, dst_se_nm
+        FROM alert_pairs JOIN districts USING (primary_region, secondary_region)
+        WHERE dst_se_nm IS NOT NULL
+    """
     counts = Counter(exact(sample_dir, statement))
     categories = sorted({category for _, category in counts})
     clustered = cluster_districts(sample, load_table(spark, sample_dir, "districts"), storage)
     ids, n_alerts, cluster_ids, distances = map(np.array, zip(*rows(clustered)))
 
     assert set(ids) == {district for district, _ in counts}
-    shares = np.array([[counts[district, category] for category in categories] for district in ids]) / n_alerts[:, None]
+    shares = np.array(
+        [[counts[district, category] for category in categories] for district in ids]
+    ) / n_alerts[:, None]
     assert shares.sum(axis=1) == pytest.approx(1)
     means = {cluster: shares[cluster_ids == cluster].mean(axis=0) for cluster in set(cluster_ids)}
-    assert len(means) == 5 and all(cluster == ids[cluster_ids == cluster].min() for cluster in means)
-    assert distances == pytest.approx(np.linalg.norm(shares - [means[cluster] for cluster in cluster_ids], axis=1))
-    assert all((distances <= np.linalg.norm(shares - mean, axis=1) + 0.01).all() for mean in means.values())
+    assert (
+        len(means) == 5 and all(cluster == ids[cluster_ids == cluster].min() for cluster in means)
+    )
+    assert distances == pytest.approx(
+        np.linalg.norm(shares - [means[cluster] for cluster in cluster_ids], axis=1)
+    )
+    assert all(
+        (distances <= np.linalg.norm(shares - mean, axis=1) + 0.01).all() for mean in means.values()
+    )
     assert (distances**2).sum() <= 0.65 * ((shares - shares.mean(axis=0)) ** 2).sum()
     for cluster, category, share in rows(report(storage, "cluster_profiles")):
         assert share == pytest.approx(means[cluster][categories.index(category)])
@@ -188,16 +253,35 @@ def test_hazard_clusters_are_tight_and_stable(spark, sample_dir, sample, storage
 def test_there_are_no_more_clusters_than_profiles(spark, storage):
     districts = frame(spark, DISTRICTS, [(n, "A", f"B{n}", None) for n in range(4)])
     alerts = landed(spark, alert("1", to="A B0,A B2"), alert("2", to="A B1", dst_se_nm="산불"))
-    assert rows(cluster_districts(alerts, districts, storage)) == [(0, 1, 0, 0.0), (1, 1, 1, 0.0), (2, 1, 0, 0.0)]
+    assert rows(cluster_districts(alerts, districts, storage)) == [
+        (0, 1, 0, 0.0),
+        (1, 1, 1, 0.0),
+        (2, 1, 0, 0.0),
+    ]
     assert rows(cluster_districts(landed(spark), districts, storage)) == []
 
 
 def test_topics_follow_the_subject_and_not_the_sender_or_the_advice(spark):
     # These alert texts are made up for the test.
-    subjects = ["Searching for a missing hiker", "Siren drill at noon today", "Wild boar seen near houses"]
-    advice = ["Please stay calm", "Call the town hall", "Take another road", "Listen to local radio"]
-    texts = {f"{n % 3}-{n}": f"[Office {'abcde'[n % 5]}] {subjects[n % 3]}. {advice[n % 4]}." for n in range(120)}
-    alerts = [alert(sn, msg_cn=text, dst_se_nm="기타") for sn, text in (texts | {"odd": "zzz", "none": None}).items()]
+    subjects = [
+        "Searching for a missing hiker",
+        "Siren drill at noon today",
+        "Wild boar seen near houses",
+    ]
+    advice = [
+        "Please stay calm",
+        "Call the town hall",
+        "Take another road",
+        "Listen to local radio",
+    ]
+    texts = {
+        f"{n % 3}-{n}": f"[Office {'abcde'[n % 5]}] {subjects[n % 3]}. {advice[n % 4]}."
+        for n in range(120)
+    }
+    alerts = [
+        alert(sn, msg_cn=text, dst_se_nm="기타")
+        for sn, text in (texts | {"odd": "zzz", "none": None}).items()
+    ]
     topics = rows(discover_topics(landed(spark, *alerts, alert("rain")), n_topics=3))
 
     assert [row for row in topics if row[1] == 0] == [("none", 0, ()), ("odd", 0, ())]

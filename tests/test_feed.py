@@ -24,7 +24,9 @@ TEN_MINUTES = timedelta(minutes=10)
 
 
 def listings(spark, *dates):
-    return frame(spark, "feed_id long, url string, start_date string", [(1, URL, date) for date in dates])
+    return frame(
+        spark, "feed_id long, url string, start_date string", [(1, URL, date) for date in dates]
+    )
 
 
 def answer_with(monkeypatch, *answers) -> list[str]:
@@ -56,7 +58,11 @@ def test_a_request_carries_key_page_size_page_and_date(monkeypatch):
         "pageNo": ["2"],
         "crtDt": [DAY],
     }
-    assert (page.status, page.pages_listed, json.loads(page.payload)["body"][0]["SN"]) == (200, 3, "1")
+    assert (
+        page.status,
+        page.pages_listed,
+        json.loads(page.payload)["body"][0]["SN"],
+    ) == (200, 3, "1")
     assert "key==" not in repr(client)
 
 
@@ -72,32 +78,48 @@ def test_a_request_carries_key_page_size_page_and_date(monkeypatch):
 def test_only_passing_failures_are_tried_again(monkeypatch, answers, outcome):
     asked = answer_with(monkeypatch, *answers)
     page = FeedClient(SERVICE_KEY, backoff_seconds=0).get(URL, DAY, 1)
-    assert ((page.status, page.payload), page.pages_listed, len(asked)) == (outcome, 0, len(answers))
+    assert ((page.status, page.payload), page.pages_listed, len(asked)) == (
+        outcome,
+        0,
+        len(answers),
+    )
 
 
 @pytest.mark.parametrize("pages_listed", [0, 1, 2, 3, 9, 10, 1000])
 def test_ranges_cover_each_page_once(pages_listed):
     ranges = FeedClient(SERVICE_KEY, max_connections=4).page_ranges(2, pages_listed)
-    assert [n for first, last in ranges for n in range(first, (last or pages_listed) + 1)] == list(range(2, pages_listed + 1))
+    assert [n for first, last in ranges for n in range(first, (last or pages_listed) + 1)] == list(
+        range(2, pages_listed + 1)
+    )
     assert len(ranges) <= 4
 
 
 def test_a_scan_asks_for_just_enough_pages(spark):
     sizes = {"20250901": 0, "20250902": 30, "20250903": 31, "20250904": 200}
-    feed = FakeFeed([alert(str(n), start_date=date) for date, size in sizes.items() for n in range(size)])
+    feed = FakeFeed(
+        [alert(str(n), start_date=date) for date, size in sizes.items() for n in range(size)]
+    )
     pages = scan_paged_api(spark, URL, SERVICE_KEY, list(sizes), transport=feed, max_connections=3)
     assert dict(rows(pages.groupBy("start_date").count())) == dict(zip(sizes, [1, 1, 2, 7]))
-    assert rows(unpack_pages(pages), "start_date", "sn") == sorted(((a["start_date"], a["sn"]) for a in feed.alerts), key=repr)
+    assert rows(unpack_pages(pages), "start_date", "sn") == sorted(
+        ((a["start_date"], a["sn"]) for a in feed.alerts), key=repr
+    )
 
 
 def test_a_scan_follows_a_listing_that_grows(spark):
     feed = FakeFeed([alert(f"{n:03}") for n in range(100)], first_page_total=31)
-    assert column(read_listings(listings(spark, DAY, DAY), feed.client()), "sn") == [a["sn"] for a in feed.alerts]
+    assert column(read_listings(listings(spark, DAY, DAY), feed.client()), "sn") == [
+        a["sn"] for a in feed.alerts
+    ]
 
 
 def test_a_failing_page_is_delivered_and_reported(spark, caplog):
     client = FakeFeed([alert(str(n)) for n in range(90)], failing_pages={2: 503}).client()
-    assert rows(scan_listings(listings(spark, DAY), client), "page_no", "status") == [(1, 200), (2, 503), (3, 200)]
+    assert rows(scan_listings(listings(spark, DAY), client), "page_no", "status") == [
+        (1, 200),
+        (2, 503),
+        (3, 200),
+    ]
     assert "1 pages" in caplog.text
     with pytest.raises(FailedFetchError, match="page 2"):
         read_listings(listings(spark, DAY), client)
@@ -119,7 +141,10 @@ def test_real_time_polls_the_current_tick_only():
 
 def test_a_scripted_clock_polls_each_new_tick_once():
     moments = [NOON + timedelta(minutes=minutes) for minutes in (0, 11, 19, 45)]
-    assert polled_ticks(ScriptedClock(moments), after=NOON) == [NOON + TEN_MINUTES, NOON + 4 * TEN_MINUTES]
+    assert polled_ticks(ScriptedClock(moments), after=NOON) == [
+        NOON + TEN_MINUTES,
+        NOON + 4 * TEN_MINUTES,
+    ]
 
 
 def test_polls_keep_todays_snapshot_current(spark, store, tmp_path):
@@ -146,10 +171,14 @@ def test_polling_moves_on_at_midnight_and_never_makes_up_for_downtime(spark, sto
             alert("next-day", start_date="20250902", landed_at=midnight),
         ]
     )
-    clock, schedule = FileClock(tmp_path / "now"), Schedule(str(tmp_path / "checkpoint"), "0 seconds")
+    clock, schedule = FileClock(tmp_path / "now"), Schedule(
+        str(tmp_path / "checkpoint"), "0 seconds"
+    )
 
     def start():
-        return land_records(poll_paged_api(spark, URL, feed.client(), clock=clock), storage, schedule)
+        return land_records(
+            poll_paged_api(spark, URL, feed.client(), clock=clock), storage, schedule
+        )
 
     clock.set(NOON)
     query = start()
@@ -160,5 +189,9 @@ def test_polling_moves_on_at_midnight_and_never_makes_up_for_downtime(spark, sto
     restarted = start()
     drain(restarted)
 
-    assert column(read_appended(storage, ALERTS, ALERT), "sn") == [*(a["sn"] for a in early), "evening", "next-day"]
+    assert column(read_appended(storage, ALERTS, ALERT), "sn") == [
+        *(a["sn"] for a in early),
+        "evening",
+        "next-day",
+    ]
     assert sum(progress.numInputRows for progress in restarted.recentProgress) == 1

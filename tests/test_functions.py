@@ -15,7 +15,9 @@ from tests.support import freeze, frame
 
 
 def apply(spark, function, texts) -> dict:
-    result = frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text")))
+    result = frame(spark, "text string", [(text,) for text in texts]).select(
+        "text", function(F.col("text"))
+    )
     return dict(map(freeze, result.toArrow().to_pylist()))
 
 
@@ -30,7 +32,13 @@ def test_valid_times_need_no_padding(spark):
 
 
 def test_anything_else_is_no_time(spark):
-    texts = [*BAD_TIMES, "0000/01/01 00:00:00", "25/1/1 0:0:0", "2025/1/1  0:0:0", "2025/1/1 0:0:0.5"]
+    texts = [
+        *BAD_TIMES,
+        "0000/01/01 00:00:00",
+        "25/1/1 0:0:0",
+        "2025/1/1  0:0:0",
+        "2025/1/1 0:0:0.5",
+    ]
     assert set(apply(spark, parse_time, texts).values()) == {None}
 
 
@@ -45,12 +53,17 @@ def test_hours_round_down_before_1970_and_across_daylight_saving(spark):
         "2025/03/09 02:30:00": datetime(2025, 3, 9, 2),
         "9999/12/31 23:59:59": datetime(9999, 12, 31, 23),
     }
-    assert apply(spark, lambda text: from_seconds(floor_to(parse_seconds(text), HOUR)), expected) == expected
+    assert (
+        apply(spark, lambda text: from_seconds(floor_to(parse_seconds(text), HOUR)), expected)
+        == expected
+    )
 
 
 def test_nfc_agrees_with_python(spark):
     texts = [text for text in TEXTS if text is not None] + ["e\u0301", "ﬁ", "\u212b"]
-    assert apply(spark, nfc, [*texts, None]) == {None: None} | {t: unicodedata.normalize("NFC", t) for t in texts}
+    assert apply(spark, nfc, [*texts, None]) == {None: None} | {
+        t: unicodedata.normalize("NFC", t) for t in texts
+    }
 
 
 def test_only_spaces_tabs_and_line_breaks_are_blanks(spark):
@@ -66,7 +79,9 @@ def test_terms_are_literal_and_only_ascii_case_is_ignored(spark):
 
 def test_digest_tells_null_from_empty_and_keeps_fields_apart(spark):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a"), ('a","', "")]
-    assert frame(spark, "x string, y string", pairs).select(digest("x", "y")).distinct().count() == len(pairs)
+    assert frame(spark, "x string, y string", pairs).select(
+        digest("x", "y")
+    ).distinct().count() == len(pairs)
 
 
 def test_only_one_whole_json_object_parses(spark):
@@ -79,14 +94,30 @@ def test_only_one_whole_json_object_parses(spark):
         '{"list":[{"B":1},2,"{}",{}],"A":"after"}': ("after", (("1",), None, None, (None,))),
         '{"list":{"B":1}}': (None, None),
     }
-    refused = [None, "", "null", "1", "[{}]", "{", "{} x", "{},{}", "{}]", "{'A':1}", '{"A":NaN}', '{"A":1,}']
+    refused = [
+        None,
+        "",
+        "null",
+        "1",
+        "[{}]",
+        "{",
+        "{} x",
+        "{},{}",
+        "{}]",
+        "{'A':1}",
+        '{"A":NaN}',
+        '{"A":1,}',
+    ]
     expected |= dict.fromkeys(refused)
     assert apply(spark, lambda text: parse_object(text, shape), expected) == expected
 
 
 def test_a_value_may_be_longer_than_the_parsers_default_limit(spark):
     text = F.concat(F.lit('{"A":"'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}'))
-    parsed = parse_object(F.concat(text, F.repeat(F.lit(" "), F.col("id").cast("int"))), StructType.fromDDL("A string"))
+    parsed = parse_object(
+        F.concat(text, F.repeat(F.lit(" "), F.col("id").cast("int"))),
+        StructType.fromDDL("A string"),
+    )
     assert spark.range(1).select(F.length(parsed["A"])).first()[0] == 21_000_000
 
 
@@ -94,4 +125,6 @@ def test_escaping_matches_a_json_encoder_and_can_be_undone(spark):
     documents = [json.dumps([text], ensure_ascii=False) for text in TEXTS]
     escaped = apply(spark, escape_json, documents)
     assert escaped == {text: json.dumps(text, ensure_ascii=False)[1:-1] for text in documents}
-    assert apply(spark, unescape_json, escaped.values()) == {after: before for before, after in escaped.items()}
+    assert apply(spark, unescape_json, escaped.values()) == {
+        after: before for before, after in escaped.items()
+    }

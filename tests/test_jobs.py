@@ -9,10 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionfeed.operators.merges import chunk_entries, store_rows
-from regionfeed.plans.archive import apply_link_updates, compact_by_month, look_up_regions, read_archive
+from regionfeed.plans.archive import (
+    apply_link_updates,
+    compact_by_month,
+    look_up_regions,
+    read_archive,
+)
 from regionfeed.plans.backfill import run_backfill
 from regionfeed.plans.daily import run_daily, run_guarded_daily
-from regionfeed.plans.ingest import load_lines, merge_into_timelines, merge_pages_into_store, validate_records
+from regionfeed.plans.ingest import (
+    load_lines,
+    merge_into_timelines,
+    merge_pages_into_store,
+    validate_records,
+)
 from regionfeed.plans.live import run_live
 from regionfeed.plans.tree import run_region_trees
 from regionfeed.schema import ALERT_FIELDS, FEED_LINKS, LINKS, SNAPSHOT_LINES, TIMELINE_CHUNKS
@@ -48,7 +58,10 @@ def table(storage, name: str):
 def test_the_daily_job_falls_back_from_a_rejected_fetch_and_reports_it(spark, store):
     pages = logged(
         spark,
-        page(envelope([alert("2", at(9)), alert("1"), alert("x", "never", to=None)], total=31), fetch_id=1),
+        page(
+            envelope([alert("2", at(9)), alert("1"), alert("x", "never", to=None)], total=31),
+            fetch_id=1,
+        ),
         page("busy", fetch_id=1, page_no=2, status=503),
         page(envelope([alert("3", "never")]), fetch_id=2),
         page(None, fetch_id=3, status=None, start_date=NEXT_DAY),
@@ -58,7 +71,10 @@ def test_the_daily_job_falls_back_from_a_rejected_fetch_and_reports_it(spark, st
     assert rows(catalog, "snapshot_date", "run_id") == [(DAY, 7), (NEXT_DAY, 7)]
     assert (published(store), published(store, NEXT_DAY)) == ([("A", "B", ["1", "2"])], [])
     assert rows(store.report(7, "rejected_fetches").read(), "fetch_id") == [(2,)]
-    assert rows(store.report(7, "failed_pages").read(), "fetch_id", "reason") == [(1, "http_error"), (3, "no_response")]
+    assert rows(store.report(7, "failed_pages").read(), "fetch_id", "reason") == [
+        (1, "http_error"),
+        (3, "no_response"),
+    ]
 
     first_bytes = snapshot_file(store).read_bytes()
     assert rows(run_daily(pages, store, dates=[DAY], run_id=8), "run_id") == [(7,), (8,)]
@@ -72,7 +88,9 @@ def test_a_broken_fetch_never_replaces_a_good_snapshot(spark, store):
     quarantined = rows(store.report(1, "quarantine").read(), "fetch_id", "sn", "reason")
     assert quarantined == [(1, "2", "invalid_time"), (1, "3", "missing_time")]
 
-    summary = run_guarded_daily(logged(spark, page(envelope([alert("9")], total=31), fetch_id=2)), store, run_id=2)
+    summary = run_guarded_daily(
+        logged(spark, page(envelope([alert("9")], total=31), fetch_id=2)), store, run_id=2
+    )
     assert rows(summary, "link", "n_feeds_missing") == [(None, 1)]
     assert (published(store), rows(store.catalog(), "run_id")) == ([("A", "B", ["1"])], [(1,)])
 
@@ -94,16 +112,22 @@ def test_a_backfill_resumes_without_redoing_finished_dates(spark, store, monkeyp
 
     assert run_backfill(alerts, store, run_id=1, first_date=DAY) == dates[2:]
     assert snapshot_file(store).stat().st_mtime_ns == finished_at
-    assert rows(store.read_line_index(), "snapshot_date", "sns") == [(date, (date,)) for date in dates[1:]]
+    assert rows(store.read_line_index(), "snapshot_date", "sns") == [
+        (date, (date,)) for date in dates[1:]
+    ]
 
 
 def test_the_live_job_announces_links_to_files_that_exist(spark, tmp_path):
     feed = FakeFeed([alert(f"{n:02}", at(-n)) for n in range(40)])
     listings = frame(spark, "feed_id long, url string, start_date string", [(1, URL, DAY)])
     items = str(tmp_path / "items")
-    store = SnapshotStore(spark, str(tmp_path / "bucket"), BASE_URL, open_writer=partial(FolderWriter, items))
+    store = SnapshotStore(
+        spark, str(tmp_path / "bucket"), BASE_URL, open_writer=partial(FolderWriter, items)
+    )
     run_live(listings, feed.client(page_size=7), store, run_id=5)
-    assert rows(read_folder_items(spark, items, LINKS), "link", "run_id") == [(f"{BASE_URL}/data/{DAY}/file.json", 5)]
+    assert rows(read_folder_items(spark, items, LINKS), "link", "run_id") == [
+        (f"{BASE_URL}/data/{DAY}/file.json", 5)
+    ]
     assert published(store) == [("A", "B", [a["sn"] for a in reversed(feed.alerts)])]
 
 
@@ -116,7 +140,10 @@ def test_trees_are_written_by_date_and_keep_the_feeds_order(spark, storage):
     assert rows(run_region_trees(pages, storage), "n_deliveries", "date_total") == [(3, 3)]
     (written,) = Path(storage.path(f"data/{DAY}")).glob("part-*")
     tree = json.loads(written.read_text())
-    assert {district: [m["SN"] for m in ms] for district, ms in tree["A"].items()} == {"A": ["1"], "B C": ["9", "1"]}
+    assert {district: [m["SN"] for m in ms] for district, ms in tree["A"].items()} == {
+        "A": ["1"],
+        "B C": ["9", "1"],
+    }
     assert rows(table(storage, "failed_pages"), "page_no", "reason") == [(2, "bad_payload")]
 
 
@@ -134,8 +161,14 @@ def test_a_folder_of_files_is_loaded_and_bad_lines_are_quarantined(spark, storag
     (folder / DAY / "a.jsonl").write_text('{"SN":1}\n\n{"SN":\n[2,null,null,null,null,"A"]\n')
     outcomes = load_lines(read_record_lines(spark, str(folder)), storage)
     assert rows(outcomes, "outcome") == [("array",), ("blank",), ("malformed",), ("object",)]
-    assert rows(table(storage, "alerts"), "sn") == rows(load_records(spark, str(folder)), "sn") == [("1",), ("2",)]
-    assert rows(table(storage, "quarantine"), F.right("file_name", F.lit(7)), "raw_line") == [("a.jsonl", '{"SN":')]
+    assert (
+        rows(table(storage, "alerts"), "sn")
+        == rows(load_records(spark, str(folder)), "sn")
+        == [("1",), ("2",)]
+    )
+    assert rows(table(storage, "quarantine"), F.right("file_name", F.lit(7)), "raw_line") == [
+        ("a.jsonl", '{"SN":')
+    ]
 
 
 def test_each_record_is_either_clean_or_quarantined_whole(spark, storage):
@@ -153,53 +186,96 @@ def test_validation_insists_on_six_text_fields(spark, storage):
 
 def test_merging_the_same_pages_again_changes_no_alert(spark, storage):
     stored = store_rows(landed(spark, alert("1"), alert("2")))
-    fetched = envelope([alert("1", msg_cn="revised"), alert("2"), alert("3"), alert(None), alert(None)])
+    fetched = envelope(
+        [alert("1", msg_cn="revised"), alert("2"), alert("3"), alert(None), alert(None)]
+    )
     pages = logged(spark, *[page(fetched, fetched_at=NOON + timedelta(hours=2))] * 2)
     merged = merge_pages_into_store(stored, pages, storage)
     assert rows(merged, "sn", "action") == [("1", "updated"), ("2", "kept"), ("3", "inserted")]
     assert rows(table(storage, "unnumbered"), "pos") == [(4,), (5,)]
-    assert rows(merge_pages_into_store(merged, pages, storage)) == rows(merged.withColumn("action", F.lit("kept")))
+    assert rows(merge_pages_into_store(merged, pages, storage)) == rows(
+        merged.withColumn("action", F.lit("kept"))
+    )
 
 
 def test_merging_the_same_alerts_again_changes_no_timeline(spark, storage):
-    entries = chunk_entries(frame(spark, TIMELINE_CHUNKS, [(1, DAY, "A", "B", [message("1"), message("2", at(9))])]))
+    entries = chunk_entries(
+        frame(spark, TIMELINE_CHUNKS, [(1, DAY, "A", "B", [message("1"), message("2", at(9))])])
+    )
     alerts = landed(spark, alert("late", at(5)), alert("1", at(10)))
     merged = merge_into_timelines(entries, alerts, storage)
-    assert rows(merged, "pos", "sn", "action") == [(1, "late", "added"), (2, "2", "kept"), (3, "1", "revised")]
-    assert rows(merge_into_timelines(merged, alerts, storage)) == rows(merged.withColumn("action", F.lit("kept")))
+    assert rows(merged, "pos", "sn", "action") == [
+        (1, "late", "added"),
+        (2, "2", "kept"),
+        (3, "1", "revised"),
+    ]
+    assert rows(merge_into_timelines(merged, alerts, storage)) == rows(
+        merged.withColumn("action", F.lit("kept"))
+    )
 
 
 def test_applying_the_same_link_writes_again_changes_no_entry(spark, storage):
     catalog = frame(spark, FEED_LINKS, [(1, DAY, "good", None, None), (2, DAY, "stored", NOON, 5)])
     updates = frame(spark, FEED_LINKS, [(1, DAY, None, NOON, 4), (2, DAY, "tie", NOON, 5)])
     merged = apply_link_updates(catalog, updates, storage)
-    assert rows(merged, "feed_id", "link", "action") == [(1, None, "replaced"), (2, "stored", "kept")]
-    assert rows(apply_link_updates(merged, updates, storage)) == rows(merged.withColumn("action", F.lit("kept")))
+    assert rows(merged, "feed_id", "link", "action") == [
+        (1, None, "replaced"),
+        (2, "stored", "kept"),
+    ]
+    assert rows(apply_link_updates(merged, updates, storage)) == rows(
+        merged.withColumn("action", F.lit("kept"))
+    )
 
 
 def archive(spark, *lines):
     """Lines given as ``(date, run_id, serial number)``; ``None`` makes an unreadable one."""
 
     def text(sn) -> str:
-        timeline = {"primary_region": "A", "secondary_region": "B", "data": [{"SN": sn, "CRT_DT": at(0)}]}
+        timeline = {
+            "primary_region": "A",
+            "secondary_region": "B",
+            "data": [{"SN": sn, "CRT_DT": at(0)}],
+        }
         return json.dumps({"json_data": json.dumps(timeline)}) if sn else "cut"
 
-    return frame(spark, SNAPSHOT_LINES, [(1, date, run, n, text(sn)) for n, (date, run, sn) in enumerate(lines, 1)])
+    return frame(
+        spark,
+        SNAPSHOT_LINES,
+        [(1, date, run, n, text(sn)) for n, (date, run, sn) in enumerate(lines, 1)],
+    )
 
 
 def test_unreadable_lines_are_quarantined_with_their_place(spark, storage):
-    assert rows(read_archive(archive(spark, (DAY, 3, "1"), (DAY, 3, None)), storage), "sn") == [("1",)]
+    assert rows(
+        read_archive(archive(spark, (DAY, 3, "1"), (DAY, 3, None)), storage), "sn"
+    ) == [("1",)]
     assert rows(table(storage, "quarantine")) == [(1, DAY, 3, 2, "cut")]
 
 
 def test_compacting_again_replaces_its_own_months_only(spark, storage):
-    compact_by_month(archive(spark, ("20250701", 1, "july"), ("20250801", 2, "august"), (DAY, 3, "old")), storage)
-    compacted = compact_by_month(archive(spark, ("20250801", 4, None), (DAY, 5, "new"), (NEXT_DAY, 6, "new")), storage)
-    assert rows(compacted, "snapshot_month", "sn", "first_date") == [("202507", "july", "20250701"), ("202509", "new", DAY)]
+    compact_by_month(
+        archive(spark, ("20250701", 1, "july"), ("20250801", 2, "august"), (DAY, 3, "old")), storage
+    )
+    compacted = compact_by_month(
+        archive(spark, ("20250801", 4, None), (DAY, 5, "new"), (NEXT_DAY, 6, "new")), storage
+    )
+    assert rows(compacted, "snapshot_month", "sn", "first_date") == [
+        ("202507", "july", "20250701"),
+        ("202509", "new", DAY),
+    ]
     assert rows(table(storage, "skipped_lines"), "run_id") == [(4,)]
 
 
 def test_entries_that_lead_nowhere_are_reported(spark, storage):
-    catalog = frame(spark, FEED_LINKS, [(1, DAY, "x", NOON, 1), (1, NEXT_DAY, "x", NOON, 9), (2, DAY, None, NOON, 1)])
-    assert rows(look_up_regions(catalog, archive(spark, (DAY, 1, "1"), (DAY, 2, "2")), storage), "sn") == [("1",)]
-    assert rows(table(storage, "dangling_entries"), "feed_id", "problem") == [(1, "no_file"), (2, "null_link")]
+    catalog = frame(
+        spark,
+        FEED_LINKS,
+        [(1, DAY, "x", NOON, 1), (1, NEXT_DAY, "x", NOON, 9), (2, DAY, None, NOON, 1)],
+    )
+    assert rows(
+        look_up_regions(catalog, archive(spark, (DAY, 1, "1"), (DAY, 2, "2")), storage), "sn"
+    ) == [("1",)]
+    assert rows(table(storage, "dangling_entries"), "feed_id", "problem") == [
+        (1, "no_file"),
+        (2, "null_link"),
+    ]

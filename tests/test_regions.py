@@ -3,7 +3,12 @@
 from collections import defaultdict
 
 from regionfeed.functions.regions import pair_of
-from regionfeed.operators.regions import explode_regions, once_per_address, region_keys, region_paths
+from regionfeed.operators.regions import (
+    explode_regions,
+    once_per_address,
+    region_keys,
+    region_paths,
+)
 from tests.support import frame, rows
 
 ALL = "전체"
@@ -27,12 +32,16 @@ CASES = {
 
 
 def lists(spark):
-    return frame(spark, "list string, rcptn_rgn_nm string", [(text, text) for text in [*CASES, None]])
+    return frame(
+        spark, "list string, rcptn_rgn_nm string", [(text, text) for text in [*CASES, None]]
+    )
 
 
 def pairs_by_list(deliveries) -> dict:
     found = defaultdict(list)
-    for text, _, *pair in rows(deliveries, "list", "piece_no", "primary_region", "secondary_region"):
+    for text, _, *pair in rows(
+        deliveries, "list", "piece_no", "primary_region", "secondary_region"
+    ):
         found[text].append(tuple(pair))
     return found
 
@@ -49,14 +58,23 @@ def test_path_rule(spark):
 
 def test_addresses_are_the_distinct_token_pairs(spark):
     expected = {(text, *pair) for text, (token, _) in CASES.items() for pair in token}
-    assert rows(once_per_address(lists(spark)), "list", *pair_of("address")) == sorted(expected, key=repr)
+    assert rows(once_per_address(lists(spark)), "list", *pair_of("address")) == sorted(
+        expected, key=repr
+    )
 
 
 def test_the_list_column_gives_way_to_the_keys(spark):
-    keyed = region_keys(explode_regions(frame(spark, "sn string, rcptn_rgn_nm string", [("1", "경기도 광주시")])))
+    keyed = region_keys(
+        explode_regions(frame(spark, "sn string, rcptn_rgn_nm string", [("1", "경기도 광주시")]))
+    )
     assert rows(keyed) == [("1", "경기도 광주시", "경기도", "광주시")]
     nullable = {field.name: field.nullable for field in keyed.schema}
-    assert nullable == {"sn": True, "regions": False, "primary_region": True, "secondary_region": False}
+    assert nullable == {
+        "sn": True,
+        "regions": False,
+        "primary_region": True,
+        "secondary_region": False,
+    }
 
 
 def test_column_separator_and_label_are_settings(spark):

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from regionfeed.operators import relational
 from regionfeed.operators.components import connected_components
 from regionfeed.operators.gaps import neighbouring_values
-from regionfeed.operators.ordering import collect_in_order, find_hot_groups, in_group_order, sort_into_slices
+from regionfeed.operators.ordering import (
+    collect_in_order,
+    find_hot_groups,
+    in_group_order,
+    sort_into_slices,
+)
 from regionfeed.operators.relational import broadcast_if_small, lookup_table, newest
 from tests.support import frame, rows
 
@@ -34,19 +39,31 @@ def test_positions_and_neighbours_cross_the_cuts(spark, records, small_groups_ar
     expected = []
     for key, values in sorted_groups(records).items():
         padded = [None, *((value,) for value in values), None]
-        expected += [(key, value, n + 1, len(values), padded[n], padded[n + 2]) for n, value in enumerate(values)]
+        expected += [
+            (key, value, n + 1, len(values), padded[n], padded[n + 2])
+            for n, value in enumerate(values)
+        ]
     table = frame(spark, "key string, value long", records).repartition(5)
-    assert rows(in_group_order(table, ["key"], ["value"], carry=["value"])) == sorted(expected, key=repr)
+    assert rows(in_group_order(table, ["key"], ["value"], carry=["value"])) == sorted(
+        expected, key=repr
+    )
 
 
 def test_lists_are_joined_up_in_order(spark, records, small_groups_are_hot):
     table = frame(spark, "key string, value long", records).repartition(5)
-    expected = [(key, tuple(v for v in values if v is not None)) for key, values in sorted_groups(records).items()]
-    assert rows(collect_in_order(table, ["key"], ["value"], "value", "values")) == sorted(expected, key=repr)
+    expected = [
+        (key, tuple(v for v in values if v is not None))
+        for key, values in sorted_groups(records).items()
+    ]
+    assert rows(collect_in_order(table, ["key"], ["value"], "value", "values")) == sorted(
+        expected, key=repr
+    )
 
 
 def test_only_large_groups_are_hot(spark):
-    table = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    table = spark.range(90_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     assert len(find_hot_groups(table, ["key"])) == 1
     assert find_hot_groups(table.where("key > 0"), ["key"]) == []
 
@@ -58,14 +75,20 @@ def test_identical_rows_are_spread_over_the_tasks(spark):
 
 
 def test_newest_puts_nulls_lowest_and_keeps_the_row_together(spark):
-    table = frame(spark, "key string, time long, text string", [(None, 1, "a"), (None, 2, None), ("k", None, "z"), ("k", 0, "b")])
+    table = frame(
+        spark,
+        "key string, time long, text string",
+        [(None, 1, "a"), (None, 2, None), ("k", None, "z"), ("k", 0, "b")],
+    )
     assert rows(newest(table, ["key"], ["time"])) == [("k", 0, "b"), (None, 2, None)]
 
 
 @pytest.mark.parametrize("prepare", [broadcast_if_small, lookup_table])
 def test_only_what_measures_small_is_broadcast(spark, monkeypatch, prepare):
     def is_hinted(n_rows: int) -> bool:
-        return "broadcast" in prepare(spark.range(n_rows))._jdf.queryExecution().analyzed().toString()
+        return (
+            "broadcast" in prepare(spark.range(n_rows))._jdf.queryExecution().analyzed().toString()
+        )
 
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 1000)
     assert [is_hinted(0), is_hinted(10), is_hinted(1000)] == [True, True, False]
@@ -73,10 +96,16 @@ def test_only_what_measures_small_is_broadcast(spark, monkeypatch, prepare):
 
 def test_neighbouring_values_at_every_distance(spark):
     draw = random.Random(3)
-    values = [sign * draw.randrange(2 ** draw.randrange(1, 63)) for sign in (1, -1) for _ in range(200)]
+    values = [
+        sign * draw.randrange(2 ** draw.randrange(1, 63)) for sign in (1, -1) for _ in range(200)
+    ]
     values += [2**15 - 1, 2**15, 2**30 - 1, 2**30, 0, 0, -1]
     table = frame(spark, "key long, value long", [(value % 2, value) for value in values])
-    expected = [(key, *pair) for key in (0, 1) for pair in pairwise(sorted({v for v in values if v % 2 == key}))]
+    expected = [
+        (key, *pair)
+        for key in (0, 1)
+        for pair in pairwise(sorted({v for v in values if v % 2 == key}))
+    ]
     assert rows(neighbouring_values(table, ["key"], "value")) == sorted(expected, key=repr)
 
 
@@ -86,4 +115,6 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     edges = [*pairwise(chain), *((n, 50) for n in range(10, 30)), (7, 7), (1, 2), (2, 1)]
     expected = {n: min(chain) for n in chain} | dict.fromkeys([*range(10, 30), 50], 10) | {2: 1}
     labelled = connected_components(frame(spark, "a long, b long", edges), edges_per_task)
-    assert dict(rows(labelled)) == {node: label for node, label in expected.items() if node != label}
+    assert dict(rows(labelled)) == {
+        node: label for node, label in expected.items() if node != label
+    }

@@ -95,7 +95,12 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
 
 def link_writes(spark):
     later = NOON + timedelta(minutes=1)
-    writes = [(1, DAY, "old", NOON, 9), (1, DAY, None, later, 1), (2, DAY, "a", NOON, 2), (2, DAY, "b", NOON, 3)]
+    writes = [
+        (1, DAY, "old", NOON, 9),
+        (1, DAY, None, later, 1),
+        (2, DAY, "a", NOON, 2),
+        (2, DAY, "b", NOON, 3),
+    ]
     return frame(spark, FEED_LINKS, writes * 2), [writes[1], writes[3]]
 
 
@@ -103,7 +108,9 @@ def test_only_the_newest_writes_are_put_however_often_it_takes(spark, tmp_path):
     updates, winners = link_writes(spark)
     folder, journal = str(tmp_path / "items"), tmp_path / "journal"
     for _ in range(2):
-        assert sync_catalog(updates, partial(FlakyWriter, folder, 2, journal), backoff_seconds=0) == 2
+        assert (
+            sync_catalog(updates, partial(FlakyWriter, folder, 2, journal), backoff_seconds=0) == 2
+        )
         assert rows(read_folder_items(spark, folder, FEED_LINKS)) == winners
     assert {json.loads(line)["run_id"] for line in journal.read_text().splitlines()} == {1, 3}
 
@@ -120,4 +127,6 @@ def test_dynamodb_items_can_use_the_tables_own_names(monkeypatch):
     writer = DynamoDbWriter("links", {"snapshot_date": "date"}, region_name="somewhere-1")
     writer.put((DAY,), {"snapshot_date": DAY, "link": "x"})
     boto3.resource.assert_called_once_with("dynamodb", region_name="somewhere-1")
-    boto3.resource().Table("links").put_item.assert_called_once_with(Item={"date": DAY, "link": "x"})
+    boto3.resource().Table("links").put_item.assert_called_once_with(
+        Item={"date": DAY, "link": "x"}
+    )

@@ -12,7 +12,18 @@ from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table, stream_table
 from regionfeed.streaming import boards, catalog, fetches, landing, snapshots
 from regionfeed.streaming.runtime import Schedule, drain, read_appended
-from tests.support import DAY, NOON, add_file, alert, assert_matches_sql, envelope, page, published, rows, snapshot_file
+from tests.support import (
+    DAY,
+    NOON,
+    add_file,
+    alert,
+    assert_matches_sql,
+    envelope,
+    page,
+    published,
+    rows,
+    snapshot_file,
+)
 
 NEXT_DAY = "20250902"
 
@@ -25,10 +36,12 @@ class Inbox:
         self.schedule = Schedule(str(folder / "checkpoint"), interval=None)
 
     def run(self, start, *files) -> None:
-        """Land the files, a batch each, and run ``start(stream, schedule)`` until it has caught up."""
+        """Land the files, a batch each, and let ``start(stream, schedule)`` catch up."""
         for records in files:
             add_file(self.folder, self.table, records)
-        started = start(stream_table(self.spark, str(self.folder), self.table, files_per_batch=1), self.schedule)
+        started = start(
+            stream_table(self.spark, str(self.folder), self.table, files_per_batch=1), self.schedule
+        )
         drain(*(started if isinstance(started, list) else [started]))
 
     def forget_last_batch(self) -> None:
@@ -42,8 +55,14 @@ class Inbox:
 @pytest.fixture
 def cases(spark, odd_dir, storage, store):
     """Per query: its input table, how to start the stream, and how to read its result."""
-    districts, seed = load_table(spark, odd_dir, "districts"), load_table(spark, odd_dir, "link_catalog")
-    board, counts, links = Table(storage), boards.window_count_table(storage), catalog.catalog_table(storage)
+    districts, seed = load_table(spark, odd_dir, "districts"), load_table(
+        spark, odd_dir, "link_catalog"
+    )
+    board, counts, links = (
+        Table(storage),
+        boards.window_count_table(storage),
+        catalog.catalog_table(storage),
+    )
     return {
         "refresh_snapshots_stream": (
             "api_pages",
@@ -107,9 +126,14 @@ def test_only_a_newer_complete_fetch_republishes_its_date(spark, store, tmp_path
     inbox = Inbox(spark, tmp_path, "api_pages")
 
     def refresh(*pages) -> None:
-        inbox.run(lambda stream, schedule: fetches.refresh_snapshots(stream, store, schedule), pages)
-
-    refresh(page(envelope([alert("1"), alert("2")]), 2), page(envelope([alert("x")]), 3, start_date=NEXT_DAY))
+        inbox.run(
+            lambda stream, schedule: fetches.refresh_snapshots(stream, store, schedule), pages
+        )
+
+    refresh(
+        page(envelope([alert("1"), alert("2")]), 2),
+        page(envelope([alert("x")]), 3, start_date=NEXT_DAY),
+    )
     entries = rows(store.catalog())
     refresh(page(envelope([alert("older")]), 1), page(envelope([alert("3")], 31), 4, page_no=2))
     assert rows(store.catalog()) == entries
@@ -123,7 +147,9 @@ def test_a_revision_moves_an_alert_and_republishes_only_the_days_involved(spark,
     inbox = Inbox(spark, tmp_path, "alerts")
 
     def maintain(*alerts) -> None:
-        inbox.run(lambda stream, schedule: snapshots.maintain_snapshots(stream, store, schedule), alerts)
+        inbox.run(
+            lambda stream, schedule: snapshots.maintain_snapshots(stream, store, schedule), alerts
+        )
 
     steady = alert("steady", "2025/8/1 0:0:0")
     maintain(steady, alert("moves"), alert("breaks"))
@@ -134,11 +160,15 @@ def test_a_revision_moves_an_alert_and_republishes_only_the_days_involved(spark,
     assert (published(store), published(store, NEXT_DAY)) == ([], [("A", "B", ["moves"])])
     assert snapshot_file(store, "20250801").stat().st_mtime_ns == written_at
     assert rows(store.catalog(), "snapshot_date") == [("20250801",), (DAY,), (NEXT_DAY,)]
-    assert rows(read_appended(store.storage, snapshots.QUARANTINE, LANDED_ALERTS), "sn") == [("breaks",)]
+    assert rows(
+        read_appended(store.storage, snapshots.QUARANTINE, LANDED_ALERTS), "sn"
+    ) == [("breaks",)]
 
 
 def test_failed_pages_are_quarantined_with_status_and_payload(spark, storage, tmp_path):
     pages = [page("busy", status=503), page("<html>", 2), page('{"body":null}', 3)]
-    Inbox(spark, tmp_path, "api_pages").run(lambda stream, schedule: landing.land_new_alerts(stream, storage, schedule), pages)
+    Inbox(spark, tmp_path, "api_pages").run(
+        lambda stream, schedule: landing.land_new_alerts(stream, storage, schedule), pages
+    )
     failed = read_appended(storage, landing.FAILED_PAGES, TABLES["api_pages"])
     assert rows(failed, "status", "payload") == [(200, "<html>"), (503, "busy")]

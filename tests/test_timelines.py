@@ -25,16 +25,31 @@ from tests.support import DAY, alert, at, column, frame, freeze, landed, message
 
 
 def chunks(spark, *lists):
-    return frame(spark, TIMELINE_CHUNKS, [(n, DAY, "A", f"B{n}", messages) for n, messages in enumerate(lists)])
+    return frame(
+        spark,
+        TIMELINE_CHUNKS,
+        [(n, DAY, "A", f"B{n}", messages) for n, messages in enumerate(lists)],
+    )
 
 
 def serial_numbers(timelines) -> list:
-    return column(timelines.withColumn("sns", F.col("messages.sn")), "sns", order_by="secondary_region")
+    return column(
+        timelines.withColumn("sns", F.col("messages.sn")), "sns", order_by="secondary_region"
+    )
 
 
 def test_since_date_starts_at_midnight_and_goes_by_the_parsed_time(spark):
-    times = ["2025/09/14 23:59:59", "2025/9/15 0:0:0", "2025/9/4 1:2:3", "2025/10/01 00:00:00", "later"]
-    assert column(since_date(landed(spark, *(alert(t, t) for t in times)), "20250915"), "sn") == [times[3], times[1]]
+    times = [
+        "2025/09/14 23:59:59",
+        "2025/9/15 0:0:0",
+        "2025/9/4 1:2:3",
+        "2025/10/01 00:00:00",
+        "later",
+    ]
+    assert column(since_date(landed(spark, *(alert(t, t) for t in times)), "20250915"), "sn") == [
+        times[3],
+        times[1],
+    ]
 
 
 def test_a_message_is_packed_in_field_order(spark):
@@ -56,7 +71,11 @@ def test_regions_are_collected_and_ordered_without_parsing_times(spark):
 
 
 def test_nothing_counts_as_zero(spark):
-    assert rows(count_deliveries(chunks(spark))) == rows(count_deliveries(chunks(spark, None, []))) == [(0,)]
+    assert (
+        rows(count_deliveries(chunks(spark)))
+        == rows(count_deliveries(chunks(spark, None, [])))
+        == [(0,)]
+    )
 
 
 def test_lists_sort_by_parsed_time_and_then_by_text(spark):
@@ -75,24 +94,32 @@ def test_a_bad_time_fails_the_job_or_goes_last(spark, bad):
 
 
 def test_sorting_twice_changes_nothing(spark):
-    once = sort_timeline(chunks(spark, [None, message("2", "?"), message("1", at(5)), message("3")]), "last")
+    once = sort_timeline(
+        chunks(spark, [None, message("2", "?"), message("1", at(5)), message("3")]), "last"
+    )
     assert rows(sort_timeline(once, "last")) == rows(once)
 
 
 def test_pages_join_up_to_the_numbered_timeline(spark, small_groups_are_hot):
     delivered = deliveries(landed(spark, *(alert(str(n), at(-n)) for n in range(7))))
     pages = page_timelines(delivered, page_size=3).withColumn("sns", F.col("messages.sn"))
-    assert rows(pages, "page_no", "n_pages", "sns") == [(1, 3, ("6", "5", "4")), (2, 3, ("3", "2", "1")), (3, 3, ("0",))]
+    assert rows(pages, "page_no", "n_pages", "sns") == [
+        (1, 3, ("6", "5", "4")),
+        (2, 3, ("3", "2", "1")),
+        (3, 3, ("0",)),
+    ]
     assert column(number_timelines(delivered), "sn", order_by="pos") == list("6543210")
 
 
 def test_lines_omit_nulls_and_trees_keep_them(spark):
     timelines = chunks(spark, [message("1", None, '가 "/" 🚨', None, None)])
     assert column(rows_to_json(timelines), "json_data") == [
-        '{"primary_region":"A","secondary_region":"B0","data":[{"SN":"1","MSG_CN":"가 \\"/\\" 🚨"}]}'
+        '{"primary_region":"A","secondary_region":"B0",'
+        '"data":[{"SN":"1","MSG_CN":"가 \\"/\\" 🚨"}]}'
     ]
     assert column(tree_to_json(region_tree(timelines)), "tree_json") == [
-        '{"A":{"B0":[{"SN":"1","CRT_DT":null,"MSG_CN":"가 \\"/\\" 🚨","EMRG_STEP_NM":null,"DST_SE_NM":null}]}}'
+        '{"A":{"B0":[{"SN":"1","CRT_DT":null,"MSG_CN":"가 \\"/\\" 🚨",'
+        '"EMRG_STEP_NM":null,"DST_SE_NM":null}]}}'
     ]
 
 
