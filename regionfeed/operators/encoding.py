@@ -4,24 +4,22 @@ A snapshot line is encoded twice: ``{"json_data": "<text>"}``, where the text is
 object ``{"primary_region": ..., "secondary_region": ..., "data": [<messages>]}``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from regionfeed.functions.json_text import json_type, parse_object, parse_value
 from regionfeed.functions.messages import with_json_keys
 from regionfeed.functions.times import as_column
-from regionfeed.schema import JSON_MESSAGE, MESSAGE, REGION_PAIR
+from regionfeed.schema import MESSAGE_FIELDS, REGION_PAIR, json_record, text_record
 
 OMIT_NULLS = {"ignoreNullFields": "true"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_WRAPPER = StructType([StructField("json_data", StringType())])
-_REGIONS = [StructField(name, StringType()) for name in REGION_PAIR]
-_JSON_TIMELINE = StructType([*_REGIONS, StructField("data", ArrayType(JSON_MESSAGE))])
-_TIMELINE = StructType([*_REGIONS, StructField("messages", ArrayType(MESSAGE))])
+_WRAPPER = text_record(["json_data"])
 
 
 @dataclass(frozen=True)
@@ -64,12 +62,14 @@ def decode_timeline(line: Column | str) -> Column:
     outer_type = json_type(F.try_variant_get(parse_value(line), "$.json_data", "variant"))
     is_text = F.when(line.startswith(LineFormat().opening), True).otherwise(outer_type == "string")
     json_data = F.when(is_text, parse_object(line, _WRAPPER)["json_data"])
-    return parse_object(json_data, _JSON_TIMELINE).cast(_TIMELINE)
+    as_written, as_read = _timeline_shapes(MESSAGE_FIELDS)
+    return parse_object(json_data, as_written).cast(as_read)
 
 
-def decode_own_timeline(json_data: Column) -> Column:
+def decode_own_timeline(json_data: Column, fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
     """The inverse of :func:`encode_timeline`. It is faster, and fails the job on damaged text."""
-    return F.from_json(json_data, _JSON_TIMELINE, {"mode": "FAILFAST"}).cast(_TIMELINE)
+    as_written, as_read = _timeline_shapes(fields)
+    return F.from_json(json_data, as_written, {"mode": "FAILFAST"}).cast(as_read)
 
 
 def rows_to_json(timelines: DataFrame) -> DataFrame:
@@ -93,3 +93,11 @@ def tree_to_json(tree: DataFrame) -> DataFrame:
     )
     document = F.create_map(key(F.col("primary_region")), F.map_from_entries(branches))
     return tree.withColumn("tree_json", F.to_json(document, KEEP_NULLS)).drop("children")
+
+
+def _timeline_shapes(fields: Sequence[str]) -> tuple[StructType, StructType]:
+    """A timeline with these message fields under the names of its JSON, and under the tables'."""
+    return (
+        text_record(REGION_PAIR).add("data", ArrayType(json_record(fields))),
+        text_record(REGION_PAIR).add("messages", ArrayType(text_record(fields))),
+    )

@@ -5,16 +5,24 @@ first page that is missing, failed, without a body, without a total count, or th
 total count. Only the last of these makes it *complete*.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from regionfeed.functions.json_text import is_null_value, parse_object, parse_value
 from regionfeed.operators.relational import evaluate_once, lookup_table, newest
-from regionfeed.schema import ALERT_FIELDS, FETCH_KEY, LISTING_KEY, PAGE_KEY, PAGE_SIZE
+from regionfeed.schema import (
+    ALERT_FIELDS,
+    FETCH_KEY,
+    LISTING_KEY,
+    PAGE_KEY,
+    PAGE_SIZE,
+    json_record,
+    text_record,
+)
 
 COMPLETE = "complete"
 NO_TOTAL = "no_total"
@@ -45,12 +53,8 @@ def decode_pages(pages: DataFrame, fields: Sequence[str] = ALERT_FIELDS) -> Data
 
     The parser skips all but the alert ``fields`` asked for, which halves its work for a count.
     """
-
-    def record_with(names: Iterable[str]) -> StructType:
-        return StructType([StructField(name, StringType()) for name in names])
-
-    decoded = decode_pages_as(pages, record_with(map(str.upper, fields)))
-    return decoded.withColumn("records", F.col("records").cast(ArrayType(record_with(fields))))
+    decoded = decode_pages_as(pages, json_record(fields))
+    return decoded.withColumn("records", F.col("records").cast(ArrayType(text_record(fields))))
 
 
 def decode_pages_as(pages: DataFrame, record_shape: DataType) -> DataFrame:

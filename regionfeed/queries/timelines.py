@@ -69,7 +69,7 @@ def daily_region_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run date's snapshot would hold, as a nested table in the order of its lines."""
     keys = ["start_date", *REGION_PAIR]
     timelines = collect_by_region(deliveries(load_table(spark, data_dir, "alerts")), keys)
-    return order_regions(sort_timeline(timelines, on_bad_time="last"), keys)
+    return sort_timeline(order_regions(timelines, keys), on_bad_time="last")
 
 
 def sort_stored_timelines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,10 +50,17 @@ def _texts(names: Iterable[str]) -> dict[str, DataType]:
     return dict.fromkeys(names, StringType())
 
 
-MESSAGE = _struct(**_texts(MESSAGE_FIELDS))
-ALERT = _struct(**_texts(ALERT_FIELDS))
-JSON_MESSAGE = _struct(**_texts(map(str.upper, MESSAGE_FIELDS)))
-JSON_ALERT = _struct(**_texts(map(str.upper, ALERT_FIELDS)))
+def text_record(fields: Iterable[str]) -> StructType:
+    return _struct(**_texts(fields))
+
+
+def json_record(fields: Iterable[str]) -> StructType:
+    """:func:`text_record` with the fields spelled as in JSON documents."""
+    return text_record(map(str.upper, fields))
+
+
+MESSAGE, JSON_MESSAGE = text_record(MESSAGE_FIELDS), json_record(MESSAGE_FIELDS)
+ALERT, JSON_ALERT = text_record(ALERT_FIELDS), json_record(ALERT_FIELDS)
 
 LANDED_ALERTS = _struct(
     record_id=LongType(),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1 << 20
+_HIDDEN = (".", "_")
 
 
 class Storage:
@@ -57,7 +58,18 @@ class Storage:
         if not self.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._locate(folder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of the file ``name``, or of each file in that folder but the hidden ones."""
+        location = self._locate(name)
+        status = self._fs.getFileStatus(location)
+        if status.isFile():
+            return {name: status.getLen()}
+        sizes = {file.getPath().getName(): file.getLen() for file in self._fs.listStatus(location)}
+        return {
+            f"{name}/{file}": size for file, size in sizes.items() if not file.startswith(_HIDDEN)
+        }
 
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._locate(name))

@@ -6,6 +6,7 @@ import pytest
 from regionfeed.operators.ordering import HOT_GROUP_ROWS_SETTING
 from regionfeed.session import build_session
 from regionfeed.sinks.snapshot_store import SnapshotStore
+from regionfeed.sources.snapshots import SMALL_FILE_BYTES_SETTING
 from regionfeed.storage import Storage
 from tests.odd_tables import write_odd_tables
 from tests.support import BASE_URL, settings
@@ -45,8 +46,8 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_groups_are_hot(spark):
-    """Send even tiny groups down the route that is meant for huge ones."""
-    with settings(spark, {HOT_GROUP_ROWS_SETTING: "2"}):
+    """Send even tiny groups and files down the routes that are meant for huge ones."""
+    with settings(spark, {HOT_GROUP_ROWS_SETTING: "2", SMALL_FILE_BYTES_SETTING: "5000"}):
         yield
 
 
