@@ -11,15 +11,17 @@ from regionfeed.operators.timelines import number_timelines
 from regionfeed.schema import ALERT_FIELDS, MESSAGE_FIELDS, PAGE_KEY, REGION_PAIR
 from regionfeed.scratch import materialize, scratch_scope
 from regionfeed.sinks.table import Table
+from regionfeed.sources.records import read_record_lines
 from regionfeed.storage import Storage
 
 
-def load_lines(lines: DataFrame, storage: Storage) -> DataFrame:
+def load_lines(source: DataFrame | str, storage: Storage) -> DataFrame:
     """Load JSON lines into the table ``alerts``, and malformed ones into ``quarantine``.
 
-    ``lines`` is a table of lines or the result of ``read_record_lines`` for a folder of files.
-    Returns every line's outcome and alert fields.
+    ``source`` is a table of lines or a folder of JSON Lines files. Returns every line's outcome
+    and alert fields.
     """
+    lines = read_record_lines(storage.spark, source) if isinstance(source, str) else source
     is_malformed = F.col("outcome") == "malformed"
     parsed = parse_record_lines(lines).withColumn(
         "raw_line", F.when(is_malformed, F.col("raw_line"))

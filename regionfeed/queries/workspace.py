@@ -1,5 +1,7 @@
 """Fresh output locations for the ready-made queries."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from regionfeed.scratch import scratch_folder
@@ -8,16 +10,23 @@ from regionfeed.storage import Storage
 from regionfeed.streaming.runtime import Schedule
 
 BASE_URL = "https://alerts.example"
+_LOG = logging.getLogger(__name__)
 
 
 def new_storage(spark: SparkSession) -> Storage:
-    return Storage(spark, scratch_folder(spark, "output"))
+    return Storage(spark, _new_folder(spark, "output"))
 
 
 def new_snapshot_store(spark: SparkSession) -> SnapshotStore:
-    return SnapshotStore(spark, scratch_folder(spark, "snapshots"), BASE_URL)
+    return SnapshotStore(spark, _new_folder(spark, "snapshots"), BASE_URL)
 
 
 def catch_up_once(spark: SparkSession) -> Schedule:
     """A schedule that takes in all that has landed and then stops."""
     return Schedule(scratch_folder(spark, "checkpoint"), interval=None)
+
+
+def _new_folder(spark: SparkSession, label: str) -> str:
+    folder = scratch_folder(spark, label)
+    _LOG.info("Tables, files and reports go to %s", folder)
+    return folder

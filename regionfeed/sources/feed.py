@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from regionfeed.operators.pages import cut_pages, unpack_pages
 from regionfeed.operators.relational import date_rows
-from regionfeed.schema import API_PAGES, PAGE_KEY
+from regionfeed.schema import API_PAGES, PAGE_KEY, PAGE_SIZE
 from regionfeed.scratch import materialize
 from regionfeed.sources.feed_client import FeedClient
 
@@ -33,12 +33,13 @@ def scan_paged_api(
     url: str,
     service_key: str,
     start_dates: Sequence[str],
+    page_size: int = PAGE_SIZE,
     feed_id: int = 0,
     **client_settings,
 ) -> DataFrame:
     """Fetch one feed's listings of ``start_dates``, with the settings of :class:`FeedClient`."""
     listings = listings_of(spark, url, start_dates, feed_id)
-    return scan_listings(listings, FeedClient(service_key, **client_settings))
+    return scan_listings(listings, FeedClient(service_key, page_size, **client_settings))
 
 
 def listings_of(

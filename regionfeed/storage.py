@@ -1,5 +1,6 @@
 """File operations on any Hadoop-compatible store: HDFS, S3A, a shared mount and so on."""
 
+import copy
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -35,7 +36,9 @@ class Storage:
             self._fs = self._fs.getChildFileSystems()[0]
 
     def child(self, name: str) -> "Storage":
-        return Storage(self.spark, self.path(name), self.options)
+        below = copy.copy(self)
+        below.root = self.path(name)
+        return below
 
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root

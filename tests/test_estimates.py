@@ -219,15 +219,16 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(
     ) == rows(forecast.drop("actual"))
 
 
-def test_hazard_clusters_are_tight_and_stable(spark, sample_dir, sample, storage):
+def test_hazard_clusters_are_tight_and_stable(spark, data_dir, storage):
     statement = """
         SELECT district_id, dst_se_nm
         FROM alert_pairs JOIN districts USING (primary_region, secondary_region)
         WHERE dst_se_nm IS NOT NULL
     """
-    counts = Counter(exact(sample_dir, statement))
+    counts = Counter(exact(data_dir, statement))
     categories = sorted({category for _, category in counts})
-    clustered = cluster_districts(sample, load_table(spark, sample_dir, "districts"), storage)
+    alerts, districts = (load_table(spark, data_dir, name) for name in ("alerts", "districts"))
+    clustered = cluster_districts(alerts, districts, storage)
     ids, n_alerts, cluster_ids, distances = map(np.array, zip(*rows(clustered)))
 
     assert set(ids) == {district for district, _ in counts}

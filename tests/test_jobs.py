@@ -29,7 +29,7 @@ from regionfeed.schema import ALERT_FIELDS, FEED_LINKS, LINKS, SNAPSHOT_LINES, T
 from regionfeed.sinks.key_value import FolderWriter, read_folder_items
 from regionfeed.sinks.snapshot_store import SnapshotStore
 from regionfeed.sinks.table import Table
-from regionfeed.sources.records import load_records, read_record_lines
+from regionfeed.sources.records import load_records
 from tests.fakes import URL, FakeFeed
 from tests.support import (
     BASE_URL,
@@ -159,7 +159,7 @@ def test_a_folder_of_files_is_loaded_and_bad_lines_are_quarantined(spark, storag
     (folder / DAY).mkdir(parents=True)
     # The third line is cut short on purpose.
     (folder / DAY / "a.jsonl").write_text('{"SN":1}\n\n{"SN":\n[2,null,null,null,null,"A"]\n')
-    outcomes = load_lines(read_record_lines(spark, str(folder)), storage)
+    outcomes = load_lines(str(folder), storage)
     assert rows(outcomes, "outcome") == [("array",), ("blank",), ("malformed",), ("object",)]
     assert (
         rows(table(storage, "alerts"), "sn")
