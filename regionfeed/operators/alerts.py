@@ -15,7 +15,9 @@ def since_date(alerts: DataFrame, start_date: str) -> DataFrame:
     Rows without a valid time are left out.
     """
     midnight = parse_date_key(F.lit(start_date)).cast("timestamp_ntz")
-    timed = evaluate_once(alerts, "created_at", parse_time("crt_dt"))
+    # A valid time starts with its year, so this much can be pushed down to the files.
+    recent = alerts.where(F.col("crt_dt") >= start_date[:4])
+    timed = evaluate_once(recent, "created_at", parse_time("crt_dt"))
     return timed.where(F.col("created_at") >= midnight)
 
 

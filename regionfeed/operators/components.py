@@ -12,20 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionfeed.limits import EDGES_PER_TASK
 from regionfeed.operators.relational import lookup_table
 from regionfeed.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the edges ``(a, b)`` with the smallest node that it is connected to.
 
     Nodes are whole numbers. Returns ``(node, component)`` for nodes with a smaller one in
     their component; every other node is its own label.
     """
     links = materialize(_point_down(edges.toDF("a", "b")))
-    while links.count() > edges_per_task:
+    while links.count() > EDGES_PER_TASK.of(edges.sparkSession):
         if _is_forest_of_stars(links):
             return links.toDF("node", "component")
         links = materialize(_small_star(materialize(_large_star(links))))

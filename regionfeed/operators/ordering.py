@@ -10,15 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionfeed.limits import HOT_GROUP_ROWS
 from regionfeed.operators.relational import join_null_safe, lookup_table
 from regionfeed.scratch import checkpoint
 
 ROW = "_row"
 _SLICE = "_slice"
 _ROW_BITS_PER_SLICE = 33
-
-HOT_GROUP_ROWS_SETTING = "spark.regionfeed.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 20_000
 _HOT_GROUPS_PER_PARTITION = 4
 
 
@@ -44,7 +42,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     These are the largest groups, at most four per shuffle partition, so that no other can
     exceed a quarter of a partition's fair share. Small groups are never hot.
     """
-    min_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+    min_rows = HOT_GROUP_ROWS.of(rows.sparkSession)
     most_groups = _HOT_GROUPS_PER_PARTITION * _shuffle_partitions(rows)
     sizes = rows.groupBy(_fingerprint(keys).alias("group")).count()
     largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count"), "group")

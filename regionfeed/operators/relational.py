@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regionfeed.limits import BROADCAST_BYTES
 from regionfeed.scratch import materialize
 
-BROADCAST_BYTES = 32 << 20
-
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and generators read rather than compute again.
@@ -72,16 +71,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Beyond that size the join shuffles, and adaptive execution splits its skewed partitions.
     """
-    return (
-        F.broadcast(rows) if rows.agg(_size_in_bytes(rows)).first()[0] <= BROADCAST_BYTES else rows
-    )
+    size = rows.agg(_size_in_bytes(rows)).first()[0]
+    return F.broadcast(rows) if size <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Compute ``rows`` once, and tell whether they turned out small enough to broadcast."""
     written = Observation()
     saved = materialize(rows.observe(written, _size_in_bytes(rows).alias("bytes")))
-    return saved, written.get["bytes"] <= BROADCAST_BYTES
+    return saved, written.get["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -70,9 +70,8 @@ class Storage:
         if status.isFile():
             return {name: status.getLen()}
         sizes = {file.getPath().getName(): file.getLen() for file in self._fs.listStatus(location)}
-        return {
-            f"{name}/{file}": size for file, size in sizes.items() if not file.startswith(_HIDDEN)
-        }
+        visible = [file for file in sizes if not file.startswith(_HIDDEN)]
+        return {f"{name}/{file}": sizes[file] for file in visible}
 
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._locate(name))
@@ -108,26 +107,23 @@ class Storage:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(origin, destination, mode)
 
-    def concatenate(self, parts: Sequence[str], target: str, ending: str = "") -> None:
-        """Join files, and a short ``ending``, into a new file in the same folder.
-
-        HDFS only relinks the blocks. Stores without that operation stream the bytes.
-        """
-        destination = self._locate(target)
-        if parts and self._can_relink(destination):
-            self.write_text(target, "")
-            if ending:
-                parts = [*parts, f"{target}.ending"]
-                self.write_text(parts[-1], ending)
-            sources = self._array(self._path_class, [self._locate(part) for part in parts])
-            self._fs.concat(destination, sources)
-            return
-        with closing(self._fs.create(destination, False)) as output:
+    def stream_together(self, parts: Sequence[str], target: str, ending: str = "") -> None:
+        """Copy files, and then ``ending``, into a new one through this process."""
+        with closing(self._fs.create(self._locate(target), False)) as output:
             for part in parts:
                 with closing(self._fs.open(self._locate(part))) as source:
                     self._copy_bytes(source, output, _COPY_BUFFER_BYTES, False)
             output.write(bytearray(ending.encode()))
 
+    def can_relink(self) -> bool:
+        return self._fs.hasPathCapability(self._locate(""), _CONCAT_CAPABILITY)
+
+    def relink_together(self, parts: Sequence[str], target: str) -> None:
+        """Have the store itself join files into a new one in the same folder, as HDFS can."""
+        self.write_text(target, "")
+        sources = self._array(self._path_class, [self._locate(part) for part in parts])
+        self._fs.concat(self._locate(target), sources)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new, private folder under the root that is removed again when the block ends."""
@@ -138,9 +134,6 @@ class Storage:
         finally:
             self._fs.delete(self._locate(name), True)
 
-    def _can_relink(self, path) -> bool:
-        return not self._is_local and self._fs.hasPathCapability(path, _CONCAT_CAPABILITY)
-
     def _locate(self, name: str):
         return self._path_class(self.path(name))
 

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from regionfeed.operators.ordering import HOT_GROUP_ROWS_SETTING
+from regionfeed.limits import EDGES_PER_TASK, HOT_GROUP_ROWS, SMALL_FILE_BYTES
 from regionfeed.session import build_session
 from regionfeed.sinks.snapshot_store import SnapshotStore
-from regionfeed.sources.snapshots import SMALL_FILE_BYTES_SETTING
 from regionfeed.storage import Storage
 from tests.odd_tables import write_odd_tables
 from tests.support import BASE_URL, settings
@@ -46,8 +45,9 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_groups_are_hot(spark):
-    """Send even tiny groups and files down the routes that are meant for huge ones."""
-    with settings(spark, {HOT_GROUP_ROWS_SETTING: "2", SMALL_FILE_BYTES_SETTING: "5000"}):
+    """Send even tiny groups, files and graphs down the routes that are meant for huge ones."""
+    limits = {HOT_GROUP_ROWS: 2, SMALL_FILE_BYTES: 5000, EDGES_PER_TASK: 2}
+    with settings(spark, {limit.setting: str(value) for limit, value in limits.items()}):
         yield
 
 

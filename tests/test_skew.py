@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from regionfeed.operators import relational
+from regionfeed.limits import BROADCAST_BYTES, EDGES_PER_TASK
 from regionfeed.operators.components import connected_components
 from regionfeed.operators.gaps import neighbouring_values
 from regionfeed.operators.ordering import (
@@ -17,7 +17,7 @@ from regionfeed.operators.ordering import (
     sort_into_slices,
 )
 from regionfeed.operators.relational import broadcast_if_small, lookup_table, newest
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -84,14 +84,14 @@ def test_newest_puts_nulls_lowest_and_keeps_the_row_together(spark):
 
 
 @pytest.mark.parametrize("prepare", [broadcast_if_small, lookup_table])
-def test_only_what_measures_small_is_broadcast(spark, monkeypatch, prepare):
+def test_only_what_measures_small_is_broadcast(spark, prepare):
     def is_hinted(n_rows: int) -> bool:
         return (
             "broadcast" in prepare(spark.range(n_rows))._jdf.queryExecution().analyzed().toString()
         )
 
-    monkeypatch.setattr(relational, "BROADCAST_BYTES", 1000)
-    assert [is_hinted(0), is_hinted(10), is_hinted(1000)] == [True, True, False]
+    with settings(spark, {BROADCAST_BYTES.setting: "1000"}):
+        assert [is_hinted(0), is_hinted(10), is_hinted(1000)] == [True, True, False]
 
 
 def test_neighbouring_values_at_every_distance(spark):
@@ -114,7 +114,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     chain = random.Random(5).sample(range(100, 400), 60)
     edges = [*pairwise(chain), *((n, 50) for n in range(10, 30)), (7, 7), (1, 2), (2, 1)]
     expected = {n: min(chain) for n in chain} | dict.fromkeys([*range(10, 30), 50], 10) | {2: 1}
-    labelled = connected_components(frame(spark, "a long, b long", edges), edges_per_task)
+    with settings(spark, {EDGES_PER_TASK.setting: str(edges_per_task)}):
+        labelled = connected_components(frame(spark, "a long, b long", edges))
     assert dict(rows(labelled)) == {
         node: label for node, label in expected.items() if node != label
     }

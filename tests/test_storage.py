@@ -64,14 +64,12 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(spark, storage):
     assert Table(storage).read(schema=FEED_LINKS).columns == FEED_LINKS.names
 
 
-@pytest.mark.parametrize("as_on_hdfs", [False, True])
-def test_files_are_concatenated_and_put_in_place(storage, as_on_hdfs):
-    storage._is_local = not as_on_hdfs
-    for name, text in {"new/a": "가", "new/b": "b", "target": "old"}.items():
-        storage.write_text(name, text)
-    storage.concatenate(["new/b", "new/a"], "new/whole", ending="\n")
-    storage.put_file("new/whole", "target")
-    assert storage.read_text("target") == "b가\n"
+def test_a_file_is_put_in_place_where_renaming_does_not_replace(storage):
+    storage._is_local = False
+    storage.write_text("new", "가")
+    storage.write_text("target", "old")
+    storage.put_file("new", "target")
+    assert (storage.list(), storage.read_text("target")) == (["target"], "가")
 
 
 def test_storage_settings_stay_out_of_the_session(spark, tmp_path):
