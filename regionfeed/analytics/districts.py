@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import is_urgent
 from regionfeed.functions.regions import distinct_addresses, primary_of
-from regionfeed.functions.times import from_seconds
+from regionfeed.functions.times import VALID_SECONDS, from_seconds
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.components import connected_components
 from regionfeed.operators.coverage import covered_districts, district_addresses, once_per_area
@@ -20,8 +20,6 @@ from regionfeed.operators.relational import broadcast_if_small
 from regionfeed.schema import RECIPIENTS
 from regionfeed.scratch import materialize
 
-_BITS_OF_A_TIME = 40
-
 
 def daily_inbox(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """What each district received per day, by name or through its province or the nation.
@@ -96,7 +94,7 @@ def quiet_spells(landed: DataFrame, districts: DataFrame) -> DataFrame:
     totals = per_second.groupBy("district_id").agg(
         F.sum("count").alias("n_alerts"), F.max("seconds").alias("last")
     )
-    silences = neighbouring_values(per_second, ["district_id"], "seconds", _BITS_OF_A_TIME)
+    silences = neighbouring_values(per_second, ["district_id"], "seconds", VALID_SECONDS)
     longest = silences.groupBy("district_id").agg(
         F.min(
             F.struct((F.col("lower") - F.col("higher")).alias("minus_length"), "lower")

@@ -56,7 +56,7 @@ def missing_serials(landed: DataFrame) -> DataFrame:
     numbers = landed.where(F.col("sn").rlike(r"\A[0-9]{1,18}\z")).select(
         F.col("sn").try_cast("long").alias("number")
     )
-    gaps = neighbouring_values(numbers, [], "number").select(
+    gaps = neighbouring_values(numbers, [], "number", range(10**18)).select(
         (F.col("lower") + 1).alias("first_missing"),
         (F.col("higher") - 1).alias("last_missing"),
         (F.col("higher") - F.col("lower") - 1).alias("n_missing"),

@@ -13,7 +13,9 @@ DAY = 24 * HOUR
 # A creation time is yyyy/M/d H:m:s, with optional zero padding and nothing around it.
 _CREATION_TIME = r"\A(?!0000)[0-9]{4}(?:/[0-9]{1,2}){2} [0-9]{1,2}(?::[0-9]{1,2}){2}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-AFTER_ALL_TIMES = 2**62
+# The years 1 to 9999, in seconds since 1970.
+VALID_SECONDS = range(-62_135_596_800, 253_402_300_800)
+AFTER_ALL_TIMES = VALID_SECONDS.stop
 
 
 def as_column(value: Column | str) -> Column:

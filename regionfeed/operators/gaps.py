@@ -10,29 +10,22 @@ _BLOCK_BITS = 15
 
 
 def neighbouring_values(
-    rows: DataFrame, keys: Sequence[str], value: str, bits: int = 64
+    rows: DataFrame, keys: Sequence[str], value: str, possible: range
 ) -> DataFrame:
     """Per key, one row ``(lower, higher)`` for each two distinct values with none between them.
 
-    Values are first compared within blocks of 2**15 numbers, then the blocks' lowest and
-    highest values within blocks of blocks, and so on. No window holds more than 2**15 rows,
-    whatever the data. ``bits`` says how many bits the values need, sign included.
+    Values are first compared within blocks of 2**15 numbers, then the blocks' lowest and highest
+    values within blocks of blocks, and so on until one block spans all that are ``possible``
+    (up to 2**60). No window holds more than 2**15 rows, whatever the data.
     """
     spans = rows.select(*keys, F.col(value).alias("low"), F.col(value).alias("high")).distinct()
+    ascending = Window.partitionBy(*keys, "block").orderBy("low")
+    lower, higher = F.lag("high").over(ascending).alias("lower"), F.col("low").alias("higher")
     levels = []
-    for shift in range(_BLOCK_BITS, bits, _BLOCK_BITS):
-        spans = spans.withColumn("block", F.shiftright("low", shift))
-        levels.append(_between_spans(spans, keys, ["block"]))
+    for shift in range(_BLOCK_BITS, len(possible).bit_length() + _BLOCK_BITS, _BLOCK_BITS):
+        spans = spans.withColumn("block", F.shiftright(F.col("low") - possible.start, shift))
+        levels.append(spans.select(*keys, lower, higher))
         spans = spans.groupBy(*keys, "block").agg(
             F.min("low").alias("low"), F.max("high").alias("high")
         )
-    levels.append(_between_spans(spans, keys, []))
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _between_spans(spans: DataFrame, keys: Sequence[str], block: Sequence[str]) -> DataFrame:
-    ascending = Window.partitionBy(*keys, *block).orderBy("low")
-    pairs = spans.select(
-        *keys, F.lag("high").over(ascending).alias("lower"), F.col("low").alias("higher")
-    )
-    return pairs.where(F.col("lower").isNotNull())
+    return reduce(DataFrame.unionByName, levels).where(F.col("lower").isNotNull())

@@ -1,6 +1,5 @@
 """Small relational steps that stay safe when one key holds much of a table."""
 
-import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -112,17 +111,6 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list:
     return sorted(value for (value,) in values if value is not None)
 
 
-def on_dates(rows: DataFrame, dates: Sequence[str] | None, column: str = "start_date") -> DataFrame:
-    """The rows of the given ``yyyyMMdd`` dates, or all rows for ``None``."""
-    return rows if dates is None else rows.where(F.col(column).isin(list(dates)))
-
-
-def date_rows(spark: SparkSession, dates: Sequence[str], column: str) -> DataFrame:
-    """A table with one row per date key."""
-    keys = F.from_json(F.lit(json.dumps(list(dates))), "array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(keys).alias(column))
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).limit(0)

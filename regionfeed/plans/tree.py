@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.times import time_rank
+from regionfeed.operators.dates import on_dates
 from regionfeed.operators.encoding import tree_to_json
 from regionfeed.operators.ordering import collect_in_order
 from regionfeed.operators.pages import (
@@ -18,12 +19,7 @@ from regionfeed.operators.pages import (
     unpack_pages,
 )
 from regionfeed.operators.regions import explode_regions, region_paths
-from regionfeed.operators.relational import (
-    broadcast_if_small,
-    distinct_values,
-    lookup_table,
-    on_dates,
-)
+from regionfeed.operators.relational import broadcast_if_small, distinct_values, lookup_table
 from regionfeed.operators.timelines import pack_message, region_tree
 from regionfeed.schema import PAGE_SIZE, REGION_PAIR
 from regionfeed.scratch import materialize

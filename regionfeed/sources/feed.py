@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
+from regionfeed.operators.dates import date_rows
 from regionfeed.operators.pages import cut_pages, unpack_pages
-from regionfeed.operators.relational import date_rows
 from regionfeed.schema import API_PAGES, PAGE_KEY, PAGE_SIZE
 from regionfeed.scratch import materialize
 from regionfeed.sources.feed_client import FeedClient

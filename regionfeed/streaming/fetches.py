@@ -4,11 +4,12 @@ Each batch's pages are added to a log, and the feeds and dates that it touches a
 from that log. Repeats count once when the log is read, so a replayed batch does no harm.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionfeed.analytics.feeds import feed_freshness
+from regionfeed.operators.dates import on_dates
 from regionfeed.operators.pages import (
     COMPLETE,
     decode_pages,
@@ -18,7 +19,7 @@ from regionfeed.operators.pages import (
     pages_read,
     stop_reason,
 )
-from regionfeed.operators.relational import distinct_values, lookup_table, on_dates
+from regionfeed.operators.relational import distinct_values, lookup_table, no_rows
 from regionfeed.plans.daily import publish_records
 from regionfeed.schema import ALERT_FIELDS, FEED_STATUS, FETCH_KEY, LISTING_KEY, PAGE_KEY, PAGE_SIZE
 from regionfeed.scratch import materialize
@@ -80,9 +81,8 @@ def refresh_snapshots(
         publish_records(explode_records(read), dates, store, new_run_id())
         published.upsert(used, LISTING_KEY)
 
-    return for_each_batch(
-        _judge_pages(pages, page_size, with_records=True), refresh, schedule, "refresh"
-    )
+    judged = _judge_pages(pages, page_size, with_records=True)
+    return for_each_batch(judged, refresh, schedule, "refresh", read_once=True)
 
 
 def _by_month(storage: Storage) -> Table:
@@ -97,10 +97,11 @@ def _judge_pages(pages: DataFrame, page_size: int, with_records: bool) -> DataFr
 
 def _log_pages(batch: DataFrame, storage: Storage) -> DataFrame:
     """Add a batch to the log, and return all logged pages of the dates that it touches."""
-    log = storage.path("page_log")
+    log, written = storage.path("page_log"), Observation()
     spread = batch.hint("rebalance", F.col("start_date"))
-    storage.writer(spread).partitionBy("start_date").mode("append").parquet(log)
-    folders = [f"{log}/start_date={date}" for date in distinct_values(batch, "start_date")]
+    watched = spread.observe(written, F.collect_set("start_date").alias("dates"))
+    storage.writer(watched).partitionBy("start_date").mode("append").parquet(log)
+    folders = [f"{log}/start_date={date}" for date in written.get["dates"]]
     if not folders:
-        return batch
+        return no_rows(storage.spark, batch.schema)
     return storage.reader().option("basePath", log).schema(batch.schema).parquet(*folders)

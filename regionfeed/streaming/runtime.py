@@ -42,18 +42,22 @@ class Schedule:
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], schedule: Schedule, name: str
+    stream: DataFrame,
+    handle: Callable[[DataFrame], None],
+    schedule: Schedule,
+    name: str,
+    read_once: bool = False,
 ) -> StreamingQuery:
     """Hand every batch of new or changed rows to ``handle``, which must be safe to repeat.
 
-    The batch is saved first, so reading it twice does not run the stream's state update twice,
-    and is read back in the caller's session, where adaptive execution applies.
+    Unless ``handle`` will only ``read_once``, the batch is saved first. Reading it again then
+    repeats no work, and happens in the caller's session, where adaptive execution applies.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(batch, spark))
+            handle(batch if read_once else materialize(batch, spark))
 
     return schedule.start(stream.writeStream.outputMode("update").foreachBatch(run), spark, name)
 

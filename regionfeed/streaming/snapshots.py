@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from regionfeed.functions.messages import alert_identity
 from regionfeed.functions.text import digest
 from regionfeed.functions.times import date_key, parse_time
+from regionfeed.operators.dates import on_dates
 from regionfeed.operators.regions import deliveries
-from regionfeed.operators.relational import distinct_values, newest, on_dates
+from regionfeed.operators.relational import distinct_values, newest
 from regionfeed.schema import ALERT_FIELDS, LANDING_ORDER
 from regionfeed.scratch import materialize
 from regionfeed.sinks.snapshot_files import DATE

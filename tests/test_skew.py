@@ -97,7 +97,7 @@ def test_only_what_measures_small_is_broadcast(spark, prepare):
 def test_neighbouring_values_at_every_distance(spark):
     draw = random.Random(3)
     values = [
-        sign * draw.randrange(2 ** draw.randrange(1, 63)) for sign in (1, -1) for _ in range(200)
+        sign * draw.randrange(2 ** draw.randrange(1, 59)) for sign in (1, -1) for _ in range(200)
     ]
     values += [2**15 - 1, 2**15, 2**30 - 1, 2**30, 0, 0, -1]
     table = frame(spark, "key long, value long", [(value % 2, value) for value in values])
@@ -106,7 +106,8 @@ def test_neighbouring_values_at_every_distance(spark):
         for key in (0, 1)
         for pair in pairwise(sorted({v for v in values if v % 2 == key}))
     ]
-    assert rows(neighbouring_values(table, ["key"], "value")) == sorted(expected, key=repr)
+    found = neighbouring_values(table, ["key"], "value", possible=range(-(2**58), 2**58))
+    assert rows(found) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 1_000_000])
