@@ -60,9 +60,8 @@ def hourly_board(landed: DataFrame) -> DataFrame:
     )
     is_first = F.coalesce("place", F.lit(0)) == 0
     by_category, by_region = ["hour", "dst_se_nm"], ["hour", "primary_region"]
-    counts = alerts.groupingSets(
-        [by_category, by_region], "hour", "dst_se_nm", "primary_region"
-    ).agg(
+    grouped = alerts.groupingSets([by_category, by_region], "hour", "dst_se_nm", "primary_region")
+    counts = grouped.agg(
         F.count_if(is_first).alias("n"),
         F.count_if(is_first & F.col("urgent")).alias("n_urgent"),
         (F.grouping("dst_se_nm") == 0).alias("is_category"),
@@ -101,21 +100,18 @@ def monthly_rollup(landed: DataFrame) -> DataFrame:
     level, area = F.col("level"), F.col("area")
     counts = reached.groupBy("created_month", "dst_se_nm", "area").agg(
         F.count("*").alias("n_alerts"),
-        *(
-            F.count_if(level == rank).alias(name)
-            for rank, name in enumerate(["n_low", "n_medium", "n_high"], 1)
-        ),
+        F.count_if(level == 1).alias("n_low"),
+        F.count_if(level == 2).alias("n_medium"),
+        F.count_if(level == 3).alias("n_high"),
         F.count_if(level.isNull()).alias("n_other"),
     )
     primary, secondary = pair_of(area)
     is_pair = area.contains(" ")
+    area_level = F.when(area.isNull(), "nation").when(is_pair, "secondary").otherwise("primary")
     return counts.select(
         "created_month",
         "dst_se_nm",
-        F.when(area.isNull(), "nation")
-        .when(is_pair, "secondary")
-        .otherwise("primary")
-        .alias("area_level"),
+        area_level.alias("area_level"),
         primary,
         F.when(is_pair, secondary).alias("secondary_region"),
         *counts.columns[3:],
@@ -134,9 +130,8 @@ def find_bursts(
     hours = reached.groupBy("primary_region", floor_to("seconds", HOUR).alias("hour")).agg(
         F.count("*").alias("n_alerts")
     )
-    before = Window.partitionBy("primary_region").orderBy("hour").rangeBetween(
-        -lookback_hours * HOUR, -1
-    )
+    in_order = Window.partitionBy("primary_region").orderBy("hour")
+    before = in_order.rangeBetween(-lookback_hours * HOUR, -1)
     compared = hours.withColumns(
         {"total": F.sum("n_alerts").over(before), "n_hours": F.count("*").over(before)}
     )
@@ -157,9 +152,8 @@ def peak_load(landed: DataFrame, span_seconds: int = HOUR) -> DataFrame:
     of the next, which bounds it whatever the volume.
     """
     width = max(DAY, span_seconds)
-    per_second = (
-        once_per_address(current_alerts(landed, RECIPIENTS)).groupBy("address", "seconds").count()
-    )
+    reached = once_per_address(current_alerts(landed, RECIPIENTS))
+    per_second = reached.groupBy("address", "seconds").count()
     reaching_days = F.array_distinct(
         F.array(floor_to("seconds", width), floor_to(F.col("seconds") - span_seconds, width))
     )

@@ -1,16 +1,10 @@
 """What the published snapshot files hold, and what is wrong with them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import ranked_messages
-from regionfeed.functions.times import (
-    AFTER_ALL_TIMES,
-    DAY,
-    parse_date_key,
-    parse_seconds,
-    to_seconds,
-)
+from regionfeed.functions.times import AFTER_ALL_TIMES, DAY, floor_to, midnight_of, parse_seconds
 from regionfeed.operators.archive import LINE_KEY, decode_lines, explode_messages, file_versions
 from regionfeed.operators.relational import evaluate_once, lookup_table, newest
 from regionfeed.schema import CATALOG_KEY, FILE_KEY, REGION_PAIR
@@ -18,28 +12,8 @@ from regionfeed.schema import CATALOG_KEY, FILE_KEY, REGION_PAIR
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: unreadable lines, repeated regions, bad times, other days and wrong order."""
-    valid_times = F.filter(
-        F.transform("messages", lambda message: parse_seconds(message["crt_dt"])), Column.isNotNull
-    )
-    timed = evaluate_once(decode_lines(lines), "times", valid_times)
-    midnight = to_seconds(parse_date_key("snapshot_date").cast("timestamp_ntz"))
-    timed = evaluate_once(timed, "midnight", midnight)
-    other_days = F.filter("times", lambda time: ~(time - F.col("midnight")).between(0, DAY - 1))
-    measures = {
-        "n_messages": F.array_size("messages"),
-        "n_bad_time": F.array_size("messages") - F.array_size("times"),
-        "n_other_day": F.array_size(other_days),
-        "n_unsorted": (F.col("times") != F.sort_array("times")).cast("int"),
-    }
-    per_line = (
-        timed.select(
-            *LINE_KEY,
-            "readable",
-            *REGION_PAIR,
-            *(value.alias(name) for name, value in measures.items()),
-        ).distinct()
-    )
-
+    per_line = _measure_lines(lines)
+    measures = ["n_messages", "n_bad_time", "n_other_day", "n_unsorted"]
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
     per_pair = per_line.groupBy(*FILE_KEY, "readable", *REGION_PAIR).agg(
         F.count("*").alias("n_lines"), *sums
@@ -56,6 +30,23 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _measure_lines(lines: DataFrame) -> DataFrame:
+    """One narrow row per distinct line, so that no text is shuffled."""
+    times = F.transform("messages", lambda message: parse_seconds(message["crt_dt"]))
+    timed = evaluate_once(decode_lines(lines), "times", F.array_compact(times))
+    timed = evaluate_once(timed, "midnight", midnight_of("snapshot_date"))
+    other_days = F.filter("times", lambda time: floor_to(time, DAY) != F.col("midnight"))
+    return timed.select(
+        *LINE_KEY,
+        "readable",
+        *REGION_PAIR,
+        F.array_size("messages").alias("n_messages"),
+        (F.array_size("messages") - F.array_size("times")).alias("n_bad_time"),
+        F.array_size(other_days).alias("n_other_day"),
+        (F.col("times") != F.sort_array("times")).cast("int").alias("n_unsorted"),
+    ).distinct()
+
+
 def lost_messages(lines: DataFrame) -> DataFrame:
     """The messages that a feed's earlier file of a date lists for a region, but not its last."""
     overwritten = file_versions(lines).where(F.col("first_run_id") < F.col("final_run_id"))
@@ -77,13 +68,10 @@ def lost_messages(lines: DataFrame) -> DataFrame:
 def dangling_entries(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """The catalog entries that have no link, or whose run left no file."""
     files = lines.select(*FILE_KEY).distinct().withColumn("has_file", F.lit(True))
-    problem = F.when(F.col("link").isNull(), "null_link").when(
-        F.col("has_file").isNull(), "no_file"
-    )
-    judged = catalog.join(files, list(FILE_KEY), "left").select(
-        *catalog.columns, problem.alias("problem")
-    )
-    return judged.where(F.col("problem").isNotNull())
+    no_link, no_file = F.col("link").isNull(), F.col("has_file").isNull()
+    dangling = catalog.join(files, list(FILE_KEY), "left").where(no_link | no_file)
+    problem = F.when(no_link, "null_link").otherwise("no_file")
+    return dangling.select(*catalog.columns, problem.alias("problem"))
 
 
 def latest_published_messages(catalog: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,17 +5,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import is_urgent
-from regionfeed.functions.regions import distinct_addresses, primary_of
-from regionfeed.functions.times import VALID_SECONDS, from_seconds
+from regionfeed.functions.regions import primary_of
+from regionfeed.functions.times import VALID_SECONDS, day_of, from_seconds
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.components import connected_components
-from regionfeed.operators.coverage import covered_districts, district_addresses, once_per_area
+from regionfeed.operators.coverage import covered_districts, once_per_area, once_per_district
 from regionfeed.operators.gaps import neighbouring_values
-from regionfeed.operators.regions import once_per_address
 from regionfeed.operators.relational import broadcast_if_small
 from regionfeed.schema import RECIPIENTS
 from regionfeed.scratch import materialize
@@ -29,21 +28,16 @@ def daily_inbox(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """
     areas = once_per_area(current_alerts(landed, RECIPIENTS, "emrg_step_nm"))
     outermost = F.col("is_outermost")
-    counts = areas.groupBy(
-        "address", from_seconds("seconds").cast("date").alias("created_day")
-    ).agg(
+    counts = areas.groupBy("address", day_of("seconds").alias("created_day")).agg(
         F.count("*").alias("n_named"),
         F.count_if(outermost).alias("n_outermost"),
         F.count_if(outermost & is_urgent()).alias("n_urgent"),
     )
-    coverage = broadcast_if_small(
-        covered_districts(districts).select("address", "district_id", "is_own")
-    )
-    n_alerts, n_direct = F.sum("n_outermost"), F.sum(
-        F.when(F.col("is_own"), F.col("n_named")).otherwise(0)
-    )
+    coverage = covered_districts(districts).select("address", "district_id", "is_own")
+    n_alerts = F.sum("n_outermost")
+    n_direct = F.sum(F.when(F.col("is_own"), F.col("n_named")).otherwise(0))
     return (
-        counts.join(coverage, "address")
+        counts.join(broadcast_if_small(coverage), "address")
         .groupBy("district_id", "created_day")
         .agg(
             n_alerts.alias("n_alerts"),
@@ -61,14 +55,13 @@ def population_reach(landed: DataFrame, districts: DataFrame) -> DataFrame:
         F.count_distinct("primary_region").alias("provinces"),
         F.sum("population").alias("people"),
     )
-    areas = once_per_area(current_alerts(landed, RECIPIENTS)).join(
-        broadcast_if_small(area_sizes), "address", "left"
-    )
+    addressed = once_per_area(current_alerts(landed, RECIPIENTS))
+    areas = addressed.join(broadcast_if_small(area_sizes), "address", "left")
 
-    def of_outermost(column: str):
+    def of_outermost(column: str) -> Column:
         return F.when(F.col("is_outermost"), F.col(column))
 
-    def total(column: str):
+    def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0))
 
     per_province = areas.groupBy("sn", primary_of("address")).agg(
@@ -87,35 +80,29 @@ def population_reach(landed: DataFrame, districts: DataFrame) -> DataFrame:
 
 def quiet_spells(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """For every district, when it was last addressed by name, and its longest silence."""
-    named = once_per_address(current_alerts(landed, RECIPIENTS)).join(
-        district_addresses(districts), "address"
-    )
+    named = once_per_district(current_alerts(landed, RECIPIENTS), districts)
     per_second = materialize(named.groupBy("district_id", "seconds").count())
     totals = per_second.groupBy("district_id").agg(
         F.sum("count").alias("n_alerts"), F.max("seconds").alias("last")
     )
     silences = neighbouring_values(per_second, ["district_id"], "seconds", VALID_SECONDS)
+    length = F.col("higher") - F.col("lower")
     longest = silences.groupBy("district_id").agg(
-        F.min(
-            F.struct((F.col("lower") - F.col("higher")).alias("minus_length"), "lower")
-        ).alias("silence")
+        F.max(length).alias("length"), F.min_by("lower", F.struct(-length, "lower")).alias("start")
     )
     # Several alerts without a silence between them were all sent in the same second.
     has_several = F.col("n_alerts") > 1
+    gap_seconds = F.when(has_several, F.coalesce("length", F.lit(0)))
+    gap_start = F.when(has_several, F.coalesce("start", "last"))
     return (
-        districts.select("district_id")
-        .join(totals, "district_id", "left")
+        districts.join(totals, "district_id", "left")
         .join(longest, "district_id", "left")
         .select(
             "district_id",
             F.coalesce("n_alerts", F.lit(0)).alias("n_alerts"),
             from_seconds("last").alias("last_alert_at"),
-            F.when(has_several, F.coalesce(-F.col("silence.minus_length"), F.lit(0))).alias(
-                "longest_gap_seconds"
-            ),
-            F.when(has_several, from_seconds(F.coalesce("silence.lower", "last"))).alias(
-                "gap_started_at"
-            ),
+            gap_seconds.alias("longest_gap_seconds"),
+            from_seconds(gap_start).alias("gap_started_at"),
         )
     )
 
@@ -126,34 +113,23 @@ def co_alerted(landed: DataFrame, districts: DataFrame) -> DataFrame:
     No alert's districts are paired up. Alerts are counted per distinct recipient list, and each
     task multiplies its list-by-district matrix with its transpose, which the directory bounds.
     """
+    pair = ["district_a", "district_b"]
     lists = current_alerts(landed, RECIPIENTS).groupBy(RECIPIENTS).count()
-    named = lists.select("*", F.explode(distinct_addresses()).alias("address")).join(
-        district_addresses(districts), "address"
-    )
-    district_sets = named.groupBy(RECIPIENTS, "count").agg(
-        F.collect_set("district_id").alias("districts")
-    )
-    partial = district_sets.select("districts", "count").mapInArrow(
-        _co_occurrences, "district_a long, district_b long, n long"
-    )
-    counts = materialize(
-        partial.groupBy("district_a", "district_b").agg(F.sum("n").alias("n_both"))
+    district_sets = (
+        once_per_district(lists.withColumn("list", F.col(RECIPIENTS)), districts)
+        .groupBy("list", "count")
+        .agg(F.collect_set("district_id").alias("districts"))
+        .drop("list")
     )
+    partial = district_sets.mapInArrow(_co_occurrences, "district_a long, district_b long, n long")
+    counts = materialize(partial.groupBy(*pair).agg(F.sum("n").alias("n_both")))
 
     alone = counts.where(F.col("district_a") == F.col("district_b"))
-    n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     return (
         counts.where(F.col("district_a") < F.col("district_b"))
         .join(alone.select("district_a", F.col("n_both").alias("n_a")), "district_a")
         .join(alone.select("district_b", F.col("n_both").alias("n_b")), "district_b")
-        .select(
-            "district_a",
-            "district_b",
-            "n_both",
-            "n_a",
-            "n_b",
-            (F.col("n_both") / n_either).alias("overlap"),
-        )
+        .select(*pair, "n_both", "n_a", "n_b", (F.col("n_both") / _n_either()).alias("overlap"))
     )
 
 
@@ -164,20 +140,20 @@ def co_alert_zones(
 
     A zone is named after its smallest ``district_id``; an unlinked district is a zone alone.
     """
-    n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    links = co_alerted(landed, districts).where(
-        F.col("n_both") * min_overlap.denominator >= n_either * min_overlap.numerator
-    )
-    components = connected_components(links.select("district_a", "district_b")).toDF(
-        "district_id", "zone_id"
-    )
-    zones = districts.join(materialize(components), "district_id", "left").select(
+    is_link = F.col("n_both") * min_overlap.denominator >= _n_either() * min_overlap.numerator
+    links = co_alerted(landed, districts).where(is_link).select("district_a", "district_b")
+    components = materialize(connected_components(links).toDF("district_id", "zone_id"))
+    zones = districts.join(components, "district_id", "left").select(
         "district_id", F.coalesce("zone_id", "district_id").alias("zone_id")
     )
     sizes = zones.groupBy("zone_id").agg(F.count("*").alias("zone_size"))
     return zones.join(sizes, "zone_id").select("district_id", "zone_id", "zone_size")
 
 
+def _n_either() -> Column:
+    return F.col("n_a") + F.col("n_b") - F.col("n_both")
+
+
 def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The upper triangle, with its diagonal, of each batch's weighted co-occurrence matrix."""
     for batch in batches:

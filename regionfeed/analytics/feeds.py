@@ -1,6 +1,6 @@
 """The health of the feeds, judged from the log of their responses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
@@ -58,7 +58,8 @@ def audit_fetch_counts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
         F.bool_and(F.col("total_count") == F.col("last_total")).alias("is_steady"),
         F.sum("n_records").alias("n_records"),
     )
-    repeats = read.select(*FETCH_KEY, F.explode_outer("sns").alias("sn")).groupBy(*FETCH_KEY).agg(
+    listed = read.select(*FETCH_KEY, F.explode_outer("sns").alias("sn"))
+    repeats = listed.groupBy(*FETCH_KEY).agg(
         (F.count("sn") - F.count_distinct("sn")).alias("n_repeated")
     )
     shortfall = F.col("last_total") - (F.col("n_records") - F.col("n_repeated"))
@@ -118,19 +119,7 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     A record is filed under the comparison that its poll ends and the one that it starts, so one
     aggregate sees both sides. Only digests of the records are shuffled.
     """
-    stops = find_stops(summarize_pages(decode_pages(pages, fields=()), page_size))
-    complete = materialize(
-        stops.where(F.col("stop_reason") == COMPLETE).select(*FETCH_KEY, "last_page")
-    )
-    polls = in_group_order(complete, LISTING_KEY, ["fetch_id"], carry=["fetch_id"]).where(
-        F.col("n_rows") > 1
-    )
-    neighbours = [
-        F.col("previous.fetch_id").alias("earlier"),
-        F.col("following.fetch_id").alias("later"),
-    ]
-    compared = lookup_table(polls.select(*FETCH_KEY, "last_page", *neighbours))
-
+    compared = lookup_table(_neighbouring_polls(pages, page_size))
     records = unpack_pages(pages_read(pages, compared), keep=[*PAGE_KEY, "earlier", "later"])
     comparisons = F.array(
         F.struct(F.col("earlier").alias("old"), F.col("fetch_id").alias("new")),
@@ -144,16 +133,15 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
         .dropna(subset=["old", "new"])
     )
 
-    def content_in(poll: str):
+    def content_in(poll: str) -> Column:
         return F.max(F.when(F.col("fetch_id") == F.col(poll), F.col("listing")))["content"]
 
     sides = filed.groupBy(*LISTING_KEY, "new", "old", "sn").agg(
         content_in("old").alias("was"), content_in("new").alias("now")
     )
-    change = F.when(F.col("was").isNull(), "added").when(
-        F.col("now").isNull(), "withdrawn"
-    ).otherwise("revised")
-    return sides.where(~F.col("was").eqNullSafe(F.col("now"))).select(
+    was, now = F.col("was"), F.col("now")
+    change = F.when(was.isNull(), "added").when(now.isNull(), "withdrawn").otherwise("revised")
+    return sides.where(~was.eqNullSafe(now)).select(
         *LISTING_KEY,
         F.col("new").alias("fetch_id"),
         F.col("old").alias("previous_fetch_id"),
@@ -162,26 +150,33 @@ def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     )
 
 
+def _neighbouring_polls(pages: DataFrame, page_size: int) -> DataFrame:
+    """The complete fetches that have an ``earlier`` or a ``later`` one of their feed and date."""
+    stops = find_stops(summarize_pages(decode_pages(pages, fields=()), page_size))
+    complete = stops.where(F.col("stop_reason") == COMPLETE).select(*FETCH_KEY, "last_page")
+    polls = in_group_order(materialize(complete), LISTING_KEY, ["fetch_id"], carry=["fetch_id"])
+    return polls.where(F.col("n_rows") > 1).select(
+        *complete.columns,
+        F.col("previous.fetch_id").alias("earlier"),
+        F.col("following.fetch_id").alias("later"),
+    )
+
+
 def field_drift(pages: DataFrame) -> DataFrame:
     """The keys and value types that records really have, and whether the schema expects them."""
     decoded = decode_pages_as(distinct_pages(pages), MapType(StringType(), VariantType()))
     records = decoded.select(*LISTING_KEY, F.explode_outer("records").alias("record"))
     fields = records.select(*LISTING_KEY, F.explode("record").alias("field_name", "value"))
-    per_feed = (
-        fields.groupBy(
-            "field_name", json_type(F.col("value")).alias("json_type"), *LISTING_KEY
-        ).count()
-    )
+    typed = fields.withColumn("json_type", json_type(F.col("value")))
+    per_feed = typed.groupBy("field_name", "json_type", *LISTING_KEY).count()
     profile = per_feed.groupBy("field_name", "json_type").agg(
         F.sum("count").alias("n_records"),
         F.count_distinct("feed_id").alias("n_feeds"),
         F.min("start_date").alias("first_date"),
         F.max("start_date").alias("last_date"),
     )
-    expected = (
-        F.col("field_name").isin(JSON_ALERT.names) & F.col("json_type").isin("string", "null")
-    )
-    return profile.withColumn("expected", expected)
+    is_known = F.col("field_name").isin(JSON_ALERT.names)
+    return profile.withColumn("expected", is_known & F.col("json_type").isin("string", "null"))
 
 
 def feed_freshness(stops: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import is_urgent
-from regionfeed.functions.times import from_seconds
+from regionfeed.functions.times import day_of
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.gaps import neighbouring_values
 from regionfeed.operators.ordering import find_hot_groups, in_group_order
@@ -67,7 +67,7 @@ def missing_serials(landed: DataFrame) -> DataFrame:
 def missed_by_day_end(landed: DataFrame) -> DataFrame:
     """Per creation day, the alerts that landed after it and so miss a today-only refresh."""
     alerts = current_alerts(landed, "emrg_step_nm", first_landing=True)
-    created_day = from_seconds("seconds").cast("date")
+    created_day = day_of("seconds")
     days_late = F.datediff(F.col("first_landed_at").cast("date"), created_day)
     missed = days_late > 0
     return alerts.groupBy(created_day.alias("created_day")).agg(

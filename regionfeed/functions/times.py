@@ -43,6 +43,10 @@ def from_seconds(seconds: Column | str) -> Column:
     return F.expr(_EPOCH) + as_column(seconds).cast("interval second")
 
 
+def day_of(seconds: Column | str) -> Column:
+    return from_seconds(seconds).cast("date")
+
+
 def parse_seconds(text: Column | str, pattern: str | None = None) -> Column:
     """:func:`parse_time` as seconds since 1970."""
     return (parse_time(text, pattern) - F.expr(_EPOCH)).cast("long")
@@ -70,3 +74,8 @@ def month_key(day: Column | str) -> Column:
 
 def parse_date_key(key: Column | str) -> Column:
     return F.to_date(key, "yyyyMMdd")
+
+
+def midnight_of(key: Column | str) -> Column:
+    """The start of a ``yyyyMMdd`` date in seconds since 1970."""
+    return F.unix_date(parse_date_key(key)).cast("long") * DAY

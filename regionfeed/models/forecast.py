@@ -1,11 +1,11 @@
 """Forecast each province's daily number of alerts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionfeed.functions.times import from_seconds
+from regionfeed.functions.times import day_of
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.regions import once_per_primary
 from regionfeed.schema import RECIPIENTS
@@ -29,38 +29,27 @@ def forecast_volumes(
     ``baseline`` is the plain mean of the last four weeks and ``actual`` what came. The mean
     absolute errors of both are written to the table ``errors``.
     """
-    daily = materialize(_daily_counts(landed, districts, first_day, n_days))
-    # The history of a province starts with the first day on which the nation had any alert.
-    past = daily.where(F.col("offset") < 0)
-    nation = past.groupBy("offset", "weekday").agg(F.sum("n").alias("n"))
-    first_offset = (
-        nation.agg(F.min(F.when(F.col("n") > 0, F.col("offset")))).first()[0] or -_HISTORY_DAYS
-    )
-    observed = F.col("offset") >= first_offset
-
-    typical = nation.where(observed).groupBy("weekday").agg(
-        (F.median("n") + _PRIOR_ALERTS).alias("typical")
-    )
-    overall = typical.agg(F.avg("typical")).first()[0]
-    factors = typical.select("weekday", (F.col("typical") / F.lit(overall)).alias("factor"))
-    adjusted = daily.join(factors, "weekday", "left").fillna(1.0, ["factor"])
-
+    daily = _with_weekday_factor(materialize(_daily_counts(landed, districts, first_day, n_days)))
     province = Window.partitionBy("primary_region")
-    history = F.when(observed & (F.col("offset") < 0), F.col("n") / F.col("factor"))
-    quartiles = F.percentile(history, [0.25, 0.5, 0.75]).over(province)
+    history = F.when(F.col("is_history"), F.col("n") / F.col("factor"))
     recent = F.when(F.col("offset").between(-_BASELINE_DAYS, -1), F.col("n"))
-    fitted = adjusted.withColumns(
-        {"quartiles": quartiles, "baseline": F.sum(recent).over(province) / _BASELINE_DAYS}
+    fitted = daily.withColumns(
+        {
+            "quartiles": F.percentile(history, [0.25, 0.5, 0.75]).over(province),
+            "baseline": F.sum(recent).over(province) / _BASELINE_DAYS,
+        }
     )
     lower, middle, upper = (F.col("quartiles")[i] for i in range(3))
-    result = fitted.where(F.col("offset") >= 0).select(
-        "primary_region",
-        F.col("day").alias("forecast_day"),
-        F.col("n").alias("actual"),
-        "baseline",
-        ((lower + 2 * middle + upper) / 4 * F.col("factor")).alias("forecast"),
+    level = (lower + 2 * middle + upper) / 4
+    result = materialize(
+        fitted.where(F.col("offset") >= 0).select(
+            "primary_region",
+            F.col("day").alias("forecast_day"),
+            F.col("n").alias("actual"),
+            "baseline",
+            (level * F.col("factor")).alias("forecast"),
+        )
     )
-    result = materialize(result)
     errors = [
         F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error")
         for name in ("forecast", "baseline")
@@ -73,20 +62,26 @@ def _daily_counts(
     landed: DataFrame, districts: DataFrame, first_day: date, n_days: int
 ) -> DataFrame:
     """Alerts ``n`` per province and day, zeros too; ``offset`` is the days since ``first_day``."""
-    days = F.sequence(
-        F.lit(first_day - timedelta(_HISTORY_DAYS)), F.lit(first_day + timedelta(n_days - 1))
-    )
-    calendar = (
-        districts.select("primary_region").distinct().select("*", F.explode(days).alias("day"))
-    )
+    offsets = F.explode(F.sequence(F.lit(-_HISTORY_DAYS), F.lit(n_days - 1))).alias("offset")
+    calendar = districts.select("primary_region").distinct().select("*", offsets)
+    calendar = calendar.withColumn("day", F.date_add(F.lit(first_day), "offset"))
     reached = once_per_primary(current_alerts(landed, RECIPIENTS))
-    counts = (
-        reached.groupBy("primary_region", from_seconds("seconds").cast("date").alias("day")).count()
-    )
-    return calendar.join(counts, ["primary_region", "day"], "left").select(
-        "primary_region",
-        "day",
-        F.datediff("day", F.lit(first_day)).alias("offset"),
-        F.weekday("day").alias("weekday"),
-        F.coalesce("count", F.lit(0)).alias("n"),
+    counts = reached.groupBy("primary_region", day_of("seconds").alias("day")).agg(
+        F.count("*").alias("n")
     )
+    daily = calendar.join(counts, ["primary_region", "day"], "left").fillna(0, ["n"])
+    return daily.withColumn("weekday", F.weekday("day"))
+
+
+def _with_weekday_factor(daily: DataFrame) -> DataFrame:
+    """Add each weekday's ``factor``, and ``is_history``: the past since the first alert."""
+    past = daily.where(F.col("offset") < 0)
+    first_offset = past.where(F.col("n") > 0).agg(F.min("offset")).first()[0] or -_HISTORY_DAYS
+    is_history = F.col("offset").between(first_offset, -1)
+
+    nation = daily.where(is_history).groupBy("offset", "weekday").agg(F.sum("n").alias("n"))
+    weekdays = nation.groupBy("weekday").agg((F.median("n") + _PRIOR_ALERTS).alias("usual"))
+    overall = weekdays.agg(F.avg("usual")).first()[0]
+    factors = weekdays.select("weekday", (F.col("usual") / F.lit(overall)).alias("factor"))
+    adjusted = daily.join(factors, "weekday", "left").fillna(1.0, ["factor"])
+    return adjusted.withColumn("is_history", is_history)

@@ -1,13 +1,12 @@
 """Group districts with a similar mix of disaster categories."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.models.kmeans import best_kmeans
 from regionfeed.operators.alerts import current_alerts
-from regionfeed.operators.coverage import district_addresses
-from regionfeed.operators.regions import once_per_address
+from regionfeed.operators.coverage import once_per_district
 from regionfeed.operators.relational import distinct_values
 from regionfeed.schema import RECIPIENTS
 from regionfeed.scratch import materialize
@@ -23,44 +22,42 @@ def cluster_districts(
     A cluster is named after its smallest ``district_id``, and ``distance`` is how far a district's
     shares lie from the cluster's mean. The means are written to the table ``cluster_profiles``.
     """
-    alerts = current_alerts(landed, RECIPIENTS, "dst_se_nm").where(F.col("dst_se_nm").isNotNull())
-    named = once_per_address(alerts).join(district_addresses(districts), "address")
-    counts = named.groupBy("district_id", "dst_se_nm").count()
-    mixes = materialize(
-        counts.groupBy("district_id").agg(
-            F.sum("count").alias("n_alerts"),
-            F.map_from_entries(F.collect_list(F.struct("dst_se_nm", "count"))).alias("mix"),
-        )
-    )
-    categories = F.lit(distinct_values(mixes, F.explode(F.map_keys("mix")))).cast("array<string>")
-    shares = F.transform(
-        categories,
-        lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("n_alerts"),
-    )
-    # A fixed order makes the seeded starts, and so the clusters, repeatable.
-    profiles = materialize(
-        mixes.select("district_id", "n_alerts", shares.alias("shares")).orderBy("district_id")
-    )
-
+    profiles = materialize(_profiles(landed, districts))
     assigned = profiles.withColumn("cluster", F.lit(0))
     if not profiles.isEmpty():
-        points = profiles.withColumn("features", array_to_vector("shares"))
-        assigned = best_kmeans(points, n_clusters, starts, maxIter=200, tol=0.0).transform(points)
+        points = profiles.withColumn("features", array_to_vector("profile.share"))
+        assigned = best_kmeans(points, n_clusters, starts, maxIter=200, tol=1e-9).transform(points)
 
-    by_category = assigned.select(
-        "*", F.inline(F.arrays_zip(categories.alias("dst_se_nm"), F.col("shares").alias("share")))
-    )
-    by_category = materialize(
-        by_category.select("district_id", "n_alerts", "cluster", "dst_se_nm", "share")
-    )
-    means = by_category.groupBy("cluster", "dst_se_nm").agg(
+    shares = materialize(assigned.select("district_id", "n_alerts", "cluster", F.inline("profile")))
+    means = shares.groupBy("cluster", "dst_se_nm").agg(
         F.min("district_id").alias("cluster_id"), F.avg("share").alias("mean_share")
     )
     Table(storage.child("cluster_profiles")).replace(
         means.select("cluster_id", "dst_se_nm", "mean_share")
     )
     return (
-        by_category.join(means, ["cluster", "dst_se_nm"])
+        shares.join(means, ["cluster", "dst_se_nm"])
         .groupBy("district_id", "n_alerts", "cluster_id")
         .agg(F.sqrt(F.sum(F.pow(F.col("share") - F.col("mean_share"), 2))).alias("distance"))
     )
+
+
+def _profiles(landed: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per district, ``n_alerts`` and a ``profile`` that lists the same categories for all."""
+    alerts = current_alerts(landed, RECIPIENTS, "dst_se_nm").where(F.col("dst_se_nm").isNotNull())
+    counts = once_per_district(alerts, districts).groupBy("district_id", "dst_se_nm").count()
+    mixes = materialize(
+        counts.groupBy("district_id").agg(
+            F.sum("count").alias("n_alerts"),
+            F.map_from_entries(F.collect_list(F.struct("dst_se_nm", "count"))).alias("mix"),
+        )
+    )
+
+    def share_of(category: Column) -> Column:
+        share = F.coalesce(F.try_element_at("mix", category), F.lit(0)) / F.col("n_alerts")
+        return F.struct(category.alias("dst_se_nm"), share.alias("share"))
+
+    categories = F.lit(distinct_values(mixes, F.explode(F.map_keys("mix")))).cast("array<string>")
+    profile = F.transform(categories, share_of).alias("profile")
+    # A fixed order makes the seeded starts, and so the clusters, repeatable.
+    return mixes.select("district_id", "n_alerts", profile).orderBy("district_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import is_urgent, level_rank
 from regionfeed.functions.text import nfc, words
-from regionfeed.functions.times import parse_date_key, to_seconds
+from regionfeed.functions.times import midnight_of
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.scratch import materialize
 from regionfeed.sinks.table import Table
@@ -150,8 +150,7 @@ def rank_by_urgency(landed: DataFrame, cutoff_date: str, storage: Storage) -> Da
 
 def _alerts_with_text(landed: DataFrame, label: Column, cutoff_date: str) -> DataFrame:
     alerts = current_alerts(landed.withColumn("label", label), "msg_cn", "dst_se_nm", "label")
-    cutoff = to_seconds(parse_date_key(F.lit(cutoff_date)).cast("timestamp_ntz"))
-    is_example = (F.col("seconds") < cutoff) & F.col("label").isNotNull()
+    is_example = (F.col("seconds") < midnight_of(F.lit(cutoff_date))) & F.col("label").isNotNull()
     return materialize(
         alerts.where(F.col("msg_cn").isNotNull()).withColumn("is_example", is_example)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.regions import address_of, distinct_addresses, primary_of
+from regionfeed.operators.regions import once_per_address
 from regionfeed.operators.relational import broadcast_if_small, evaluate_once
 from regionfeed.schema import ALL_REGIONS, RECIPIENTS, REGION_PAIR
 
@@ -18,11 +19,10 @@ def province_address(primary: Column | str) -> Column:
     return address_of(primary, F.lit(ALL_REGIONS))
 
 
-def district_addresses(districts: DataFrame) -> DataFrame:
-    """Each ``district_id`` with the ``address`` that names it, ready to be joined."""
-    return broadcast_if_small(
-        districts.select("district_id", address_of(*REGION_PAIR).alias("address"))
-    )
+def once_per_district(alerts: DataFrame, districts: DataFrame) -> DataFrame:
+    """One row per alert and ``district_id`` that it names itself; 전체 is not expanded."""
+    directory = districts.select("district_id", address_of(*REGION_PAIR).alias("address"))
+    return once_per_address(alerts).join(broadcast_if_small(directory), "address").drop("address")
 
 
 def covered_districts(districts: DataFrame) -> DataFrame:

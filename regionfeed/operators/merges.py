@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regionfeed.functions.regions import pair_of
 from regionfeed.operators.alerts import newest_records
 from regionfeed.operators.regions import once_per_address
-from regionfeed.operators.relational import fields_differ, newest_on_both_sides
+from regionfeed.operators.relational import fields_differ, newest, newest_on_both_sides
 from regionfeed.schema import ALERT_FIELDS, LANDING_ORDER, MESSAGE_FIELDS, REGION_PAIR
 
 FETCH_ORDER = ("fetched_at", "fetch_id", "page_no", "pos")
@@ -27,11 +27,10 @@ def merge_alerts(store: DataFrame, fetched: DataFrame) -> DataFrame:
     A serial number's newest record is ``inserted`` if it is not stored, and the stored alert is
     ``updated`` if that record is later and differs. Otherwise the alert is ``kept``.
     """
-    both = newest_on_both_sides(
-        store.select(*ALERT_FIELDS, "seen_at"),
-        fetched.select(*ALERT_FIELDS, *FETCH_ORDER),
-        ["sn"],
-        incoming_order=FETCH_ORDER,
+    latest = newest(fetched.select(*ALERT_FIELDS, *FETCH_ORDER), ["sn"], FETCH_ORDER)
+    # Each side has one row per serial number, and a side that was just aggregated stays in place.
+    both = store.select("sn", F.struct(*_ALERT_CONTENT, "seen_at").alias("stored")).join(
+        latest.select("sn", F.struct(*_ALERT_CONTENT, "fetched_at").alias("incoming")), "sn", "full"
     )
     stored, incoming = F.col("stored"), F.col("incoming")
     is_later = incoming["fetched_at"] > stored["seen_at"]

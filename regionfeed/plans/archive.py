@@ -47,10 +47,9 @@ def compact_by_month(lines: DataFrame, storage: Storage) -> DataFrame:
         decoded = materialize(decode_lines(distinct_lines(lines.join(final_files, list(FILE_KEY)))))
         Table(storage.child("skipped_lines")).replace(unreadable_lines(decoded))
 
-        messages = explode_messages(decoded).groupBy(month, *REGION_PAIR, *MESSAGE_FIELDS)
-        numbered = number_timelines(
-            materialize(messages.agg(F.min("snapshot_date").alias("first_date"))), timeline
-        )
+        listings = explode_messages(decoded).groupBy(month, *REGION_PAIR, *MESSAGE_FIELDS)
+        messages = materialize(listings.agg(F.min("snapshot_date").alias("first_date")))
+        numbered = number_timelines(messages, timeline)
         compacted = numbered.select(*timeline, "pos", *MESSAGE_FIELDS, "first_date")
         table.replace_partitions(compacted, distinct_values(final_files, month))
     return table.read()

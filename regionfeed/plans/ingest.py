@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from regionfeed.operators.merges import FETCH_ORDER, merge_alerts, merge_entries
 from regionfeed.operators.pages import unpack_pages
 from regionfeed.operators.records import check_records, parse_record_lines
-from regionfeed.operators.relational import newest
+from regionfeed.operators.relational import distinct_values, newest
 from regionfeed.operators.timelines import number_timelines
-from regionfeed.schema import ALERT_FIELDS, MESSAGE_FIELDS, PAGE_KEY, REGION_PAIR
+from regionfeed.schema import ALERT_FIELDS, PAGE_KEY, REGION_PAIR, TIMELINE_ENTRIES
 from regionfeed.scratch import materialize, scratch_scope
 from regionfeed.sinks.table import Table
 from regionfeed.sources.records import read_record_lines
@@ -23,10 +23,8 @@ def load_lines(source: DataFrame | str, storage: Storage) -> DataFrame:
     """
     lines = read_record_lines(storage.spark, source) if isinstance(source, str) else source
     is_malformed = F.col("outcome") == "malformed"
-    parsed = parse_record_lines(lines).withColumn(
-        "raw_line", F.when(is_malformed, F.col("raw_line"))
-    )
-    parsed = materialize(parsed)
+    text_to_keep = F.when(is_malformed, F.col("raw_line"))
+    parsed = materialize(parse_record_lines(lines).withColumn("raw_line", text_to_keep))
     loaded = parsed.where(F.col("outcome").isin("object", "array"))
     Table(storage.child("alerts")).replace(loaded.select("line_id", *ALERT_FIELDS))
     Table(storage.child("quarantine")).replace(
@@ -54,6 +52,7 @@ def merge_pages_into_store(store: DataFrame, pages: DataFrame, storage: Storage)
     """
     records = unpack_pages(pages, keep=[*PAGE_KEY, "fetched_at"])
     numbered = F.col("sn").isNotNull()
+    # Polls repeat their records, so only each alert's newest is kept, but every unnumbered one.
     place = F.when(~numbered, F.struct(*PAGE_KEY, "pos"))
     with scratch_scope(storage.spark):
         fetched = materialize(
@@ -63,16 +62,19 @@ def merge_pages_into_store(store: DataFrame, pages: DataFrame, storage: Storage)
         return Table(storage.child("alerts")).replace(merge_alerts(store, fetched.where(numbered)))
 
 
-def merge_into_timelines(entries: DataFrame, landed: DataFrame, storage: Storage) -> DataFrame:
-    """Merge landed alerts into timeline entries, and write the result as a table by date.
+def merge_into_timelines(
+    landed: DataFrame, storage: Storage, entries: DataFrame | None = None
+) -> DataFrame:
+    """Merge landed alerts into the table of timelines at ``storage``, and return the table.
 
-    ``entries`` is that table's current version, or ``chunk_entries`` of stored lists. Each entry
-    takes its place ``pos`` in time order within its date and region.
+    Each entry takes its place ``pos`` in time order within its date and region, and only the
+    dates that the alerts belong to are read and rewritten. ``entries``, such as the
+    ``chunk_entries`` of stored lists, are merged into instead of the table's own.
     """
-    timeline = ["start_date", *REGION_PAIR]
+    table, timeline = Table(storage, partition_by="start_date"), ["start_date", *REGION_PAIR]
+    if entries is None:
+        entries = table.read(distinct_values(landed, "start_date"), TIMELINE_ENTRIES)
     with scratch_scope(storage.spark):
-        numbered = number_timelines(
-            materialize(merge_entries(entries, landed)), timeline, ties=["sn"]
-        )
-        merged = numbered.select(*timeline, F.col("pos").cast("int"), *MESSAGE_FIELDS, "action")
-        return Table(storage, partition_by="start_date").replace(merged)
+        merged = materialize(merge_entries(entries, landed))
+        table.replace_partitions(number_timelines(merged, timeline, ["sn"]).to(TIMELINE_ENTRIES))
+    return table.read()

@@ -31,9 +31,8 @@ def alert_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_alerts_into_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored timelines after new, late and revised alerts have taken their places."""
     entries = chunk_entries(load_table(spark, data_dir, "timeline_chunks"))
-    return ingest.merge_into_timelines(
-        entries, load_table(spark, data_dir, "alerts"), new_storage(spark)
-    )
+    alerts = load_table(spark, data_dir, "alerts")
+    return ingest.merge_into_timelines(alerts, new_storage(spark), entries)
 
 
 def alert_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

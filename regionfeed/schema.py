@@ -84,6 +84,13 @@ TIMELINE_CHUNKS = _struct(
     **_texts(REGION_PAIR),
     messages=ArrayType(MESSAGE),
 )
+TIMELINE_ENTRIES = _struct(
+    start_date=StringType(),
+    **_texts(REGION_PAIR),
+    pos=IntegerType(),
+    **_texts(MESSAGE_FIELDS),
+    action=StringType(),
+)
 SNAPSHOT_LINES = _struct(
     feed_id=LongType(),
     snapshot_date=StringType(),

@@ -20,7 +20,7 @@ from regionfeed.operators.relational import broadcast_if_small, evaluate_once, n
 from regionfeed.schema import LANDING_ORDER, RECIPIENTS, REGION_PAIR
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
-from regionfeed.streaming.runtime import Schedule, append_to, first_seen, for_each_batch
+from regionfeed.streaming.runtime import Schedule, append_to, first_seen, upsert_into
 
 OUTBOX = "outbox"
 
@@ -31,16 +31,11 @@ def keep_latest_per_region(landed: DataFrame, board: Table, schedule: Schedule)
     Equal times go by serial number, then landing. A late, older message displaces nothing.
     """
     shown = ["created_at", "sn", "msg_cn", "emrg_step_nm", "dst_se_nm"]
-    timed = evaluate_once(landed, "created_at", parse_time("crt_dt")).where(
-        F.col("created_at").isNotNull()
-    )
+    timed = evaluate_once(landed, "created_at", parse_time("crt_dt")).dropna(subset="created_at")
     candidates = once_per_address(timed).select("address", *shown, *LANDING_ORDER)
     latest = newest(candidates, ["address"], ["created_at", "sn", *LANDING_ORDER])
     changes = latest.select(*pair_of("address"), *shown)
-    board.create_if_missing(changes.schema)
-    return for_each_batch(
-        changes, lambda batch: board.upsert(batch, REGION_PAIR), schedule, "board"
-    )
+    return upsert_into(changes, board, REGION_PAIR, schedule, "board")
 
 
 def window_count_table(storage: Storage) -> Table:
@@ -56,19 +51,15 @@ def keep_window_counts(
     """
     keys = ["window_start", "primary_region"]
     window_start = from_seconds(floor_to(parse_seconds("crt_dt"), window_minutes * MINUTE))
-    timed = evaluate_once(landed, "window_start", window_start).dropna(
-        subset=["sn", "window_start"]
-    )
+    numbered = landed.where(F.col("sn").isNotNull())
+    timed = evaluate_once(numbered, "window_start", window_start).dropna(subset="window_start")
     # An urgent row is a sighting for both counts, any other only for the first.
     kinds = F.when(is_urgent(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     sightings = once_per_primary(timed).select(*keys, "sn", F.explode(kinds).alias("as_urgent"))
     totals = first_seen(sightings).groupBy(*keys).agg(
         F.count_if(~F.col("as_urgent")).alias("n_alerts"), F.count_if("as_urgent").alias("n_urgent")
     )
-    counts.create_if_missing(totals.schema)
-    return for_each_batch(
-        totals, lambda batch: counts.upsert(batch, keys), schedule, "window_counts"
-    )
+    return upsert_into(totals, counts, keys, schedule, "window_counts")
 
 
 def fan_out_urgent(

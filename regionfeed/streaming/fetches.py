@@ -40,10 +40,8 @@ def track_freshness(
     status = freshness_table(storage)
 
     def update(batch: DataFrame) -> None:
-        logged = _log_pages(batch, storage)
-        touched = logged.join(
-            lookup_table(batch.select(*LISTING_KEY).distinct()), list(LISTING_KEY), "semi"
-        )
+        listings = lookup_table(batch.select(*LISTING_KEY).distinct())
+        touched = _log_pages(batch, storage).join(listings, list(LISTING_KEY), "semi")
         status.upsert(feed_freshness(materialize(find_stops(touched))), LISTING_KEY)
 
     judged = _judge_pages(pages, page_size, with_records=False)
@@ -65,9 +63,8 @@ def refresh_snapshots(
         # Only such pages can be part of a complete fetch; the others may as well be missing.
         sound = batch.where(F.coalesce("stop_reason", F.lit(COMPLETE)) == COMPLETE)
         logged = _log_pages(sound, store.storage)
-        winners = lookup_table(
-            latest_fetches(find_stops(logged).where(F.col("stop_reason") == COMPLETE))
-        )
+        complete = find_stops(logged).where(F.col("stop_reason") == COMPLETE)
+        winners = lookup_table(latest_fetches(complete))
         newer = winners.join(published.read(schema=winners.schema), list(FETCH_KEY), "anti")
         dates = distinct_values(newer, "start_date")
         if not dates:
@@ -75,10 +72,8 @@ def refresh_snapshots(
         used = on_dates(winners, dates)
         # The plain bound lets Parquet skip the files of all the polls that have been superseded.
         is_recent = F.col("fetch_id") >= used.agg(F.min("fetch_id")).first()[0]
-        read = pages_read(
-            on_dates(logged, dates).where(is_recent).select(*PAGE_KEY, "records"), used
-        )
-        publish_records(explode_records(read), dates, store, new_run_id())
+        recent = on_dates(logged, dates).where(is_recent).select(*PAGE_KEY, "records")
+        publish_records(explode_records(pages_read(recent, used)), dates, store, new_run_id())
         published.upsert(used, LISTING_KEY)
 
     judged = _judge_pages(pages, page_size, with_records=True)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from regionfeed.operators.relational import no_rows
 from regionfeed.schema import POLL_MINUTES
 from regionfeed.scratch import materialize, scratch_scope
+from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -34,11 +35,8 @@ class Schedule:
 
     def start(self, writer: DataStreamWriter, spark: SparkSession, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        scheduled = writer.trigger(**trigger).option(
-            "checkpointLocation", f"{self.checkpoint}/{name}"
-        )
         with _state_on_disk(spark):
-            return scheduled.start()
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 
 def for_each_batch(
@@ -62,12 +60,18 @@ def for_each_batch(
     return schedule.start(stream.writeStream.outputMode("update").foreachBatch(run), spark, name)
 
 
+def upsert_into(
+    stream: DataFrame, table: Table, keys: Sequence[str], schedule: Schedule, name: str
+) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate by upserting what each batch changes."""
+    table.create_if_missing(stream.schema)
+    return for_each_batch(stream, lambda batch: table.upsert(batch, keys), schedule, name)
+
+
 def append_to(stream: DataFrame, storage: Storage, schedule: Schedule, name: str) -> StreamingQuery:
     """Append every row exactly once to the Parquet folder ``name`` under ``storage``."""
-    writer = stream.writeStream.format("parquet").options(
-        **storage.options, path=storage.path(name)
-    )
-    return schedule.start(writer, stream.sparkSession, name)
+    writer = stream.writeStream.format("parquet").options(**storage.options)
+    return schedule.start(writer.option("path", storage.path(name)), stream.sparkSession, name)
 
 
 def read_appended(storage: Storage, name: str, schema: StructType) -> DataFrame:
@@ -87,9 +91,8 @@ def first_seen(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFram
 
     def drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            indexed = pa.table(batch.select(keys)).append_column(
-                "_index", pa.arange(0, batch.num_rows)
-            )
+            indexes = pa.arange(0, batch.num_rows)
+            indexed = pa.table(batch.select(keys)).append_column("_index", indexes)
             firsts = indexed.group_by(keys, use_threads=False).aggregate([("_index", "min")])
             yield batch.take(firsts["_index_min"].combine_chunks())
 
@@ -110,15 +113,11 @@ def drain(*queries: StreamingQuery) -> None:
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let a query that starts in the block keep its state in RocksDB, unless the session chose."""
     chosen = spark.conf.getAll
-    settings = (
-        {}
-        if _STATE_PROVIDER in chosen
-        else {k: v for k, v in _STATE_ON_DISK.items() if k not in chosen}
-    )
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    unset = set() if _STATE_PROVIDER in chosen else _STATE_ON_DISK.keys() - chosen.keys()
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        for key in settings:
+        for key in unset:
             spark.conf.unset(key)

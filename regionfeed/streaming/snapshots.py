@@ -36,14 +36,12 @@ def maintain_snapshots(
     """
     dated = landed.withColumn(DATE, date_key(parse_time("crt_dt")))
     versions = dated.select(alert_identity().alias("identity"), DATE, *LANDING_ORDER, *ALERT_FIELDS)
-    changes = newest(
-        versions, ["identity"], LANDING_ORDER, also=[F.collect_set(DATE).alias("days")]
-    )
+    days = F.collect_set(DATE).alias("days")
+    changes = newest(versions, ["identity"], LANDING_ORDER, also=[days])
+    undated = dated.where(F.col(DATE).isNull()).drop(DATE)
     return [
         for_each_batch(changes, lambda batch: _apply_changes(batch, store), schedule, "snapshots"),
-        append_to(
-            dated.where(F.col(DATE).isNull()).drop(DATE), store.storage, schedule, QUARANTINE
-        ),
+        append_to(undated, store.storage, schedule, QUARANTINE),
     ]
 
 
@@ -53,6 +51,7 @@ def _apply_changes(changes: DataFrame, store: SnapshotStore) -> None:
     current = changes.where(F.col(DATE).isNotNull()).select("identity", DATE, *ALERT_FIELDS)
     stored = table.read(distinct_values(changes, F.explode("days")), current.schema)
 
+    # A filing that is in only one of the old and the new version is a change to its date.
     filing = ["identity", DATE, digest(*ALERT_FIELDS).alias("content")]
     replaced = stored.select(*filing).join(changes, "identity", "semi")
     filings = replaced.union(current.select(*filing)).groupBy(*replaced.columns).count()

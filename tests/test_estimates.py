@@ -110,12 +110,12 @@ def assert_frequent_terms(estimates, texts) -> None:
     reported = {
         (category, term): (count, total) for category, term, count, total in rows(estimates)
     }
+    totals = {category: terms.total() for category, terms in counts.items()}
     for category, terms in counts.items():
-        assert all(
-            (category, term) in reported for term, n in terms.items() if n >= 0.01 * terms.total()
-        )
+        frequent = [term for term, n in terms.items() if n >= 0.01 * totals[category]]
+        assert all((category, term) in reported for term in frequent)
     for (category, term), (count, total) in reported.items():
-        assert total == counts[category].total()
+        assert total == totals[category]
         assert counts[category][term] >= 0.008 * total
         assert abs(count - counts[category][term]) <= 0.002 * total
 

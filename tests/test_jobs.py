@@ -203,15 +203,18 @@ def test_merging_the_same_alerts_again_changes_no_timeline(spark, storage):
         frame(spark, TIMELINE_CHUNKS, [(1, DAY, "A", "B", [message("1"), message("2", at(9))])])
     )
     alerts = landed(spark, alert("late", at(5)), alert("1", at(10)))
-    merged = merge_into_timelines(entries, alerts, storage)
-    assert rows(merged, "pos", "sn", "action") == [
-        (1, "late", "added"),
-        (2, "2", "kept"),
-        (3, "1", "revised"),
-    ]
-    assert rows(merge_into_timelines(merged, alerts, storage)) == rows(
-        merged.withColumn("action", F.lit("kept"))
-    )
+    merged = merge_into_timelines(alerts, storage, entries)
+    expected = [(1, "late", "added"), (2, "2", "kept"), (3, "1", "revised")]
+    assert rows(merged, "pos", "sn", "action") == expected
+    unchanged = rows(merged.withColumn("action", F.lit("kept")))
+    assert rows(merge_into_timelines(alerts, storage)) == unchanged
+
+
+def test_merging_rewrites_only_the_dates_of_the_new_alerts(spark, storage):
+    first_files = merge_into_timelines(landed(spark, alert("1")), storage).inputFiles()
+    merged = merge_into_timelines(landed(spark, alert("2", start_date=NEXT_DAY)), storage)
+    assert rows(merged, "start_date", "sn") == [(DAY, "1"), (NEXT_DAY, "2")]
+    assert set(first_files) < set(merged.inputFiles())
 
 
 def test_applying_the_same_link_writes_again_changes_no_entry(spark, storage):
