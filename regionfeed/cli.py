@@ -81,7 +81,9 @@ def _client(args: argparse.Namespace) -> FeedClient:
     service_key = os.environ.get(SERVICE_KEY_VARIABLE)
     if not service_key:
         raise SystemExit(f"Set {SERVICE_KEY_VARIABLE} to the feed's service key")
-    return FeedClient(service_key, args.page_size, time_zone=args.time_zone)
+    return FeedClient(
+        service_key, args.page_size, max_connections=args.connections, time_zone=args.time_zone
+    )
 
 
 def _aws_keys() -> tuple[str, str] | None:
@@ -122,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--aws-region", default="ap-northeast-2")
     feed.add_argument("--url", required=True, help="address of the paged feed")
     feed.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    feed.add_argument("--connections", type=int, default=8, help="requests at the same time")
 
     store = shared(parents=[output])
     store.add_argument("--base-url", required=True, help="where readers find the output folder")

@@ -57,7 +57,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_external_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of a key-value store, here a folder, after the newest links are pushed to it."""
     folder = new_storage(spark).uri()
-    sync_catalog(load_table(spark, data_dir, "link_updates"), partial(FolderWriter, folder))
+    updates = load_table(spark, data_dir, "link_updates")
+    n_cores = spark.sparkContext.defaultParallelism
+    sync_catalog(updates, partial(FolderWriter, folder), max_writers=n_cores)
     return read_folder_items(spark, folder, FEED_LINKS)
 
 

@@ -2,7 +2,8 @@ WITH incoming AS (
     SELECT sn, crt_dt, msg_cn, emrg_step_nm, dst_se_nm, rcptn_rgn_nm, fetched_at AS seen_at
     FROM page_records
     WHERE sn IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY sn ORDER BY fetched_at DESC, fetch_id DESC, page_no DESC, pos DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY sn ORDER BY fetched_at DESC, fetch_id DESC,
+        page_no DESC, pos DESC) = 1
 ), winners AS (
     SELECT i.*, CASE WHEN s.sn IS NULL THEN 'inserted' ELSE 'updated' END AS action
     FROM incoming i LEFT JOIN newest_records s ON s.sn = i.sn

@@ -8,4 +8,5 @@ WITH followed AS (
 )
 SELECT followed.*, n_first, n_followed / n_first AS follow_share
 FROM followed
-JOIN (SELECT dst_se_nm AS first_category, count(*) AS n_first FROM alert_pairs GROUP BY ALL) USING (first_category)
+JOIN (SELECT dst_se_nm AS first_category, count(*) AS n_first FROM alert_pairs GROUP BY ALL)
+    USING (first_category)

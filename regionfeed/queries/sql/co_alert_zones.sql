@@ -7,4 +7,5 @@ WITH RECURSIVE links AS (
     UNION
     SELECT district_id, other FROM reachable JOIN links ON one = member
 )
-SELECT district_id, min(member) AS zone_id, count(*) AS zone_size FROM reachable GROUP BY district_id
+SELECT district_id, min(member) AS zone_id, count(*) AS zone_size FROM reachable
+           GROUP BY district_id

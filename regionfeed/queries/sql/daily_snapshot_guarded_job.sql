@@ -3,7 +3,8 @@ WITH feeds AS (
            count(*) FILTER (complete < latest) AS n_feeds_stale,
            count(*) FILTER (complete IS NULL) AS n_feeds_missing
     FROM (
-        SELECT feed_id, start_date, max(fetch_id) AS latest, max(fetch_id) FILTER (is_complete) AS complete
+        SELECT feed_id, start_date, max(fetch_id) AS latest, max(fetch_id)
+                   FILTER (is_complete) AS complete
         FROM fetch_stops
         GROUP BY ALL
     )
@@ -13,7 +14,8 @@ WITH feeds AS (
     FROM fetched_records JOIN latest_complete_fetches USING (feed_id, start_date, fetch_id)
     GROUP BY ALL
 ), files AS (
-    SELECT start_date, count(DISTINCT (primary_region, secondary_region)) AS n_lines, count(*) AS n_deliveries
+    SELECT start_date, count(DISTINCT (primary_region, secondary_region)) AS n_lines,
+           count(*) AS n_deliveries
     FROM fetched_deliveries JOIN latest_complete_fetches USING (feed_id, start_date, fetch_id)
     WHERE created_at IS NOT NULL
     GROUP BY ALL

@@ -4,7 +4,8 @@ WITH RECURSIVE steps AS (
     SELECT sn, lag(sn) OVER series AS other
     FROM alert_pairs
     WHERE dst_se_nm IS NOT NULL
-    WINDOW series AS (PARTITION BY primary_region, secondary_region, dst_se_nm ORDER BY created_at, sn)
+    WINDOW series AS (PARTITION BY primary_region, secondary_region, dst_se_nm ORDER BY created_at,
+        sn)
     QUALIFY created_at <= lag(created_at) OVER series + INTERVAL 60 MINUTE
 ), links AS (
     SELECT sn, other FROM steps UNION SELECT other, sn FROM steps

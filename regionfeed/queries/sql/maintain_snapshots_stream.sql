@@ -12,7 +12,8 @@ WITH kept AS (
 )
 SELECT snapshot_date, primary_region, secondary_region,
        row_number() OVER (PARTITION BY snapshot_date, primary_region, secondary_region
-                          ORDER BY created_at, sn NULLS FIRST, crt_dt NULLS FIRST, msg_cn NULLS FIRST,
-                    emrg_step_nm NULLS FIRST, dst_se_nm NULLS FIRST)::INT AS pos,
+                          ORDER BY created_at, sn NULLS FIRST, crt_dt NULLS FIRST,
+                                   msg_cn NULLS FIRST, emrg_step_nm NULLS FIRST,
+                                   dst_se_nm NULLS FIRST)::INT AS pos,
        sn, crt_dt, msg_cn, emrg_step_nm, dst_se_nm
 FROM delivered

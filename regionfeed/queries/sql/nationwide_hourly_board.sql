@@ -15,5 +15,6 @@ WITH hours AS (
     QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY count(*) DESC, top_category) = 1
 )
 SELECT hour_start, n_alerts, n_urgent, coalesce(n_regions, 0) AS n_primary_regions, top_category,
-       sum(n_alerts) OVER (PARTITION BY hour_start::DATE ORDER BY hour_start)::BIGINT AS day_running_total
+       sum(n_alerts) OVER (PARTITION BY hour_start::DATE ORDER BY hour_start)::BIGINT
+           AS day_running_total
 FROM hours LEFT JOIN spread USING (hour_start) LEFT JOIN leaders USING (hour_start)

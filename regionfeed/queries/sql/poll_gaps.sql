@@ -5,7 +5,8 @@ WITH ticks AS (
     HAVING strftime(min(fetched_at), '%Y%m%d') = start_date
 )
 SELECT feed_id, start_date,
-       lag(tick) OVER (PARTITION BY feed_id, start_date ORDER BY tick) + INTERVAL 10 MINUTE AS first_missed,
+       lag(tick) OVER (PARTITION BY feed_id, start_date ORDER BY tick) + INTERVAL 10 MINUTE
+           AS first_missed,
        tick AS resumed_at, (date_diff('minute', first_missed, tick) // 10)::INT AS n_missed
 FROM ticks
 QUALIFY n_missed > 0

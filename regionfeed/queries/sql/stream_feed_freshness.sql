@@ -4,7 +4,8 @@ SELECT feed_id, start_date, count(*) AS n_fetches, count(*) FILTER (is_complete)
        count(*) FILTER (last_complete IS NULL OR fetch_id > last_complete) AS n_incomplete_since,
        n_incomplete_since > 0 AS needs_refetch
 FROM (
-    SELECT *, max(fetch_id) FILTER (is_complete) OVER (PARTITION BY feed_id, start_date) AS last_complete
+    SELECT *, max(fetch_id) FILTER (is_complete)
+               OVER (PARTITION BY feed_id, start_date) AS last_complete
     FROM fetch_stops
 )
 GROUP BY feed_id, start_date

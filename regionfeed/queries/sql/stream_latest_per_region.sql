@@ -2,4 +2,5 @@ SELECT primary_region, secondary_region, created_at, sn, msg_cn, emrg_step_nm, d
 FROM landed_deliveries
 WHERE created_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY primary_region, secondary_region
-                           ORDER BY created_at DESC, sn DESC NULLS LAST, landed_at DESC, record_id DESC) = 1
+                           ORDER BY created_at DESC, sn DESC NULLS LAST, landed_at DESC,
+                           record_id DESC) = 1

@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT *, coalesce(trim(rcptn_rgn_nm, ' ,'), '') = '' AS no_recipient,
            list_filter(string_split(trim(rcptn_rgn_nm, ' '), ','), lambda piece:
-               piece = '' OR starts_with(piece, ' ') OR string_split(piece, ' ')[2] = '') AS odd_pieces
+               piece = '' OR starts_with(piece, ' ') OR string_split(piece, ' ')[2] = '')
+                   AS odd_pieces
     FROM (SELECT DISTINCT * FROM timed_records)
 )
 SELECT record_id, sn,

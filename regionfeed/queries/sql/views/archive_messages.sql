@@ -3,7 +3,8 @@ WITH fields AS (
            message ->> '$.MSG_CN' AS msg_cn, message ->> '$.EMRG_STEP_NM' AS emrg_step_nm,
            message ->> '$.DST_SE_NM' AS dst_se_nm
     FROM (
-        SELECT * EXCLUDE (objects), unnest(objects) AS message, generate_subscripts(objects, 1)::INT AS pos
+        SELECT * EXCLUDE (objects), unnest(objects) AS message,
+               generate_subscripts(objects, 1)::INT AS pos
         FROM archive_lines
     )
 )

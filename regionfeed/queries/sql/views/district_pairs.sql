@@ -1,4 +1,5 @@
-WITH named AS (SELECT sn, district_id FROM alert_pairs JOIN districts USING (primary_region, secondary_region)),
+WITH named AS (SELECT sn, district_id FROM alert_pairs JOIN districts
+    USING (primary_region, secondary_region)),
 totals AS (SELECT district_id, count(*) AS n FROM named GROUP BY ALL),
 together AS (
     SELECT a.district_id AS district_a, b.district_id AS district_b, count(*) AS n_both

@@ -10,7 +10,8 @@ WITH walked AS (
 )
 SELECT feed_id, start_date, fetch_id, stop_page, total_count, reason AS stop_reason,
        reason = 'complete' AS is_complete,
-       CASE WHEN reason IN ('complete', 'no_total') THEN stop_page ELSE stop_page - 1 END AS last_page
+       CASE WHEN reason IN ('complete', 'no_total') THEN stop_page
+           ELSE stop_page - 1 END AS last_page
 FROM stops
 WHERE reason IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY feed_id, start_date, fetch_id ORDER BY stop_page) = 1

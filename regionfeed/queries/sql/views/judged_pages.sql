@@ -12,7 +12,8 @@ WITH parsed AS (
            CASE WHEN status IS NULL THEN 'no_response'
                 WHEN status <> 200 THEN 'http_error'
                 WHEN json_type(document) IS DISTINCT FROM 'OBJECT'
-                  OR total_type NOT IN ('NULL', 'BIGINT', 'UBIGINT') THEN 'bad_payload' END AS fault,
+                  OR total_type NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+                      THEN 'bad_payload' END AS fault,
            try_cast(document ->> '$.totalCount' AS BIGINT) AS total_count
     FROM typed
 )

@@ -1 +1,2 @@
-SELECT feed_id, start_date, max(fetch_id) AS fetch_id FROM fetch_stops WHERE is_complete GROUP BY ALL
+SELECT feed_id, start_date, max(fetch_id) AS fetch_id FROM fetch_stops WHERE is_complete
+           GROUP BY ALL

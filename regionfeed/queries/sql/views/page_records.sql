@@ -1,15 +1,18 @@
 -- The objects in the body of every good page.
 WITH listed AS (
     SELECT feed_id, start_date, fetch_id, page_no, fetched_at,
-           list_filter(json_extract(document, '$.body[*]'), lambda e: json_type(e) = 'OBJECT') AS objects
+           list_filter(json_extract(document, '$.body[*]'), lambda e: json_type(e) = 'OBJECT')
+               AS objects
     FROM judged_pages
     WHERE fault IS NULL AND body_type = 'ARRAY'
 ), fields AS (
-    SELECT *, record ->> '$.SN' AS sn, record ->> '$.CRT_DT' AS crt_dt, record ->> '$.MSG_CN' AS msg_cn,
+    SELECT *, record ->> '$.SN' AS sn, record ->> '$.CRT_DT' AS crt_dt,
+           record ->> '$.MSG_CN' AS msg_cn,
            record ->> '$.EMRG_STEP_NM' AS emrg_step_nm, record ->> '$.DST_SE_NM' AS dst_se_nm,
            record ->> '$.RCPTN_RGN_NM' AS rcptn_rgn_nm
     FROM (
-        SELECT * EXCLUDE (objects), unnest(objects) AS record, generate_subscripts(objects, 1)::INT AS pos
+        SELECT * EXCLUDE (objects), unnest(objects) AS record,
+               generate_subscripts(objects, 1)::INT AS pos
         FROM listed
     )
 )

@@ -7,6 +7,7 @@ in place, and a job may read the table that it replaces. One writer at a time is
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -45,7 +46,7 @@ class Table:
         self.partition_value = partition_value
 
     def exists(self) -> bool:
-        return bool(self.storage.list(_COMMITS))
+        return self.storage.exists(_commit_file(1))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Let readers find an empty table until the first rows are written."""
@@ -107,9 +108,19 @@ class Table:
         )
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions. The table never deletes them; a retention job may."""
-        used = {folder.split("/")[0] for folder in self._last_commit().folders.values()}
-        return [self.storage.path(name) for name in self.storage.list() if name not in used]
+        """Folders that only earlier versions use. The table leaves them to a retention job.
+
+        Ask while nothing writes, and delete them once no reader is on an earlier version.
+        """
+        used = set(self._last_commit().folders.values())
+        unused = []
+        for version in self.storage.list():
+            if not any(folder.split("/")[0] == version for folder in used):
+                unused.append(version)
+            elif self.partition_by:
+                partitions = (f"{version}/{name}" for name in self.storage.list(version))
+                unused += [folder for folder in partitions if folder not in used]
+        return [self.storage.path(folder) for folder in unused]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partition_value is None:
@@ -123,23 +134,32 @@ class Table:
             return {_WHOLE_TABLE: folder}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         spread = self._with_partition(rows).hint("rebalance", F.col(self.partition_by))
-        self.storage.writer(spread).partitionBy(self.partition_by).parquet(
-            self.storage.path(folder)
-        )
+        writer = self.storage.writer(spread).partitionBy(self.partition_by)
+        writer.parquet(self.storage.path(folder))
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self.storage.list(folder)}
 
     def _last_commit(self) -> _Commit:
-        names = self.storage.list(_COMMITS)
-        if not names:
+        """Commits are numbered without gaps, so the last is found without listing years of them."""
+
+        def is_free(number: int) -> bool:
+            return not self.storage.exists(_commit_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        if number == 0:
             return _Commit(0, None, {})
-        content = json.loads(self.storage.read_text(f"{_COMMITS}/{names[-1]}"))
-        number = int(names[-1].removesuffix(".json"))
+        content = json.loads(self.storage.read_text(_commit_file(number)))
         return _Commit(number, StructType.fromJson(content["schema"]), content["folders"])
 
     def _commit(self, base: _Commit, schema: StructType, folders: dict[str, str]) -> None:
         """Raises ``FileExistsError`` if another writer has committed since ``base``."""
-        draft = f"{_COMMITS}/_{uuid.uuid4().hex}"
-        self.storage.write_text(
-            draft, json.dumps({"schema": schema.jsonValue(), "folders": folders})
-        )
-        self.storage.move(draft, f"{_COMMITS}/{base.number + 1:012d}.json")
+        draft = f"{_COMMITS}/draft-{uuid.uuid4().hex}"
+        content = {"schema": schema.jsonValue(), "folders": folders}
+        self.storage.write_text(draft, json.dumps(content))
+        self.storage.move(draft, _commit_file(base.number + 1))
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}.json"

@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -95,21 +95,14 @@ def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
 def _fetch(ranges: DataFrame, client: FeedClient, fetch_id: int) -> DataFrame:
     arrow_schema = to_arrow_schema(_SCANNED)
 
-    def pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for wanted in batch.to_pylist():
-                for page in client.read(
-                    wanted["url"], wanted["start_date"], wanted["first"], wanted["last"]
-                ):
-                    further = client.page_ranges(2, page.pages_listed) if page.page_no == 1 else []
-                    yield {
-                        **wanted,
-                        **page._asdict(),
-                        "fetch_id": fetch_id,
-                        "further_ranges": further,
-                    }
-
-    shared_out = ranges.repartition(client.max_connections)
-    return materialize(
-        shared_out.mapInArrow(lambda batches: to_batches(pages_of(batches), arrow_schema), _SCANNED)
-    )
+    def pages_in(wanted: dict) -> Iterator[dict]:
+        url, start_date = wanted["url"], wanted["start_date"]
+        for page in client.read(url, start_date, wanted["first"], wanted["last"]):
+            further = client.page_ranges(2, page.pages_listed) if page.page_no == 1 else []
+            yield {**wanted, **page._asdict(), "fetch_id": fetch_id, "further_ranges": further}
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests = (wanted for batch in batches for wanted in batch.to_pylist())
+        return to_batches(chain.from_iterable(map(pages_in, requests)), arrow_schema)
+
+    return materialize(ranges.repartition(client.max_connections).mapInArrow(fetch, _SCANNED))

@@ -1,6 +1,7 @@
 """Requests to a paged JSON feed. This is the part of a scan that runs inside a task."""
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -13,6 +14,10 @@ from zoneinfo import ZoneInfo
 
 from regionfeed.schema import FEED_TIME_ZONE, PAGE_SIZE
 
+# More ranges than tasks, so that two ranges of a long listing in one task do little harm.
+_RANGES_PER_CONNECTION = 4
+_MAX_PAGE_NO = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class PageRequest:
@@ -39,7 +44,11 @@ Transport = Callable[[PageRequest], tuple[int, str | None]]
 
 def http_get(page: PageRequest) -> tuple[int, str]:
     """The default transport: status and text of an HTTP response."""
-    joiner = "&" if parse.urlsplit(page.url).query else "?"
+    address = parse.urlsplit(page.url)
+    # Checked here, because urllib's own complaint would quote the service key.
+    if address.scheme not in ("http", "https"):
+        raise ValueError(f"Not an HTTP address: {page.url}")
+    joiner = "&" if address.query else "?"
     try:
         response = request.urlopen(
             page.url + joiner + parse.urlencode(page.params), timeout=page.timeout_seconds
@@ -94,8 +103,9 @@ class FeedClient:
                 return
 
     def page_ranges(self, first: int, pages_listed: int) -> list[tuple[int, int | None]]:
-        """Share the pages from ``first`` on out among the connections; the last range is open."""
-        step = max(1, -(-(pages_listed - first + 1) // self.max_connections))
+        """Cut the pages from ``first`` on into a few ranges per connection; the last is open."""
+        n_ranges = _RANGES_PER_CONNECTION * self.max_connections
+        step = max(1, math.ceil((pages_listed - first + 1) / n_ranges))
         return [
             (start, start + step - 1 if start + step <= pages_listed else None)
             for start in range(first, pages_listed + 1, step)
@@ -124,4 +134,4 @@ class FeedClient:
         total = envelope.get("totalCount")
         if type(total) is not int:
             return 0
-        return min(max(1, -(-total // self.page_size)), 2**31 - 1)
+        return min(max(1, (total - 1) // self.page_size + 1), _MAX_PAGE_NO)

@@ -66,6 +66,11 @@ def test_a_request_carries_key_page_size_page_and_date(monkeypatch):
     assert "key==" not in repr(client)
 
 
+def test_a_mistyped_address_does_not_reveal_the_key():
+    with pytest.raises(ValueError, match="Not an HTTP address: feed.example$"):
+        FeedClient(SERVICE_KEY).get("feed.example", DAY, 1)
+
+
 @pytest.mark.parametrize(
     "answers, outcome",
     [
@@ -91,7 +96,7 @@ def test_ranges_cover_each_page_once(pages_listed):
     assert [n for first, last in ranges for n in range(first, (last or pages_listed) + 1)] == list(
         range(2, pages_listed + 1)
     )
-    assert len(ranges) <= 4
+    assert min(4, pages_listed - 1) <= len(ranges) <= 16
 
 
 def test_a_scan_asks_for_just_enough_pages(spark):

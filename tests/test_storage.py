@@ -33,6 +33,11 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, storage):
     assert len(table.unused_folders()) == 1
 
 
+def test_the_latest_of_many_versions_is_read(spark, storage):
+    for n in range(10):
+        assert rows(Table(storage).replace(dated(spark, ("a", n)))) == [("a", n)]
+
+
 def test_a_failed_write_leaves_the_old_version(spark, storage):
     table = Table(storage)
     table.replace(dated(spark, ("a", 1)))
@@ -48,6 +53,7 @@ def test_only_the_named_and_the_written_partitions_change(spark, storage):
     table.replace_partitions(dated(spark, ("01", 10), ("04", 40)), partitions=["02"])
     assert rows(table.read()) == [("01", 10), ("03", 3), ("04", 40)]
     assert table.read(["03"]).inputFiles() == untouched
+    assert [Path(folder).name for folder in table.unused_folders()] == ["day=01", "day=02"]
 
 
 def test_upsert_into_computed_partitions(spark, storage):
