@@ -21,7 +21,7 @@ def revision_history(landed: DataFrame) -> DataFrame:
     numbered = landed.where(F.col("sn").isNotNull()).select(*ALERT_FIELDS, *LANDING_ORDER)
     hot = find_hot_groups(numbered, ["sn"])
     landings = in_group_order(
-        numbered.dropDuplicates(["record_id"]), ["sn"], LANDING_ORDER, carry=content, hot=hot
+        numbered.distinct(), ["sn"], LANDING_ORDER, carry=content, hot=hot
     )
 
     previous = F.col("previous")

@@ -105,4 +105,6 @@ def _fetch(ranges: DataFrame, client: FeedClient, fetch_id: int) -> DataFrame:
         requests = (wanted for batch in batches for wanted in batch.to_pylist())
         return to_batches(chain.from_iterable(map(pages_in, requests)), arrow_schema)
 
-    return materialize(ranges.repartition(client.max_connections).mapInArrow(fetch, _SCANNED))
+    shared_out = ranges.repartition(client.max_connections)
+    in_feed_order = shared_out.sortWithinPartitions("url", "start_date", "first")
+    return materialize(in_feed_order.mapInArrow(fetch, _SCANNED))
