@@ -5,14 +5,16 @@ They survive the loss of any executor, because none of them lives on a machine's
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from regionfeed.storage import Storage
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -39,16 +41,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that :func:`materialize` writes inside the block when it ends.
 
     Jobs and stream batches run in a scope, so a long-lived application does not pile them up.
+    The block gets a function ``keep`` that saves a result outside it, to be returned.
     """
     storage = Storage(spark, f"{checkpoint_root(spark)}/regionfeed")
+    outside = scratch_folder(spark, "result")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return _save(rows, rows.sparkSession, f"{outside}-{uuid.uuid4().hex[:8]}")
+
     with storage.staging() as name:
         token = _scope_folder.set(storage.path(name))
         try:
-            yield
+            yield keep
         finally:
             _scope_folder.reset(token)
 
@@ -59,8 +67,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Later steps read only the columns they need, and the planner knows the true size.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    return _save(rows, spark, scratch_folder(spark, "table"))
+
+
+def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and in the same pass count the rows, or those that meet ``where``.
+
+    A retried task may be counted twice, so rely only on whether the count is zero.
+    """
+    written = Observation()
+    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
+    return materialize(rows.observe(written, counted)), written.get["rows"]
+
+
+def _save(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    # Once the table stands, the shuffles behind it only take up the executors' disks.
+    settings = rows.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
