@@ -23,5 +23,3 @@ HOT_GROUP_ROWS = Limit("spark.regionfeed.hotGroupRows", 20_000)
 BROADCAST_BYTES = Limit("spark.regionfeed.broadcastBytes", 32 << 20)
 # Bytes of a snapshot file that may be assembled or read in one place.
 SMALL_FILE_BYTES = Limit("spark.regionfeed.smallFileBytes", 32 << 20)
-# Edges of a graph whose components a single task may find.
-EDGES_PER_TASK = Limit("spark.regionfeed.edgesPerTask", 1_000_000)

@@ -1,79 +1,46 @@
 """Connected components of a graph given as a table of edges.
 
-Large graphs are contracted by the alternating large-star and small-star steps of Kiveris et
-al., "Connected Components in MapReduce and Beyond" (SoCC 2014), which need few passes even
-for long chains. Once the counted edges fit in a task, that task finishes the job.
+Every node takes its smallest neighbour as its parent. Each pass moves nodes up to their
+grandparents and all other edges up to the parents of their ends, until only stars are left (Liu
+and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", SOSA 2019). A chain
+halves in each pass. No step gathers a node's edges, so a huge component is no hot task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionfeed.limits import EDGES_PER_TASK
-from regionfeed.operators.relational import lookup_table
-from regionfeed.scratch import materialize
+from regionfeed.scratch import materialize, materialize_and_count, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the edges ``(a, b)`` with the smallest node that it is connected to.
 
     Nodes are whole numbers. Returns ``(node, component)`` for nodes with a smaller one in
-    their component; every other node is its own label.
+    their component; every other node is its own label. ``edges`` is read twice.
     """
-    links = materialize(_point_down(edges.toDF("a", "b")))
-    while links.count() > EDGES_PER_TASK.of(edges.sparkSession):
-        if _is_forest_of_stars(links):
-            return links.toDF("node", "component")
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.coalesce(1).mapInArrow(_label_in_memory, "node long, component long")
+    with scratch_scope(edges.sparkSession) as keep:
+        links = _point_down(edges.toDF("a", "b"))
+        while True:
+            # Saved, because adaptive execution splits a hot key only in a join of two shuffles.
+            parents = materialize(links.groupBy("a").agg(F.min("b").alias("parent")))
+            moved, n_moved = materialize_and_count(_move_up(links, parents), F.col("moved"))
+            if not n_moved:
+                return keep(parents.toDF("node", "component"))
+            links = _point_down(moved)
 
 
 def _point_down(edges: DataFrame) -> DataFrame:
-    """Distinct edges, each from its larger node ``a`` to its smaller node ``b``."""
+    """The edges but loops, each from its larger node ``a`` to its smaller node ``b``."""
     oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return oriented.where(F.col("a") != F.col("b")).distinct()
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return lookup_table(links.groupBy(F.col("a").alias("centre")).agg(F.min("b").alias("smallest")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest neighbour."""
-    joined = links.join(_smallest_neighbours(links), F.col("b") == F.col("centre"), "left")
-    return _point_down(joined.select("a", F.coalesce("smallest", "b").alias("b")))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each node and all its smaller neighbours to the smallest of them."""
-    joined = links.join(_smallest_neighbours(links), F.col("a") == F.col("centre"))
-    source = F.when(F.col("b") == F.col("smallest"), F.col("a")).otherwise(F.col("b"))
-    return _point_down(joined.select(source.alias("a"), F.col("smallest").alias("b")))
-
-
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that points down has no other edge."""
-    ends = links.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
-    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, indexes = np.unique(np.concatenate(ends), return_inverse=True)
-    indexes = indexes.reshape(-1, 2)
-    parent = np.arange(len(nodes))
-    while True:
-        roots = parent[indexes]
-        if np.array_equal(roots[:, 0], roots[:, 1]):
-            break
-        np.minimum.at(parent, roots.max(axis=1), roots.min(axis=1))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
-    moved = nodes[parent] != nodes
-    yield pa.record_batch({"node": nodes[moved], "component": nodes[parent][moved]})
+    return oriented.where(F.col("a") != F.col("b"))
+
+
+def _move_up(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """One pass over the links. ``moved`` marks those that did not lead to a root already."""
+    both = links.distinct().join(parents, "a").join(parents.toDF("b", "b_parent"), "b", "left")
+    leads_to_parent = F.col("b") == F.col("parent")
+    return both.select(
+        F.when(leads_to_parent, F.col("a")).otherwise(F.col("parent")).alias("a"),
+        F.coalesce("b_parent", "b").alias("b"),
+        (~leads_to_parent | F.col("b_parent").isNotNull()).alias("moved"),
+    )

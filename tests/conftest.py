@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from regionfeed.limits import EDGES_PER_TASK, HOT_GROUP_ROWS, SMALL_FILE_BYTES
+from regionfeed.limits import HOT_GROUP_ROWS, SMALL_FILE_BYTES
 from regionfeed.session import build_session
 from regionfeed.sinks.snapshot_store import SnapshotStore
 from regionfeed.storage import Storage
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic landed tables with about 10,000 alerts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -46,8 +48,8 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_groups_are_hot(spark):
-    """Send even tiny groups, files and graphs down the routes that are meant for huge ones."""
-    limits = {HOT_GROUP_ROWS: 2, SMALL_FILE_BYTES: 5000, EDGES_PER_TASK: 2}
+    """Send even tiny groups and files down the routes that are meant for huge ones."""
+    limits = {HOT_GROUP_ROWS: 2, SMALL_FILE_BYTES: 5000}
     with settings(spark, {limit.setting: str(value) for limit, value in limits.items()}):
         yield
 
