@@ -9,24 +9,24 @@ halves in each pass. No step gathers a node's edges, so a huge component is no h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionfeed.scratch import materialize, materialize_and_count, scratch_scope
+from regionfeed.scratch import materialize, materialize_and_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the edges ``(a, b)`` with the smallest node that it is connected to.
 
     Nodes are whole numbers. Returns ``(node, component)`` for nodes with a smaller one in
-    their component; every other node is its own label. ``edges`` is read twice.
+    their component; every other node is its own label. ``edges`` is read twice, and every pass
+    is saved, so call this inside a scratch scope.
     """
-    with scratch_scope(edges.sparkSession) as keep:
-        links = _point_down(edges.toDF("a", "b"))
-        while True:
-            # Saved, because adaptive execution splits a hot key only in a join of two shuffles.
-            parents = materialize(links.groupBy("a").agg(F.min("b").alias("parent")))
-            moved, n_moved = materialize_and_count(_move_up(links, parents), F.col("moved"))
-            if not n_moved:
-                return keep(parents.toDF("node", "component"))
-            links = _point_down(moved)
+    links = _point_down(edges.toDF("a", "b"))
+    while True:
+        # Saved, because adaptive execution splits a hot key only in a join of two shuffles.
+        parents = materialize(links.groupBy("a").agg(F.min("b").alias("parent")))
+        moved, n_moved = materialize_and_count(_move_up(links, parents), F.col("moved"))
+        if not n_moved:
+            return parents.toDF("node", "component")
+        links = _point_down(moved)
 
 
 def _point_down(edges: DataFrame) -> DataFrame:
