@@ -1,7 +1,11 @@
-"""Strict JSON parsing that never fails a job.
+"""Strict JSON parsing that keeps each value's text and never fails a job.
 
 Spark's parsers stop after the first value and ignore what follows it. Each text is therefore
 parsed as the first element of a two-element list, which only works out if it is one whole value.
+
+They also respell numbers, and read the string ``"7"`` like the number ``7``. Where that could
+matter, a text is *tagged* first: strings get a mark, and numbers other than short integers become
+marked strings. Parsed as a string, a tagged value then shows its JSON type and its own spelling.
 """
 
 from collections.abc import Callable
@@ -26,6 +30,16 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+# The marks begin with a Unicode noncharacter, which is reserved for such use inside a program.
+_STRING_MARK, _NUMBER_MARK, _NUMBER_END = "﷐s﷑", "﷐n﷑", "﷐e﷑"
+
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+# Both go on from the previous match, and so always know whether they are inside a string.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})'
+_NEXT_ODD_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_MAY_HOLD_ODD_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]{19}|-?[0-9]++[.eE])"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,18 +47,33 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def parse_value(text: Column | str) -> Column:
-    """The JSON value in ``text`` as a variant, or null if the text is not JSON."""
-    listed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(",null]")))
-    values = F.try_variant_get(listed, "$", "array<variant>")
-    return let(values, lambda pair: F.when(F.size(pair) == 2, pair[0]))
+def tag(text: Column | str) -> Column:
+    """The JSON ``text`` with its values tagged. It is valid exactly if ``text`` is."""
+    strings = F.regexp_replace(as_column(text), _NEXT_STRING_VALUE, f'$1"{_STRING_MARK}$2')
+    return F.regexp_replace(strings, _NEXT_ODD_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_END}"')
+
+
+def untag(value: Column) -> Column:
+    """A tagged value as text: a string's content, or any other value's compact JSON."""
+    return F.regexp_replace(value, f'{_STRING_MARK}|"?{_NUMBER_MARK}|{_NUMBER_END}"?', "")
+
+
+def tagged_type(value: Column) -> Column:
+    """The JSON type of a tagged value: string, number, boolean, null, array or object."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
-def parse_exactly(text: Column | str, shape: DataType) -> Column:
-    """The JSON value in ``text`` as ``shape``, or null if any part has another shape.
+def parse_whole(text: Column | str, shape: DataType) -> Column:
+    """The one JSON value in ``text`` as ``shape``, or null if any part has another shape.
 
-    Keys match exactly, other keys are ignored, and a non-string value in a string's place
-    becomes its JSON text.
+    Keys match exactly, the last of a repeated key counts, and other keys are ignored.
     """
     holder = StructType(
         [StructField("pair", ArrayType(shape)), StructField("corrupt", StringType())]
@@ -57,25 +86,69 @@ def parse_exactly(text: Column | str, shape: DataType) -> Column:
 
 
 def parse_object(text: Column | str, shape: StructType) -> Column:
-    """The JSON object in ``text`` as ``shape``, with null for each part of another shape.
-
-    Null if the text is not a JSON object. Only texts that do not fit take the slower route
-    through a variant.
-    """
-    loosely = F.try_variant_get(parse_value(text), "$", shape.simpleString())
-    return F.coalesce(parse_exactly(text, shape), loosely)
+    """The JSON object in ``text`` as ``shape``; null if the text is not a JSON object.
 
+    The fields are strings, variants, and at most one list of objects. A non-string value in a
+    string's place becomes its JSON text, as spelt but for white space. The list is null if it is
+    no list, and holds null for each element that is no object.
 
-def is_null_value(value: Column) -> Column:
-    """Whether a variant is absent or the JSON ``null``."""
-    return value.isNull() | F.is_variant_null(value)
+    Most texts fit the shape and hold no number that could be respelt, and take one parse. The
+    others are tagged, and their list is cut into the texts of its elements.
+    """
+    text = as_column(text)
+    lists = [field.name for field in shape if isinstance(field.dataType, ArrayType)]
+
+    def with_list_as(data_type: DataType) -> StructType:
+        return StructType(
+            [StructField(f.name, data_type if f.name in lists else f.dataType) for f in shape]
+        )
+
+    def without_list(parsed: Column) -> Column:
+        for name in lists:
+            parsed = parsed.withField(name, F.lit(None).cast(ArrayType(StringType())))
+        return parsed
+
+    def from_tagged(tagged: Column) -> Column:
+        cut = parse_whole(tagged, with_list_as(ArrayType(StringType())))
+        uncut = let(parse_whole(tagged, with_list_as(StringType())), without_list)
+        return let(F.coalesce(cut, uncut), lambda parsed: _finish(parsed, shape))
+
+    plain = F.when(~text.rlike(_MAY_HOLD_ODD_NUMBER), parse_whole(text, shape))
+    return F.coalesce(plain, let(tag(text), from_tagged))
+
+
+def _finish(value: Column, shape: DataType) -> Column:
+    """Untag the strings of a value, and parse the element texts of its list."""
+    if isinstance(shape, StructType):
+        fields = (_finish(value[field.name], field.dataType).alias(field.name) for field in shape)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(shape, ArrayType):
+        element = shape.elementType
+        return F.transform(
+            value,
+            lambda text: let(
+                F.when(text.startswith("{"), parse_whole(text, element)),
+                lambda parsed: _finish(parsed, element),
+            ),
+        )
+    return untag(value) if isinstance(shape, StringType) else value
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
+    """The JSON type of a variant from :func:`parse_object`, named as by :func:`tagged_type`."""
     name = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.coalesce(F.try_element_at(names, name), F.lit("number"))
+    is_tagged_number = (name == "STRING") & value.cast("string").startswith(_NUMBER_MARK)
+    known = F.when(~is_tagged_number, F.try_element_at(names, name))
+    return F.coalesce(known, F.lit("number"))
+
+
+def integer_of(value: Column) -> Column:
+    """A variant that is a JSON integer as a long, the nearest if it is beyond; else null."""
+    text = untag(value.cast("string"))
+    nearest = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
+    is_integer = (json_type(value) == "number") & text.rlike(r"\A-?[0-9]+\z")
+    return F.when(is_integer, F.coalesce(text.try_cast("long"), nearest))
 
 
 def escape_json(document: Column) -> Column:

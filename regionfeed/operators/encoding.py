@@ -4,14 +4,14 @@ A snapshot line is encoded twice: ``{"json_data": "<text>"}``, where the text is
 object ``{"primary_region": ..., "secondary_region": ..., "data": [<messages>]}``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from regionfeed.functions.json_text import json_type, parse_object, parse_value
+from regionfeed.functions.json_text import parse_object, parse_whole, tag, tagged_type
 from regionfeed.functions.messages import with_json_keys
 from regionfeed.functions.times import as_column
 from regionfeed.schema import MESSAGE_FIELDS, REGION_PAIR, json_record, text_record
@@ -46,23 +46,27 @@ def encode_timeline(messages: Column | str = "messages") -> Column:
     return F.to_json(F.struct(*REGION_PAIR, with_json_keys(messages).alias("data")), OMIT_NULLS)
 
 
+def encode_message(nulls: Mapping[str, str]) -> Column:
+    """The row's message as compact JSON; ``nulls`` is ``OMIT_NULLS`` or ``KEEP_NULLS``."""
+    return F.to_json(F.struct(*(F.col(name).alias(name.upper()) for name in MESSAGE_FIELDS)), nulls)
+
+
 def wrap_line(json_data: Column) -> Column:
     return F.to_json(F.struct(json_data.alias("json_data")), OMIT_NULLS)
 
 
-def decode_timeline(line: Column | str) -> Column:
+def decode_timeline(line: Column | str, fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
     """A snapshot line of any origin as ``(primary_region, secondary_region, messages)``.
 
-    Null unless both layers are JSON objects and ``json_data`` is a string.
-    ``messages`` is null if ``data`` is no list,
-    and holds null for each element that is no object.
+    Null unless both layers are JSON objects and ``json_data`` is a string. ``messages`` is null
+    if ``data`` is no list, and holds null for each element that is no object.
     """
     line = as_column(line)
     # The parser would also turn an object into text. Only unusual lines need checking for that.
-    outer_type = json_type(F.try_variant_get(parse_value(line), "$.json_data", "variant"))
+    outer_type = tagged_type(parse_whole(tag(line), _WRAPPER)["json_data"])
     is_text = F.when(line.startswith(LineFormat().opening), True).otherwise(outer_type == "string")
     json_data = F.when(is_text, parse_object(line, _WRAPPER)["json_data"])
-    as_written, as_read = _timeline_shapes(MESSAGE_FIELDS)
+    as_written, as_read = _timeline_shapes(fields)
     return parse_object(json_data, as_written).cast(as_read)
 
 

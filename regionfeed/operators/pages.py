@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from regionfeed.functions.json_text import is_null_value, parse_object, parse_value
+from regionfeed.functions.json_text import integer_of, json_type, parse_object, parse_whole
 from regionfeed.operators.relational import evaluate_once, lookup_table, newest
 from regionfeed.schema import (
     ALERT_FIELDS,
@@ -65,20 +65,20 @@ def decode_pages_as(pages: DataFrame, record_shape: DataType) -> DataFrame:
 
     envelope = F.col("_envelope")
     total, body = envelope["totalCount"], envelope["body"]
-    is_integer = F.schema_of_variant(total) == "BIGINT"
+    is_bad_total = (json_type(total) != "null") & integer_of(total).isNull()
     fault = (
         F.when(F.col("status").isNull(), NO_RESPONSE)
         .when(F.col("status") != 200, HTTP_ERROR)
-        .when(envelope.isNull() | ~(is_null_value(total) | is_integer), BAD_PAYLOAD)
+        .when(envelope.isNull() | is_bad_total, BAD_PAYLOAD)
     )
     # Only the rare page without a list is parsed again, to see if its body is something else.
-    other_body = ~is_null_value(F.try_variant_get(parse_value("payload"), "$.body", "variant"))
+    other_body = parse_whole("payload", text_record(["body"]))["body"].isNotNull()
     has_body = F.when(body.isNotNull(), True).when(envelope.isNull(), False).otherwise(other_body)
     no_records = F.array().cast(ArrayType(record_shape))
     return parsed.withColumns(
         {
             "fault": fault,
-            "total_count": F.when(is_integer, total.cast("long")),
+            "total_count": integer_of(total),
             "has_body": has_body,
             "has_list": body.isNotNull(),
             "records": F.coalesce(F.when(fault.isNull(), F.array_compact(body)), no_records),

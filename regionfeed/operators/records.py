@@ -1,13 +1,51 @@
-"""Bring landed records into the fixed alert schema, and check them before they are published."""
+"""Bring landed records into a given schema, and check alerts before they are published."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from regionfeed.functions.json_text import parse_exactly
+from regionfeed.functions.json_text import let, parse_whole, tag
+from regionfeed.functions.json_values import fits, typed_value
 from regionfeed.functions.times import parse_time
 from regionfeed.operators.relational import evaluate_once
-from regionfeed.schema import ALERT_FIELDS, JSON_ALERT, RECIPIENTS
+from regionfeed.schema import ALERT_FIELDS, JSON_ALERT, RECIPIENTS, text_record
+
+LOADED = "loaded"
+
+
+def parse_typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add each ``raw_line``'s ``outcome``, and its ``record``: a struct, null unless loaded.
+
+    A JSON object fills the fields of ``schema`` by their exact names, and a JSON array by
+    position. The record has these names in lower case. A field that is not nullable is required,
+    and no value is cast from one JSON type to another. The outcome is the first that holds of
+    blank, malformed, wrong_length, missing_required, wrong_type and loaded.
+    """
+
+    def in_field_order(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.array(*(members[name] for name in schema.names)))
+
+    line = F.col("raw_line")
+    named = let(parse_whole(tag(line), text_record(schema.names)), in_field_order)
+    listed = parse_whole(tag(line), ArrayType(StringType()))
+    parsed = evaluate_once(lines, "_values", F.when(_is_list(line), listed).otherwise(named))
+
+    values = [(F.get("_values", index), field) for index, field in enumerate(schema)]
+    missing = [value.isNull() for value, field in values if not field.nullable]
+    unfit = [~fits(value, field.dataType) for value, field in values]
+    outcome = (
+        F.when(_is_blank(line), "blank")
+        .when(F.col("_values").isNull(), "malformed")
+        .when(F.size("_values") != len(schema), "wrong_length")
+        .when(reduce(Column.__or__, missing, F.lit(False)), "missing_required")
+        .when(reduce(Column.__or__, unfit), "wrong_type")
+        .otherwise(LOADED)
+    )
+    fields = (typed_value(value, f.dataType).alias(f.name.lower()) for value, f in values)
+    record = F.when(F.col("outcome") == LOADED, F.struct(*fields))
+    return parsed.withColumn("outcome", outcome).withColumn("record", record).drop("_values")
 
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:
@@ -16,29 +54,15 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     A JSON ``object`` fills the fields by their upper-case names, an ``array`` of six values by
     position. ``blank`` and ``malformed`` lines get six nulls.
     """
-    line = F.col("raw_line")
-    is_list = line.rlike(r"\A\s*\[")
-    parsed = evaluate_once(
-        lines,
-        "_parsed",
-        F.struct(
-            F.when(~is_list, parse_exactly(line, JSON_ALERT)).alias("named"),
-            F.when(is_list, parse_exactly(line, ArrayType(StringType()))).alias("listed"),
-        ),
-    )
-    named, listed = F.col("_parsed.named"), F.col("_parsed.listed")
-    is_record_list = F.array_size(listed) == len(ALERT_FIELDS)
     outcome = (
-        F.when(_is_blank(line), "blank")
-        .when(named.isNotNull(), "object")
-        .when(is_record_list, "array")
-        .otherwise("malformed")
+        F.when(F.col("outcome") == "blank", "blank")
+        .when(F.col("outcome") != LOADED, "malformed")
+        .when(_is_list(F.col("raw_line")), "array")
+        .otherwise("object")
     )
-    fields = {
-        name: F.when(is_record_list, F.get(listed, index)).otherwise(named[name.upper()])
-        for index, name in enumerate(ALERT_FIELDS)
-    }
-    return parsed.withColumns({"outcome": outcome, **fields}).drop("_parsed")
+    fields = {name: F.col("record")[name] for name in ALERT_FIELDS}
+    parsed = parse_typed_lines(lines, JSON_ALERT)
+    return parsed.withColumns({"outcome": outcome, **fields}).drop("record")
 
 
 def require_alert_fields(alerts: DataFrame) -> None:
@@ -77,5 +101,9 @@ def check_records(landed: DataFrame) -> DataFrame:
     return landed.withColumns({"problems": problems, "accepted": accepted})
 
 
+def _is_list(line: Column) -> Column:
+    return line.rlike(r"\A\s*\[")
+
+
 def _is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")

@@ -1,11 +1,12 @@
 """Jobs that take records in: load them, check them and merge them into what is stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regionfeed.operators.merges import FETCH_ORDER, merge_alerts, merge_entries
 from regionfeed.operators.pages import unpack_pages
-from regionfeed.operators.records import check_records, parse_record_lines
+from regionfeed.operators.records import LOADED, check_records, parse_record_lines, parse_typed_lines
 from regionfeed.operators.relational import distinct_values, newest
 from regionfeed.operators.timelines import number_timelines
 from regionfeed.schema import ALERT_FIELDS, PAGE_KEY, REGION_PAIR, TIMELINE_ENTRIES
@@ -21,16 +22,46 @@ def load_lines(source: DataFrame | str, storage: Storage) -> DataFrame:
     ``source`` is a table of lines or a folder of JSON Lines files. Returns every line's outcome
     and alert fields.
     """
-    lines = read_record_lines(storage.spark, source) if isinstance(source, str) else source
-    is_malformed = F.col("outcome") == "malformed"
-    text_to_keep = F.when(is_malformed, F.col("raw_line"))
-    parsed = materialize(parse_record_lines(lines).withColumn("raw_line", text_to_keep))
-    loaded = parsed.where(F.col("outcome").isin("object", "array"))
-    Table(storage.child("alerts")).replace(loaded.select("line_id", *ALERT_FIELDS))
-    Table(storage.child("quarantine")).replace(
-        parsed.where(is_malformed).select("line_id", "file_name", "raw_line")
+    parsed = parse_record_lines(_lines_of(source, storage))
+    is_loaded = F.col("outcome").isin("object", "array")
+    records = F.struct("line_id", *ALERT_FIELDS)
+    return _file_lines(parsed, is_loaded, records, storage, "alerts").select(
+        "line_id", "outcome", *(F.col("record")[name].alias(name) for name in ALERT_FIELDS)
     )
-    return parsed.select("line_id", "outcome", *ALERT_FIELDS)
+
+
+def load_typed_lines(source: DataFrame | str, schema: StructType, storage: Storage) -> DataFrame:
+    """Load JSON lines into the table ``records``, which has the fields and types of ``schema``.
+
+    ``source`` is a table of lines or a folder of JSON Lines files. Lines that are neither blank
+    nor fit go to ``quarantine``. Returns every line's outcome and fields.
+    """
+    parsed = parse_typed_lines(_lines_of(source, storage), schema)
+    filed = _file_lines(parsed, F.col("outcome") == LOADED, F.col("record"), storage, "records")
+    return filed.select("line_id", "outcome", "record.*")
+
+
+def _lines_of(source: DataFrame | str, storage: Storage) -> DataFrame:
+    return read_record_lines(storage.spark, source) if isinstance(source, str) else source
+
+
+def _file_lines(
+    parsed: DataFrame, is_loaded: Column, record: Column, storage: Storage, table: str
+) -> DataFrame:
+    """Parse once into the table ``lines``, and fill ``table`` and ``quarantine`` from that."""
+    is_bad = ~is_loaded & (F.col("outcome") != "blank")
+    lines = Table(storage.child("lines")).replace(
+        parsed.select(
+            "line_id",
+            "file_name",
+            F.when(is_bad, F.col("raw_line")).alias("raw_line"),
+            "outcome",
+            F.when(is_loaded, record).alias("record"),
+        )
+    )
+    Table(storage.child(table)).replace(lines.where(is_loaded).select("record.*"))
+    Table(storage.child("quarantine")).replace(lines.where(is_bad).drop("record"))
+    return lines
 
 
 def validate_records(landed: DataFrame, storage: Storage) -> DataFrame:

@@ -1,6 +1,7 @@
 """Landed records: loading, checking and merging them, and how they arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from regionfeed.analytics import landings, recipients
 from regionfeed.operators.merges import chunk_entries, store_rows
@@ -8,12 +9,24 @@ from regionfeed.plans import ingest
 from regionfeed.queries.workspace import new_storage
 from regionfeed.sources.tables import load_table
 
+SOURCED_RECORD = """
+    SN string NOT NULL, CRT_DT string, MSG_CN string, SRC_CD int, LANG_CD array<string>
+"""
+
 
 def load_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed JSON lines into the alert schema, setting bad lines aside."""
     return ingest.load_lines(load_table(spark, data_dir, "record_lines"), new_storage(spark))
 
 
+def load_records_with_schema(
+    spark: SparkSession, data_dir: str, fields: str = SOURCED_RECORD
+) -> DataFrame:
+    """Load landed JSON lines under the caller's typed fields, setting aside those that don't fit."""
+    lines = load_table(spark, data_dir, "record_lines")
+    return ingest.load_typed_lines(lines, StructType.fromDDL(fields), new_storage(spark))
+
+
 def validate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed record's problems, and whether it may be published."""
     checked = ingest.validate_records(load_table(spark, data_dir, "alerts"), new_storage(spark))

@@ -72,6 +72,8 @@ class Table:
         ]
         if not paths:
             return no_rows(self.storage.spark, schema)
+        if list(commit.folders) == [_WHOLE_TABLE]:
+            return self.storage.reader().schema(schema).parquet(*paths)
         on_disk = StructType(list(schema.fields)).add("version", StringType())
         if self.partition_value is not None:
             on_disk.add(self.partition_by, StringType())

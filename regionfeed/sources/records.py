@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regionfeed.operators.records import parse_record_lines
-from regionfeed.schema import ALERT, ALERT_FIELDS
+from regionfeed.operators.records import LOADED, parse_typed_lines
+from regionfeed.schema import JSON_ALERT
 
 
 def read_record_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,22 +20,22 @@ def read_record_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_records(
-    spark: SparkSession, source: str | Iterable[Mapping | Sequence], schema: StructType = ALERT
+    spark: SparkSession, source: str | Iterable[Mapping | Sequence], schema: StructType = JSON_ALERT
 ) -> DataFrame:
-    """Records as a table with a fixed schema: sequences by position, mappings by name.
+    """Records as a table of ``schema``, with its names in lower case.
 
-    ``source`` is a collection of records, whose keys may be in upper case as the feed sends
-    them, or a folder of JSON Lines files, whose bad lines are skipped.
+    Sequences fill the fields by position and mappings by name. ``source`` is a collection of
+    records, whose keys may also be in lower case, or a folder of JSON Lines files, whose lines
+    are skipped unless they fit the schema.
     """
     if isinstance(source, str):
-        parsed = parse_record_lines(read_record_lines(spark, source))
-        return (
-            parsed.where(F.col("outcome").isin("object", "array")).select(*ALERT_FIELDS).to(schema)
-        )
+        parsed = parse_typed_lines(read_record_lines(spark, source), schema)
+        return parsed.where(F.col("outcome") == LOADED).select("record.*")
 
     def values(record: Mapping | Sequence) -> Sequence:
         if isinstance(record, Mapping):
-            return [record.get(name.upper(), record.get(name)) for name in schema.names]
+            return [record.get(name, record.get(name.lower())) for name in schema.names]
         return record
 
-    return spark.createDataFrame([values(record) for record in source], schema)
+    records = spark.createDataFrame([values(record) for record in source], schema)
+    return records.toDF(*map(str.lower, schema.names))
