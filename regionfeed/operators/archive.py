@@ -4,12 +4,16 @@ A *file* is the lines of one feed, date and run. A line is *readable* if both JS
 decode to objects and the inner one has a list ``data``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionfeed.functions.regions import address_of
+from regionfeed.functions.text import digest
 from regionfeed.operators.encoding import decode_timeline
-from regionfeed.operators.relational import evaluate_once
-from regionfeed.schema import CATALOG_KEY, FILE_KEY, MESSAGE_FIELDS, REGION_PAIR
+from regionfeed.operators.relational import evaluate_once, newest
+from regionfeed.schema import CATALOG_KEY, FILE_KEY, MESSAGE_FIELDS, RECIPIENTS, REGION_PAIR
 
 LINE_KEY = (*FILE_KEY, "line_no")
 
@@ -18,9 +22,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_KEY))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
     """Add ``readable``, the region pair and ``messages``; ``raw_line`` stays only if unreadable."""
-    decoded = evaluate_once(lines, "_timeline", decode_timeline("raw_line"))
+    decoded = evaluate_once(lines, "_timeline", decode_timeline("raw_line", fields))
     timeline = F.col("_timeline")
     readable = timeline["messages"].isNotNull()
     return decoded.withColumns(
@@ -53,3 +57,46 @@ def file_versions(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*CATALOG_KEY).agg(
         F.min("run_id").alias("first_run_id"), F.max("run_id").alias("final_run_id")
     )
+
+
+def judge_files(decoded: DataFrame) -> DataFrame:
+    """Per file: ``n_lines``, ``n_unreadable``, ``n_missing`` line numbers, and ``intact``.
+
+    A file is intact if its lines are all readable and numbered from 1 without gaps.
+    """
+    line_no = F.col("line_no").cast("long")
+    lines = decoded.select(*LINE_KEY, "readable").distinct()
+    files = lines.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(~F.col("readable")).alias("n_unreadable"),
+        (F.greatest(F.max(line_no), F.lit(0)) - F.count_if(line_no >= 1)).alias("n_missing"),
+        F.min(line_no).alias("first_line"),
+    )
+    is_whole = (F.col("first_line") == 1) & (F.col("n_missing") == 0)
+    return files.withColumn("intact", is_whole & (F.col("n_unreadable") == 0)).drop("first_line")
+
+
+def undo_fan_out(listings: DataFrame) -> DataFrame:
+    """One alert for all listings of a serial number, or of a message if it has none.
+
+    ``listings`` are the messages of any files, each with its file's ``final_run_id``. An alert
+    has the message of its last listing, the recipients of all, and its first date as
+    ``start_date``. It is ``overwritten`` if no final file lists it. Only aggregates are used,
+    and an alert's recipients are bounded by the regions, so a much-listed one is no hot task.
+    """
+    pair = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in REGION_PAIR))
+    order = ["snapshot_date", "feed_id", "run_id", "line_no", "pos"]
+    content = F.when(F.col("sn").isNull(), digest(*MESSAGE_FIELDS))
+    alerts = newest(
+        listings.select("*", content.alias("content"), pair.alias("pair")).drop(*REGION_PAIR),
+        ["sn", "content"],
+        order,
+        also=[
+            F.sort_array(F.collect_set("pair")).alias("pairs"),
+            F.min("snapshot_date").alias("start_date"),
+            F.bool_and(F.col("run_id") != F.col("final_run_id")).alias("overwritten"),
+        ],
+    )
+    addresses = F.transform("pairs", lambda one: address_of(*(one[name] for name in REGION_PAIR)))
+    recipients = F.array_join(addresses, ",").alias(RECIPIENTS)
+    return alerts.select(*MESSAGE_FIELDS, recipients, "start_date", "overwritten")

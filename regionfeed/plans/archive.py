@@ -1,5 +1,8 @@
 """Jobs over the archive of published snapshot files and its catalog."""
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +12,79 @@ from regionfeed.operators.archive import (
     distinct_lines,
     explode_messages,
     file_versions,
+    judge_files,
+    undo_fan_out,
     unreadable_lines,
 )
-from regionfeed.operators.catalog import upsert_catalog
+from regionfeed.operators.catalog import reconcile_entries, upsert_catalog
 from regionfeed.operators.relational import distinct_values, lookup_table
 from regionfeed.operators.timelines import number_timelines
-from regionfeed.schema import CATALOG_KEY, FILE_KEY, MESSAGE_FIELDS, REGION_PAIR
+from regionfeed.schema import (
+    CATALOG_KEY,
+    FEED_LINKS,
+    FEED_TIME_ZONE,
+    FILE_KEY,
+    MESSAGE_FIELDS,
+    REGION_PAIR,
+)
 from regionfeed.scratch import materialize, scratch_scope
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
 
 def read_archive(lines: DataFrame, storage: Storage) -> DataFrame:
-    """Every version of every file as a flat table of deliveries.
+    """Write every version of every file as the flat table ``deliveries``, and return it.
 
     Unreadable lines go to the table ``quarantine``, with their file and line number.
     """
+    with scratch_scope(storage.spark):
+        decoded = _decode_archive(lines, storage)
+        return Table(storage.child("deliveries")).replace(explode_messages(decoded))
+
+
+def restore_alerts(lines: DataFrame, storage: Storage) -> DataFrame:
+    """Rebuild the alert records from all versions of all files, as the table ``alerts`` by date.
+
+    This recovers what later runs overwrote, too. Unreadable lines go to the table ``quarantine``.
+    The archive is only read, and a rerun writes the same table. Returns that table.
+    """
+    with scratch_scope(storage.spark):
+        final_runs = lookup_table(file_versions(lines).drop("first_run_id"))
+        listings = explode_messages(_decode_archive(lines, storage))
+        alerts = undo_fan_out(listings.join(final_runs, list(CATALOG_KEY)))
+        return Table(storage.child("alerts"), partition_by="start_date").replace(alerts)
+
+
+def _decode_archive(lines: DataFrame, storage: Storage) -> DataFrame:
     decoded = materialize(decode_lines(distinct_lines(lines)))
     Table(storage.child("quarantine")).replace(unreadable_lines(decoded))
-    return explode_messages(decoded)
+    return decoded
+
+
+def reconcile_catalog(
+    catalog: DataFrame,
+    lines: DataFrame,
+    storage: Storage,
+    base_url: str,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Repair ``catalog`` so that each entry leads to its feed and date's newest intact file.
+
+    The repaired entries become the table ``catalog`` in one step, as the last thing done; the
+    input may be that table's current version. Files that are not intact are listed in
+    ``damaged_files``. Returns the table ``actions``, which says what became of each key. ``now``
+    defaults to the time on the feed's wall clock.
+    """
+    now = now or datetime.now(ZoneInfo(FEED_TIME_ZONE)).replace(tzinfo=None)
+    refreshed_at = F.lit(now.isoformat()).cast("timestamp_ntz")
+    with scratch_scope(storage.spark):
+        files = materialize(judge_files(decode_lines(lines, fields=())))
+        Table(storage.child("damaged_files")).replace(files.where(~F.col("intact")).drop("intact"))
+        actions = Table(storage.child("actions")).replace(
+            reconcile_entries(catalog, files, base_url, refreshed_at)
+        )
+    Table(storage.child("catalog")).replace(actions.where("is_entry").select(*FEED_LINKS.names))
+    return actions.drop("updated_at", "is_entry")
 
 
 def compact_by_month(lines: DataFrame, storage: Storage) -> DataFrame:

@@ -11,8 +11,10 @@ from regionfeed.plans.archive import (
     compact_by_month,
     look_up_regions,
     read_archive,
+    reconcile_catalog,
+    restore_alerts,
 )
-from regionfeed.queries.workspace import new_storage
+from regionfeed.queries.workspace import BASE_URL, new_storage
 from regionfeed.schema import FEED_LINKS
 from regionfeed.sinks.key_value import FolderWriter, read_folder_items, sync_catalog
 from regionfeed.sources.tables import load_table
@@ -23,6 +25,11 @@ def read_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(load_table(spark, data_dir, "snapshot_lines"), new_storage(spark))
 
 
+def archive_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert records, rebuilt from the published files alone."""
+    return restore_alerts(load_table(spark, data_dir, "snapshot_lines"), new_storage(spark))
+
+
 def snapshot_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each published file."""
     return audit_files(load_table(spark, data_dir, "snapshot_lines"))
@@ -40,17 +47,15 @@ def compact_archive_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's latest message of the day, as a service that follows the catalog finds it."""
-    catalog, lines = load_table(spark, data_dir, "link_catalog"), load_table(
-        spark, data_dir, "snapshot_lines"
-    )
+    catalog = load_table(spark, data_dir, "link_catalog")
+    lines = load_table(spark, data_dir, "snapshot_lines")
     return look_up_regions(catalog, lines, new_storage(spark))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after the log of writes is applied."""
-    catalog, updates = load_table(spark, data_dir, "link_catalog"), load_table(
-        spark, data_dir, "link_updates"
-    )
+    catalog = load_table(spark, data_dir, "link_catalog")
+    updates = load_table(spark, data_dir, "link_updates")
     return apply_link_updates(catalog, updates, new_storage(spark))
 
 
@@ -63,6 +68,13 @@ def catalog_external_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder_items(spark, folder, FEED_LINKS)
 
 
+def catalog_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it takes to point each catalog entry at its newest intact file."""
+    catalog = load_table(spark, data_dir, "link_catalog")
+    lines = load_table(spark, data_dir, "snapshot_lines")
+    return reconcile_catalog(catalog, lines, new_storage(spark), BASE_URL)
+
+
 def catalog_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's missing dates and faulty links."""
     return audit_links(load_table(spark, data_dir, "link_catalog"))
