@@ -14,7 +14,7 @@ from regionfeed.plans.daily import run_daily, run_guarded_daily
 from regionfeed.plans.live import run_live
 from regionfeed.plans.tree import run_region_trees
 from regionfeed.queries import find_query, query_names
-from regionfeed.schema import FEED_TIME_ZONE, PAGE_SIZE, POLL_MINUTES
+from regionfeed.schema import FEED_TIME_ZONE, PAGE_SIZE, POLL_MINUTES, Dialect
 from regionfeed.session import build_session
 from regionfeed.sinks.key_value import DynamoDbWriter, FolderWriter
 from regionfeed.sinks.snapshot_store import SnapshotStore, s3_options
@@ -69,7 +69,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _tree(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     storage = Storage(spark, args.root, _storage_options(args))
-    return run_region_trees(load_table(spark, args.data_dir, "api_pages"), storage, args.dates)
+    pages = load_table(spark, args.data_dir, "api_pages")
+    return run_region_trees(pages, storage, args.dates, dialect=_dialect(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -86,6 +87,10 @@ def _client(args: argparse.Namespace) -> FeedClient:
     )
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.separator, args.all_label, args.time_pattern)
+
+
 def _aws_keys() -> tuple[str, str] | None:
     """The keys in the environment, unless they are temporary and so left to the cluster."""
     keys = os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY")
@@ -107,9 +112,15 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> SnapshotStore:
         open_writer = partial(
             DynamoDbWriter, args.dynamodb_table, names, region_name=args.aws_region, **keys
         )
-    options = _storage_options(args)
     return SnapshotStore(
-        spark, args.root, args.base_url, options, open_writer, not args.plain_json, args.time_zone
+        spark,
+        args.root,
+        args.base_url,
+        _storage_options(args),
+        open_writer,
+        wrap=not args.plain_json,
+        time_zone=args.time_zone,
+        dialect=_dialect(args),
     )
 
 
@@ -122,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     output.add_argument("--root", required=True, help="output folder, such as s3a://bucket")
     output.add_argument("--aws-region", default="ap-northeast-2")
+    output.add_argument("--separator", default=Dialect.separator, help="between recipients")
+    output.add_argument("--all-label", default=Dialect.all_label, help="a whole region's name")
+    output.add_argument("--time-pattern", help="of creation times, such as dd.MM.yyyy HH:mm")
     feed.add_argument("--url", required=True, help="address of the paged feed")
     feed.add_argument("--page-size", type=int, default=PAGE_SIZE)
     feed.add_argument("--connections", type=int, default=8, help="requests at the same time")

@@ -1,6 +1,6 @@
-"""The sizes beyond which an operator takes its other, fully distributed route.
+"""The sizes by which work is shared out among tasks and batches.
 
-Each is a session setting. They change how work is shared out, never a result.
+Each is a session setting. They change a plan, never a result.
 """
 
 from dataclasses import dataclass
@@ -21,5 +21,5 @@ class Limit:
 HOT_GROUP_ROWS = Limit("spark.regionfeed.hotGroupRows", 20_000)
 # Measured bytes of a join side that may be broadcast.
 BROADCAST_BYTES = Limit("spark.regionfeed.broadcastBytes", 32 << 20)
-# Bytes of a snapshot file that may be assembled or read in one place.
-SMALL_FILE_BYTES = Limit("spark.regionfeed.smallFileBytes", 32 << 20)
+# Bytes of newly landed files that a stream takes into one batch; one file at least.
+BATCH_BYTES = Limit("spark.regionfeed.batchBytes", 4 << 30)

@@ -36,6 +36,11 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     )
 
 
+def slice_number() -> Column:
+    """The partition that :func:`sort_into_slices` put a row in."""
+    return F.shiftright(ROW, _ROW_BITS_PER_SLICE)
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The fingerprints of the groups that are too large for one task.
 
@@ -110,7 +115,7 @@ def _is_hot(keys: Sequence[str], hot: list[int]) -> Column:
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     in_order = sort_into_slices(rows, [*keys, *order])
-    return in_order.withColumn(_SLICE, F.shiftright(ROW, _ROW_BITS_PER_SLICE))
+    return in_order.withColumn(_SLICE, slice_number())
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

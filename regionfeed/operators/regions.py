@@ -11,7 +11,7 @@ from regionfeed.functions.regions import (
     strip_padding,
     token_pair,
 )
-from regionfeed.schema import ALL_REGIONS, RECIPIENTS, REGION_PAIR
+from regionfeed.schema import ALL_REGIONS, RECIPIENTS, REGION_PAIR, Dialect
 
 
 def explode_regions(
@@ -40,9 +40,10 @@ def region_paths(pieces: DataFrame, all_label: str = ALL_REGIONS) -> DataFrame:
     return stripped.withColumns(dict(zip(REGION_PAIR, path_pair("regions", all_label))))
 
 
-def deliveries(alerts: DataFrame) -> DataFrame:
+def deliveries(alerts: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """One row per alert and piece, repeats too, with the token rule's region pair."""
-    return region_keys(explode_regions(alerts)).drop("regions")
+    pieces = explode_regions(alerts, separator=dialect.separator)
+    return region_keys(pieces, dialect.all_label).drop("regions")
 
 
 def once_per_address(alerts: DataFrame) -> DataFrame:

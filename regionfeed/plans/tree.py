@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionfeed.functions.times import time_rank
 from regionfeed.operators.dates import on_dates
-from regionfeed.operators.encoding import tree_to_json
-from regionfeed.operators.ordering import collect_in_order
+from regionfeed.operators.encoding import KEEP_NULLS, encode_message
+from regionfeed.operators.ordering import ROW, slice_number
 from regionfeed.operators.pages import (
     decode_pages,
     failed_pages,
@@ -20,46 +20,82 @@ from regionfeed.operators.pages import (
 )
 from regionfeed.operators.regions import explode_regions, region_paths
 from regionfeed.operators.relational import broadcast_if_small, distinct_values, lookup_table
-from regionfeed.operators.timelines import pack_message, region_tree
-from regionfeed.schema import PAGE_SIZE, REGION_PAIR
-from regionfeed.scratch import materialize
-from regionfeed.sinks.snapshot_files import DATE, replace_date_folders
+from regionfeed.schema import MESSAGE_FIELDS, PAGE_SIZE, REGION_PAIR, Dialect
+from regionfeed.scratch import materialize, scratch_scope
+from regionfeed.sinks.stretches import DATE, lay_out, write_stretches
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
+_FEED_ORDER = ("feed_id", "page_no", "pos")
+_DOCUMENT = (DATE, "primary_region")
+
 
 def run_region_trees(
     pages: DataFrame,
     storage: Storage,
     dates: Sequence[str] | None = None,
     page_size: int = PAGE_SIZE,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
-    """Write one JSON document per date and province under ``data/<date>/``, a line each.
+    """Write ``data/<date>/file.json`` with one JSON document per province, a line each.
 
     Every feed's latest fetch counts as far as it could be read, and recipients are keyed by the
     path rule. Messages with equal times keep the feed's order. Pages that failed are listed in
-    the table ``failed_pages``. Returns the documents with ``n_deliveries`` and ``date_total``.
+    the table ``failed_pages``.
+
+    The files are written in stretches, however large a province's day is. The result is lazy:
+    it has each document in one row, with ``n_deliveries`` and ``date_total``.
     """
     pages = on_dates(pages, dates)
-    summaries = materialize(summarize_pages(decode_pages(pages, fields=()), page_size))
-    Table(storage.child("failed_pages")).replace(failed_pages(summaries))
-
-    used = lookup_table(latest_fetches(find_stops(summaries)))
-    deliveries = region_paths(explode_regions(materialize(unpack_pages(pages_read(pages, used)))))
-    tree = region_tree(_timelines_in_feed_order(deliveries), within=["start_date"])
-    documents = materialize(tree_to_json(tree).withColumnRenamed("n_messages", "n_deliveries"))
-    lines = documents.select(F.col("start_date").alias(DATE), "tree_json")
-    replace_date_folders(lines, storage, distinct_values(used, "start_date"), "text")
-
-    totals = documents.groupBy("start_date").agg(F.sum("n_deliveries").alias("date_total"))
-    return documents.join(broadcast_if_small(totals), "start_date").select(
-        "start_date", "primary_region", "tree_json", "n_deliveries", "date_total"
-    )
+    with scratch_scope(storage.spark):
+        summaries = materialize(summarize_pages(decode_pages(pages, fields=()), page_size))
+        Table(storage.child("failed_pages")).replace(failed_pages(summaries))
+
+        used = lookup_table(latest_fetches(find_stops(summaries)))
+        records = materialize(unpack_pages(pages_read(pages, used)))
+        pieces = explode_regions(records, separator=dialect.separator)
+        ranked = region_paths(pieces, dialect.all_label).select(
+            F.col("start_date").alias(DATE),
+            *REGION_PAIR,
+            time_rank("crt_dt", dialect.time_pattern).alias("rank"),
+            *_FEED_ORDER,
+            *MESSAGE_FIELDS,
+        )
+        marked, lists = lay_out(ranked, REGION_PAIR[:1], REGION_PAIR, ["rank", *_FEED_ORDER])
+        write_stretches(marked, _stretch_of_text(), storage, distinct_values(used, "start_date"))
+        stretches = Table(storage.child("stretches")).replace(
+            marked.select(*_DOCUMENT, ROW, _stretch_of_text().alias("text"))
+        )
+        sizes = lists.groupBy(*_DOCUMENT).agg(F.sum("n_rows").alias("n_deliveries"))
+        date_total = F.sum("n_deliveries").over(Window.partitionBy(DATE))
+        sizes = Table(storage.child("sizes")).replace(sizes.withColumn("date_total", date_total))
+    documents = _join_stretches(stretches).join(broadcast_if_small(sizes), list(_DOCUMENT))
+    return documents.withColumnRenamed(DATE, "start_date")
+
+
+def _stretch_of_text() -> Column:
+    """A delivery's share of ``{primary: {secondary: [messages]}}``."""
 
+    def key(region: str) -> Column:
+        listed = F.to_json(F.array(region))
+        return F.concat(F.substr(listed, F.lit(2), F.length(listed) - 2), F.lit(":"))
 
-def _timelines_in_feed_order(deliveries: DataFrame) -> DataFrame:
-    keys, order = ["start_date", *REGION_PAIR], ["rank", "feed_id", "page_no", "pos"]
-    ranked = pack_message(deliveries.withColumn("rank", time_rank("crt_dt")))
-    return collect_in_order(
-        ranked.select(*keys, *order, "message"), keys, order, "message", name="messages"
+    document_head = F.concat(F.lit("{"), key("primary_region"), F.lit("{"))
+    list_head = F.concat(
+        F.when(F.col("opens_line"), document_head).otherwise("],"), key("secondary_region"), F.lit("[")
     )
+    return F.concat(
+        F.when(F.col("opens_list"), list_head).otherwise(","),
+        encode_message(KEEP_NULLS),
+        F.when(F.col("closes_line"), "]}}").otherwise(""),
+    )
+
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    """Each document as ``tree_json``. Its slices are joined side by side, then put end to end."""
+
+    def joined(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+
+    parts = stretches.groupBy(*_DOCUMENT, slice_number().alias("slice")).agg(joined(ROW).alias("text"))
+    return parts.groupBy(*_DOCUMENT).agg(joined("slice").alias("tree_json"))

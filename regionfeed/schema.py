@@ -1,6 +1,7 @@
 """Column names, fixed vocabulary and table schemas. Schemas are never inferred."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
@@ -42,6 +43,18 @@ POLL_MINUTES = 10
 FEED_TIME_ZONE = "Asia/Seoul"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a feed writes recipient lists and creation times.
+
+    ``time_pattern`` is a Spark datetime pattern; by default, times are ``yyyy/M/d H:m:s``.
+    """
+
+    separator: str = ","
+    all_label: str = ALL_REGIONS
+    time_pattern: str | None = None
+
+
 def _struct(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -2,16 +2,23 @@
 
 import copy
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
-_COPY_BUFFER_BYTES = 1 << 20
+_PARALLEL_FILE_OPERATIONS = 16
 _HIDDEN = (".", "_")
 
 
+def in_parallel(action: Callable[[str], None], names: Iterable[str]) -> None:
+    """Do a file operation for each name, several at a time, as each mostly waits for the store."""
+    with ThreadPoolExecutor(_PARALLEL_FILE_OPERATIONS) as pool:
+        list(pool.map(action, names))
+
+
 class Storage:
     """A root folder together with the settings, such as credentials, that reach it.
 
@@ -29,7 +36,6 @@ class Storage:
         for key, value in self.options.items():
             self._conf.set(key, value)
         self._fs = self._path_class(self.root).getFileSystem(self._conf)
-        self._copy_bytes = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
         self._is_local = self._fs.getUri().getScheme() == "file"
         if self._is_local and self._fs.getChildFileSystems():
             # Skip the checksum side files, which could not be swapped with their file.
@@ -95,7 +101,7 @@ class Storage:
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")
 
     def put_file(self, source: str, target: str) -> None:
-        """Make a finished file the new content of ``target``, which is never seen half-written."""
+        """Rename a finished file onto ``target``: one step on HDFS and on a mount, not on S3."""
         origin, destination = self._locate(source), self._locate(target)
         self._fs.mkdirs(destination.getParent())
         if self._is_local or not self.exists(target):
@@ -107,14 +113,6 @@ class Storage:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(origin, destination, mode)
 
-    def stream_together(self, parts: Sequence[str], target: str, ending: str = "") -> None:
-        """Copy files, and then ``ending``, into a new one through this process."""
-        with closing(self._fs.create(self._locate(target), False)) as output:
-            for part in parts:
-                with closing(self._fs.open(self._locate(part))) as source:
-                    self._copy_bytes(source, output, _COPY_BUFFER_BYTES, False)
-            output.write(bytearray(ending.encode()))
-
     def can_relink(self) -> bool:
         return self._fs.hasPathCapability(self._locate(""), _CONCAT_CAPABILITY)
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from regionfeed.limits import HOT_GROUP_ROWS, SMALL_FILE_BYTES
+from regionfeed.limits import HOT_GROUP_ROWS
 from regionfeed.session import build_session
 from regionfeed.sinks.snapshot_store import SnapshotStore
 from regionfeed.storage import Storage
@@ -48,9 +48,8 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_groups_are_hot(spark):
-    """Send even tiny groups and files down the routes that are meant for huge ones."""
-    limits = {HOT_GROUP_ROWS: 2, SMALL_FILE_BYTES: 5000}
-    with settings(spark, {limit.setting: str(value) for limit, value in limits.items()}):
+    """Send even tiny groups down the route that is meant for huge ones."""
+    with settings(spark, {HOT_GROUP_ROWS.setting: "2"}):
         yield
 
 
