@@ -1,7 +1,7 @@
 """Group deliveries into per-region timelines, flat or nested.
 
 A nested list lives in one row, so it suits groups that a consumer can load at once, such as
-one region's day. :func:`number_timelines` and :func:`page_timelines` have no such limit.
+one region's day. The functions that number or page timelines have no such limit.
 """
 
 from collections.abc import Sequence
@@ -101,6 +101,22 @@ def page_timelines(
     return pages.agg(F.sort_array(F.collect_list(entry))["message"].alias("messages"))
 
 
+def page_trees(chunks: DataFrame, page_size: int, within: Sequence[str] = ()) -> DataFrame:
+    """:func:`region_tree` of stored lists, in pages of ``page_size`` messages for each province.
+
+    A page goes on where the one before ended: by district, then by time. Null elements are left
+    out, and so are districts without any message.
+    """
+    province = [*within, "primary_region"]
+    listed = chunks.select(*province, "secondary_region", F.explode("messages").alias("message"))
+    ranked = listed.where(F.col("message").isNotNull()).withColumn("rank", time_rank("message.crt_dt"))
+    numbered = in_group_order(ranked, province, ["secondary_region", "rank", "message"])
+    page_no = (F.floor((F.col("pos") - 1) / page_size) + 1).alias("page_no")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "message")))["message"]
+    lists = numbered.groupBy(*province, page_no, "secondary_region").agg(in_order.alias("messages"))
+    return region_tree(lists, within=[*within, "page_no"])
+
+
 def merge_chunks(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the lists that share ``keys`` into one in time order, without null elements."""
     listed = chunks.select(*keys, F.explode_outer("messages").alias("message"))

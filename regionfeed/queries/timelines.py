@@ -14,6 +14,7 @@ from regionfeed.operators.timelines import (
     number_timelines,
     order_regions,
     page_timelines,
+    page_trees,
     region_tree,
     sort_timeline,
 )
@@ -65,11 +66,11 @@ def collect_region_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.select(*keys, "region_no", "messages")
 
 
-def daily_region_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run date's snapshot would hold, as a nested table in the order of its lines."""
+def daily_region_timelines(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """What each run date's snapshot would hold, as nested pages in the order of its lines."""
     keys = ["start_date", *REGION_PAIR]
-    timelines = collect_by_region(deliveries(load_table(spark, data_dir, "alerts")), keys)
-    return sort_timeline(order_regions(timelines, keys), on_bad_time="last")
+    delivered = deliveries(load_table(spark, data_dir, "alerts").select("start_date", *ALERT_FIELDS))
+    return order_regions(page_timelines(delivered, page_size, keys), [*keys, "page_no"])
 
 
 def sort_stored_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,10 @@ def region_tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_tree(timelines, within=["start_date"])
 
 
-def region_tree_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lists as one JSON document per date and province, with region names as keys."""
-    return tree_to_json(region_tree_table(spark, data_dir))
+def region_tree_documents(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """The stored lists as JSON documents of bounded size per date and province, keyed by region."""
+    chunks = load_table(spark, data_dir, "timeline_chunks")
+    return tree_to_json(page_trees(chunks, page_size, within=["start_date"]))
 
 
 def delivery_total(spark: SparkSession, data_dir: str) -> DataFrame:

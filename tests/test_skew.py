@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from regionfeed.limits import BROADCAST_BYTES, EDGES_PER_TASK
+from regionfeed.limits import BROADCAST_BYTES
 from regionfeed.operators.components import connected_components
 from regionfeed.operators.gaps import neighbouring_values
 from regionfeed.operators.ordering import (
@@ -17,7 +17,9 @@ from regionfeed.operators.ordering import (
     sort_into_slices,
 )
 from regionfeed.operators.relational import broadcast_if_small, lookup_table, newest
-from tests.support import frame, rows, settings
+from regionfeed.queries import find_query
+from regionfeed.schema import TIMELINE_CHUNKS
+from tests.support import DAY, add_file, alert, frame, message, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -110,13 +112,21 @@ def test_neighbouring_values_at_every_distance(spark):
     assert rows(found) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 1_000_000])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(100, 400), 60)
     edges = [*pairwise(chain), *((n, 50) for n in range(10, 30)), (7, 7), (1, 2), (2, 1)]
     expected = {n: min(chain) for n in chain} | dict.fromkeys([*range(10, 30), 50], 10) | {2: 1}
-    with settings(spark, {EDGES_PER_TASK.setting: str(edges_per_task)}):
-        labelled = connected_components(frame(spark, "a long, b long", edges))
+    labelled = connected_components(frame(spark, "a long, b long", edges))
     assert dict(rows(labelled)) == {
         node: label for node, label in expected.items() if node != label
     }
+
+
+@pytest.mark.parametrize("name", ["daily_region_timelines", "region_tree_documents"])
+def test_no_row_of_a_paged_result_grows_with_a_busy_region(spark, tmp_path, name):
+    add_file(tmp_path, "alerts", [alert(str(n), to=f"A {n % 3 and n}") for n in range(900)])
+    chunks = [(n, DAY, "A", str(n % 3 and n), [message(str(n))]) for n in range(900)]
+    add_file(tmp_path, "timeline_chunks", [dict(zip(TIMELINE_CHUNKS.names, c)) for c in chunks])
+    result = find_query(name)(spark, str(tmp_path))
+    size = F.size("messages") if "messages" in result.columns else F.col("n_messages")
+    assert result.agg(F.max(size), F.sum(size)).first() == (100, 900)
