@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regionfeed.queries.workspace import catch_up_once, new_snapshot_store, new_storage
-from regionfeed.schema import ALERT, NOTIFICATIONS
+from regionfeed.schema import NOTIFICATIONS
 from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table, stream_table
 from regionfeed.streaming import boards, catalog, fetches, landing, snapshots
@@ -36,11 +36,11 @@ def stream_land_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the overlapping polls, once."""
     storage = new_storage(spark)
     drain(
-        *landing.land_new_alerts(
+        landing.land_new_alerts(
             stream_table(spark, data_dir, "api_pages"), storage, catch_up_once(spark)
         )
     )
-    return read_appended(storage, landing.ALERTS, ALERT)
+    return landing.read_alerts(storage)
 
 
 def stream_region_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,8 @@ def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the stream of writes is merged into it."""
-    table, seed = catalog.catalog_table(new_storage(spark)), load_table(
-        spark, data_dir, "link_catalog"
-    )
+    table = catalog.catalog_table(new_storage(spark))
+    seed = load_table(spark, data_dir, "link_catalog")
     drain(
         catalog.keep_catalog(
             stream_table(spark, data_dir, "link_updates"), table, catch_up_once(spark), seed

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regionfeed.limits import BATCH_BYTES
 from regionfeed.schema import TABLES
 
 
@@ -12,9 +13,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table as a stream that takes in files as they are added."""
+    """The table as a stream that takes in files as they are added.
+
+    A backlog is worked off in batches of bounded size, or of ``files_per_batch`` if given.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # As a glob, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -5,42 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from regionfeed.functions.text import digest
-from regionfeed.operators.pages import decode_pages, unpack_pages
-from regionfeed.schema import ALERT_FIELDS, API_PAGES
+from regionfeed.operators.pages import decode_pages
+from regionfeed.schema import ALERT, ALERT_FIELDS, API_PAGES, PAGE_KEY
 from regionfeed.storage import Storage
-from regionfeed.streaming.runtime import Schedule, append_to, first_seen
+from regionfeed.streaming.runtime import Schedule, append_to, read_appended
 
-ALERTS = "alerts"
-FAILED_PAGES = "failed_pages"
+LANDED = "landed"
+_FAILED_PAGE = StructType(list(API_PAGES.fields)).add("fault", "string")
 
 
-def land_records(
+def land_new_alerts(
     pages: DataFrame, storage: Storage, schedule: Schedule, per: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append each distinct record of the good pages once to ``alerts``.
+    """Append each distinct record of the good pages, and each failed page, once to ``landed``.
 
-    A revised record is a further row and a withdrawn one stays. ``per`` names page columns,
-    such as ``start_date``, that are stored too and tell records apart. The state holds one
-    digest per record.
+    Pages are parsed once, and both kinds of row are committed together, each in its own
+    partition. A revised record is a further row and a withdrawn one stays. ``per`` names page
+    columns, such as ``start_date``, that are stored too and tell records apart. The state holds
+    one digest per row.
     """
-    columns = [*per, *ALERT_FIELDS]
-    records = unpack_pages(pages, keep=per).select(*columns, digest(*columns).alias("digest"))
-    return append_to(first_seen(records, ["digest"]).drop("digest"), storage, schedule, ALERTS)
-
-
-def quarantine_failed_pages(
-    pages: DataFrame, storage: Storage, schedule: Schedule
-) -> StreamingQuery:
-    """Append each failed response, with its status, payload and ``fault``, to ``failed_pages``."""
-    failed = decode_pages(pages, fields=()).where(F.col("fault").isNotNull())
-    return append_to(failed.select(*API_PAGES.names, "fault"), storage, schedule, FAILED_PAGES)
-
-
-def land_new_alerts(pages: DataFrame, storage: Storage, schedule: Schedule) -> list[StreamingQuery]:
-    """Land the records of a stream of logged pages, and quarantine the pages that failed."""
-    return [
-        land_records(pages, storage, schedule),
-        quarantine_failed_pages(pages, storage, schedule),
-    ]
+    failed = F.col("fault").isNotNull()
+    rows = decode_pages(pages).select(
+        *per,
+        F.when(failed, F.struct(*_FAILED_PAGE.names)).alias("page"),
+        F.explode_outer(F.array_distinct("records")).alias("record"),
+    )
+    is_alert = F.col("record").isNotNull()
+    kept = rows.where(is_alert | F.col("page").isNotNull())
+    page_key = (F.col("page")[name].cast("string") for name in PAGE_KEY)
+    identity = F.when(is_alert, digest(*per, *(f"record.{name}" for name in ALERT_FIELDS)))
+    landed = kept.select(
+        *per,
+        "record",
+        "page",
+        F.when(is_alert, "alert").otherwise("failed_page").alias("kind"),
+        F.coalesce(identity, digest(*page_key)).alias("digest"),
+    )
+    new = landed.dropDuplicates(["digest"]).drop("digest")
+    return append_to(new, storage, schedule, LANDED, partition_by=["kind"])
+
+
+def read_alerts(storage: Storage, per: Sequence[str] = ()) -> DataFrame:
+    """The records that :func:`land_new_alerts` has landed, with the same ``per`` columns."""
+    schema = StructType([API_PAGES[name] for name in per]).add("record", ALERT)
+    return _read_kind(storage, "alert", schema).select(*per, "record.*")
+
+
+def read_failed_pages(storage: Storage) -> DataFrame:
+    """The quarantined responses, with their status, payload and ``fault``."""
+    return _read_kind(storage, "failed_page", StructType().add("page", _FAILED_PAGE)).select("page.*")
+
+
+def _read_kind(storage: Storage, kind: str, schema: StructType) -> DataFrame:
+    return read_appended(storage, LANDED, schema.add("kind", "string")).where(F.col("kind") == kind)

@@ -68,9 +68,17 @@ def upsert_into(
     return for_each_batch(stream, lambda batch: table.upsert(batch, keys), schedule, name)
 
 
-def append_to(stream: DataFrame, storage: Storage, schedule: Schedule, name: str) -> StreamingQuery:
+def append_to(
+    stream: DataFrame,
+    storage: Storage,
+    schedule: Schedule,
+    name: str,
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
     """Append every row exactly once to the Parquet folder ``name`` under ``storage``."""
     writer = stream.writeStream.format("parquet").options(**storage.options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return schedule.start(writer.option("path", storage.path(name)), stream.sparkSession, name)
 
 

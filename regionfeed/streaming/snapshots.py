@@ -12,8 +12,8 @@ from regionfeed.operators.regions import deliveries
 from regionfeed.operators.relational import distinct_values, newest
 from regionfeed.schema import ALERT_FIELDS, LANDING_ORDER
 from regionfeed.scratch import materialize
-from regionfeed.sinks.snapshot_files import DATE
 from regionfeed.sinks.snapshot_store import SnapshotStore, new_run_id
+from regionfeed.sinks.stretches import DATE
 from regionfeed.sinks.table import Table
 from regionfeed.streaming.runtime import Schedule, append_to, for_each_batch
 
@@ -30,21 +30,40 @@ def maintain_snapshots(
 ) -> list[StreamingQuery]:
     """File the newest version of each alert under its creation day, however late it lands.
 
-    The stream's state knows each alert's newest version and the days it has been on, so a batch
-    reads and republishes only the days that it changes, including one that a revision left.
-    Rows with an invalid time are appended to ``quarantine``.
+    The stream's state holds no text: only each alert's newest landing and the days it has been
+    on. A batch therefore reads and republishes only the days that it changes, including one that
+    a revision left. Rows with an invalid time are appended to ``quarantine``.
     """
-    dated = landed.withColumn(DATE, date_key(parse_time("crt_dt")))
+    dated = landed.withColumn(DATE, date_key(parse_time("crt_dt", store.dialect.time_pattern)))
     versions = dated.select(alert_identity().alias("identity"), DATE, *LANDING_ORDER, *ALERT_FIELDS)
-    days = F.collect_set(DATE).alias("days")
-    changes = newest(versions, ["identity"], LANDING_ORDER, also=[days])
+    # The rows themselves travel beside what the state says of them, and meet it in the batch.
+    both = versions.unionByName(track_alerts(versions), allowMissingColumns=True)
     undated = dated.where(F.col(DATE).isNull()).drop(DATE)
+
+    def apply(batch: DataFrame) -> None:
+        _apply_changes(materialize(_newest_versions(batch)), store)
+
     return [
-        for_each_batch(changes, lambda batch: _apply_changes(batch, store), schedule, "snapshots"),
+        for_each_batch(both, apply, schedule, "snapshots"),
         append_to(undated, store.storage, schedule, QUARANTINE),
     ]
 
 
+def track_alerts(versions: DataFrame) -> DataFrame:
+    """All that the stream remembers: per alert, its ``newest`` landing and its ``days``."""
+    return versions.groupBy("identity").agg(
+        F.max(F.struct(*LANDING_ORDER)).alias("newest"), F.collect_set(DATE).alias("days")
+    )
+
+
+def _newest_versions(batch: DataFrame) -> DataFrame:
+    """The batch's rows that are the newest of their alert so far, with the alert's ``days``."""
+    is_state = F.col("newest").isNotNull()
+    rows = newest(batch.where(~is_state).drop("newest", "days"), ["identity"], LANDING_ORDER)
+    joined = rows.join(batch.where(is_state).select("identity", "newest", "days"), "identity")
+    return joined.where(F.struct(*LANDING_ORDER) == F.col("newest")).drop("newest")
+
+
 def _apply_changes(changes: DataFrame, store: SnapshotStore) -> None:
     """The alert table is written last, so a batch that is replayed finds the same differences."""
     table = alert_table(store)
@@ -60,5 +79,5 @@ def _apply_changes(changes: DataFrame, store: SnapshotStore) -> None:
         return
     kept = stored.join(changes, "identity", "anti")
     alerts = materialize(on_dates(kept.unionByName(current), dates, DATE))
-    store.publish(deliveries(alerts), dates, new_run_id())
+    store.publish(deliveries(alerts, store.dialect), dates, new_run_id())
     table.replace_partitions(alerts, dates)

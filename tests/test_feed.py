@@ -10,13 +10,12 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from regionfeed.operators.pages import FailedFetchError, unpack_pages
-from regionfeed.schema import ALERT
 from regionfeed.sources.feed import read_listings, scan_listings, scan_paged_api
 from regionfeed.sources.feed_client import FeedClient
 from regionfeed.sources.polling import Poller, ScriptedClock, WallClock, poll_paged_api
 from regionfeed.streaming.fetches import refresh_snapshots
-from regionfeed.streaming.landing import ALERTS, land_records
-from regionfeed.streaming.runtime import Schedule, drain, read_appended
+from regionfeed.streaming.landing import land_new_alerts, read_alerts
+from regionfeed.streaming.runtime import Schedule, drain
 from tests.fakes import SERVICE_KEY, URL, FakeFeed, FileClock
 from tests.support import DAY, NOON, alert, column, envelope, frame, published, rows
 
@@ -181,7 +180,7 @@ def test_polling_moves_on_at_midnight_and_never_makes_up_for_downtime(spark, sto
     )
 
     def start():
-        return land_records(
+        return land_new_alerts(
             poll_paged_api(spark, URL, feed.client(), clock=clock), storage, schedule
         )
 
@@ -194,7 +193,7 @@ def test_polling_moves_on_at_midnight_and_never_makes_up_for_downtime(spark, sto
     restarted = start()
     drain(restarted)
 
-    assert column(read_appended(storage, ALERTS, ALERT), "sn") == [
+    assert column(read_alerts(storage), "sn") == [
         *(a["sn"] for a in early),
         "evening",
         "next-day",

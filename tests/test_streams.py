@@ -6,8 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from regionfeed.limits import BATCH_BYTES
 from regionfeed.queries.definitions import sql_definitions
-from regionfeed.schema import ALERT, LANDED_ALERTS, NOTIFICATIONS, TABLES
+from regionfeed.schema import LANDED_ALERTS, NOTIFICATIONS
 from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table, stream_table
 from regionfeed.streaming import boards, catalog, fetches, landing, snapshots
@@ -22,6 +23,7 @@ from tests.support import (
     page,
     published,
     rows,
+    settings,
     snapshot_file,
 )
 
@@ -55,9 +57,8 @@ class Inbox:
 @pytest.fixture
 def cases(spark, odd_dir, storage, store):
     """Per query: its input table, how to start the stream, and how to read its result."""
-    districts, seed = load_table(spark, odd_dir, "districts"), load_table(
-        spark, odd_dir, "link_catalog"
-    )
+    districts = load_table(spark, odd_dir, "districts")
+    seed = load_table(spark, odd_dir, "link_catalog")
     board, counts, links = (
         Table(storage),
         boards.window_count_table(storage),
@@ -77,7 +78,7 @@ def cases(spark, odd_dir, storage, store):
         "stream_land_new_alerts": (
             "api_pages",
             lambda stream, schedule: landing.land_new_alerts(stream, storage, schedule),
-            lambda: read_appended(storage, landing.ALERTS, ALERT),
+            lambda: landing.read_alerts(storage),
         ),
         "stream_region_window_counts": (
             "alerts",
@@ -170,5 +171,32 @@ def test_failed_pages_are_quarantined_with_status_and_payload(spark, storage, tm
     Inbox(spark, tmp_path, "api_pages").run(
         lambda stream, schedule: landing.land_new_alerts(stream, storage, schedule), pages
     )
-    failed = read_appended(storage, landing.FAILED_PAGES, TABLES["api_pages"])
+    failed = landing.read_failed_pages(storage)
     assert rows(failed, "status", "payload") == [(200, "<html>"), (503, "busy")]
+
+
+def test_the_state_of_the_snapshot_stream_holds_no_text(spark, store, tmp_path):
+    Inbox(spark, tmp_path, "alerts").run(
+        lambda stream, schedule: snapshots.maintain_snapshots(stream, store, schedule),
+        [alert("1", msg_cn="a text of its own")],
+    )
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "snapshots"))
+        assert state.schema["key"].dataType.names == ["identity"]
+        assert [field.dataType.simpleString() for field in state.schema["value"].dataType] == [
+            "struct<landed_at:timestamp_ntz,record_id:bigint>",
+            "binary",
+        ]
+        assert "of its own" not in repr(state.collect())
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, storage, tmp_path):
+    for number in range(3):
+        add_file(tmp_path, "api_pages", [page(envelope([alert(str(number))]), number)])
+    with settings(spark, {BATCH_BYTES.setting: "1"}):
+        pages = stream_table(spark, str(tmp_path), "api_pages")
+    query = landing.land_new_alerts(pages, storage, Schedule(str(tmp_path / "checkpoint"), None))
+    drain(query)
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert rows(landing.read_alerts(storage), "sn") == [("0",), ("1",), ("2",)]
