@@ -17,7 +17,7 @@ from regionfeed.operators.coverage import covered_districts, once_per_area, once
 from regionfeed.operators.gaps import neighbouring_values
 from regionfeed.operators.relational import broadcast_if_small
 from regionfeed.schema import RECIPIENTS
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 
 
 def daily_inbox(landed: DataFrame, districts: DataFrame) -> DataFrame:
@@ -78,6 +78,7 @@ def population_reach(landed: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
+@in_scratch_scope
 def quiet_spells(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """For every district, when it was last addressed by name, and its longest silence."""
     named = once_per_district(current_alerts(landed, RECIPIENTS), districts)
@@ -107,6 +108,7 @@ def quiet_spells(landed: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
+@in_scratch_scope
 def co_alerted(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """For two districts, how many alerts name both, how many name each, and the overlap.
 
@@ -133,6 +135,7 @@ def co_alerted(landed: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
+@in_scratch_scope
 def co_alert_zones(
     landed: DataFrame, districts: DataFrame, min_overlap: Fraction = Fraction(1, 10)
 ) -> DataFrame:
@@ -142,7 +145,7 @@ def co_alert_zones(
     """
     is_link = F.col("n_both") * min_overlap.denominator >= _n_either() * min_overlap.numerator
     links = co_alerted(landed, districts).where(is_link).select("district_a", "district_b")
-    components = materialize(connected_components(links).toDF("district_id", "zone_id"))
+    components = connected_components(links).toDF("district_id", "zone_id")
     zones = districts.join(components, "district_id", "left").select(
         "district_id", F.coalesce("zone_id", "district_id").alias("zone_id")
     )

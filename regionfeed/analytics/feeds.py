@@ -33,14 +33,16 @@ from regionfeed.schema import (
     PAGE_SIZE,
     POLL_MINUTES,
 )
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 
 
+@in_scratch_scope
 def judge_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per fetch: where and why it stopped, how many records it gave, and whether it is complete."""
     return fetch_outcomes(materialize(summarize_pages(decode_pages(pages, fields=()), page_size)))
 
 
+@in_scratch_scope
 def audit_fetch_counts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Check each complete fetch for records lost or doubled as the feed moved between pages."""
     serial_numbers = F.array_compact(F.col("records.sn"))
@@ -113,6 +115,7 @@ def missed_polls(pages: DataFrame, interval_minutes: int = POLL_MINUTES) -> Data
     )
 
 
+@in_scratch_scope
 def changes_between_polls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The messages that each complete poll added, revised or withdrew since the one before it.
 

@@ -15,7 +15,7 @@ from regionfeed.operators.alerts import distinct_records
 from regionfeed.operators.regions import deliveries
 from regionfeed.operators.relational import broadcast_if_small
 from regionfeed.schema import ALL_REGIONS, RECIPIENTS, REGION_PAIR
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 
 
 def rule_disagreements(landed: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def rule_disagreements(landed: DataFrame) -> DataFrame:
     )
 
 
+@in_scratch_scope
 def repair_unknown_regions(
     landed: DataFrame, districts: DataFrame, max_distance: int = 2
 ) -> DataFrame:

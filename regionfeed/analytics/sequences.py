@@ -15,7 +15,7 @@ from regionfeed.operators.ordering import in_group_order
 from regionfeed.operators.regions import once_per_address
 from regionfeed.operators.relational import lookup_table
 from regionfeed.schema import RECIPIENTS
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 
 _SERIES = ["address", "dst_se_nm"]
 # A cell is one period of one series. All alerts in it are close enough in time to be linked.
@@ -58,6 +58,7 @@ def find_episodes(landed: DataFrame, pause_seconds: int = HOUR) -> DataFrame:
     )
 
 
+@in_scratch_scope
 def find_escalations(landed: DataFrame, within_seconds: int = 6 * HOUR) -> DataFrame:
     """The alerts whose level is above that of the region's previous alert of the same category."""
     ranked = landed.withColumn("level", level_rank())
@@ -76,6 +77,7 @@ def find_escalations(landed: DataFrame, within_seconds: int = 6 * HOUR) -> DataF
     )
 
 
+@in_scratch_scope
 def find_repeat_sends(landed: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     """The alerts that repeat, under a new serial number, a text that the region just received.
 
@@ -95,6 +97,7 @@ def find_repeat_sends(landed: DataFrame, within_seconds: int = HOUR) -> DataFram
     )
 
 
+@in_scratch_scope
 def category_follow_ups(landed: DataFrame, within_seconds: int = 6 * HOUR) -> DataFrame:
     """For two categories, the share of the first one's deliveries that the second follows in time.
 
@@ -134,6 +137,7 @@ def category_follow_ups(landed: DataFrame, within_seconds: int = 6 * HOUR) -> Da
     )
 
 
+@in_scratch_scope
 def find_incidents(landed: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     """Group alerts into incidents: chains of alerts of one category, close in place and time.
 
@@ -187,7 +191,7 @@ def _label_incidents(ties: DataFrame, within_seconds: int) -> DataFrame:
 
     is_anchor = F.col("anchor") == F.col("address")
     edges = ties.where(~is_anchor).join(episodes, _CELL).join(anchor_episodes, _ANCHOR_CELL)
-    components = connected_components(edges.select("node", "episode"))
+    components = connected_components(materialize(edges.select("node", "episode").distinct()))
     return materialize(
         ties.where(is_anchor)
         .join(anchor_episodes, _ANCHOR_CELL)

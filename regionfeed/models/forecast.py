@@ -9,7 +9,7 @@ from regionfeed.functions.times import day_of
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.regions import once_per_primary
 from regionfeed.schema import RECIPIENTS
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
@@ -19,6 +19,7 @@ _HISTORY_DAYS = 56
 _PRIOR_ALERTS = 10
 
 
+@in_scratch_scope
 def forecast_volumes(
     landed: DataFrame, districts: DataFrame, first_day: date, storage: Storage, n_days: int = 14
 ) -> DataFrame:

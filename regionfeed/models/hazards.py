@@ -1,63 +1,84 @@
 """Group districts with a similar mix of disaster categories."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionfeed.models.kmeans import best_kmeans
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.coverage import once_per_district
-from regionfeed.operators.relational import distinct_values
 from regionfeed.schema import RECIPIENTS
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
 
+@in_scratch_scope
 def cluster_districts(
-    landed: DataFrame, districts: DataFrame, storage: Storage, n_clusters: int = 5, starts: int = 6
+    landed: DataFrame,
+    districts: DataFrame,
+    storage: Storage,
+    n_clusters: int = 5,
+    starts: int = 6,
+    max_categories: int = 200,
 ) -> DataFrame:
     """Cluster the districts that have alerts by each category's share of them.
 
     A cluster is named after its smallest ``district_id``, and ``distance`` is how far a district's
     shares lie from the cluster's mean. The means are written to the table ``cluster_profiles``.
+
+    Categories are free text, so k-means sees the ``max_categories`` most frequent ones on their
+    own and the rest as one. Means and distances are always over all of them.
     """
-    profiles = materialize(_profiles(landed, districts))
+    shares = materialize(_shares(landed, districts))
+    profiles = materialize(_profiles(shares, max_categories))
     assigned = profiles.withColumn("cluster", F.lit(0))
     if not profiles.isEmpty():
-        points = profiles.withColumn("features", array_to_vector("profile.share"))
+        points = profiles.withColumn("features", array_to_vector("profile"))
         assigned = best_kmeans(points, n_clusters, starts, maxIter=200, tol=1e-9).transform(points)
 
-    shares = materialize(assigned.select("district_id", "n_alerts", "cluster", F.inline("profile")))
-    means = shares.groupBy("cluster", "dst_se_nm").agg(
-        F.min("district_id").alias("cluster_id"), F.avg("share").alias("mean_share")
+    cluster = Window.partitionBy("cluster")
+    members = materialize(
+        assigned.select(
+            "district_id",
+            "n_alerts",
+            F.min("district_id").over(cluster).alias("cluster_id"),
+            F.count("*").over(cluster).alias("n_members"),
+        )
+    )
+    by_category = shares.join(members.drop("n_alerts"), "district_id").groupBy("cluster_id", "dst_se_nm")
+    means = Table(storage.child("cluster_profiles")).replace(
+        by_category.agg(F.sum(F.col("share") / F.col("n_members")).alias("mean_share"))
     )
-    Table(storage.child("cluster_profiles")).replace(
-        means.select("cluster_id", "dst_se_nm", "mean_share")
+    compared = members.join(means, "cluster_id").join(
+        shares.drop("n_alerts"), ["district_id", "dst_se_nm"], "left"
     )
-    return (
-        shares.join(means, ["cluster", "dst_se_nm"])
-        .groupBy("district_id", "n_alerts", "cluster_id")
-        .agg(F.sqrt(F.sum(F.pow(F.col("share") - F.col("mean_share"), 2))).alias("distance"))
+    difference = F.coalesce("share", F.lit(0.0)) - F.col("mean_share")
+    return compared.groupBy("district_id", "n_alerts", "cluster_id").agg(
+        F.sqrt(F.sum(difference * difference)).alias("distance")
     )
 
 
-def _profiles(landed: DataFrame, districts: DataFrame) -> DataFrame:
-    """Per district, ``n_alerts`` and a ``profile`` that lists the same categories for all."""
+def _shares(landed: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per district and category that it has: the district's ``n_alerts``, and the ``share``."""
     alerts = current_alerts(landed, RECIPIENTS, "dst_se_nm").where(F.col("dst_se_nm").isNotNull())
     counts = once_per_district(alerts, districts).groupBy("district_id", "dst_se_nm").count()
-    mixes = materialize(
-        counts.groupBy("district_id").agg(
-            F.sum("count").alias("n_alerts"),
-            F.map_from_entries(F.collect_list(F.struct("dst_se_nm", "count"))).alias("mix"),
-        )
+    n_alerts = F.sum("count").over(Window.partitionBy("district_id"))
+    return counts.select(
+        "district_id", "dst_se_nm", n_alerts.alias("n_alerts"), (F.col("count") / n_alerts).alias("share")
     )
 
-    def share_of(category: Column) -> Column:
-        share = F.coalesce(F.try_element_at("mix", category), F.lit(0)) / F.col("n_alerts")
-        return F.struct(category.alias("dst_se_nm"), share.alias("share"))
 
-    categories = F.lit(distinct_values(mixes, F.explode(F.map_keys("mix")))).cast("array<string>")
-    profile = F.transform(categories, share_of).alias("profile")
+def _profiles(shares: DataFrame, max_categories: int) -> DataFrame:
+    """Per district, a ``profile`` with the shares of the same categories for all."""
+    weights = shares.groupBy("dst_se_nm").agg(F.sum("share").alias("weight"))
+    frequent = weights.orderBy(F.desc("weight"), "dst_se_nm").limit(max_categories).collect()
+    categories = sorted(row.dst_se_nm for row in frequent)
+    place = F.array_position(F.lit(categories).cast("array<string>"), F.col("dst_se_nm"))
+    # Place 0 pools the categories that are not listed.
+    profile = F.array(
+        *(F.sum(F.when(place == n, F.col("share")).otherwise(0.0)) for n in range(len(categories) + 1))
+    )
+    profiles = shares.groupBy("district_id", "n_alerts").agg(profile.alias("profile"))
     # A fixed order makes the seeded starts, and so the clusters, repeatable.
-    return mixes.select("district_id", "n_alerts", profile).orderBy("district_id")
+    return profiles.orderBy("district_id")

@@ -18,7 +18,7 @@ from regionfeed.functions.messages import is_urgent, level_rank
 from regionfeed.functions.text import nfc, words
 from regionfeed.functions.times import midnight_of
 from regionfeed.operators.alerts import current_alerts
-from regionfeed.scratch import materialize
+from regionfeed.scratch import in_scratch_scope, materialize
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
@@ -98,6 +98,7 @@ def score_urgency(classifier: WordClassifier | None, rows: DataFrame) -> DataFra
     )
 
 
+@in_scratch_scope
 def classify_categories(landed: DataFrame, cutoff_date: str, storage: Storage) -> DataFrame:
     """Train on labelled alerts created before ``cutoff_date``, and classify all others.
 
@@ -115,6 +116,7 @@ def classify_categories(landed: DataFrame, cutoff_date: str, storage: Storage) -
     return result
 
 
+@in_scratch_scope
 def rank_by_urgency(landed: DataFrame, cutoff_date: str, storage: Storage) -> DataFrame:
     """Train on alerts with a known level created before ``cutoff_date``, and score all others.
 

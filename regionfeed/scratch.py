@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _scope_folder.reset(token)
 
 
+def in_scratch_scope(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a DataFrame in a scope, so that only its result stays behind."""
+
+    @wraps(function)
+    def scoped(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(function(rows, *args, **kwargs))
+
+    return scoped
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back, in ``spark`` if given.
 

@@ -30,7 +30,7 @@ from regionfeed.queries.definitions import with_views
 from regionfeed.schema import DISTRICTS
 from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table
-from tests.support import alert, frame, landed, rows, run_sql
+from tests.support import alert, frame, freeze, landed, rows, run_sql
 
 CUTOFF = "20251001"
 FIRST_FORECAST_DAY = date(2025, 10, 18)
@@ -290,3 +290,22 @@ def test_topics_follow_the_subject_and_not_the_sender_or_the_advice(spark):
     assert len(found) == len({topic for _, topic, _ in found}) == 3
     assert all(terms[0] in subjects[int(subject)].lower() for subject, _, terms in found)
     assert rows(discover_topics(landed(spark, alert("rain")))) == []
+
+
+def test_a_subject_in_one_percent_of_the_alerts_is_found(spark, sample_dir):
+    # These alert texts are made up for the test.
+    others = load_table(spark, sample_dir, "alerts").where(F.col("dst_se_nm") == "기타")
+    planted = [
+        alert(f"planted-{n}", msg_cn="Escaped emu roaming near the lake", dst_se_nm="기타")
+        for n in range(others.select("sn").distinct().count() // 100 + 1)
+    ]
+    topics = discover_topics(others.unionByName(landed(spark, *planted)))
+    (topic,) = {row[1:] for row in rows(topics.where(F.col("sn").startswith("planted")))}
+    assert set(topic[1]) == {"escaped", "emu", "roaming", "near", "the", "lake"}
+
+
+def test_pooling_rare_categories_leaves_distances_exact(spark, storage):
+    districts = frame(spark, DISTRICTS, [(1, "A", "B", 1), (2, "A", "C", 1)])
+    alerts = [alert("1", dst_se_nm="x"), alert("2", to="A C", dst_se_nm="y")]
+    clustered = cluster_districts(landed(spark, *alerts), districts, storage, max_categories=0)
+    assert rows(clustered, "cluster_id", "distance") == [(1, freeze(0.5**0.5))] * 2

@@ -14,6 +14,8 @@ from regionfeed.plans.archive import (
     compact_by_month,
     look_up_regions,
     read_archive,
+    reconcile_catalog,
+    restore_alerts,
 )
 from regionfeed.plans.backfill import run_backfill
 from regionfeed.plans.daily import run_daily, run_guarded_daily
@@ -25,7 +27,16 @@ from regionfeed.plans.ingest import (
 )
 from regionfeed.plans.live import run_live
 from regionfeed.plans.tree import run_region_trees
-from regionfeed.schema import ALERT_FIELDS, FEED_LINKS, LINKS, SNAPSHOT_LINES, TIMELINE_CHUNKS
+from regionfeed.queries import find_query
+from regionfeed.schema import (
+    ALERT_FIELDS,
+    FEED_LINKS,
+    LINKS,
+    SNAPSHOT_LINES,
+    TIMELINE_CHUNKS,
+    Dialect,
+)
+from regionfeed.scratch import checkpoint_root
 from regionfeed.sinks.key_value import FolderWriter, read_folder_items
 from regionfeed.sinks.snapshot_store import SnapshotStore
 from regionfeed.sinks.table import Table
@@ -138,7 +149,7 @@ def test_trees_are_written_by_date_and_keep_the_feeds_order(spark, storage):
         page("", page_no=2),
     )
     assert rows(run_region_trees(pages, storage), "n_deliveries", "date_total") == [(3, 3)]
-    (written,) = Path(storage.path(f"data/{DAY}")).glob("part-*")
+    (written,) = Path(storage.path(f"data/{DAY}")).iterdir()
     tree = json.loads(written.read_text())
     assert {district: [m["SN"] for m in ms] for district, ms in tree["A"].items()} == {
         "A": ["1"],
@@ -282,3 +293,69 @@ def test_entries_that_lead_nowhere_are_reported(spark, storage):
         (1, "no_file"),
         (2, "null_link"),
     ]
+
+
+def test_jobs_run_in_another_dialect(spark, storage, tmp_path):
+    dialect = Dialect(separator=";", all_label="ALL", time_pattern="dd.MM.yyyy HH:mm")
+    alerts = [alert("1", "02.08.2025 10:00", "A;X Y,Z"), alert("2", "01.09.2025 09:00", "A ALL")]
+    pages = logged(spark, page(envelope([*alerts[::-1], alert("3", to=None)])))
+    for number, job in enumerate((run_daily, run_guarded_daily)):
+        store = SnapshotStore(spark, str(tmp_path / str(number)), BASE_URL, dialect=dialect)
+        job(pages, store)
+        assert published(store) == [("A", "ALL", ["1", "2"]), ("X", "Y,Z", ["1"])]
+    trees = rows(run_region_trees(pages, storage, dialect=dialect), "tree_json")
+    assert [[*json.loads(tree).values()][0].keys() for (tree,) in trees] == [{"A", "ALL"}, {"Y,Z"}]
+
+
+def test_a_tree_file_holds_exactly_the_documents(spark, storage):
+    alerts = [alert(str(n), at(n % 7), f'A {n % 3 and n},"{n % 2}') for n in range(30)]
+    documents = rows(run_region_trees(logged(spark, page(envelope(alerts))), storage), "tree_json")
+    written = Path(storage.path(f"data/{DAY}/file.json")).read_text()
+    assert written == "".join(f"{text}\n" for text in sorted((d for (d,) in documents), key=json_key))
+
+
+def json_key(document: str) -> str:
+    return next(iter(json.loads(document)))
+
+
+def test_restoring_twice_gives_the_same_table_by_date(spark, storage):
+    lines = archive(spark, (DAY, 1, "1"), (NEXT_DAY, 2, "2"), (NEXT_DAY, 2, None))
+    first = rows(restore_alerts(lines, storage))
+    assert rows(restore_alerts(lines, storage)) == first
+    by_date = Table(storage.child("alerts"), partition_by="start_date")
+    assert rows(by_date.read([NEXT_DAY]), "sn") == [("2",)]
+    assert rows(table(storage, "quarantine"), "run_id", "line_no") == [(2, 3)]
+
+
+def test_reconciling_again_changes_nothing(spark, storage):
+    lines = archive(spark, (DAY, 1, "1"), (NEXT_DAY, 2, "2"))
+    stored = frame(spark, FEED_LINKS, [(1, "20250801", "old", NOON, 7)])
+    later = NOON + timedelta(days=1)
+    reconcile_catalog(stored, lines, storage, BASE_URL, now=later)
+    repaired = table(storage, "catalog")
+    assert rows(repaired, "snapshot_date", "updated_at") == [("20250801", NOON), (DAY, later)]
+    assert rows(table(storage, "damaged_files"), "run_id", "n_missing") == [(2, 1)]
+
+    actions = reconcile_catalog(repaired, lines, storage, BASE_URL)
+    assert rows(actions, "action") == [("damaged",), ("kept",), ("no_file",)]
+    assert rows(table(storage, "catalog")) == rows(repaired)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "region_tree_job",
+        "load_record_lines",
+        "read_snapshot_archive",
+        "incident_clusters",
+        "repeat_sends",
+        "archive_restore_job",
+    ],
+)
+def test_jobs_leave_no_scratch_tables(spark, odd_dir, name):
+    def scratch_tables() -> set[Path]:
+        return set(Path(checkpoint_root(spark)).glob("**/table-*"))
+
+    before = scratch_tables()
+    assert find_query(name)(spark, odd_dir).count() > 0
+    assert scratch_tables() == before
