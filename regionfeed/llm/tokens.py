@@ -9,20 +9,20 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Sequence
 from importlib.metadata import version
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from regionfeed.llm.texts import WHITE_SPACE, byte_flags, pack, unpack
+from regionfeed.llm.texts import WHITE_SPACE, byte_flags, offsets_of, pack, unpack
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 48
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 48, 256
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # UTF-8 lead bytes of two-byte and three-byte characters none of which is white space.
 _SOLID_PAIR_LEADS = bytes(range(0xC3, 0xE0))
@@ -83,63 +83,90 @@ class JsonEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(content)
-        self._by_word = _keeps_words_apart(settings)
+        self._token_bytes = _token_bytes(settings) if _keeps_words_apart(settings) else None
         in_added_tokens = "".join(token["content"] for token in settings["added_tokens"])
         self._punctuation = "".join(set(string.punctuation) - set(in_added_tokens)).encode()
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array(self._ask(texts.to_pylist()), pa.large_binary())
+        if self._token_bytes is None:
+            return pa.array(self._ask(texts), pa.large_binary())
         data, offsets = unpack(texts)
-        cuts = self._word_cuts(data, offsets)
+        is_cut = self._word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, id_offsets = unpack(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, id_offsets = unpack(self._look_up(words.dictionary).take(words.indices))
         return pack(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
-    def _word_cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
-        """Before white space that ends a word, and before punctuation that follows a letter."""
+    def _word_ends(self, data: bytes) -> np.ndarray:
+        """Where a cut is safe: at white space after a word, and at punctuation after a letter."""
         ends_solid = byte_flags(data, bytes(range(0x21, 0x7F))).copy()
         ends_solid[1:] |= byte_flags(data, _SOLID_PAIR_LEADS)[:-1]
         ends_solid[2:] |= byte_flags(data, _SOLID_TRIPLE_LEADS)[:-2]
         is_letter = byte_flags(data, string.ascii_letters.encode())
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = ends_solid[:-1] & byte_flags(data, WHITE_SPACE)[1:]
-        cut[1:-1] |= is_letter[:-1] & byte_flags(data, self._punctuation)[1:]
-        cut[offsets] = True
-        return np.flatnonzero(cut)
-
-    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._ask([words[index].decode() for index in missing])):
-            found[index] = ids
-            # Frequent words turn up early, so a full memory is simply left as it is.
-            if len(self._known) < REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                self._known[words[index]] = ids
-        return found
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
+        is_end = np.zeros(len(data) + 1, bool)
+        is_end[1:-1] = ends_solid[:-1] & byte_flags(data, WHITE_SPACE)[1:]
+        is_end[1:-1] |= is_letter[:-1] & byte_flags(data, self._punctuation)[1:]
+        return is_end
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        spelt = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, spelt)), pa.large_binary())
+        is_new = found.is_null()
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        # Frequent words turn up early, so a full memory is simply left as it is.
+        if len(self._known) < REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new_words), _REMEMBERED_WORD_BYTES)
+            kept = (a.filter(is_short).to_numpy(zero_copy_only=False) for a in (new_words, new_ids))
+            self._known.update(zip(*kept))
+        return pc.replace_with_mask(found, is_new, new_ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ask for many words in one text, which halves the cost, and part the ids by their bytes."""
+        data, offsets = unpack(words)
+        begins_text = ~self._word_ends(data)[offsets]
+        begins_text[::_WORDS_PER_TEXT] = True
+        ids = b"".join(self._ask(pack(data, offsets[begins_text]).cast(pa.large_string())))
+        token_offsets = offsets_of(self._token_bytes[np.frombuffer(ids, np.uint32)])
+        return pack(ids, np.searchsorted(token_offsets, offsets) * ID_BYTES)
+
+    def _ask(self, texts: pa.Array) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
             for start in range(0, len(texts), _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
+                texts[start : start + _TEXTS_PER_CALL].to_pylist(), add_special_tokens=False
             )
         ]
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    splitter = settings.get("pre_tokenizer") or {}
+    """Whether this is a byte-level BPE whose tokens spell a text exactly, a word at a time."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not settings["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+        and all(
+            token["content"].split() == [token["content"]]
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in settings["added_tokens"]
         )
     )
+
+
+def _token_bytes(settings: dict) -> np.ndarray:
+    """For each id, the bytes of text that it stands for. The vocabulary has a symbol per byte."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    table = np.zeros(max(sizes) + 1, np.int64)
+    table[list(sizes)] = list(sizes.values())
+    return table
