@@ -13,31 +13,32 @@ No step emits the pairs of a group, and no candidate is dropped for the size of
 """
 
 import math
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionfeed.llm.texts import (
     Words,
     mix,
     offsets_of,
-    pack,
     per_text,
     run_hashes,
+    slices,
     text_or_empty,
-    unpack,
     with_fields,
 )
 from regionfeed.operators.components import connected_components
 from regionfeed.scratch import materialize, materialize_and_count, scratch_scope
 
-# A document weighs at least this many shingles in a block, which bounds the block's rows too.
-_LEAST_WEIGHT = 2048
+# A document weighs at least this many bytes in a block, which bounds the block's rows too.
+_LEAST_WEIGHT = 4096
 _SHINGLES_PER_STEP = 1024
 _SKETCH_FIELDS = "n_shingles long, digest binary, signature array<long>"
 
@@ -47,7 +48,7 @@ class MinHash:
     """What counts as a near duplicate, and how it is looked for.
 
     A pair at exactly ``min_percent`` similarity is missed with a chance of at most ``miss_rate``,
-    and more similar ones far more rarely. ``block_shingles`` bounds a task's memory and never
+    and more similar ones far more rarely. ``block_bytes`` bounds a task's memory and never
     changes a result.
     """
 
@@ -55,7 +56,7 @@ class MinHash:
     min_percent: int = 75
     coordinates: int = 64
     miss_rate: float = 1e-5
-    block_shingles: int = 1 << 20
+    block_bytes: int = 1 << 20
 
     @property
     def min_collisions(self) -> int:
@@ -83,17 +84,15 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
-        sketches = materialize(_sketch(texts, settings, _SKETCH_FIELDS))
+        sketch = per_text(partial(_sketch_texts, settings), _SKETCH_FIELDS, F.col("text"))
+        weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
+        sketches = materialize(with_fields(texts.withColumn("weight", weight), sketch).drop("text"))
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        distinct_sets = materialize(
-            sketches.where(takes_part)
-            .groupBy("digest", "n_shingles")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-        )
+        first = F.min(F.struct("doc_id", "weight", "signature")).alias("first")
+        by_set = sketches.where(takes_part).groupBy("digest").agg(first)
+        distinct_sets = materialize(by_set.select("digest", "first.*"))
         components = _components(distinct_sets, texts, settings)
-        classes = materialize(
-            _with_labels(distinct_sets, components).select("digest", "label")
-        )
+        classes = _with_labels(distinct_sets, components).select("digest", "label")
         component = F.when(takes_part, F.col("label")).otherwise(F.col("doc_id"))
         return keep(
             sketches.join(classes, "digest", "left").select(
@@ -108,54 +107,65 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that :func:`group_near_duplicates` keeps, a repeated row once."""
     dropped = group_near_duplicates(docs, settings).where(~F.col("kept")).select("doc_id")
-    kept = docs.join(dropped, "doc_id", "anti").select(docs["*"])
-    rows = kept.select(F.struct(kept["*"]).alias("row"))
-    identity = [F.col("row.doc_id"), F.when(F.isnull("row.doc_id"), F.col("row.text"))]
-    return rows.groupBy(*identity).agg(F.first("row").alias("row")).select("row.*")
+    kept = docs.join(_hashed(dropped), "doc_id", "anti").select(docs["*"])
+    copy = f"_{uuid.uuid4().hex}"
+    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
+    numbered = kept.withColumn(copy, F.row_number().over(same_id))
+    return numbered.where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy)
 
 
-def _sketch(texts: DataFrame, settings: MinHash, fields: str) -> DataFrame:
-    sketch = per_text(partial(_sketch_texts, settings), fields, F.col("text"))
-    return with_fields(texts, sketch).drop("text")
+def _hashed(ids: DataFrame) -> DataFrame:
+    """Ids grow with the corpus, so they are not broadcast; texts meet them without a sort."""
+    return ids.hint("shuffle_hash")
 
 
-def _sketch_texts(settings: MinHash, texts: pa.Array) -> dict:
-    words, length = Words.of(texts), settings.shingle_words
-    hashes = words.hashes()
-    shingles = run_hashes(hashes, length)
+def _shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct shingle hashes of each text."""
+    for rows in slices(texts):
+        words = Words.of(texts[rows])
+        hashes = words.hashes()
+        shingles = run_hashes(hashes, length)
+        for first, end in zip(words.first_word, words.first_word[1:]):
+            if end - first >= length:
+                own = np.sort(shingles[first : end - length + 1])
+                yield own[np.concatenate([[True], own[1:] != own[:-1]])]
+            else:
+                yield run_hashes(hashes[first:end], int(end - first)) if end > first else hashes[:0]
+
+
+def _signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     # Multiplying by an odd number permutes the 64-bit hashes.
-    multipliers = mix(np.arange(1, settings.coordinates + 1, dtype=np.uint64))[:, None] | 1
-    signatures = np.full((len(texts), settings.coordinates), ~np.uint64(0))
-    sets = []
-    for signature, first, end in zip(signatures, words.first_word, words.first_word[1:]):
-        if end - first >= length:
-            own = np.sort(shingles[first : end - length + 1])
-            own = own[np.concatenate([[True], own[1:] != own[:-1]])]
-        else:
-            own = run_hashes(hashes[first:end], int(end - first)) if end > first else hashes[:0]
+    multipliers = mix(np.arange(1, coordinates + 1, dtype=np.uint64))[:, None] | 1
+    signatures = np.full((len(sets), coordinates), ~np.uint64(0))
+    for signature, own in zip(signatures, sets):
         for start in range(0, len(own), _SHINGLES_PER_STEP):
             permuted = multipliers * own[start : start + _SHINGLES_PER_STEP]
             np.minimum(signature, permuted.min(axis=1), out=signature)
-        sets.append(own)
-    sizes = np.array([len(own) for own in sets])
+    return signatures.view(np.int64)
+
+
+def _sketch_texts(settings: MinHash, texts: pa.Array) -> dict:
+    sets = list(_shingle_sets(texts, settings.shingle_words))
+    signatures = _signatures(sets, settings.coordinates)
     row_starts = np.arange(len(texts) + 1) * settings.coordinates
     return {
-        "n_shingles": sizes,
+        "n_shingles": [len(own) for own in sets],
         "digest": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
-        "signature": pa.ListArray.from_arrays(row_starts, signatures.view(np.int64).ravel()),
-        "shingles": pack(np.concatenate(sets), offsets_of(sizes) * 8),
+        "signature": pa.ListArray.from_arrays(row_starts, signatures.ravel()),
     }
 
 
 def _components(distinct_sets: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """``(node, component)`` for the documents that are linked to a smaller one."""
     members = materialize(_neighbourhoods(distinct_sets, settings))
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("n"), _n_blocks(settings).alias("blocks"))
     is_large = F.col("blocks") > 1
-    sizes = materialize(sizes.where(F.col("n") > 1).drop("n"))
-    members, n_in_large = materialize_and_count(members.join(sizes, "pivot"), is_large)
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
-    sets = materialize(_sketch(involved, settings, "signature array<long>, shingles binary"))
+    sizes = members.groupBy("pivot").agg(
+        F.count("*").alias("n"), _n_blocks(settings).alias("blocks")
+    )
+    sizes, n_large = materialize_and_count(sizes.where(F.col("n") > 1).drop("n"), is_large)
+    members = members.join(sizes, "pivot")
+    # Texts are half the size of their shingle sets, so tiles get texts and work the sets out anew.
+    involved = materialize(texts.join(_hashed(members.select("doc_id")), "doc_id", "semi"))
 
     # Two random blocks for each member tie the blocks of a large group together.
     blocks = F.array(*(_random_block(F.col("blocks"), seed) for seed in range(2)))
@@ -165,12 +175,12 @@ def _components(distinct_sets: DataFrame, texts: DataFrame, settings: MinHash) -
         F.col("doc_id").alias("label"),
         F.explode(F.array_distinct(blocks)).alias("tile"),
     )
-    components = connected_components(materialize(_link_tiles(tiles, sets, settings)))
-    if not n_in_large:
+    components = connected_components(materialize(_link_tiles(tiles, involved, settings)))
+    if not n_large:
         return components
     labelled = materialize(_with_labels(members.where(is_large).drop("blocks"), components))
     links, n_links = materialize_and_count(
-        _link_tiles(_outsider_tiles(labelled, settings), sets, settings)
+        _link_tiles(_outsider_tiles(labelled, settings), involved, settings)
     )
     return connected_components(links.union(components)) if n_links else components
 
@@ -178,21 +188,22 @@ def _components(distinct_sets: DataFrame, texts: DataFrame, settings: MinHash) -
 def _neighbourhoods(distinct_sets: DataFrame, settings: MinHash) -> DataFrame:
     """``(pivot, doc_id, weight)``: each document under the first of every list in its prefix."""
     postings = distinct_sets.select(
-        "doc_id", "n_shingles", F.posexplode("signature").alias("coordinate", "value")
-    ).select("doc_id", "n_shingles", F.xxhash64("coordinate", "value").alias("list"))
-    lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("doc_id").alias("pivot"))
+        "doc_id", "weight", F.posexplode("signature").alias("coordinate", "value")
+    ).select("doc_id", "weight", F.xxhash64("coordinate", "value").alias("list"))
+    lists = postings.groupBy("list").agg(
+        F.count("*").alias("length"), F.min("doc_id").alias("pivot")
+    )
     # Lists of one are the shortest of all. They use up a prefix but lead to nobody.
     shared = postings.join(materialize(lists.where(F.col("length") > 1)), "list")
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list", "pivot")))
-    documents = shared.groupBy("doc_id", "n_shingles").agg(shortest_first.alias("lists"))
+    documents = shared.groupBy("doc_id", "weight").agg(shortest_first.alias("lists"))
     prefix_length = F.greatest(F.size("lists") - settings.min_collisions + 1, F.lit(0))
     pivots = F.array_distinct(F.slice("lists", 1, prefix_length)["pivot"])
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    return documents.select(F.explode(pivots).alias("pivot"), "doc_id", weight.alias("weight"))
+    return documents.select(F.explode(pivots).alias("pivot"), "doc_id", "weight")
 
 
 def _n_blocks(settings: MinHash) -> Column:
-    return F.least(F.ceil(F.sum("weight") / settings.block_shingles), F.count("*"))
+    return F.least(F.ceil(F.sum("weight") / settings.block_bytes), F.count("*"))
 
 
 def _random_block(n_blocks: Column, seed: int = 0) -> Column:
@@ -209,7 +220,7 @@ def _outsider_tiles(labelled: DataFrame, settings: MinHash) -> DataFrame:
     groups = labelled.groupBy("pivot", "label").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "label"))
     totals = groups.groupBy("pivot").agg(largest.alias("main"), F.sum("weight").alias("total"))
-    outside, block = F.col("total") - F.col("main.weight"), settings.block_shingles
+    outside, block = F.col("total") - F.col("main.weight"), settings.block_bytes
     layout = totals.where(outside > 0).select(
         "pivot",
         F.col("main.label").alias("main"),
@@ -226,33 +237,31 @@ def _outsider_tiles(labelled: DataFrame, settings: MinHash) -> DataFrame:
     return met.select("pivot", "doc_id", "label", tile.alias("tile"))
 
 
-def _link_tiles(tiles: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+def _link_tiles(tiles: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Links ``(a, b)`` between labels that join whatever each tile finds similar."""
-    min_collisions, min_percent = settings.min_collisions, settings.min_percent
+    min_collisions = settings.min_collisions
 
     def link(tile: pa.Table) -> pa.Table:
         before = tile["label"].to_numpy()
-        signatures = tile["signature"].combine_chunks().flatten().to_numpy()
-        data, offsets = unpack(tile["shingles"].combine_chunks())
-        shingle_sets = _ShingleSets(np.frombuffer(data, np.uint64), offsets // 8)
-        after = _merge_labels(
-            before, signatures.reshape(len(before), -1), shingle_sets, min_collisions, min_percent
-        )
+        sets = list(_shingle_sets(tile["text"].combine_chunks(), settings.shingle_words))
+        signatures = _signatures(sets, settings.coordinates)
+        after = _merge_labels(before, signatures, _Sets(sets), min_collisions, settings.min_percent)
         changed = before != after
         return pa.table({"a": before[changed], "b": after[changed]})
 
-    filled = tiles.join(sets, "doc_id").drop("doc_id")
+    filled = tiles.join(texts, "doc_id").drop("doc_id")
     return filled.groupBy("pivot", "tile").applyInArrow(link, "a long, b long")
 
 
-class _ShingleSets:
-    """The sets of one tile, renumbered so that one can be intersected with all at once."""
+class _Sets:
+    """The shingle sets of a tile, renumbered so that one can be intersected with all at once."""
 
-    def __init__(self, shingles: np.ndarray, offsets: np.ndarray):
-        encoded = pa.array(shingles).dictionary_encode()
-        self._ids, self._offsets = encoded.indices.to_numpy().astype(np.intp), offsets
+    def __init__(self, sets: list[np.ndarray]):
+        encoded = pa.array(np.concatenate(sets)).dictionary_encode()
+        self.sizes = np.array([len(own) for own in sets])
+        self._ids = encoded.indices.to_numpy().astype(np.intp)
+        self._offsets = offsets_of(self.sizes)
         self._n_distinct = len(encoded.dictionary)
-        self.sizes = np.diff(offsets)
 
     def overlaps(self, member: int) -> np.ndarray:
         holds = np.zeros(self._n_distinct, bool)
@@ -261,11 +270,7 @@ class _ShingleSets:
 
 
 def _merge_labels(
-    labels: np.ndarray,
-    signatures: np.ndarray,
-    sets: _ShingleSets,
-    min_collisions: int,
-    min_percent: int,
+    labels: np.ndarray, signatures: np.ndarray, sets: _Sets, min_collisions: int, min_percent: int
 ) -> np.ndarray:
     """Give linked members the same label. Members that already share one are not compared."""
     labels = labels.copy()
