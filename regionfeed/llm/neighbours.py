@@ -4,7 +4,7 @@ A router, fitted on a bounded sample, files every vector in its most probable pa
 each query to several. There the candidates are reranked exactly. How many partitions to probe is
 not guessed: it is the fewest that reach the wanted recall against brute force over the whole index.
 
-Partitions and their queries are cut into blocks, so neither a large nor a popular one is a hot task.
+Partitions and their queries are cut into blocks, so no large or popular one is a hot task.
 """
 
 from collections.abc import Iterator

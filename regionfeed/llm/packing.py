@@ -80,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``ids`` in order, and the pieces in it, for attention masks."""
+    """One row for each sequence: its ``ids`` in order, and its pieces, for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
     return sequences.select(
@@ -136,12 +136,13 @@ def _evolve(items: DataFrame, n_lots: int, capacity: int, evolution: Evolution)
             population = population or search.founders(evolution.population)
             survivors = search.evolve(population, evolution.population, evolution.children)
             homes = [island] * len(survivors) + [(island + 1) % evolution.islands]
+            with_migrant = [*survivors, survivors[0]]
             return pa.table(
                 {
                     "lot": [lot] * len(homes),
                     "island": pa.array(homes, pa.int32()),
                     "sizes": [sizes] * len(homes),
-                    "packing": [one.astype(np.int32).tobytes() for one in [*survivors, survivors[0]]],
+                    "packing": [one.astype(np.int32).tobytes() for one in with_migrant],
                 }
             )
 

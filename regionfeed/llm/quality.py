@@ -46,8 +46,8 @@ def fit_quality(
     sample = F.broadcast(distinct.orderBy(*order).limit(max_documents))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(sample, "doc_id")
     with scratch_scope(docs.sparkSession):
-        encoded = with_fields(texts, per_text(_encode_for_fitting, "passages binary", F.col("text")))
-        encoded = materialize(encoded.drop("text").dropDuplicates(["doc_id"]))
+        passages = per_text(_encode_for_fitting, "passages binary", F.col("text"))
+        encoded = materialize(with_fields(texts, passages).drop("text").dropDuplicates(["doc_id"]))
         size, budget = F.octet_length("passages"), max_passages * _PASSAGE_BYTES
         sizes = encoded.where(size <= budget).select("doc_id", size.alias("size"))
         used = F.sum("size").over(Window.orderBy(*order))
@@ -94,7 +94,8 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     n_passages = offsets[-1]
     document = np.repeat(np.arange(len(texts)), per_document)
     number = np.arange(n_passages) - offsets[document]
-    first_word = words.first_word[document] + number * words.counts[document] // per_document[document]
+    words_before = number * words.counts[document] // per_document[document]
+    first_word = words.first_word[document] + words_before
     n_words = np.diff(first_word, append=len(owners))
     first_byte = np.where(
         number == 0, words.text_offsets[document], np.append(words.starts, 0)[first_word]

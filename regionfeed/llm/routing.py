@@ -72,8 +72,8 @@ def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
     """For each point, the rows with the largest inner products; its own is usually among them."""
     degree = min(degree, len(points))
     blocks = (points[at : at + _ROWS_PER_STEP] for at in range(0, len(points), _ROWS_PER_STEP))
-    nearest = [np.argpartition(-block @ points.T, degree - 1)[:, :degree].copy() for block in blocks]
-    return np.concatenate(nearest)
+    orders = (np.argpartition(-block @ points.T, degree - 1) for block in blocks)
+    return np.concatenate([order[:, :degree].copy() for order in orders])
 
 
 def balanced_parts(graph: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
@@ -97,7 +97,8 @@ def _bisect(size: int, edges: np.ndarray, n_parts: int, random: np.random.Genera
     lower_parts = n_parts // 2
     is_upper = np.argsort(np.argsort(values)) >= size * lower_parts // n_parts
     parts = np.empty(size, np.int64)
-    for side, first, count in (~is_upper, 0, lower_parts), (is_upper, lower_parts, n_parts - lower_parts):
+    halves = (~is_upper, 0, lower_parts), (is_upper, lower_parts, n_parts - lower_parts)
+    for side, first, count in halves:
         inside = (np.cumsum(side) - 1)[edges[:, side[edges].all(axis=0)]]
         parts[side] = first + _bisect(int(side.sum()), inside, count, random)
     return parts

@@ -124,7 +124,7 @@ class JsonEncoder:
         return pc.replace_with_mask(found, is_new, new_ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Ask for many words in one text, which halves the cost, and part the ids by their bytes."""
+        """Ask for many words in one text, at half the cost, and part the ids by their bytes."""
         data, offsets = unpack(words)
         begins_text = ~self._word_ends(data)[offsets]
         begins_text[::_WORDS_PER_TEXT] = True

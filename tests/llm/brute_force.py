@@ -125,9 +125,8 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> int:
 def smallest_largest_shard(sizes: list[int], n_shards: int) -> int:
     """By dynamic programming over all contiguous splits."""
     totals = np.concatenate([[0], np.cumsum(sizes)])
-    best = totals
+    best, ends = totals, range(len(totals))
     for _ in range(n_shards - 1):
-        best = np.array(
-            [np.maximum(best[: end + 1], total - totals[: end + 1]).min() for end, total in enumerate(totals)]
-        )
+        splits = (np.maximum(best[: end + 1], totals[end] - totals[: end + 1]) for end in ends)
+        best = np.array([largest.min() for largest in splits])
     return int(best[-1])

@@ -48,8 +48,8 @@ def test_every_occurrence_is_located(symbols, phrase):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_hits_and_items_in_one_block_or_many(spark, block_bytes):
     long, other = words(0, 30), prose(1, 13)
-    items = [(10, " ".join(long)), (9, " ".join(long[5:20])), (2, other), (2, other), (3, "Long-Text")]
-    items += [(4, None), (5, "?!"), (None, "가나다")]
+    items = [(10, " ".join(long)), (9, " ".join(long[5:20])), (2, other), (2, other)]
+    items += [(3, "Long-Text"), (4, None), (5, "?!"), (None, "가나다")]
     texts = [
         *ODD_TEXTS,
         " ".join(long[:12]),
@@ -74,7 +74,8 @@ def test_exactly_a_twentieth_is_contaminated(spark):
 def test_merged_spans_are_cut_out(spark):
     docs = documents(spark, ["é: one TWO, three! é one-two", None, "two one"])
     found = find_contamination(docs, benchmark(spark, [(1, "one two"), (2, "two three")]))
-    assert column(remove_contaminated_spans(found), "text", "doc_id") == ["é: ! é ", None, "two one"]
+    cleaned = remove_contaminated_spans(found)
+    assert column(cleaned, "text", "doc_id") == ["é: ! é ", None, "two one"]
 
 
 def test_empty_tables_and_repeated_rows(spark):
@@ -86,8 +87,8 @@ def test_empty_tables_and_repeated_rows(spark):
 def test_the_query_agrees_with_looking_up_every_window(spark, sample_dir):
     texts = sample_texts(sample_dir)
     items = [(row["item_id"], row["text"]) for row in read_table(sample_dir, "benchmark")]
-    expected = [
-        (doc_id, n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 20 * hit >= n > 0)
-        for doc_id, (n, hit, ids) in zip(texts, brute_force.contamination(texts.values(), items))
-    ]
+    expected = []
+    for doc_id, (n, hit, ids) in zip(texts, brute_force.contamination(texts.values(), items)):
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((doc_id, n, hit, len(ids), digest, 20 * hit >= n > 0))
     assert rows(queries.benchmark_contamination(spark, sample_dir)) == sorted(expected, key=repr)

@@ -37,7 +37,8 @@ def found_by_query(result) -> dict[int, list[tuple[int, float]]]:
 
 def recall(found: dict, vectors: dict, k: int) -> float:
     """The share of true neighbours found, with exactly their scores."""
-    return np.mean([len({*best} & {*brute_force.nearest(vectors, n, k)}) / k for n, best in found.items()])
+    hits = [set(best) & set(brute_force.nearest(vectors, n, k)) for n, best in found.items()]
+    return np.mean(list(map(len, hits))) / k
 
 
 def test_parts_are_equal_and_cut_few_edges():

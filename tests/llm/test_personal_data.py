@@ -50,7 +50,8 @@ def test_boundaries_and_validation(text, found):
 
 @pytest.mark.parametrize("unit", ["1", "1.", "a", "@", "a@", "+1 ", "1 ", "://", "[at]"])
 def test_long_runs_of_anchors_take_linear_time(unit):
-    assert Scanner().scan(unit * 200_000 + "@") in ([], [("ip", n, n + 7) for n in range(0, 400_000, 8)])
+    addresses = [("ip", start, start + 7) for start in range(0, 400_000, 8)]
+    assert Scanner().scan(unit * 200_000 + "@") == (addresses if unit == "1." else [])
 
 
 def test_offsets_count_code_points_and_odd_rows_stay(spark):

@@ -21,7 +21,8 @@ ITEM = prose(999, 20)
 def data_dir(tmp_path_factory) -> str:
     texts = [prose(n, 100 + n) for n in range(N_CLEAN)]
     texts += [prose(n, n).replace(" ", "$$$ ") for n in JUNK]
-    texts += [texts[0], f"{texts[1]} more", f"{prose(LEAK, 100)} {ITEM}", f"{prose(PERSONAL, 150)} a@b.c"]
+    texts += [texts[0], f"{texts[1]} more"]
+    texts += [f"{prose(LEAK, 100)} {ITEM}", f"{prose(PERSONAL, 150)} a@b.c"]
     labelled = range(JUNK.stop)
     tables = {
         "documents": {"doc_id": range(len(texts)), "text": texts, "n_chars": list(map(len, texts))},

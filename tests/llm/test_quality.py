@@ -16,8 +16,8 @@ LABELS = "doc_id long, label int"
 def with_junk(seed: int, n_passages: int, bad_passage: int | None) -> str:
     text = words(seed, n_passages * PASSAGE_WORDS)
     if bad_passage is not None:
-        start = bad_passage * PASSAGE_WORDS
-        text[start : start + PASSAGE_WORDS] = [f"{w}$$$" for w in text[start : start + PASSAGE_WORDS]]
+        bad = slice(bad_passage * PASSAGE_WORDS, (bad_passage + 1) * PASSAGE_WORDS)
+        text[bad] = [f"{word}$$$" for word in text[bad]]
     return " ".join(text)
 
 
@@ -30,7 +30,8 @@ def model(spark) -> AttentionModel:
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    features, offsets, labels = draw.normal(size=(7, 5)), np.array([0, 1, 4, 7]), np.array([0, 1, 1])
+    features = draw.normal(size=(7, 5))
+    offsets, labels = np.array([0, 1, 4, 7]), np.array([0, 1, 1])
     fitted = AttentionModel.fit(features, offsets, labels, steps=1)
     weights = {name: draw.normal(size=value.shape) / 3 for name, value in fitted.weights.items()}
     model = AttentionModel(fitted.centre, fitted.spread, weights)
@@ -82,5 +83,6 @@ def test_odd_labels_and_the_bounds_of_the_sample(spark):
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_table(sample_dir, "labels")}
     scored = queries.quality_scores(spark, sample_dir).where("held_out")
-    outcomes = [labels[n] == guess for n, guess in rows(scored, "doc_id", "predicted") if n in labels]
+    guesses = rows(scored, "doc_id", "predicted")
+    outcomes = [labels[doc_id] == guess for doc_id, guess in guesses if doc_id in labels]
     assert len(outcomes) > 50 and np.mean(outcomes) >= 0.95

@@ -69,7 +69,8 @@ def test_the_plan_has_no_python_and_no_single_task(spark):
 
 def test_the_query_keeps_copies_together(spark, sample_dir):
     texts, result = sample_texts(sample_dir), queries.balanced_shards(spark, sample_dir)
-    expected = [(n, len(t.encode()) + 16, zlib.crc32(t.encode()), "bytes", None) for n, t in texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = [(n, len(data) + 16, zlib.crc32(data), "bytes", None) for n, data in encoded.items()]
     assert rows(result.drop("shard", "slot")) == sorted(expected, key=repr)
     placed = {(texts[doc_id], shard) for doc_id, shard in rows(result, "doc_id", "shard")}
     assert len(placed) == len(set(texts.values()))

@@ -63,8 +63,8 @@ def test_passages_cannot_be_shorter_than_a_chunk(spark):
 def test_the_query_agrees_with_comparing_every_run_of_words(spark, sample_dir):
     texts = sample_texts(sample_dir)
     expected = brute_force.repeated_words(texts)
-    n_wrong = 0
-    for doc_id, text, spans in rows(queries.repeated_passages(spark, sample_dir), "doc_id", "text", "spans"):
+    result, n_wrong = queries.repeated_passages(spark, sample_dir), 0
+    for doc_id, text, spans in rows(result, "doc_id", "text", "spans"):
         removed = {word for first, end, _, _ in spans for word in range(first, end)}
         original = texts[doc_id].encode().split()
         assert text.encode().split() == [w for n, w in enumerate(original) if n not in removed]

@@ -14,7 +14,8 @@ def test_words_and_their_offsets(texts, lower):
     assert words.counts.tolist() == list(map(len, split))
     spelt = [words.data[start:end] for start, end in zip(words.starts, words.ends)]
     assert spelt == sum(split, [])
-    assert words.vocabulary.take(words.ids).to_pylist() == [w.lower() if lower else w for w in spelt]
+    folded = [word.lower() if lower else word for word in spelt]
+    assert words.vocabulary.take(words.ids).to_pylist() == folded
 
 
 def test_slices_hold_whole_texts_however_long():

@@ -17,7 +17,8 @@ from regionfeed.llm.tokens import JsonEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, sample_texts, with_columns_named
 from tests.support import column, rows
 
-FRAGMENTS = [*"ab Z9'.,|<>\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000é가😀", "'s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9'.,|<>\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000é가😀"]
+FRAGMENTS += ["'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoder, library_ids, text
 
 
 def test_the_query_counts_every_document(spark, sample_dir, library_ids):
-    counts = {n: (len(t.encode()), len(library_ids(t))) for n, t in sample_texts(sample_dir).items()}
+    texts = sample_texts(sample_dir)
+    counts = {n: (len(text.encode()), len(library_ids(text))) for n, text in texts.items()}
     expected = [(n, size, count, count > 1024) for n, (size, count) in counts.items()]
     assert rows(queries.token_counts(spark, sample_dir)) == sorted(expected, key=repr)
 

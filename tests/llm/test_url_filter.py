@@ -16,7 +16,7 @@ def judged(spark, urls, *columns, **options) -> dict:
 def test_the_longest_fitting_rule_wins(spark):
     expected = {
         "http://A.Example.COM/en/x?q=/": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "x://m.www.example.com/en/xxx": ("m.www.example.com", "/en/xxx", "www.example.com/en/", "allow"),
+        "x://www.example.com/en/xxx": ("www.example.com", "/en/xxx", "www.example.com/en/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/#x": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
