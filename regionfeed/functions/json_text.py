@@ -30,8 +30,8 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
-# The marks begin with a Unicode noncharacter, which is reserved for such use inside a program.
-_STRING_MARK, _NUMBER_MARK, _NUMBER_END = "﷐s﷑", "﷐n﷑", "﷐e﷑"
+# The marks are set off by Unicode noncharacters, which are reserved for such use inside a program.
+_STRING_MARK, _NUMBER_MARK, _NUMBER_END = "\ufdd0s\ufdd1", "\ufdd0n\ufdd1", "\ufdd0e\ufdd1"
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"

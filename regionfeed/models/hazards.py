@@ -46,7 +46,8 @@ def cluster_districts(
             F.count("*").over(cluster).alias("n_members"),
         )
     )
-    by_category = shares.join(members.drop("n_alerts"), "district_id").groupBy("cluster_id", "dst_se_nm")
+    clustered = shares.join(members.drop("n_alerts"), "district_id")
+    by_category = clustered.groupBy("cluster_id", "dst_se_nm")
     means = Table(storage.child("cluster_profiles")).replace(
         by_category.agg(F.sum(F.col("share") / F.col("n_members")).alias("mean_share"))
     )
@@ -64,9 +65,8 @@ def _shares(landed: DataFrame, districts: DataFrame) -> DataFrame:
     alerts = current_alerts(landed, RECIPIENTS, "dst_se_nm").where(F.col("dst_se_nm").isNotNull())
     counts = once_per_district(alerts, districts).groupBy("district_id", "dst_se_nm").count()
     n_alerts = F.sum("count").over(Window.partitionBy("district_id"))
-    return counts.select(
-        "district_id", "dst_se_nm", n_alerts.alias("n_alerts"), (F.col("count") / n_alerts).alias("share")
-    )
+    shares = counts.withColumns({"n_alerts": n_alerts, "share": F.col("count") / n_alerts})
+    return shares.drop("count")
 
 
 def _profiles(shares: DataFrame, max_categories: int) -> DataFrame:
@@ -76,9 +76,8 @@ def _profiles(shares: DataFrame, max_categories: int) -> DataFrame:
     categories = sorted(row.dst_se_nm for row in frequent)
     place = F.array_position(F.lit(categories).cast("array<string>"), F.col("dst_se_nm"))
     # Place 0 pools the categories that are not listed.
-    profile = F.array(
-        *(F.sum(F.when(place == n, F.col("share")).otherwise(0.0)) for n in range(len(categories) + 1))
-    )
+    places = range(len(categories) + 1)
+    profile = F.array(*(F.sum(F.when(place == n, F.col("share")).otherwise(0.0)) for n in places))
     profiles = shares.groupBy("district_id", "n_alerts").agg(profile.alias("profile"))
     # A fixed order makes the seeded starts, and so the clusters, repeatable.
     return profiles.orderBy("district_id")

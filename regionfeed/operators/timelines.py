@@ -109,7 +109,7 @@ def page_trees(chunks: DataFrame, page_size: int, within: Sequence[str] = ()) ->
     """
     province = [*within, "primary_region"]
     listed = chunks.select(*province, "secondary_region", F.explode("messages").alias("message"))
-    ranked = listed.where(F.col("message").isNotNull()).withColumn("rank", time_rank("message.crt_dt"))
+    ranked = listed.dropna(subset="message").withColumn("rank", time_rank("message.crt_dt"))
     numbered = in_group_order(ranked, province, ["secondary_region", "rank", "message"])
     page_no = (F.floor((F.col("pos") - 1) / page_size) + 1).alias("page_no")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "message")))["message"]

@@ -6,7 +6,12 @@ from pyspark.sql.types import StructType
 
 from regionfeed.operators.merges import FETCH_ORDER, merge_alerts, merge_entries
 from regionfeed.operators.pages import unpack_pages
-from regionfeed.operators.records import LOADED, check_records, parse_record_lines, parse_typed_lines
+from regionfeed.operators.records import (
+    LOADED,
+    check_records,
+    parse_record_lines,
+    parse_typed_lines,
+)
 from regionfeed.operators.relational import distinct_values, newest
 from regionfeed.operators.timelines import number_timelines
 from regionfeed.schema import ALERT_FIELDS, PAGE_KEY, REGION_PAIR, TIMELINE_ENTRIES

@@ -81,9 +81,8 @@ def _stretch_of_text() -> Column:
         return F.concat(F.substr(listed, F.lit(2), F.length(listed) - 2), F.lit(":"))
 
     document_head = F.concat(F.lit("{"), key("primary_region"), F.lit("{"))
-    list_head = F.concat(
-        F.when(F.col("opens_line"), document_head).otherwise("],"), key("secondary_region"), F.lit("[")
-    )
+    before_list = F.when(F.col("opens_line"), document_head).otherwise("],")
+    list_head = F.concat(before_list, key("secondary_region"), F.lit("["))
     return F.concat(
         F.when(F.col("opens_list"), list_head).otherwise(","),
         encode_message(KEEP_NULLS),
@@ -97,5 +96,6 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
     def joined(order: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
 
-    parts = stretches.groupBy(*_DOCUMENT, slice_number().alias("slice")).agg(joined(ROW).alias("text"))
+    slices = stretches.groupBy(*_DOCUMENT, slice_number().alias("slice"))
+    parts = slices.agg(joined(ROW).alias("text"))
     return parts.groupBy(*_DOCUMENT).agg(joined("slice").alias("tree_json"))

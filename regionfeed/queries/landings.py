@@ -22,7 +22,7 @@ def load_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_records_with_schema(
     spark: SparkSession, data_dir: str, fields: str = SOURCED_RECORD
 ) -> DataFrame:
-    """Load landed JSON lines under the caller's typed fields, setting aside those that don't fit."""
+    """Load landed JSON lines under the caller's typed fields, setting misfits aside."""
     lines = load_table(spark, data_dir, "record_lines")
     return ingest.load_typed_lines(lines, StructType.fromDDL(fields), new_storage(spark))
 

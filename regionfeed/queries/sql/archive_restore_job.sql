@@ -2,8 +2,8 @@ WITH listings AS (
     SELECT *, coalesce(primary_region, '') AS province, coalesce(secondary_region, '') AS district,
            CASE WHEN sn IS NULL THEN [crt_dt, msg_cn, emrg_step_nm, dst_se_nm] END AS content
     FROM archive_messages
-    JOIN (SELECT feed_id, snapshot_date, max(run_id) AS final_run_id FROM snapshot_lines GROUP BY ALL)
-        USING (feed_id, snapshot_date)
+    JOIN (SELECT feed_id, snapshot_date, max(run_id) AS final_run_id
+          FROM snapshot_lines GROUP BY ALL) USING (feed_id, snapshot_date)
 ), alerts_found AS (
     SELECT sn, min(snapshot_date) AS start_date, bool_and(run_id <> final_run_id) AS overwritten,
            last([crt_dt, msg_cn, emrg_step_nm, dst_se_nm]

@@ -9,7 +9,8 @@ WITH files AS (
     GROUP BY feed_id, snapshot_date
 ), joined AS (
     SELECT *, '/data/' || snapshot_date || '/file.json' AS ending
-    FROM (SELECT *, true AS has_entry FROM link_catalog) FULL JOIN targets USING (feed_id, snapshot_date)
+    FROM (SELECT *, true AS has_entry FROM link_catalog)
+    FULL JOIN targets USING (feed_id, snapshot_date)
 )
 SELECT feed_id, snapshot_date,
        CASE WHEN target IS NULL OR ends_with(joined.link, ending) THEN joined.link

@@ -18,7 +18,7 @@ from regionfeed.operators.timelines import (
     region_tree,
     sort_timeline,
 )
-from regionfeed.schema import ALERT_FIELDS, MESSAGE_FIELDS, REGION_PAIR
+from regionfeed.schema import ALERT_FIELDS, LANDING_ORDER, MESSAGE_FIELDS, REGION_PAIR
 from regionfeed.sources.tables import load_table
 
 _DELIVERY_COLUMNS = ("record_id", "piece_no", "regions", *REGION_PAIR, *MESSAGE_FIELDS)
@@ -69,7 +69,7 @@ def collect_region_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_region_timelines(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """What each run date's snapshot would hold, as nested pages in the order of its lines."""
     keys = ["start_date", *REGION_PAIR]
-    delivered = deliveries(load_table(spark, data_dir, "alerts").select("start_date", *ALERT_FIELDS))
+    delivered = deliveries(load_table(spark, data_dir, "alerts").drop(*LANDING_ORDER))
     return order_regions(page_timelines(delivered, page_size, keys), [*keys, "page_no"])
 
 

@@ -56,7 +56,8 @@ def read_alerts(storage: Storage, per: Sequence[str] = ()) -> DataFrame:
 
 def read_failed_pages(storage: Storage) -> DataFrame:
     """The quarantined responses, with their status, payload and ``fault``."""
-    return _read_kind(storage, "failed_page", StructType().add("page", _FAILED_PAGE)).select("page.*")
+    schema = StructType().add("page", _FAILED_PAGE)
+    return _read_kind(storage, "failed_page", schema).select("page.*")
 
 
 def _read_kind(storage: Storage, kind: str, schema: StructType) -> DataFrame:

@@ -311,11 +311,8 @@ def test_a_tree_file_holds_exactly_the_documents(spark, storage):
     alerts = [alert(str(n), at(n % 7), f'A {n % 3 and n},"{n % 2}') for n in range(30)]
     documents = rows(run_region_trees(logged(spark, page(envelope(alerts))), storage), "tree_json")
     written = Path(storage.path(f"data/{DAY}/file.json")).read_text()
-    assert written == "".join(f"{text}\n" for text in sorted((d for (d,) in documents), key=json_key))
-
-
-def json_key(document: str) -> str:
-    return next(iter(json.loads(document)))
+    by_province = sorted(documents, key=lambda row: list(json.loads(row[0])))
+    assert written == "".join(f"{text}\n" for (text,) in by_province)
 
 
 def test_restoring_twice_gives_the_same_table_by_date(spark, storage):

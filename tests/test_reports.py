@@ -145,7 +145,8 @@ def test_an_escalation_looks_back_exactly_six_hours_and_skips_unknown_levels(run
     levels.append((13 * HOUR + 1, "위급"))
     alerts = [alert(str(n), at(s), emrg_step_nm=level) for n, (s, level) in enumerate(levels)]
     expected = [("2", "0", "안내", "긴급", 6 * HOUR), ("3", "2", "긴급", "위급", 0)]
-    run("level_escalations", expected, "sn previous_sn from_level to_level gap_seconds", alerts=alerts)
+    columns = "sn previous_sn from_level to_level gap_seconds"
+    run("level_escalations", expected, columns, alerts=alerts)
 
 
 def test_a_repeat_ignores_spacing_and_composition_but_not_case(run):
