@@ -6,8 +6,9 @@
    Only this prefix is merged; the long lists, where boilerplate gathers, are skipped.
 3. Lists that begin with the same document form a neighbourhood. Inside one, a task counts
    collisions, checks pairs with T or more on their full sets, and reports a spanning forest.
-4. A large neighbourhood is first linked in overlapping blocks, at linear cost. Then only members
-   that are still outside its largest group are compared with all others.
+4. A large neighbourhood is first linked in overlapping blocks, at linear cost. Members with too
+   much text of their own to match anyone are then set aside, which clears out those that only
+   share boilerplate. The rest that is still outside the largest group meets all other members.
 
 No step emits the pairs of a group, and no candidate is dropped for the size of its list.
 """
@@ -178,13 +179,34 @@ def _components(distinct_sets: DataFrame, texts: DataFrame, settings: MinHash) -
     components = connected_components(materialize(_link_tiles(tiles, involved, settings)))
     if not n_large:
         return components
-    labelled = materialize(_with_labels(members.where(is_large).drop("blocks"), components))
+    crowded = members.where(is_large).drop("blocks")
+    crowd = involved.join(_hashed(crowded.select("doc_id")), "doc_id", "semi")
+    hopeful = crowded.join(too_distinctive(crowd, settings), "doc_id", "anti")
+    labelled = materialize(_with_labels(hopeful, components))
     links, n_links = materialize_and_count(
         _link_tiles(_outsider_tiles(labelled, settings), involved, settings)
     )
     return connected_components(links.union(components)) if n_links else components
 
 
+def too_distinctive(texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The ids of texts that would miss the threshold even against all the others together."""
+
+    def list_shingles(batch: pa.Array) -> dict:
+        sets = _shingle_sets(batch, settings.shingle_words)
+        return {"shingles": [own.view(np.int64) for own in sets]}
+
+    listed = with_fields(texts, per_text(list_shingles, "shingles array<long>", F.col("text")))
+    sized = listed.withColumn("n", F.size("shingles").cast("long"))
+    held = sized.select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.min("n").alias("n")
+    )
+    own = holders.where(F.col("doc_id") == F.col("last")).groupBy("doc_id", "n").count()
+    most_in_common = F.col("n") - F.col("count")
+    return own.where(100 * most_in_common < settings.min_percent * F.col("n")).select("doc_id")
+
+
 def _neighbourhoods(distinct_sets: DataFrame, settings: MinHash) -> DataFrame:
     """``(pivot, doc_id, weight)``: each document under the first of every list in its prefix."""
     postings = distinct_sets.select(

@@ -5,7 +5,12 @@ import random
 import pytest
 
 from regionfeed.llm import queries
-from regionfeed.llm.near_duplicates import MinHash, drop_near_duplicates, group_near_duplicates
+from regionfeed.llm.near_duplicates import (
+    MinHash,
+    drop_near_duplicates,
+    group_near_duplicates,
+    too_distinctive,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_columns_named, words
 from tests.support import column, rows
@@ -48,6 +53,14 @@ def test_large_groups_with_borderline_members_a_chain_and_boilerplate(spark, blo
     assert groups(result) == brute_force.near_duplicates(dict(enumerate(texts)))
 
 
+def test_sharing_less_than_the_threshold_rules_a_text_out_without_any_pairs(spark):
+    boilerplate = " ".join(f"b{at}" for at in range(79))
+    endings = ["".join(f" w{count}-{at}" for at in range(count)) for count in (24, 25, 26, 60)]
+    texts = {doc_id: boilerplate + ending for doc_id, ending in enumerate(endings)}
+    docs = documents(spark, [*texts.items(), (3, texts[3])])
+    assert column(too_distinctive(docs, MinHash()), "doc_id") == [2, 3]
+
+
 def test_odd_texts(spark):
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "a b", "A\tB", "b a", "É", "é", "a b c d e"]))
     docs = with_columns_named(documents(spark, texts), "digest", "label", "kept")
