@@ -53,7 +53,8 @@ def find_contamination(
 
     Every row stays and is searched whole. A null or empty text has no words, on either side. An
     item id counts once however often it is given, and a null one hits but is not listed. At most
-    ``block_bytes`` of the benchmark, plus one item, are broadcast at a time.
+    ``block_bytes`` of the benchmark, plus one item, are broadcast at a time; between such
+    blocks the rows are saved, in the caller's scratch scope.
     """
     context = docs.sparkSession.sparkContext
     found = docs.withColumns(

@@ -111,7 +111,7 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) ->
 
 
 def _deal(rows: DataFrame, n_lots: int) -> DataFrame:
-    """Deal the pieces round the lots in order of length, and number each lot's, longest first.
+    """Deal the pieces out to the lots in order of length, and number each lot's, longest first.
 
     There are as many dealers as lots, each with a random share, so no length is a hot key.
     """
