@@ -36,8 +36,11 @@ def _point_down(edges: DataFrame) -> DataFrame:
 
 
 def _move_up(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """One pass over the links. ``moved`` marks those that did not lead to a root already."""
-    both = links.distinct().join(parents, "a").join(parents.toDF("b", "b_parent"), "b", "left")
+    """One pass over the links. ``moved`` marks those that did not lead to a root already.
+
+    A link becomes one link, so their number never grows, and repeats are not worth a shuffle.
+    """
+    both = links.join(parents, "a").join(parents.toDF("b", "b_parent"), "b", "left")
     leads_to_parent = F.col("b") == F.col("parent")
     return both.select(
         F.when(leads_to_parent, F.col("a")).otherwise(F.col("parent")).alias("a"),
