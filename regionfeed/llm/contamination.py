@@ -1,18 +1,20 @@
 """Finding and removing benchmark text in a training corpus, with an FM-index per shard.
 
 Each task indexes its documents a shard at a time, searches all windows of the benchmark items
-backwards through the index, locates their occurrences and merges them into removal spans. The
-corpus is never shuffled. A large benchmark is searched in blocks, one pass for each.
+backwards through the index, locates their occurrences and merges them into removal spans, without
+a shuffle. A large benchmark is searched in blocks, one pass for each. These passes save only what
+they hit, never the corpus, and the last one takes those hits in through a single join.
 """
 
+import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.llm.fm_index import FmIndex
@@ -25,7 +27,7 @@ from regionfeed.llm.texts import (
     with_fields,
     without_spans,
 )
-from regionfeed.scratch import materialize
+from regionfeed.scratch import materialize, scratch_scope
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -53,21 +55,21 @@ def find_contamination(
 
     Every row stays and is searched whole. A null or empty text has no words, on either side. An
     item id counts once however often it is given, and a null one hits but is not listed. At most
-    ``block_bytes`` of the benchmark, plus one item, are broadcast at a time; between such
-    blocks the rows are saved, in the caller's scratch scope.
+    ``block_bytes`` of the benchmark, plus one item, are broadcast at a time; the hits of all
+    blocks but the last are saved, in the caller's scratch scope.
     """
-    context = docs.sparkSession.sparkContext
-    found = docs.withColumns(
-        {
-            "spans": F.array().cast(f"array<{SPAN_TYPE}>"),
-            "items": F.array().cast("array<string>"),
-        }
-    )
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        search = partial(_search_shard, context.broadcast(_windows(block, window)))
-        earlier = materialize(found) if number else found
-        results = per_text(search, _FIELDS, text_or_empty(), F.col("spans"), F.col("items"))
-        found = with_fields(earlier, results)
+    blocks = (_windows(block, window) for block in _blocks(benchmark, block_bytes))
+    last = next(blocks)
+    following = next(blocks, None)
+    started = _without_hits(docs)
+    if following:
+        with scratch_scope(docs.sparkSession) as keep:
+            hits = []
+            while following:
+                hits.append(materialize(_hits(docs, last)))
+                last, following = following, next(blocks, None)
+            started = _with_hits(docs, keep(_gathered(hits)))
+    found = _search(started, last)
     n_hit = F.col("n_hit")
     is_contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
     return found.withColumn("contaminated", is_contaminated)
@@ -78,6 +80,49 @@ def remove_contaminated_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", without_spans(F.col("text"), F.col("spans")))
 
 
+def _search(docs: DataFrame, windows: dict) -> DataFrame:
+    """Add what one block hits to the ``spans`` and ``items`` that ``docs`` have so far."""
+    search = partial(_search_shard, docs.sparkSession.sparkContext.broadcast(windows))
+    so_far = F.col("spans"), F.col("items")
+    return with_fields(docs, per_text(search, _FIELDS, text_or_empty(), *so_far))
+
+
+def _digest() -> Column:
+    """Hits depend on the text alone, so rows need no id to find theirs again."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def _no_hits() -> dict[str, Column]:
+    return {
+        "spans": F.array().cast(f"array<{SPAN_TYPE}>"),
+        "items": F.array().cast("array<string>"),
+    }
+
+
+def _without_hits(docs: DataFrame) -> DataFrame:
+    return docs.withColumns(_no_hits())
+
+
+def _hits(docs: DataFrame, windows: dict) -> DataFrame:
+    """``digest``, ``spans`` and ``items`` of each distinct text that one block hits."""
+    found = _search(_without_hits(docs.select("text")), windows).where(F.col("n_hit") > 0)
+    return found.select(_digest().alias("digest"), "spans", "items").dropDuplicates(["digest"])
+
+
+def _gathered(hits: list[DataFrame]) -> DataFrame:
+    """One row for each text, from at most one for each block. Its spans may still overlap."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
+    return reduce(DataFrame.union, hits).groupBy("digest").agg(*lists)
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    name = f"_{uuid.uuid4().hex}"
+    known = F.col(name)
+    joined = docs.join(hits.select(F.struct("*").alias(name)), _digest() == known["digest"], "left")
+    filled = {field: F.coalesce(known[field], empty) for field, empty in _no_hits().items()}
+    return joined.withColumns(filled).drop(name)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
     """The items in blocks of bounded size; one empty block if there are none."""
     block, size = [], 0

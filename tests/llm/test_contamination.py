@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from regionfeed import scratch
 from regionfeed.llm import queries
 from regionfeed.llm.contamination import find_contamination, remove_contaminated_spans
 from regionfeed.llm.fm_index import FmIndex, suffix_array
@@ -64,6 +65,23 @@ def test_hits_and_items_in_one_block_or_many(spark, block_bytes):
     assert rows(found, "doc_id", "n_words", "n_hit", "items") == sorted(expected, key=repr)
 
 
+def test_passes_over_many_blocks_save_their_hits_but_no_text(spark, monkeypatch):
+    saved, save = [], scratch._save
+
+    def note_columns(table, *where):
+        saved.append(table.columns)
+        return save(table, *where)
+
+    monkeypatch.setattr(scratch, "_save", note_columns)
+    texts = ["one two three four", "one two three four", "two one", None]
+    docs = with_columns_named(documents(spark, [(None, text) for text in texts]), "digest")
+    items = benchmark(spark, [(1, "one two"), (2, "two three"), (3, "five"), (4, "four")])
+    found = find_contamination(docs, items, block_bytes=1)
+    assert saved == [["digest", "spans", "items"]] * 4
+    expected = [(0, [], "mine")] * 2 + [(4, ["1", "2", "4"], "mine")] * 2
+    assert rows(found, "n_hit", "items", "digest") == [freeze(row) for row in expected]
+
+
 def test_exactly_a_twentieth_is_contaminated(spark):
     item = prose(0, 13)
     texts = [item + " x" * 247, item + " x" * 248, None]
