@@ -63,6 +63,25 @@ def assign_shards(
     return _number_slots(placed).select("row.*", "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, path: str, size: Column) -> DataFrame:
+    """Write the result of :func:`assign_shards` to a new Parquet folder, and list its files.
+
+    Each shard gets a folder ``shard=N``. A large shard is written by several tasks, so each file
+    holds one stretch of its slots, in order. Returns ``shard``, ``file``, ``first_slot``,
+    ``n_rows`` and ``size`` per file, as read back, from which a loader can resume at any slot.
+
+    An empty shard has no folder, and a null size counts as 0. An existing ``path`` is an error.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+    stored = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    file = stored.metadataColumn("_metadata")["file_path"].alias("file")
+    sized = stored.select("shard", "slot", file, F.coalesce(size, F.lit(0)).alias("size"))
+    return sized.groupBy("shard", "file").agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"), F.sum("size").alias("size")
+    )
+
+
 def _first_keys(groups: DataFrame, n_shards: int) -> list[int]:
     """The smallest key of each shard but the first."""
     ranges = _summarise(groups, F.shiftright("key", 64 - FIRST_BITS))

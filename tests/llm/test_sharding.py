@@ -5,14 +5,16 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from regionfeed.llm import queries
-from regionfeed.llm.sharding import assign_shards
+from regionfeed.llm.sharding import assign_shards, write_shards
 from tests.llm import brute_force
 from tests.llm.corpus import sample_texts, with_columns_named
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 COLUMNS = "id long, key long, size long"
 
@@ -61,6 +63,25 @@ def test_odd_rows(spark):
     assert rows(assign(frame(spark, COLUMNS, []), 40)) == []
 
 
+def test_files_hold_stretches_of_slots_and_a_hot_shard_has_several(spark, tmp_path):
+    records = [(n, max(n, 300), None if n == 7 else 2) for n in range(600)]
+    sharded = assign(with_columns_named(frame(spark, COLUMNS, records), "file"), 3)
+    path = str(tmp_path / "shards")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = write_shards(sharded, path, F.col("size")).orderBy("shard", "first_slot").collect()
+    stored = []
+    for shard, file, first_slot, n_rows, _ in files:
+        table = pq.ParquetFile(file.removeprefix("file:")).read().to_pydict()
+        assert table["slot"] == list(range(first_slot, first_slot + n_rows))
+        stored += [(shard, *row) for row in zip(table["slot"], table["id"], table["file"])]
+    assert stored == sorted(rows(sharded, "shard", "slot", "id", "file"))
+    assert sum(file["size"] for file in files) == 1198
+    assert sum(file.shard == 0 for file in files) > 1
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded, path, F.col("size"))
+    assert rows(write_shards(sharded.limit(0), str(tmp_path / "none"), F.col("size"))) == []
+
+
 def test_the_plan_has_no_python_and_no_single_task(spark):
     result = assign(frame(spark, COLUMNS, [(n, n, 1) for n in range(9)]), 3)
     plan = result._jdf.queryExecution().executedPlan().toString()
