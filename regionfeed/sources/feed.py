@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -12,8 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from regionfeed.operators.dates import date_rows
-from regionfeed.operators.pages import cut_pages, unpack_pages
-from regionfeed.schema import API_PAGES, PAGE_KEY, PAGE_SIZE
+from regionfeed.operators.pages import (
+    decode_pages,
+    explode_records,
+    find_stops,
+    pages_read,
+    raise_for_failed_fetches,
+    stop_reason,
+)
+from regionfeed.operators.relational import lookup_table
+from regionfeed.schema import API_PAGES, FETCH_KEY, PAGE_KEY, PAGE_SIZE
 from regionfeed.scratch import materialize
 from regionfeed.sources.feed_client import FeedClient
 
@@ -59,31 +67,44 @@ def scan_listings(
     shared out, so a long listing is not left to one task. The responses are saved as they came,
     failed ones too: a feed moves, so nothing downstream may ask it a second time.
     """
+    return _scan(listings, client, materialize, fetch_id).select(*API_PAGES.names)
+
+
+def read_listings(listings: DataFrame, client: FeedClient) -> DataFrame:
+    """The records of all listings, with their page, place ``pos`` and ``total_count``.
+
+    Pages are decoded as they arrive and saved in that form, which serves both to find where a
+    fetch stops and to list its records. A page that fails raises ``FailedFetchError``. To work
+    with what did arrive, call :func:`scan_listings` and ``cut_pages`` with ``on_error="partial"``.
+    """
+    pages = _scan(listings, client, lambda raw: materialize(decode_pages(raw).drop("payload")))
+    reason = stop_reason(client.page_size).alias("stop_reason")
+    stops = lookup_table(find_stops(pages.select(*PAGE_KEY, reason, "total_count")))
+    raise_for_failed_fetches(stops)
+    kept = pages_read(pages, stops.select(*FETCH_KEY, "last_page"))
+    return explode_records(kept, keep=[*PAGE_KEY, "total_count"])
+
+
+def _scan(
+    listings: DataFrame,
+    client: FeedClient,
+    save: Callable[[DataFrame], DataFrame],
+    fetch_id: int | None = None,
+) -> DataFrame:
+    """All pages of the listings, in the form in which ``save`` stores the responses."""
     fetch_id = time.time_ns() // 1000 if fetch_id is None else fetch_id
     listing = [F.col("feed_id").cast("long"), "url", "start_date"]
     first_page = [F.lit(1).alias("first"), F.lit(1).alias("last")]
-    first_pages = _fetch(listings.select(*listing, *first_page).distinct(), client, fetch_id)
-    further_pages = _fetch(
-        first_pages.select(*listing, F.inline("further_ranges")), client, fetch_id
-    )
+    first_pages = save(_fetch(listings.select(*listing, *first_page).distinct(), client, fetch_id))
+    further_ranges = first_pages.select(*listing, F.inline("further_ranges"))
 
-    pages = first_pages.unionByName(further_pages)
+    pages = first_pages.unionByName(save(_fetch(further_ranges, client, fetch_id)))
     n_broken = pages.where(F.col("pages_listed") == 0).count()
     if n_broken:
         _LOG.warning(
             "%d pages of fetch %d failed or lacked a body or total count", n_broken, fetch_id
         )
-    return pages.select(*API_PAGES.names)
-
-
-def read_listings(listings: DataFrame, client: FeedClient) -> DataFrame:
-    """The records of all listings, with their page, place ``pos`` and ``total_count``.
-
-    A page that fails raises ``FailedFetchError``. To work with what did arrive, call
-    :func:`scan_listings` and then ``cut_pages`` with ``on_error="partial"``.
-    """
-    pages = cut_pages(scan_listings(listings, client), page_size=client.page_size)
-    return unpack_pages(pages, keep=[*PAGE_KEY, "total_count"])
+    return pages
 
 
 def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -107,4 +128,4 @@ def _fetch(ranges: DataFrame, client: FeedClient, fetch_id: int) -> DataFrame:
 
     shared_out = ranges.repartition(client.max_connections)
     in_feed_order = shared_out.sortWithinPartitions("url", "start_date", "first")
-    return materialize(in_feed_order.mapInArrow(fetch, _SCANNED))
+    return in_feed_order.mapInArrow(fetch, _SCANNED)
