@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +114,8 @@ def co_alerted(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """For two districts, how many alerts name both, how many name each, and the overlap.
 
     No alert's districts are paired up. Alerts are counted per distinct recipient list, and each
-    task multiplies its list-by-district matrix with its transpose, which the directory bounds.
+    task multiplies its sparse list-by-district matrix with its transpose, one row at a time, so
+    its memory does not grow with the directory.
     """
     pair = ["district_a", "district_b"]
     lists = current_alerts(landed, RECIPIENTS).groupBy(RECIPIENTS).count()
@@ -161,11 +163,14 @@ def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The upper triangle, with its diagonal, of each batch's weighted co-occurrence matrix."""
     for batch in batches:
         sets = batch["districts"]
-        ids, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-        names = np.zeros((len(sets), len(ids)))
-        names[np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy()), columns] = 1
-        together = np.triu(names.T @ (names * batch["count"].to_numpy()[:, None]))
-        a, b = np.nonzero(together)
-        yield pa.record_batch(
-            {"district_a": ids[a], "district_b": ids[b], "n": together[a, b].astype(np.int64)}
-        )
+        members, weights = sets.flatten().to_numpy(), batch["count"].to_numpy()
+        order = np.argsort(members)
+        ids, firsts = np.unique(members[order], return_index=True)
+        lists_of_each = np.split(pc.list_parent_indices(sets).to_numpy()[order], firsts[1:])
+        for district, lists in zip(ids, lists_of_each):
+            naming = sets.take(lists)
+            others, columns = np.unique(naming.flatten().to_numpy(), return_inverse=True)
+            together = np.zeros(len(others), np.int64)
+            np.add.at(together, columns, np.repeat(weights[lists], naming.value_lengths()))
+            row = {"district_a": np.full(len(others), district), "district_b": others}
+            yield pa.record_batch({**row, "n": together}).filter(others >= district)
