@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by largest inner product, through learned partitions.
 
-A router, fitted on a bounded sample, files every vector in its most probable partition and sends
-each query to several. There the candidates are reranked exactly. How many partitions to probe is
-not guessed: it is the fewest that reach the wanted recall against brute force over the whole index.
+A tree of routers, each fitted on a bounded sample, files every vector in its most probable
+partition and sends each query to several. There the candidates are reranked exactly. How probable
+a partition must be to be probed is not guessed: the bar is the highest that reaches the wanted
+recall against brute force over the whole index.
 
 Partitions and their queries are cut into blocks, so no large or popular one is a hot task.
 """
@@ -12,50 +13,55 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionfeed.llm.routing import Router
+from regionfeed.llm.partition_tree import (
+    PartitionTree,
+    as_matrix,
+    count_blocks,
+    grow_tree,
+    sample_of,
+)
 from regionfeed.scratch import materialize, scratch_scope
 
 _ROWS_PER_STEP = 256
-_SCORE_COLUMNS = "query_id long, vec_id long, score double, part int"
+# The same chance may round differently in another block of rows.
+_ROUNDING = 1e-9
+_SCORE_COLUMNS = "query_id long, vec_id long, score double, part string"
 _RESULT_COLUMNS = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A stored table of ``(vec_id, embedding, part)``, its router, and each partition's size."""
+    """A stored table of ``(vec_id, embedding, part)``, and the tree that leads to its parts."""
 
     vectors: DataFrame
-    router: Router | None
-    part_sizes: np.ndarray
+    tree: PartitionTree | None
     dimension: int
 
 
 def build_index(
     vectors: DataFrame, sample_rows: int = 16_384, sample_rows_per_part: int = 256
 ) -> NeighbourIndex:
-    """Index every usable ``(vec_id, embedding)``, fitting on at most ``sample_rows`` of them.
+    """Index every usable ``(vec_id, embedding)``, fitting a router on ``sample_rows`` at most.
 
     A row is usable unless its id is null or its vector is null, zero, holds a null or non-finite
     component, or has another length than most. Of rows that share an id, the smallest vector
-    counts. Other columns are ignored. For more and smaller partitions, take a larger sample.
+    counts. Other columns are ignored.
+
+    A router makes one partition for every ``sample_rows_per_part`` of its sample. A partition of
+    more than ``sample_rows`` rows gets a router of its own, unless it is mostly copies, so their
+    number grows with the corpus. The index is saved in the caller's scratch scope.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
     usual = lengths.orderBy(F.desc("count"), "dimension").first()
     dimension = usual.dimension if usual else 0
     usable = _one_per_id(_usable(vectors), dimension)
     if not usual:
-        return NeighbourIndex(usable.withColumn("part", F.lit(0)), None, np.zeros(0), dimension)
-    sample = _matrix(_sample(usable, sample_rows)["embedding"])
-    router = Router.fit(sample, -(-len(sample) // sample_rows_per_part))
-
-    def most_probable(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.rank(_matrix(embeddings))[:, 0], pa.int32())
-
-    stored = materialize(usable.withColumn("part", F.arrow_udf(most_probable, "int")("embedding")))
-    return NeighbourIndex(stored, router, _rows_per_part(stored, router), dimension)
+        return NeighbourIndex(usable.withColumn("part", F.lit("")), None, dimension)
+    tree, filed = grow_tree(usable, sample_rows, sample_rows_per_part)
+    return NeighbourIndex(filed, tree, dimension)
 
 
 def search(
@@ -76,11 +82,11 @@ def search(
     spark = queries.sparkSession
     with scratch_scope(spark) as keep:
         usable = materialize(_one_per_id(_usable(queries), index.dimension))
-        sample = _sample(usable, measured_queries)
+        sample = sample_of(usable, measured_queries)
         if not len(sample):
             return spark.createDataFrame([], _RESULT_COLUMNS)
-        probes = 1 + int(np.searchsorted(recall_by_probes(index, sample, k), target_recall))
-        routed = materialize(_route(index, usable, probes, k))
+        bar = probing_bar(index, sample, k, target_recall)
+        routed = materialize(index.tree.probe(usable, bar, min_rows=k + 1))
         tiles = _tiles(index, routed, block_rows).groupBy("part", "query_block", "vector_block")
 
         def rerank(tile: pa.Table) -> pa.Table:
@@ -90,8 +96,8 @@ def search(
         return keep(_best(tiles.applyInArrow(rerank, _SCORE_COLUMNS), k).drop("part"))
 
 
-def recall_by_probes(index: NeighbourIndex, sample: pa.Table, k: int) -> np.ndarray:
-    """The recall of the queries in ``sample`` with 1, 2, ... probes, against brute force."""
+def probing_bar(index: NeighbourIndex, sample: pa.Table, k: int, recall: float) -> float:
+    """The log chance down to which the queries in ``sample`` must probe to reach ``recall``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,11 +105,12 @@ def recall_by_probes(index: NeighbourIndex, sample: pa.Table, k: int) -> np.ndar
 
     truth = _best(index.vectors.mapInArrow(scan, _SCORE_COLUMNS), k).toArrow()
     if not len(truth):
-        return np.ones(1)
-    ids = sample["vec_id"].to_numpy()
-    turns = np.argsort(index.router.rank(_matrix(sample["embedding"])), axis=1)
-    rows = np.searchsorted(ids, truth["query_id"].to_numpy())
-    return np.cumsum(np.bincount(turns[rows, truth["part"].to_numpy()])) / len(truth)
+        return 0.0
+    asked = np.searchsorted(sample["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+    pairs = sample.take(asked).append_column("target", truth["part"])
+    found = index.tree.log_chances(index.vectors.sparkSession.createDataFrame(pairs))
+    chances = found.select("log_chance").toArrow()["log_chance"].to_numpy()
+    return float(np.quantile(chances, 1 - recall, method="lower")) - _ROUNDING
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -118,50 +125,24 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    """A repeatable random sample, in the order of its ids."""
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).toArrow().sort_by("vec_id")
-
-
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pa.chunked_array(embeddings if hasattr(embeddings, "chunks") else [embeddings])
-    flat = values.combine_chunks().flatten().to_numpy()
-    return flat.astype(np.float64).reshape(len(embeddings), -1)
-
-
-def _rows_per_part(rows: DataFrame, router: Router) -> np.ndarray:
-    counts = dict(rows.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(router.n_parts)])
-
-
-def _route(index: NeighbourIndex, queries: DataFrame, probes: int, k: int) -> DataFrame:
-    """Each query with its most probable partitions; more if these hold too few candidates."""
-    router, sizes = index.router, index.part_sizes
-
-    def choose(embeddings: pa.Array) -> pa.Array:
-        ranked = router.rank(_matrix(embeddings))
-        enough = 1 + (np.cumsum(sizes[ranked], axis=1) <= k).sum(axis=1)
-        chosen = [parts[: max(probes, count)] for parts, count in zip(ranked, enough)]
-        return pa.array(chosen, pa.list_(pa.int32()))
-
-    return queries.withColumn("part", F.explode(F.arrow_udf(choose, "array<int>")("embedding")))
-
-
 def _tiles(index: NeighbourIndex, routed: DataFrame, block_rows: int) -> DataFrame:
     """Within each partition, every block of its queries together with every block of its rows."""
-
-    def n_blocks(sizes: np.ndarray) -> Column:
-        return F.get(F.lit((-(-sizes // block_rows)).tolist()), F.col("part"))
-
-    def spread(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column):
-        wanted = rows.where(n_other > 0).withColumn(own, F.pmod(F.hash("vec_id"), n_own))
-        copies = wanted.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-        return copies.withColumn("is_query", F.lit(own == "query_block"))
-
-    query_blocks = ("query_block", n_blocks(_rows_per_part(routed, index.router)))
-    vector_blocks = ("vector_block", n_blocks(index.part_sizes))
-    return spread(routed, *query_blocks, *vector_blocks).unionByName(
-        spread(index.vectors, *vector_blocks, *query_blocks)
+    query_blocks = count_blocks(routed, block_rows, "query_blocks")
+    vector_blocks = count_blocks(index.vectors, block_rows, "vector_blocks")
+    layout = materialize(query_blocks.join(vector_blocks, "part"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(layout, "part").select(
+            "vec_id",
+            "embedding",
+            "part",
+            F.lit(own == "query_block").alias("is_query"),
+            F.pmod(F.hash("vec_id"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        )
+
+    return spread(routed, "query_block", "vector_block").unionByName(
+        spread(index.vectors, "vector_block", "query_block")
     )
 
 
@@ -176,9 +157,9 @@ def _top_k(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     query_ids, candidates = queries["vec_id"].to_numpy(), candidates.sort_by("vec_id")
     if len(queries) and len(candidates):
-        candidates = candidates.filter(_copy_numbers(_matrix(candidates["embedding"])) <= k)
-        ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["embedding"])
-        asked = _matrix(queries["embedding"])
+        candidates = candidates.filter(_copy_numbers(as_matrix(candidates["embedding"])) <= k)
+        ids, vectors = candidates["vec_id"].to_numpy(), as_matrix(candidates["embedding"])
+        asked = as_matrix(queries["embedding"])
         for start in range(0, len(queries), _ROWS_PER_STEP):
             step = slice(start, start + _ROWS_PER_STEP)
             rows, columns, scores = _nearest(asked[step], vectors, query_ids[step, None] == ids, k)

@@ -5,6 +5,7 @@ The neighbour graph of a sample is cut into parts of equal size with few edges b
 network then learns in which parts a point's neighbours lie, which extends the cut to all vectors.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ _REFINEMENTS = 12
 
 @dataclass(frozen=True)
 class Router:
-    """Ranks the partitions for a vector by its direction, which alone decides its neighbours."""
+    """Weighs the partitions for a vector by its direction, which alone decides its neighbours."""
 
     weights: Weights
 
@@ -44,13 +45,23 @@ class Router:
             optimiser.step(router._gradients(inputs[rows], targets.astype(np.float32)))
         return router
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Router":
+        return cls(dict(np.load(io.BytesIO(data))))
+
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, **self.weights)
+        return buffer.getvalue()
+
     @property
     def n_parts(self) -> int:
         return self.weights["second"].shape[1]
 
-    def rank(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-self._forward(_directions(vectors))[1], axis=1, kind="stable")
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and partition, the log of the chance that a neighbour lies there."""
+        logits = self._forward(_directions(vectors))[1]
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(inputs @ self.weights["first"] + self.weights["first_bias"], 0)

@@ -1,16 +1,17 @@
 """Learned partitions reach their recall, and what is found is ranked exactly."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from regionfeed.llm import queries
-from regionfeed.llm.neighbours import build_index, search
+from regionfeed.llm.neighbours import build_index, probing_bar, search
+from regionfeed.llm.partition_tree import sample_of
 from regionfeed.llm.routing import balanced_parts, neighbour_graph
 from tests.llm import brute_force
 from tests.llm.corpus import read_table, with_columns_named
-from tests.support import frame, rows
+from tests.support import column, frame, rows
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -54,12 +55,48 @@ def test_recall_with_a_small_sample_and_vectors_of_any_length(spark, block_rows)
     points = clustered(30, 50) * np.random.default_rng(1).uniform(0.5, 2, size=(1500, 1))
     vectors = dict(enumerate(points.tolist()))
     index = build_index(table(spark, vectors), sample_rows=600, sample_rows_per_part=40)
-    assert (index.router.n_parts, index.part_sizes.sum()) == (15, 1500)
+    assert (index.tree.root.router.n_parts, sum(index.tree.root.sizes.values())) == (15, 1500)
     asked = table(spark, vectors).where("vec_id % 5 = 0")
     found = found_by_query(search(index, asked, 10, measured_queries=100, block_rows=block_rows))
     assert len(found) == 300 and recall(found, vectors, 10) >= 0.9
 
 
+@pytest.fixture(scope="module")
+def deep_index(spark):
+    """Vectors of which a third are copies of one, and their index with routers of five parts."""
+    points = clustered(60, 50)
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    return vectors, build_index(table(spark, vectors), sample_rows=200, sample_rows_per_part=40)
+
+
+def test_partitions_are_cut_until_only_one_of_copies_is_large(deep_index):
+    vectors, index = deep_index
+    filed = dict(rows(index.vectors, "vec_id", "part"))
+    assert filed.keys() == vectors.keys() and len(index.tree.levels) > 1
+    assert [part for part, size in Counter(filed.values()).items() if size > 200] == [filed[0]]
+
+
+def test_a_deep_tree_reaches_its_recall_in_a_small_share_of_the_partitions(spark, deep_index):
+    vectors, index = deep_index
+    asked = table(spark, vectors).where("vec_id % 10 = 0")
+    found = found_by_query(search(index, asked, 10, measured_queries=150, block_rows=300))
+    assert len(found) == 300 and recall(found, vectors, 10) >= 0.9
+    bar = probing_bar(index, sample_of(asked, 150), 10, recall=0.96)
+    n_parts = index.vectors.select("part").distinct().count()
+    assert index.tree.probe(asked, bar, min_rows=11).count() < 300 * n_parts / 4
+
+
+@pytest.mark.parametrize("min_rows", [700, 10_000])
+def test_probing_goes_on_until_there_are_enough_candidates(spark, deep_index, min_rows):
+    vectors, index = deep_index
+    asked = table(spark, vectors).where("vec_id < 20")
+    probed = index.tree.probe(asked, min_log_chance=INFINITY, min_rows=min_rows)
+    reached = probed.join(index.vectors.select("part"), "part").groupBy("vec_id").count()
+    counts = column(reached, "count")
+    assert len(counts) == 20 and min(min_rows, 3000) <= min(counts) <= max(counts) <= 3000
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     vectors = {n: [0.1, 0.7, 0.3] if n % 3 == 0 else [-1.0, n / 1000, 0.0] for n in range(900)}
     asked = table(spark, vectors).where("vec_id IN (0, 9, 897)")
