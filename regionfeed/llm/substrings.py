@@ -2,19 +2,22 @@
 
 A gear hash rolls over the words, and a text is cut wherever the hash is the smallest in a window.
 Cuts depend only on the words nearby, so an insertion moves none but its neighbours. Chunks are
-deduplicated by digest. A run of repeated chunks is then widened, word by word, as far as it agrees
-with the first copy, since a passage seldom begins or ends at a cut.
+deduplicated by digest, and only those that several documents hold are looked at again.
+
+A passage seldom begins or ends at a cut. But every run of the least length holds one chunk that its
+own words decide, and the runs that lead to a chunk make up that chunk's *context*. A repeated chunk
+in a repeated context goes with all of it. Only where the contexts of a chunk differ, at the edges
+of passages, are their runs compared one by one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from regionfeed.llm.texts import (
     SPAN_TYPE,
@@ -31,18 +34,18 @@ GEAR_WORDS = 4
 # Shorter chunks could be equal by chance.
 MIN_CHUNK_WORDS = 8
 
-# Besides its own bytes, a chunk knows how far out a passage around it may reach.
-_CHUNK_COLUMNS = ("digest", "first_word", "end_word", "reach_start", "start", "end", "reach_end")
+_DIGEST_BASE = 0x9E3779B97F4A7C15
+_SPAN = ("first_word", "end_word", "start", "end")
 _SPANS_TYPE = f"array<{SPAN_TYPE}>"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a smaller ``doc_id`` also holds.
 
-    A passage is a stretch of at least ``min_words`` words, split at ASCII white space, that is
-    all repeated text. Repeats inside a single document stay. Adds ``spans``, the passages as word
-    numbers and byte offsets in the original, and ``n_removed_words``; existing columns of these
-    names are replaced.
+    Exactly those words go that lie in a run of ``min_words`` which such a document holds too. Words
+    are split at ASCII white space, and runs are compared by 64-bit digests. Repeats inside a single
+    document stay. Adds ``spans``, the passages as word numbers and byte offsets in the original,
+    and ``n_removed_words``; existing columns of these names are replaced.
 
     Every row stays. Null and short texts are unchanged, and so are rows with a null id, which
     take no part. Rows that share an id must be copies; they count as one document.
@@ -63,37 +66,40 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def find_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that :func:`remove_repeated_passages` changes."""
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull())
     with scratch_scope(docs.sparkSession) as keep:
         chunks = materialize(chunk_texts(texts, min_words))
         holders = chunks.groupBy("digest").agg(
-            F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
+            (F.min("doc_id") < F.max("doc_id")).alias("is_repeated"),
+            (F.min("context") < F.max("context")).alias("is_at_edge"),
         )
-        repeated = materialize(holders.where(F.col("owner") < F.col("last")).drop("last"))
+        repeated = materialize(holders.where("is_repeated").drop("is_repeated"))
         shared = materialize(chunks.join(repeated, "digest"))
-        is_first_copy = F.col("doc_id") == F.col("owner")
-        originals = shared.where(is_first_copy).groupBy("digest").agg(F.min(_place()).alias("copy"))
-        edges = _run_edges(shared.where(~is_first_copy)).join(materialize(originals), "digest")
-        surroundings = materialize(_surroundings(edges, texts))
-        # A document has fewer runs than words, so this list is bounded by its own length.
-        parts = F.collect_list(F.struct(surroundings.drop("doc_id")["*"])).alias("parts")
-        by_document = surroundings.groupBy("doc_id").agg(parts)
-        spans = by_document.select("doc_id", _passages("parts", min_words).alias("spans"))
-        return keep(spans)
+        shared = _with_owners(shared, "digest", "context")
+        is_repeat = F.coalesce(F.col("owner") < F.col("doc_id"), F.lit(False))
+        shared = materialize(shared.select("doc_id", *_SPAN, "is_at_edge", is_repeat.alias("goes")))
+        # The first holder of a context stands for all others, so a much-copied edge counts once.
+        edges = shared.where(F.col("is_at_edge") & ~F.col("goes"))
+        runs = _with_owners(materialize(_list_runs(edges, texts, min_words)), "digest")
+        whole = shared.where("goes").select("doc_id", *_SPAN)
+        return keep(_merge_spans(whole.union(runs.where(is_repeat).select(whole.columns))))
 
 
 def chunk_texts(texts: DataFrame, min_words: int) -> DataFrame:
-    """The chunks of ``(doc_id, text)``, cut so that any ``min_words`` words hold a whole one."""
+    """Each chunk of ``(doc_id, text)``: its ``digest``, and its ``context``'s digest and span."""
     window = (min_words - MIN_CHUNK_WORDS - GEAR_WORDS + 2) // 2
     if window < 1:
         raise ValueError(f"Passages must have at least {MIN_CHUNK_WORDS + GEAR_WORDS} words")
-    schema = ", ".join(f"`{name}` long" for name in ("doc_id", *_CHUNK_COLUMNS))
-    typed = texts.select(F.col("doc_id").cast("long"), "text")
-    return typed.mapInArrow(partial(_chunk_batches, window), schema)
+    chunks = partial(_in_slices, partial(_chunks, window, min_words))
+    return texts.mapInArrow(chunks, _span_columns("digest", "context"))
+
 
+def gear_cuts(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words at which the gear hash is the smallest of some ``window`` in the same text.
 
-def gear_cuts(words: Words, hashes: np.ndarray, window: int) -> np.ndarray:
-    """The words at which the gear hash is the smallest of some ``window`` in the same text."""
+    The second array has the word at which the first such window begins.
+    """
     size = len(hashes)
     padded = np.pad(hashes, (0, GEAR_WORDS))
     gear = np.zeros(size, np.uint64)
@@ -106,129 +112,106 @@ def gear_cuts(words: Words, hashes: np.ndarray, window: int) -> np.ndarray:
         smallest[:-step] = np.minimum(smallest[:-step], smallest[step:])
         covered += step
     text_ends = np.repeat(words.first_word[1:], words.counts)
-    chosen = smallest[np.arange(size) + window + GEAR_WORDS - 1 <= text_ends] & 0xFFFFFFFF
-    return chosen[np.diff(chosen.astype(np.int64), prepend=-1) > 0].astype(np.int64)
+    windows = np.flatnonzero(np.arange(size) + window + GEAR_WORDS - 1 <= text_ends)
+    chosen = (smallest[windows] & 0xFFFFFFFF).astype(np.int64)
+    is_new = np.diff(chosen, prepend=-1) > 0
+    return chosen[is_new], windows[is_new]
+
 
+def _span_columns(*digests: str) -> str:
+    return ", ".join(f"`{name}` long" for name in ("doc_id", *_SPAN, *digests))
 
-def _chunk_batches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _in_slices(function: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            yield _chunks(batch["doc_id"][rows], Words.of(batch["text"][rows], lower=False), window)
+            yield function(batch[rows], Words.of(batch["text"][rows], lower=False))
+
 
+def _chunks(window: int, min_words: int, docs: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+    """From each cut, the words up to the next cut that is far enough away.
 
-def _chunks(doc_ids: pa.Array, words: Words, window: int) -> pa.RecordBatch:
-    """From each cut, the words up to the next cut that is far enough away."""
+    A run leads to the chunk at the cut of its first window. That window is so short that the run's
+    own words decide the chunk's end too.
+    """
     hashes = words.hashes()
-    cuts = gear_cuts(words, hashes, window)
-    ends = np.append(cuts, len(hashes) + 1)[np.searchsorted(cuts, cuts + MIN_CHUNK_WORDS)]
+    cuts, firsts = gear_cuts(words, hashes, window)
     owners = np.searchsorted(words.first_word, cuts, side="right") - 1
-    is_whole = ends < words.first_word[owners + 1]
-    firsts, ends, owners = cuts[is_whole], ends[is_whole], owners[is_whole]
-    text_first, text_end = words.first_word[owners], words.first_word[owners + 1]
-    reach_first = np.maximum(firsts - window, text_first)
-    reach_end = np.minimum(ends + window + MIN_CHUNK_WORDS + GEAR_WORDS, text_end)
-    byte_offsets = np.stack(
-        [
-            words.starts[reach_first],
-            words.starts[firsts],
-            words.ends[ends - 1],
-            words.ends[reach_end - 1],
-        ]
-    )
-    columns = [
-        _digests(hashes, firsts, ends),
-        firsts - text_first,
-        ends - text_first,
-        *(byte_offsets - words.text_offsets[owners]),
-    ]
-    return pa.record_batch([doc_ids.take(owners), *columns], ["doc_id", *_CHUNK_COLUMNS])
+    last_runs = np.append(firsts, len(hashes))[1:] - 1
+    ends = np.minimum(last_runs + min_words, words.first_word[owners + 1])
+    has_run = ends - firsts >= min_words
+    starts, firsts, ends, owners = cuts[has_run], firsts[has_run], ends[has_run], owners[has_run]
+    next_cuts = cuts[np.searchsorted(cuts, starts + MIN_CHUNK_WORDS)]
+    digest, context = _digests(hashes, np.stack([starts, firsts]), np.stack([next_cuts, ends]))
+    return _spans(docs, words, owners, firsts, ends, digest=digest, context=context)
+
+
+def _list_runs(contexts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The span and ``digest`` of every run of ``min_words`` in the given contexts."""
+    # A document has fewer contexts than words, so this set is bounded by its own length.
+    places = F.collect_set(F.struct("first_word", "end_word")).alias("places")
+    asked = texts.join(contexts.groupBy("doc_id").agg(places), "doc_id")
+    return asked.mapInArrow(partial(_in_slices, partial(_runs, min_words)), _span_columns("digest"))
+
+
+def _runs(min_words: int, docs: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+    owners, places = pc.list_parent_indices(docs["places"]).to_numpy(), docs["places"].flatten()
+    first_words = places.field("first_word").to_numpy()
+    end_words = np.minimum(places.field("end_word").to_numpy(), words.counts[owners])
+    counts = np.maximum(end_words - first_words - min_words + 1, 0)
+    shifts = words.first_word[owners] + first_words - offsets_of(counts)[:-1]
+    firsts = np.arange(counts.sum()) + np.repeat(shifts, counts)
+    ends = firsts + min_words
+    digest = _digests(words.hashes(), firsts, ends)
+    return _spans(docs, words, np.repeat(owners, counts), firsts, ends, digest=digest)
+
+
+def _spans(
+    docs: pa.RecordBatch,
+    words: Words,
+    owners: np.ndarray,
+    firsts: np.ndarray,
+    ends: np.ndarray,
+    **digests: np.ndarray,
+) -> pa.RecordBatch:
+    """Rows for ranges of ``words``, counted from the start of the text that owns each."""
+    word_range = np.stack([firsts, ends]) - words.first_word[owners]
+    byte_range = np.stack([words.starts[firsts], words.ends[ends - 1]]) - words.text_offsets[owners]
+    span = dict(zip(_SPAN, [*word_range, *byte_range]))
+    return pa.record_batch({"doc_id": docs["doc_id"].take(owners), **span, **digests})
 
 
 def _digests(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit digest of each chunk's words, in their order."""
-    lengths = ends - firsts
-    offsets = offsets_of(lengths)
-    places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-    weights = np.cumprod(np.full(lengths.max(initial=1), 0x9E3779B97F4A7C15, np.uint64))
-    terms = hashes[np.repeat(firsts, lengths) + places] * weights[places]
-    return np.add.reduceat(terms, offsets[:-1]).view(np.int64)
-
-
-def _place() -> Column:
-    return F.struct("doc_id", "reach_start", "start", "end", "reach_end")
-
-
-def _run_edges(repeats: DataFrame) -> DataFrame:
-    """The first and the last chunk of each run of repeated chunks without a gap."""
-    in_order = Window.partitionBy("doc_id").orderBy("first_word")
-    opens = F.coalesce(F.lag("end_word").over(in_order) < F.col("first_word"), F.lit(True))
-    closes = F.coalesce(F.lead("first_word").over(in_order) > F.col("end_word"), F.lit(True))
-    sides = F.array_compact(F.array(F.when(opens, "left"), F.when(closes, "right")))
-    marked = repeats.withColumn("sides", sides)
-    return marked.withColumn("side", F.explode("sides"))
-
-
-def _surroundings(edges: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each edge, the text just beyond it: once in its own document, once in the first copy."""
-    is_left, place = F.col("side") == "left", F.col("place")
-    requests = edges.select(
-        "doc_id",
-        "side",
-        F.when(is_left, F.col("first_word")).otherwise(F.col("end_word")).alias("word"),
-        F.when(is_left, F.col("start")).otherwise(F.col("end")).alias("offset"),
-        F.posexplode(F.array(_place(), "copy")).alias("is_copy", "place"),
-    ).select(
-        "doc_id",
-        "side",
-        "word",
-        "offset",
-        "is_copy",
-        place.doc_id.alias("source"),
-        F.when(is_left, place.reach_start).otherwise(place.end).alias("low"),
-        F.when(is_left, place.start).otherwise(place.reach_end).alias("high"),
+    """A 64-bit polynomial digest of each range of words, the same wherever the range stands."""
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), base, np.uint64))
+        for base in (_DIGEST_BASE, pow(_DIGEST_BASE, -1, 1 << 64))
     )
-    beyond = F.substr(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low"))
-    joined = requests.join(texts.toDF("source", "text"), "source")
-    return joined.select("doc_id", "word", "side", "offset", "is_copy", beyond.alias("beyond"))
-
-
-def _passages(parts: str, min_words: int) -> Column:
-    schema = DataType.fromDDL(_SPANS_TYPE)
-    arrow_type = to_arrow_type(schema)
-
-    def widen_all(documents: pa.Array) -> pa.Array:
-        return pa.array([_widen(found.as_py(), min_words) for found in documents], arrow_type)
-
-    return F.arrow_udf(widen_all, schema)(parts)
-
-
-def _widen(parts: list[dict], min_words: int) -> list[tuple]:
-    """Widen a document's runs, merge those that meet, and keep the long ones."""
-    beyond = {(p["word"], p["side"], p["offset"], p["is_copy"]): p["beyond"] for p in parts}
-    lefts, rights = [], []
-    for word, side, offset, is_copy in beyond:
-        if is_copy:
-            continue
-        own, copy = beyond[word, side, offset, 0], beyond[word, side, offset, 1]
-        if side == "left":
-            n_words, n_bytes = _common_start(own[::-1], copy[::-1])
-            lefts.append((word - n_words, offset - n_bytes))
-        else:
-            n_words, n_bytes = _common_start(own, copy)
-            rights.append((word + n_words, offset + n_bytes))
-    spans = []
-    for (first, start), (last, end) in zip(sorted(lefts), sorted(rights)):
-        if spans and first <= spans[-1][1]:
-            first, _, start, _ = spans.pop()
-        spans.append((first, last, start, end))
-    return [span for span in spans if span[1] - span[0] >= min_words]
-
-
-def _common_start(own: bytes, copy: bytes) -> tuple[int, int]:
-    """How many leading words are equal, and how many bytes of ``own`` reach to their end."""
-    n_words = n_bytes = 0
-    for word, other in zip(own.split(), copy.split()):
-        if word != other:
-            break
-        n_words, n_bytes = n_words + 1, own.index(word, n_bytes) + len(word)
-    return n_words, n_bytes
+    sums = np.pad(np.cumsum(hashes * powers), (1, 0))
+    return ((sums[ends] - sums[firsts]) * inverses[firsts]).view(np.int64)
+
+
+def _with_owners(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add to stored rows the first document with the same ``keys``; null if there is no other."""
+    holders = rows.groupBy(*keys).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    # Saved, because adaptive execution splits a hot key only in a join of two shuffles.
+    owners = materialize(holders.where(F.col("owner") < F.col("last")).drop("last"))
+    return rows.join(owners, list(keys), "left")
+
+
+def _merge_spans(found: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans``, joined where they meet. None of them may lie inside another."""
+    in_order = F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("parts")
+    parts = F.col("parts")
+
+    def is_gap_before(index: Column) -> Column:
+        is_apart = F.get(parts, index - 1)["end_word"] < F.get(parts, index)["first_word"]
+        return F.coalesce(is_apart, F.lit(True))
+
+    def joined(first: Column, last: Column) -> Column:
+        return first.withField("end_word", last["end_word"]).withField("end", last["end"])
+
+    firsts = F.filter(parts, lambda _, index: is_gap_before(index))
+    lasts = F.filter(parts, lambda _, index: is_gap_before(index + 1))
+    spans = F.zip_with(firsts, lasts, joined).alias("spans")
+    return found.groupBy("doc_id").agg(in_order).select("doc_id", spans)

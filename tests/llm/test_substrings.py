@@ -1,5 +1,7 @@
 """Repeated passages are found at any shift, cut to the word, and kept once."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -16,10 +18,14 @@ def cleaned(spark, texts) -> dict:
     return dict(rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "text"))
 
 
+def words_in(spans) -> set[int]:
+    return {word for first, end, _, _ in spans for word in range(first, end)}
+
+
 def test_an_insertion_moves_only_the_cuts_near_it():
     def cuts(text_words: list[str]) -> np.ndarray:
         split = Words.of(pa.array([" ".join(text_words)]))
-        return gear_cuts(split, split.hashes(), window=20)
+        return gear_cuts(split, split.hashes(), window=20)[0]
 
     original = words(0, 2000)
     before, after = cuts(original), cuts([*original[:1000], "new", *original[1000:]])
@@ -45,6 +51,33 @@ def test_a_passage_in_many_documents_stays_in_the_first(spark):
     assert cleaned(spark, texts) == {0: texts[0]} | {n: f"a{n}  b{n} " for n in range(1, 300)}
 
 
+def test_a_passage_goes_whole_though_an_earlier_document_holds_part_of_it(spark):
+    passage = words(0, 50)
+    texts = [" ".join(passage[:40]), " ".join(passage[10:]), *[" ".join(passage)] * 2]
+    assert cleaned(spark, texts) == dict(enumerate([*texts[:3], ""]))
+
+
+def test_short_repeats_that_touch_are_no_passage(spark):
+    parts = [prose(n, 45) for n in range(3)]
+    texts = [*(f"{part} {prose(10 + n, 40)}" for n, part in enumerate(parts)), " ".join(parts)]
+    assert cleaned(spark, texts) == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("min_words", [12, 25, 50])
+def test_patchwork_texts_lose_exactly_their_repeated_runs(spark, min_words):
+    draw = random.Random(min_words)
+    source = [*words(0, 900), *["same"] * 80, *["tick", "tock"] * 40, *words(1, 900)]
+
+    def patch() -> str:
+        start = draw.randrange(len(source))
+        return " ".join(source[start : start + draw.randint(1, 2 * min_words)])
+
+    texts = {n: " ".join(patch() for _ in range(draw.randint(0, 5))) for n in range(300)}
+    result = remove_repeated_passages(documents(spark, texts), min_words)
+    removed = {doc_id: words_in(spans) for doc_id, spans in rows(result, "doc_id", "spans")}
+    assert removed == brute_force.repeated_words(texts, min_words)
+
+
 def test_odd_rows(spark):
     text = prose(1, 80)
     pairs = [*enumerate(ODD_TEXTS), (5, text), (5, text), (6, text), (6, text), (None, text)]
@@ -63,11 +96,8 @@ def test_passages_cannot_be_shorter_than_a_chunk(spark):
 def test_the_query_agrees_with_comparing_every_run_of_words(spark, sample_dir):
     texts = sample_texts(sample_dir)
     expected = brute_force.repeated_words(texts)
-    result, n_wrong = queries.repeated_passages(spark, sample_dir), 0
-    for doc_id, text, spans in rows(result, "doc_id", "text", "spans"):
-        removed = {word for first, end, _, _ in spans for word in range(first, end)}
-        original = texts[doc_id].encode().split()
-        assert text.encode().split() == [w for n, w in enumerate(original) if n not in removed]
-        assert removed or not expected[doc_id]
-        n_wrong += len(removed ^ expected[doc_id])
-    assert n_wrong <= 0.03 * sum(map(len, expected.values()))
+    result = rows(queries.repeated_passages(spark, sample_dir), "doc_id", "text", "spans")
+    assert {doc_id: words_in(spans) for doc_id, _, spans in result} == expected
+    for doc_id, text, _ in result:
+        original = enumerate(texts[doc_id].encode().split())
+        assert text.encode().split() == [word for n, word in original if n not in expected[doc_id]]
