@@ -4,11 +4,14 @@ Every function takes ``(spark, data_dir)``. Where an operator's real output is b
 ids, the query reports checksums of it instead.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionfeed.llm.attention import AttentionModel
 from regionfeed.llm.contamination import find_contamination
+from regionfeed.llm.language_model import encode_texts, fit_language_model, score_texts
+from regionfeed.llm.lexical_search import build_lexical_index, rank_documents
 from regionfeed.llm.near_duplicates import group_near_duplicates
 from regionfeed.llm.neighbours import build_index, search
 from regionfeed.llm.packing import cut_pieces, pack_pieces
@@ -20,6 +23,7 @@ from regionfeed.llm.texts import text_or_empty
 from regionfeed.llm.token_counts import count_tokens
 from regionfeed.llm.tokens import tokenizer_path
 from regionfeed.llm.url_filter import ALLOW, BLOCK, judge_urls
+from regionfeed.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 from regionfeed.scratch import materialize, scratch_folder, scratch_scope
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -28,6 +32,7 @@ END_OF_DOCUMENT_ID = 2
 MIN_QUALITY = 0.7
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 URL_RULES = {
     "com/": ALLOW,
     "example.com/en/": BLOCK,
@@ -159,3 +164,75 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(None).cast("int").alias("grown_shard"),
             )
         )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    with scratch_scope(spark) as keep:
+        index = build_lexical_index(load(spark, data_dir, "documents"))
+        return keep(rank_documents(index, load(spark, data_dir, "benchmark"), k=50))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the corpus.
+
+    ``base_score`` is that under word counts alone, and ``held_out`` marks the other tenth.
+    """
+    documents = load(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    with scratch_scope(spark) as keep:
+        training = encode_texts(documents.where(~held_out))
+        model = fit_language_model(training)
+        scores = score_texts(training.union(encode_texts(documents.where(held_out))), model)
+        return keep(
+            scores.select(
+                "doc_id",
+                held_out.alias("held_out"),
+                "n_tokens",
+                "n_known",
+                F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+                F.col("unigram_score").alias("base_score"),
+                "score",
+            )
+        )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector, rounded down to a grid, along the 16 main components of the distinct ones.
+
+    ``deviation`` is its squared distance from their mean, times the square of their number ``n``.
+    It is exact, or null beyond 64 bits; an entry too large for the grid counts as non-finite.
+    """
+    embeddings = load(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    on_grid = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda entry: F.try_add(F.floor(GRID_STEPS * entry), F.lit(GRID_ORIGIN)),
+    )
+    points = embeddings.select("vec_id", on_grid.alias("embedding"))
+    with scratch_scope(spark):
+        distinct = materialize(points.select("embedding").distinct())
+        whitening = fit_whitening(distinct, n_components=16)
+        error = identity_error(materialize(whiten(distinct, whitening).select("whitened")))
+
+    n = F.lit(whitening.moments.n).cast("long")
+    sums = _array_of(whitening.moments.sums).try_cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))
+    )
+    measured = whiten(points, whitening).select("vec_id", deviation.alias("deviation"), "whitened")
+    # The outer form spares the optimizer's own emptiness filter, which would whiten twice.
+    listed = measured.select("*", F.posexplode_outer("whitened").alias("place", "value"))
+    return listed.where(F.col("place").isNotNull()).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(_array_of(whitening.explained), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _array_of(values: np.ndarray) -> Column:
+    return F.lit(values.tolist()).cast("array<double>")

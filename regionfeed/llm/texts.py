@@ -92,6 +92,26 @@ def pack(data, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def one_row(**values) -> pa.RecordBatch:
+    """A batch of one row, in which NumPy and Arrow arrays become lists."""
+
+    def cell(value) -> pa.Array:
+        if isinstance(value, (np.ndarray, pa.Array)):
+            return pa.ListArray.from_arrays([0, len(value)], value)
+        return pa.array([value])
+
+    return pa.record_batch({name: cell(value) for name, value in values.items()})
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
+def numbers(cell: pa.Array, dtype: str) -> np.ndarray:
+    """The numbers packed into the binary value of a one-row column, without copying them."""
+    return np.frombuffer(cell[0].as_buffer(), dtype)
+
+
 def byte_flags(data: bytes, members: bytes) -> np.ndarray:
     """For each byte of ``data``, whether it is one of ``members``."""
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)

@@ -1,5 +1,6 @@
 """Slow and plain versions of the operators, to compare them with."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -130,3 +131,46 @@ def smallest_largest_shard(sizes: list[int], n_shards: int) -> int:
         splits = (np.maximum(best[: end + 1], totals[end] - totals[: end + 1]) for end in ends)
         best = np.array([largest.min() for largest in splits])
     return int(best[-1])
+
+
+def ranking(docs: list[tuple], items: list[tuple], k: int) -> list[tuple]:
+    """``(item_id, rank, doc_id, score)``, from the BM25 score of every item and document."""
+
+    def terms_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", fold(text))
+
+    counted = [(doc_id, Counter(terms_of(text))) for doc_id, text in docs if doc_id is not None]
+    n_documents = sum(bool(counts) for _, counts in counted)
+    n_terms = sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    asked = defaultdict(set)
+    for item_id, text in items:
+        asked[item_id].update(terms_of(text))
+
+    def score(terms: set[str], counts: Counter) -> int:
+        damper = 20 * (50 + 50 * counts.total() * n_documents // max(n_terms, 1))
+        return sum(
+            math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + damper))
+            for term in terms & counts.keys()
+        )
+
+    ranked = []
+    for item_id, terms in asked.items():
+        best = sorted((-score(terms, counts), doc_id) for doc_id, counts in counted)[:k]
+        ranked += [(item_id, n, doc_id, -low) for n, (low, doc_id) in enumerate(best, 1) if low]
+    return sorted(ranked, key=repr)
+
+
+def tokens(text: str | None) -> list[str | None]:
+    """A text's words, and None for its end."""
+    return [*re.findall(r"[^ \t-\r]+", fold(text)), None]
+
+
+def log10_likelihood(transitions: np.ndarray, emitted: list[np.ndarray]) -> float:
+    """The forward recursion in logarithms, from state 0, given each token's chances by state."""
+    with np.errstate(divide="ignore"):
+        states, moves = np.log(np.eye(len(transitions))[0]), np.log(transitions)
+        for chances in emitted:
+            states = np.logaddexp.reduce(states[:, None] + moves) + np.log(chances)
+    return float(np.logaddexp.reduce(states) / math.log(10))
