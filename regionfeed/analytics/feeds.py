@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
-from regionfeed.functions.json_text import json_type
+from regionfeed.functions.json_text import MEMBERS, tagged_type
 from regionfeed.functions.text import digest
 from regionfeed.functions.times import MINUTE, date_key, floor_to, from_seconds, to_seconds
 from regionfeed.operators.ordering import in_group_order
@@ -166,11 +165,14 @@ def _neighbouring_polls(pages: DataFrame, page_size: int) -> DataFrame:
 
 
 def field_drift(pages: DataFrame) -> DataFrame:
-    """The keys and value types that records really have, and whether the schema expects them."""
-    decoded = decode_pages_as(distinct_pages(pages), MapType(StringType(), VariantType()))
+    """The keys and value types that records really have, and whether the schema expects them.
+
+    A key that a record repeats counts once, with its last value.
+    """
+    decoded = decode_pages_as(distinct_pages(pages), MEMBERS)
     records = decoded.select(*LISTING_KEY, F.explode_outer("records").alias("record"))
     fields = records.select(*LISTING_KEY, F.explode("record").alias("field_name", "value"))
-    typed = fields.withColumn("json_type", json_type(F.col("value")))
+    typed = fields.withColumn("json_type", tagged_type(F.col("value")))
     per_feed = typed.groupBy("field_name", "json_type", *LISTING_KEY).count()
     profile = per_feed.groupBy("field_name", "json_type").agg(
         F.sum("count").alias("n_records"),

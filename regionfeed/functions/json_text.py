@@ -1,18 +1,22 @@
 """Strict JSON parsing that keeps each value's text and never fails a job.
 
-Spark's parsers stop after the first value and ignore what follows it. Each text is therefore
-parsed as the first element of a two-element list, which only works out if it is one whole value.
-
-They also respell numbers, and read the string ``"7"`` like the number ``7``. Where that could
+Spark's parsers respell numbers, and read the string ``"7"`` like the number ``7``. Where that could
 matter, a text is *tagged* first: strings get a mark, and numbers other than short integers become
 marked strings. Parsed as a string, a tagged value then shows its JSON type and its own spelling.
+Every mark is the character U+FDD0 and a letter. Where the text has that character itself, raw or
+as an escape, tagging adds a letter that no mark has, so untagging restores any text exactly.
+
+The parsers also stop after the first value and ignore what follows it. Each text is therefore
+parsed inside a wrapper whose last key must be reached. That key is one more mark, which neither a
+tagged text nor one without U+FDD0 can spell, so no text can close the wrapper by itself.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 from regionfeed.functions.times import as_column
 
@@ -22,16 +26,11 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
-# Variant type names and their JSON types; all others are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-# The marks are set off by Unicode noncharacters, which are reserved for such use inside a program.
-_STRING_MARK, _NUMBER_MARK, _NUMBER_END = "\ufdd0s\ufdd1", "\ufdd0n\ufdd1", "\ufdd0e\ufdd1"
+_MARK = "\ufdd0"
+_STRING_MARK, _NUMBER_MARK, _NUMBER_END, _OWN_MARK, _SEAL = (_MARK + letter for letter in "sneoz")
+_ANY_TAG = f'{_STRING_MARK}|"?{_NUMBER_MARK}|{_NUMBER_END}"?|(?={_OWN_MARK})(.).'
+# An escape counts only after an even number of backslashes.
+_SPELT_MARK = rf"(?<!\\)(?:\\\\)*+\\u(?i:fdd0)|{_MARK}"
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
@@ -40,6 +39,10 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})'
 _NEXT_ODD_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 _MAY_HOLD_ODD_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]{19}|-?[0-9]++[.eE])"
+_MAY_SPELL_MARK = (_MARK, "\\ufd", "\\ufD", "\\uFd", "\\uFD")
+
+# The shape of an object with any keys, whose values stay tagged.
+MEMBERS = MapType(StringType(), StringType())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,13 +52,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def tag(text: Column | str) -> Column:
     """The JSON ``text`` with its values tagged. It is valid exactly if ``text`` is."""
-    strings = F.regexp_replace(as_column(text), _NEXT_STRING_VALUE, f'$1"{_STRING_MARK}$2')
+    own_marks = F.regexp_replace(as_column(text), _SPELT_MARK, f"$0{_OWN_MARK[1]}")
+    strings = F.regexp_replace(own_marks, _NEXT_STRING_VALUE, f'$1"{_STRING_MARK}$2')
     return F.regexp_replace(strings, _NEXT_ODD_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_END}"')
 
 
+def tag_for_text(text: Column) -> Column:
+    """Tag only the few texts that need it if all their values are just to be untagged."""
+    return F.when(_is_plain(text), text).otherwise(tag(text))
+
+
 def untag(value: Column) -> Column:
     """A tagged value as text: a string's content, or any other value's compact JSON."""
-    return F.regexp_replace(value, f'{_STRING_MARK}|"?{_NUMBER_MARK}|{_NUMBER_END}"?', "")
+    return F.when(value.contains(_MARK), F.regexp_replace(value, _ANY_TAG, "$1")).otherwise(value)
 
 
 def tagged_type(value: Column) -> Column:
@@ -70,85 +79,110 @@ def tagged_type(value: Column) -> Column:
     )
 
 
-def parse_whole(text: Column | str, shape: DataType) -> Column:
-    """The one JSON value in ``text`` as ``shape``, or null if any part has another shape.
+def is_integer(value: Column) -> Column:
+    """Whether a tagged value is a JSON number without a fraction or an exponent."""
+    return value.rlike(rf"\A(?:{_NUMBER_MARK})?-?[0-9]+(?:{_NUMBER_END})?\z")
+
+
+def parse_whole(text: Column, shape: DataType) -> Column:
+    """The one JSON value in a tagged ``text`` as ``shape``, or null if any part has another shape.
 
     Keys match exactly, the last of a repeated key counts, and other keys are ignored.
     """
-    holder = StructType(
-        [StructField("pair", ArrayType(shape)), StructField("corrupt", StringType())]
-    )
-    held = F.concat(F.lit('{"pair":['), as_column(text), F.lit(",null]}"))
-    return let(
-        F.from_json(held, holder, _STRICT),
-        lambda parsed: F.when(parsed.corrupt.isNull() & (F.size(parsed.pair) == 2), parsed.pair[0]),
-    )
+    # A map and a list ignore nothing, so whatever a text adds to either of them shows.
+    wrapper = StructType().add(_SEAL, MapType(StringType(), ArrayType(shape)))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        inside = parsed[_SEAL]
+        is_sealed = (F.size(inside) == 2) & inside[_SEAL].isNotNull() & parsed.corrupt.isNull()
+        return F.when(is_sealed & (F.size(inside["value"]) == 1), inside["value"][0])
+
+    return let(F.from_json(wrapped, wrapper.add("corrupt", StringType()), _STRICT), unwrap)
+
+
+def parse_members(text: Column) -> Column:
+    """A tagged object as a map from its keys to their last, still tagged values; else null."""
+
+    def last_of_each_key(members: Column) -> Column:
+        keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+
+        def entry(key: Column) -> Column:
+            return F.struct(untag(key), values[F.array_position(keys, key) - 1])
+
+        return F.map_from_entries(F.transform(F.array_distinct(F.map_keys(members)), entry))
+
+    return let(parse_whole(text, MEMBERS), last_of_each_key)
 
 
 def parse_object(text: Column | str, shape: StructType) -> Column:
-    """The JSON object in ``text`` as ``shape``; null if the text is not a JSON object.
+    """The JSON object in ``text`` as ``shape``; null if the text is not exactly one such object.
 
-    The fields are strings, variants, and at most one list of objects. A non-string value in a
-    string's place becomes its JSON text, as spelt but for white space. The list is null if it is
-    no list, and holds null for each element that is no object.
+    The fields are strings, longs, and at most one list of objects, as structs or as ``MEMBERS``. A
+    non-string value in a string's place becomes its JSON text, as spelt but for white space. A long
+    is null or an integer, the nearest if that is beyond its range; any other value in its place
+    makes the result null. The list is null if it is no list, and holds null for each element that
+    is no object.
 
-    Most texts fit the shape and hold no number that could be respelt, and take one parse. The
+    Most texts fit the shape and hold nothing that could be respelt, and take one parse. The
     others are tagged, and their list is cut into the texts of its elements.
     """
     text = as_column(text)
-    lists = [field.name for field in shape if isinstance(field.dataType, ArrayType)]
+    lists = [field for field in shape if isinstance(field.dataType, ArrayType)]
 
     def with_list_as(data_type: DataType) -> StructType:
-        return StructType(
-            [StructField(f.name, data_type if f.name in lists else f.dataType) for f in shape]
-        )
+        texts = StructType()
+        for field in shape:
+            texts.add(field.name, data_type if field in lists else StringType())
+        return texts
 
     def without_list(parsed: Column) -> Column:
-        for name in lists:
-            parsed = parsed.withField(name, F.lit(None).cast(ArrayType(StringType())))
-        return parsed
+        return parsed.withField(lists[0].name, F.lit(None).cast(ArrayType(StringType())))
 
     def from_tagged(tagged: Column) -> Column:
         cut = parse_whole(tagged, with_list_as(ArrayType(StringType())))
-        uncut = let(parse_whole(tagged, with_list_as(StringType())), without_list)
-        return let(F.coalesce(cut, uncut), lambda parsed: _finish(parsed, shape))
+        if lists:
+            uncut = parse_whole(tagged, with_list_as(StringType()))
+            cut = F.coalesce(cut, let(uncut, without_list))
+        return let(cut, lambda parsed: _finish(parsed, shape))
+
+    slowly = let(tag(text), from_tagged)
+    if any(field.dataType.elementType == MEMBERS for field in lists):
+        return slowly
+    is_plain = _is_plain(text) if "string" in shape.simpleString() else _lacks_marks(text)
+    return F.coalesce(F.when(is_plain, parse_whole(text, shape)), slowly)
+
+
+def _lacks_marks(text: Column) -> Column:
+    return ~reduce(Column.__or__, map(text.contains, _MAY_SPELL_MARK))
+
 
-    plain = F.when(~text.rlike(_MAY_HOLD_ODD_NUMBER), parse_whole(text, shape))
-    return F.coalesce(plain, let(tag(text), from_tagged))
+def _is_plain(text: Column) -> Column:
+    return _lacks_marks(text) & ~text.rlike(_MAY_HOLD_ODD_NUMBER)
 
 
 def _finish(value: Column, shape: DataType) -> Column:
-    """Untag the strings of a value, and parse the element texts of its list."""
+    """Untag the texts of a value, and parse the elements of its list."""
     if isinstance(shape, StructType):
+        is_sound = value.isNotNull()
+        for field in shape:
+            if isinstance(field.dataType, LongType):
+                is_sound &= value[field.name].isNull() | is_integer(value[field.name])
         fields = (_finish(value[field.name], field.dataType).alias(field.name) for field in shape)
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return F.when(is_sound, F.struct(*fields))
     if isinstance(shape, ArrayType):
-        element = shape.elementType
-        return F.transform(
-            value,
-            lambda text: let(
-                F.when(text.startswith("{"), parse_whole(text, element)),
-                lambda parsed: _finish(parsed, element),
-            ),
-        )
-    return untag(value) if isinstance(shape, StringType) else value
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant from :func:`parse_object`, named as by :func:`tagged_type`."""
-    name = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    is_tagged_number = (name == "STRING") & value.cast("string").startswith(_NUMBER_MARK)
-    known = F.when(~is_tagged_number, F.try_element_at(names, name))
-    return F.coalesce(known, F.lit("number"))
-
-
-def integer_of(value: Column) -> Column:
-    """A variant that is a JSON integer as a long, the nearest if it is beyond; else null."""
-    text = untag(value.cast("string"))
-    nearest = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
-    is_integer = (json_type(value) == "number") & text.rlike(r"\A-?[0-9]+\z")
-    return F.when(is_integer, F.coalesce(text.try_cast("long"), nearest))
+        return F.transform(value, lambda text: _finish_element(text, shape.elementType))
+    if isinstance(shape, LongType):
+        nearest = F.when(untag(value).startswith("-"), -(2**63)).when(value.isNotNull(), 2**63 - 1)
+        return F.coalesce(untag(value).try_cast("long"), nearest)
+    return untag(value)
+
+
+def _finish_element(text: Column, shape: DataType) -> Column:
+    if shape == MEMBERS:
+        return parse_members(text)
+    parsed = F.when(text.startswith("{"), parse_whole(text, shape))
+    return let(parsed, lambda element: _finish(element, shape))
 
 
 def escape_json(document: Column) -> Column:

@@ -16,11 +16,17 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from regionfeed.functions.json_text import let, parse_whole, tagged_type, untag
+from regionfeed.functions.json_text import (
+    is_integer,
+    let,
+    parse_members,
+    parse_whole,
+    tagged_type,
+    untag,
+)
 from regionfeed.schema import text_record
 
 _LIST_OF_TEXTS = ArrayType(StringType())
-_MAP_OF_TEXTS = MapType(StringType(), StringType())
 
 
 def typed_value(value: Column, data_type: DataType) -> Column:
@@ -29,7 +35,7 @@ def typed_value(value: Column, data_type: DataType) -> Column:
         elements = parse_whole(value, _LIST_OF_TEXTS)
         return F.transform(elements, lambda item: typed_value(item, data_type.elementType))
     if isinstance(data_type, MapType):
-        entries = parse_whole(value, _MAP_OF_TEXTS)
+        entries = parse_members(value)
         return F.transform_values(entries, lambda _, item: typed_value(item, data_type.valueType))
     if isinstance(data_type, StructType):
 
@@ -61,7 +67,7 @@ def _fits_present(value: Column, data_type: DataType) -> Column:
         )
     if isinstance(data_type, MapType):
         return (kind == "object") & F.forall(
-            F.map_values(parse_whole(value, _MAP_OF_TEXTS)),
+            F.map_values(parse_members(value)),
             lambda item: fits(item, data_type.valueType, data_type.valueContainsNull),
         )
     if isinstance(data_type, StructType):
@@ -73,7 +79,7 @@ def _fits_present(value: Column, data_type: DataType) -> Column:
         return (kind == "object") & let(parse_whole(value, text_record(data_type.names)), all_fit)
     is_readable = typed_value(value, data_type).isNotNull()
     if isinstance(data_type, IntegralType):
-        return (kind == "number") & untag(value).rlike(r"\A-?[0-9]+\z") & is_readable
+        return is_integer(value) & is_readable
     if isinstance(data_type, NumericType):
         return (kind == "number") & is_readable
     if isinstance(data_type, BooleanType):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from regionfeed.functions.json_text import parse_object, parse_whole, tag, tagged_type
+from regionfeed.functions.json_text import let, parse_object, parse_whole, tag, tagged_type
 from regionfeed.functions.messages import with_json_keys
 from regionfeed.functions.times import as_column
 from regionfeed.schema import MESSAGE_FIELDS, REGION_PAIR, json_record, text_record
@@ -67,7 +67,7 @@ def decode_timeline(line: Column | str, fields: Sequence[str] = MESSAGE_FIELDS)
     is_text = F.when(line.startswith(LineFormat().opening), True).otherwise(outer_type == "string")
     json_data = F.when(is_text, parse_object(line, _WRAPPER)["json_data"])
     as_written, as_read = _timeline_shapes(fields)
-    return parse_object(json_data, as_written).cast(as_read)
+    return let(json_data, lambda inner: parse_object(inner, as_written)).cast(as_read)
 
 
 def decode_own_timeline(json_data: Column, fields: Sequence[str] = MESSAGE_FIELDS) -> Column:

@@ -10,9 +10,9 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from regionfeed.functions.json_text import integer_of, json_type, parse_object, parse_whole
+from regionfeed.functions.json_text import parse_object, parse_whole, tag
 from regionfeed.operators.relational import evaluate_once, lookup_table, newest
 from regionfeed.schema import (
     ALERT_FIELDS,
@@ -58,27 +58,26 @@ def decode_pages(pages: DataFrame, fields: Sequence[str] = ALERT_FIELDS) -> Data
 
 
 def decode_pages_as(pages: DataFrame, record_shape: DataType) -> DataFrame:
-    """:func:`decode_pages` with the records in any shape, such as a map of all their keys."""
-    shape = StructType().add("totalCount", VariantType()).add("body", ArrayType(record_shape))
+    """:func:`decode_pages` with the records in any shape, such as ``MEMBERS``, all their keys."""
+    shape = StructType().add("totalCount", LongType()).add("body", ArrayType(record_shape))
     answered = F.when(F.col("status") == 200, parse_object("payload", shape))
     parsed = evaluate_once(pages, "_envelope", answered)
 
     envelope = F.col("_envelope")
-    total, body = envelope["totalCount"], envelope["body"]
-    is_bad_total = (json_type(total) != "null") & integer_of(total).isNull()
+    body = envelope["body"]
     fault = (
         F.when(F.col("status").isNull(), NO_RESPONSE)
         .when(F.col("status") != 200, HTTP_ERROR)
-        .when(envelope.isNull() | is_bad_total, BAD_PAYLOAD)
+        .when(envelope.isNull(), BAD_PAYLOAD)
     )
     # Only the rare page without a list is parsed again, to see if its body is something else.
-    other_body = parse_whole("payload", text_record(["body"]))["body"].isNotNull()
+    other_body = parse_whole(tag("payload"), text_record(["body"]))["body"].isNotNull()
     has_body = F.when(body.isNotNull(), True).when(envelope.isNull(), False).otherwise(other_body)
     no_records = F.array().cast(ArrayType(record_shape))
     return parsed.withColumns(
         {
             "fault": fault,
-            "total_count": integer_of(total),
+            "total_count": envelope["totalCount"],
             "has_body": has_body,
             "has_list": body.isNotNull(),
             "records": F.coalesce(F.when(fault.isNull(), F.array_compact(body)), no_records),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from regionfeed.functions.json_text import let, parse_whole, tag
+from regionfeed.functions.json_text import let, parse_whole, tag, tag_for_text
 from regionfeed.functions.json_values import fits, typed_value
 from regionfeed.functions.times import parse_time
 from regionfeed.operators.relational import evaluate_once
@@ -28,8 +28,10 @@ def parse_typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         return F.when(members.isNotNull(), F.array(*(members[name] for name in schema.names)))
 
     line = F.col("raw_line")
-    named = let(parse_whole(tag(line), text_record(schema.names)), in_field_order)
-    listed = parse_whole(tag(line), ArrayType(StringType()))
+    only_text = all(isinstance(field.dataType, StringType) for field in schema)
+    tagged = tag_for_text(line) if only_text else tag(line)
+    named = let(parse_whole(tagged, text_record(schema.names)), in_field_order)
+    listed = parse_whole(tagged, ArrayType(StringType()))
     parsed = evaluate_once(lines, "_values", F.when(_is_list(line), listed).otherwise(named))
 
     values = [(F.get("_values", index), field) for index, field in enumerate(schema)]
