@@ -23,3 +23,7 @@ HOT_GROUP_ROWS = Limit("spark.regionfeed.hotGroupRows", 20_000)
 BROADCAST_BYTES = Limit("spark.regionfeed.broadcastBytes", 32 << 20)
 # Bytes of newly landed files that a stream takes into one batch; one file at least.
 BATCH_BYTES = Limit("spark.regionfeed.batchBytes", 4 << 30)
+# Messages of a snapshot file that one entry of its index may stand for.
+BLOCK_MESSAGES = Limit("spark.regionfeed.blockMessages", 1024)
+# Bytes of a file within which neighbouring ranges are read by one task, in one request.
+READ_BYTES = Limit("spark.regionfeed.readBytes", 8 << 20)

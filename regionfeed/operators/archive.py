@@ -59,6 +59,11 @@ def file_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def final_files(lines: DataFrame) -> DataFrame:
+    """The key of each feed and date's newest file."""
+    return lines.groupBy(*CATALOG_KEY).agg(F.max("run_id").alias("run_id"))
+
+
 def judge_files(decoded: DataFrame) -> DataFrame:
     """Per file: ``n_lines``, ``n_unreadable``, ``n_missing`` line numbers, and ``intact``.
 

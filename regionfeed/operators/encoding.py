@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from regionfeed.functions.json_text import let, parse_object, parse_whole, tag, tagged_type
+from regionfeed.functions.json_text import (
+    let,
+    parse_object,
+    parse_whole,
+    tag,
+    tagged_type,
+    unescape_json,
+)
 from regionfeed.functions.messages import with_json_keys
 from regionfeed.functions.times import as_column
 from regionfeed.schema import MESSAGE_FIELDS, REGION_PAIR, json_record, text_record
@@ -19,6 +26,7 @@ from regionfeed.schema import MESSAGE_FIELDS, REGION_PAIR, json_record, text_rec
 OMIT_NULLS = {"ignoreNullFields": "true"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+_FAIL_FAST = {"mode": "FAILFAST"}
 _WRAPPER = text_record(["json_data"])
 
 
@@ -40,6 +48,10 @@ class LineFormat:
         """How a piece of the inner JSON text, without backslashes, looks in a line."""
         return json_text.replace('"', '\\"') if self.wrapped else json_text
 
+    def unspell(self, text: Column) -> Column:
+        """The inner JSON text that a piece of a line stands for."""
+        return unescape_json(text) if self.wrapped else text
+
 
 def encode_timeline(messages: Column | str = "messages") -> Column:
     """The row's region pair and list as compact JSON; keys with a null value are omitted."""
@@ -70,10 +82,23 @@ def decode_timeline(line: Column | str, fields: Sequence[str] = MESSAGE_FIELDS)
     return let(json_data, lambda inner: parse_object(inner, as_written)).cast(as_read)
 
 
-def decode_own_timeline(json_data: Column, fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
-    """The inverse of :func:`encode_timeline`. It is faster, and fails the job on damaged text."""
+def decode_own_line(
+    text: Column, line: LineFormat, fields: Sequence[str] = MESSAGE_FIELDS
+) -> Column:
+    """:func:`decode_timeline` for a compact line. It is faster, and damage fails the job."""
+    n_before, n_after = len(line.opening), len(line.closing) - len("]}")
+    inner = F.substr(text, F.lit(n_before + 1), F.length(text) - n_before - n_after)
     as_written, as_read = _timeline_shapes(fields)
-    return F.from_json(json_data, as_written, {"mode": "FAILFAST"}).cast(as_read)
+    return F.from_json(line.unspell(inner), as_written, _FAIL_FAST).cast(as_read)
+
+
+def decode_own_messages(
+    text: Column, line: LineFormat, fields: Sequence[str] = MESSAGE_FIELDS
+) -> Column:
+    """The list of the messages that ``text`` holds, with commas between, as a compact line does."""
+    listed = F.concat(F.lit("["), line.unspell(text), F.lit("]"))
+    parsed = F.from_json(listed, ArrayType(json_record(fields)), _FAIL_FAST)
+    return parsed.cast(ArrayType(text_record(fields)))
 
 
 def rows_to_json(timelines: DataFrame) -> DataFrame:

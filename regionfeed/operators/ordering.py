@@ -20,19 +20,29 @@ _ROW_BITS_PER_SLICE = 33
 _HOT_GROUPS_PER_PARTITION = 4
 
 
-def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Asked for by number, so that repetitive rows, which compress well, are not merged again."""
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+
+def sort_into_slices(
+    rows: DataFrame, order: Sequence[Column | str], keep: Sequence[Column | str] = ("*",)
+) -> DataFrame:
     """Sort ``rows`` across the cluster and add ``ROW``, an id that ascends with ``order``.
 
     Ids are consecutive within a partition. The result is checkpointed, because range bounds
     come from a sample and every reader must see the same ones. The source partition breaks
     ties, which spreads a mass of identical rows and, unlike a random salt, survives a retry.
+    ``keep`` is what to compute and save of each row once it has its place.
     """
     return checkpoint(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(_shuffle_partitions(rows), *order, "_source")
+        .repartitionByRange(shuffle_partitions(rows), *order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
-        .withColumn(ROW, F.monotonically_increasing_id())
+        .select(*keep, F.monotonically_increasing_id().alias(ROW))
     )
 
 
@@ -41,6 +51,25 @@ def slice_number() -> Column:
     return F.shiftright(ROW, _ROW_BITS_PER_SLICE)
 
 
+def total_before(in_order: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the earlier rows with the same ``key``.
+
+    The rows come from :func:`sort_into_slices`. Each slice adds up its own, and starts from the
+    totals of the slices before it.
+    """
+
+    def earlier(amount: Column, keys: Sequence[str], order: str) -> Column:
+        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(rows) - amount
+
+    sliced = in_order.withColumn(_SLICE, slice_number())
+    totals = sliced.groupBy(key, _SLICE).agg(F.sum(value).alias("total"))
+    carried = totals.select(key, _SLICE, earlier(F.col("total"), [key], _SLICE).alias("_before"))
+    joined = join_null_safe(sliced, lookup_table(carried), [key, _SLICE])
+    total = F.col("_before") + earlier(value, [key, _SLICE], ROW)
+    return joined.select(*in_order.columns, total.alias(name))
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The fingerprints of the groups that are too large for one task.
 
@@ -48,7 +77,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     exceed a quarter of a partition's fair share. Small groups are never hot.
     """
     min_rows = HOT_GROUP_ROWS.of(rows.sparkSession)
-    most_groups = _HOT_GROUPS_PER_PARTITION * _shuffle_partitions(rows)
+    most_groups = _HOT_GROUPS_PER_PARTITION * shuffle_partitions(rows)
     sizes = rows.groupBy(_fingerprint(keys).alias("group")).count()
     largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count"), "group")
     return [row.group for row in largest.limit(most_groups).collect()]
@@ -102,13 +131,6 @@ def collect_in_order(
     return lists.unionByName(parts.groupBy(*keys).agg(joined.alias(name)))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Asked for by number, so that repetitive rows, which compress well, are not merged again."""
-    conf = rows.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
-
-
 def _is_hot(keys: Sequence[str], hot: list[int]) -> Column:
     return _fingerprint(keys).isin(hot)
 
@@ -147,7 +169,7 @@ def _order_sliced_groups(
         "n_rows": F.col("_total"),
     }
     if carry:
-        joined = joined.repartition(_shuffle_partitions(rows), *keys, _SLICE)
+        joined = joined.repartition(shuffle_partitions(rows), *keys, _SLICE)
         within = Window.partitionBy(*keys, _SLICE).orderBy(ROW)
         added["previous"] = F.coalesce(F.lag(F.struct(*carry)).over(within), "_previous")
         added["following"] = F.coalesce(F.lead(F.struct(*carry)).over(within), "_following")

@@ -46,6 +46,12 @@ def deliveries(alerts: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     return region_keys(pieces, dialect.all_label).drop("regions")
 
 
+def of_region(rows: DataFrame, primary: str | None, secondary: str | None) -> DataFrame:
+    """The rows of one region pair, in which null equals null."""
+    is_primary = F.col("primary_region").eqNullSafe(primary)
+    return rows.where(is_primary & F.col("secondary_region").eqNullSafe(secondary))
+
+
 def once_per_address(alerts: DataFrame) -> DataFrame:
     """One row per alert and distinct token-rule pair, the pair as the text ``address``."""
     return alerts.select("*", F.explode(distinct_addresses()).alias("address")).drop(RECIPIENTS)

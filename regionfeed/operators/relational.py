@@ -74,10 +74,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
-def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute ``rows`` once, and tell whether they turned out small enough to broadcast."""
+def materialize_and_measure(
+    rows: DataFrame, row_bytes: Column | None = None
+) -> tuple[DataFrame, bool]:
+    """Compute ``rows`` once, and tell whether they turned out small enough to broadcast.
+
+    ``row_bytes`` measures each row if only a part of it is to be broadcast.
+    """
     written = Observation()
-    saved = materialize(rows.observe(written, _size_in_bytes(rows).alias("bytes")))
+    saved = materialize(rows.observe(written, _size_in_bytes(rows, row_bytes).alias("bytes")))
     return saved, written.get["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
@@ -91,8 +96,10 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(saved) if is_small else saved
 
 
-def _size_in_bytes(rows: DataFrame) -> Column:
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+def _size_in_bytes(rows: DataFrame, row_bytes: Column | None = None) -> Column:
+    if row_bytes is None:
+        row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def join_null_safe(

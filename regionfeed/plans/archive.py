@@ -12,6 +12,7 @@ from regionfeed.operators.archive import (
     distinct_lines,
     explode_messages,
     file_versions,
+    final_files,
     judge_files,
     undo_fan_out,
     unreadable_lines,
@@ -98,17 +99,15 @@ def compact_by_month(lines: DataFrame, storage: Storage) -> DataFrame:
     timeline = ["snapshot_month", *REGION_PAIR]
     table = Table(storage.child("timelines"), partition_by="snapshot_month")
     with scratch_scope(storage.spark):
-        final_files = lookup_table(
-            file_versions(lines).select(*CATALOG_KEY, F.col("final_run_id").alias("run_id"))
-        )
-        decoded = materialize(decode_lines(distinct_lines(lines.join(final_files, list(FILE_KEY)))))
+        files = lookup_table(final_files(lines))
+        decoded = materialize(decode_lines(distinct_lines(lines.join(files, list(FILE_KEY)))))
         Table(storage.child("skipped_lines")).replace(unreadable_lines(decoded))
 
         listings = explode_messages(decoded).groupBy(month, *REGION_PAIR, *MESSAGE_FIELDS)
         messages = materialize(listings.agg(F.min("snapshot_date").alias("first_date")))
         numbered = number_timelines(messages, timeline)
         compacted = numbered.select(*timeline, "pos", *MESSAGE_FIELDS, "first_date")
-        table.replace_partitions(compacted, distinct_values(final_files, month))
+        table.replace_partitions(compacted, distinct_values(files, month))
     return table.read()
 
 

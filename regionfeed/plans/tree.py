@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from regionfeed.functions.times import time_rank
 from regionfeed.operators.dates import on_dates
 from regionfeed.operators.encoding import KEEP_NULLS, encode_message
-from regionfeed.operators.ordering import ROW, slice_number
 from regionfeed.operators.pages import (
     decode_pages,
     failed_pages,
@@ -19,15 +18,16 @@ from regionfeed.operators.pages import (
     unpack_pages,
 )
 from regionfeed.operators.regions import explode_regions, region_paths
-from regionfeed.operators.relational import broadcast_if_small, distinct_values, lookup_table
-from regionfeed.schema import MESSAGE_FIELDS, PAGE_SIZE, REGION_PAIR, Dialect
+from regionfeed.operators.relational import distinct_values, lookup_table
+from regionfeed.schema import BLOCK_INDEX, MESSAGE_FIELDS, PAGE_SIZE, REGION_PAIR, Dialect
 from regionfeed.scratch import materialize, scratch_scope
-from regionfeed.sinks.stretches import DATE, lay_out, write_stretches
+from regionfeed.sinks.indexed_files import DATE, file_path, stored_index
+from regionfeed.sinks.stretches import Framing, write_sorted
 from regionfeed.sinks.table import Table
+from regionfeed.sources.byte_ranges import read_ranges
 from regionfeed.storage import Storage
 
 _FEED_ORDER = ("feed_id", "page_no", "pos")
-_DOCUMENT = (DATE, "primary_region")
 
 
 def run_region_trees(
@@ -61,41 +61,43 @@ def run_region_trees(
             *_FEED_ORDER,
             *MESSAGE_FIELDS,
         )
-        marked, lists = lay_out(ranked, REGION_PAIR[:1], REGION_PAIR, ["rank", *_FEED_ORDER])
-        write_stretches(marked, _stretch_of_text(), storage, distinct_values(used, "start_date"))
-        stretches = Table(storage.child("stretches")).replace(
-            marked.select(*_DOCUMENT, ROW, _stretch_of_text().alias("text"))
-        )
-        sizes = lists.groupBy(*_DOCUMENT).agg(F.sum("n_rows").alias("n_deliveries"))
-        date_total = F.sum("n_deliveries").over(Window.partitionBy(DATE))
-        sizes = Table(storage.child("sizes")).replace(sizes.withColumn("date_total", date_total))
-    documents = _join_stretches(stretches).join(broadcast_if_small(sizes), list(_DOCUMENT))
-    return documents.withColumnRenamed(DATE, "start_date")
+        written = distinct_values(used, "start_date")
+        write_sorted(ranked, _FEED_ORDER, encode_message(KEEP_NULLS), _framing(), storage, written)
+    return read_region_trees(storage, written)
+
+
+def read_region_trees(storage: Storage, dates: Sequence[str]) -> DataFrame:
+    """Each stored document of ``dates`` as ``tree_json``, read where the index says it lies."""
+    index, unindexed = stored_index(storage, dates, BLOCK_INDEX)
+    if unindexed:
+        raise ValueError(f"These trees do not match their index: {', '.join(sorted(unindexed))}")
+    n_deliveries = F.col("messages_before") + F.col("n_messages")
+    lines = index.dropna(subset="line_length").select(
+        F.col(DATE).alias("start_date"),
+        "primary_region",
+        file_path().alias("path"),
+        F.col("line_offset").alias("byte_offset"),
+        F.col("line_length").alias("byte_length"),
+        n_deliveries.alias("n_deliveries"),
+        F.sum(n_deliveries).over(Window.partitionBy(DATE)).alias("date_total"),
+    )
+    document = F.col("content").cast("string").alias("tree_json")
+    return read_ranges(lines, storage).select(
+        "start_date", "primary_region", document, "n_deliveries", "date_total"
+    )
 
 
-def _stretch_of_text() -> Column:
-    """A delivery's share of ``{primary: {secondary: [messages]}}``."""
+def _framing() -> Framing:
+    """The text around the messages in ``{primary: {secondary: [messages]}}``."""
 
     def key(region: str) -> Column:
         listed = F.to_json(F.array(region))
         return F.concat(F.substr(listed, F.lit(2), F.length(listed) - 2), F.lit(":"))
 
-    document_head = F.concat(F.lit("{"), key("primary_region"), F.lit("{"))
-    before_list = F.when(F.col("opens_line"), document_head).otherwise("],")
-    list_head = F.concat(before_list, key("secondary_region"), F.lit("["))
-    return F.concat(
-        F.when(F.col("opens_list"), list_head).otherwise(","),
-        encode_message(KEEP_NULLS),
-        F.when(F.col("closes_line"), "]}}").otherwise(""),
+    list_head = F.concat(key("secondary_region"), F.lit("["))
+    return Framing(
+        ["primary_region"],
+        opens_line=F.concat(F.lit("{"), key("primary_region"), F.lit("{"), list_head),
+        opens_list=F.concat(F.lit("],"), list_head),
+        closes_line="]}}",
     )
-
-
-def _join_stretches(stretches: DataFrame) -> DataFrame:
-    """Each document as ``tree_json``. Its slices are joined side by side, then put end to end."""
-
-    def joined(order: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
-
-    slices = stretches.groupBy(*_DOCUMENT, slice_number().alias("slice"))
-    parts = slices.agg(joined(ROW).alias("text"))
-    return parts.groupBy(*_DOCUMENT).agg(joined("slice").alias("tree_json"))

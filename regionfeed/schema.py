@@ -111,6 +111,29 @@ SNAPSHOT_LINES = _struct(
     line_no=IntegerType(),
     raw_line=StringType(),
 )
+# A block's messages lie at byte_offset. A line's last block also says where the whole line lies.
+BLOCK_INDEX = _struct(
+    snapshot_date=StringType(),
+    line_no=IntegerType(),
+    **_texts(REGION_PAIR),
+    hour=LongType(),
+    messages_before=LongType(),
+    n_messages=LongType(),
+    byte_offset=LongType(),
+    byte_length=LongType(),
+    line_offset=LongType(),
+    line_length=LongType(),
+)
+BUNDLE_INDEX = _struct(
+    snapshot_date=StringType(),
+    feed_id=LongType(),
+    run_id=LongType(),
+    line_no=IntegerType(),
+    **_texts(REGION_PAIR),
+    n_messages=LongType(),
+    byte_offset=LongType(),
+    byte_length=LongType(),
+)
 LINKS = _struct(
     snapshot_date=StringType(),
     link=StringType(),

@@ -48,6 +48,9 @@ class Table:
     def exists(self) -> bool:
         return self.storage.exists(_commit_file(1))
 
+    def partitions(self) -> list[str]:
+        return sorted(self._last_commit().folders)
+
     def create_if_missing(self, schema: StructType) -> None:
         """Let readers find an empty table until the first rows are written."""
         base = self._last_commit()
@@ -86,11 +89,16 @@ class Table:
         self._commit(base, rows.schema, self._write(rows))
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str] = (), regroup: bool = True
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``.
+
+        ``regroup=False`` saves a shuffle for rows that are grouped by partition already.
+        """
         base = self._last_commit()
         kept = {key: folder for key, folder in base.folders.items() if key not in partitions}
-        self._commit(base, rows.schema, kept | self._write(rows))
+        self._commit(base, rows.schema, kept | self._write(rows, regroup))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -129,13 +137,15 @@ class Table:
             return rows
         return rows.withColumn(self.partition_by, self.partition_value)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
         folder = f"version={uuid.uuid4().hex}"
         if not self.partition_by:
             self.storage.writer(rows).parquet(self.storage.path(folder))
             return {_WHOLE_TABLE: folder}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        spread = self._with_partition(rows).hint("rebalance", F.col(self.partition_by))
+        spread = self._with_partition(rows)
+        if regroup:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            spread = spread.hint("rebalance", F.col(self.partition_by))
         writer = self.storage.writer(spread).partitionBy(self.partition_by)
         writer.parquet(self.storage.path(folder))
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self.storage.list(folder)}

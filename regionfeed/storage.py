@@ -5,18 +5,28 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from urllib.parse import unquote, urlsplit
 
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _PARALLEL_FILE_OPERATIONS = 16
 _HIDDEN = (".", "_")
+# Storage settings, and what boto3 calls them.
+_S3_CLIENT_SETTINGS = {
+    "fs.s3a.access.key": "aws_access_key_id",
+    "fs.s3a.secret.key": "aws_secret_access_key",
+    "fs.s3a.session.token": "aws_session_token",
+    "fs.s3a.endpoint": "endpoint_url",
+    "fs.s3a.endpoint.region": "region_name",
+}
 
 
-def in_parallel(action: Callable[[str], None], names: Iterable[str]) -> None:
+def in_parallel(action: Callable[[str], object], names: Iterable[str]) -> list:
     """Do a file operation for each name, several at a time, as each mostly waits for the store."""
     with ThreadPoolExecutor(_PARALLEL_FILE_OPERATIONS) as pool:
-        list(pool.map(action, names))
+        return list(pool.map(action, names))
 
 
 class Storage:
@@ -69,15 +79,16 @@ class Storage:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._locate(folder)))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def file_sizes(self, name: str) -> dict[str, int]:
-        """The bytes of the file ``name``, or of each file in that folder but the hidden ones."""
-        location = self._locate(name)
-        status = self._fs.getFileStatus(location)
-        if status.isFile():
-            return {name: status.getLen()}
-        sizes = {file.getPath().getName(): file.getLen() for file in self._fs.listStatus(location)}
-        visible = [file for file in sizes if not file.startswith(_HIDDEN)]
-        return {f"{name}/{file}": sizes[file] for file in visible}
+    def size(self, name: str) -> int:
+        if not self.exists(name):
+            raise FileNotFoundError(self.path(name))
+        return self._fs.getFileStatus(self._locate(name)).getLen()
+
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The path and bytes of each file in a folder, without hidden ones; none if it is absent."""
+        files = self._fs.listStatus(self._locate(folder)) if self.exists(folder) else []
+        sizes = {file.getPath().getName(): file.getLen() for file in files}
+        return {f"{folder}/{name}": sizes[name] for name in sizes if not name.startswith(_HIDDEN)}
 
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._locate(name))
@@ -113,6 +124,10 @@ class Storage:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(origin, destination, mode)
 
+    def renames_in_one_step(self) -> bool:
+        """True of a mount and of HDFS; an object store copies instead."""
+        return urlsplit(self.uri()).scheme == "file" or self.can_relink()
+
     def can_relink(self) -> bool:
         return self._fs.hasPathCapability(self._locate(""), _CONCAT_CAPABILITY)
 
@@ -123,14 +138,15 @@ class Storage:
         self._fs.concat(self._locate(target), sources)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """A new, private folder under the root that is removed again when the block ends."""
+    def staging(self, keep_if: Callable[[str], bool] | None = None) -> Iterator[str]:
+        """A new, private folder under the root, removed when the block ends unless ``keep_if``."""
         name = f"_staging/{uuid.uuid4().hex}"
         self.make_folder(name)
         try:
             yield name
         finally:
-            self._fs.delete(self._locate(name), True)
+            if not (keep_if and keep_if(name)):
+                self._fs.delete(self._locate(name), True)
 
     def _locate(self, name: str):
         return self._path_class(self.path(name))
@@ -140,3 +156,27 @@ class Storage:
         for index, item in enumerate(items):
             array[index] = item
         return array
+
+
+def s3_settings(options: Mapping[str, str]) -> dict[str, str]:
+    """Storage settings under the names that boto3 has for them."""
+    settings = {name: options[key] for key, name in _S3_CLIENT_SETTINGS.items() if key in options}
+    if "://" not in settings.get("endpoint_url", "://"):
+        settings["endpoint_url"] = f"https://{settings['endpoint_url']}"
+    return settings
+
+
+def arrow_file_system(root: str, options: Mapping[str, str]) -> tuple[FileSystem, str]:
+    """The store at ``root`` as pyarrow reaches it, and the root's path there."""
+    location, settings = urlsplit(root), s3_settings(options)
+    if location.scheme != "s3a":
+        store, path = FileSystem.from_uri(root)
+        return store, path.rstrip("/")
+    store = S3FileSystem(
+        access_key=settings.get("aws_access_key_id"),
+        secret_key=settings.get("aws_secret_access_key"),
+        session_token=settings.get("aws_session_token"),
+        region=settings.get("region_name"),
+        endpoint_override=settings.get("endpoint_url"),
+    )
+    return store, location.netloc + unquote(location.path).rstrip("/")

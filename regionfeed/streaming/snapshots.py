@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionfeed.functions.messages import alert_identity
-from regionfeed.functions.text import digest
 from regionfeed.functions.times import date_key, parse_time
 from regionfeed.operators.dates import on_dates
 from regionfeed.operators.regions import deliveries
-from regionfeed.operators.relational import distinct_values, newest
+from regionfeed.operators.relational import distinct_values, lookup_table, newest
 from regionfeed.schema import ALERT_FIELDS, LANDING_ORDER
 from regionfeed.scratch import materialize
+from regionfeed.sinks.indexed_files import DATE
 from regionfeed.sinks.snapshot_store import SnapshotStore, new_run_id
-from regionfeed.sinks.stretches import DATE
 from regionfeed.sinks.table import Table
 from regionfeed.streaming.runtime import Schedule, append_to, for_each_batch
 
@@ -32,7 +31,9 @@ def maintain_snapshots(
 
     The stream's state holds no text: only each alert's newest landing and the days it has been
     on. A batch therefore reads and republishes only the days that it changes, including one that
-    a revision left. Rows with an invalid time are appended to ``quarantine``.
+    a revision left. Within a day it sorts only the hours of the regions that it changes, and the
+    day's other alerts are copied without a shuffle. Rows with an invalid time are appended to
+    ``quarantine``. No other job may publish the days that the stream maintains.
     """
     dated = landed.withColumn(DATE, date_key(parse_time("crt_dt", store.dialect.time_pattern)))
     versions = dated.select(alert_identity().alias("identity"), DATE, *LANDING_ORDER, *ALERT_FIELDS)
@@ -66,18 +67,27 @@ def _newest_versions(batch: DataFrame) -> DataFrame:
 
 def _apply_changes(changes: DataFrame, store: SnapshotStore) -> None:
     """The alert table is written last, so a batch that is replayed finds the same differences."""
-    table = alert_table(store)
+    table, run_id, started_at = alert_table(store), new_run_id(), store.now()
     current = changes.where(F.col(DATE).isNotNull()).select("identity", DATE, *ALERT_FIELDS)
-    stored = table.read(distinct_values(changes, F.explode("days")), current.schema)
-
-    # A filing that is in only one of the old and the new version is a change to its date.
-    filing = ["identity", DATE, digest(*ALERT_FIELDS).alias("content")]
-    replaced = stored.select(*filing).join(changes, "identity", "semi")
-    filings = replaced.union(current.select(*filing)).groupBy(*replaced.columns).count()
-    dates = distinct_values(filings.where(F.col("count") == 1), DATE)
-    if not dates:
-        return
-    kept = stored.join(changes, "identity", "anti")
-    alerts = materialize(on_dates(kept.unionByName(current), dates, DATE))
-    store.publish(deliveries(alerts, store.dialect), dates, new_run_id())
-    table.replace_partitions(alerts, dates)
+    known = set(distinct_values(changes, F.explode("days"))) & set(table.partitions())
+    new_dates = sorted(set(distinct_values(current, DATE)) - known)
+    if new_dates:
+        store.publish(deliveries(current, store.dialect), new_dates, run_id, started_at)
+
+    kept, changed_dates = current.limit(0), []
+    if known:
+        stored, identities = table.read(known), lookup_table(changes.select("identity"))
+        replaced = stored.join(identities, "identity", "semi")
+        # A filing that is in only one of the old and the new version is a change to its date.
+        filings = replaced.union(on_dates(current, sorted(known), DATE)).groupBy(*current.columns)
+        differences = materialize(filings.count().where(F.col("count") == 1))
+        changed_dates = distinct_values(differences, DATE)
+        kept = on_dates(stored, changed_dates, DATE).join(identities, "identity", "anti")
+        if changed_dates:
+            delivered = deliveries(kept.union(current), store.dialect)
+            changed = deliveries(differences, store.dialect)
+            store.publish(delivered, changed_dates, run_id, started_at, changed)
+
+    if dates := new_dates + changed_dates:
+        added = on_dates(current, dates, DATE).hint("rebalance", F.col(DATE))
+        table.replace_partitions(kept.union(added), dates, regroup=False)

@@ -139,3 +139,20 @@ def settings(spark, values: dict[str, str]):
     finally:
         for key in values:
             spark.conf.set(key, before[key]) if key in before else spark.conf.unset(key)
+
+
+@contextmanager
+def shuffles(spark):
+    """Yields a list that, after the block, holds the number of rows each of its stages shuffled."""
+    context, sizes = spark.sparkContext._jsc.sc(), []
+
+    def stages() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        listed = (newest_first.apply(n) for n in range(min(newest_first.size(), 300)))
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in listed}
+
+    last = max(stages(), default=-1)
+    yield sizes
+    sizes += [size for stage, size in stages().items() if stage > last]
