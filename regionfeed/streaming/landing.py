@@ -2,63 +2,71 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from regionfeed.functions.text import digest
+from regionfeed.functions.times import date_key, parse_time
 from regionfeed.operators.pages import decode_pages
 from regionfeed.schema import ALERT, ALERT_FIELDS, API_PAGES, PAGE_KEY
+from regionfeed.scratch import materialize
+from regionfeed.sinks.distinct_rows import append_missing, read_distinct
 from regionfeed.storage import Storage
-from regionfeed.streaming.runtime import Schedule, append_to, read_appended
+from regionfeed.streaming.runtime import Schedule, for_each_batch
 
-LANDED = "landed"
+ALERTS, FAILED_PAGES = "alerts", "failed_pages"
 _FAILED_PAGE = StructType(list(API_PAGES.fields)).add("fault", "string")
 
 
 def land_new_alerts(
-    pages: DataFrame, storage: Storage, schedule: Schedule, per: Sequence[str] = ()
+    pages: DataFrame,
+    storage: Storage,
+    schedule: Schedule,
+    per: Sequence[str] = (),
+    time_pattern: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct record of the good pages, and each failed page, once to ``landed``.
+    """Append each distinct record of the good pages once to ``alerts``, by creation day.
 
-    Pages are parsed once, and both kinds of row are committed together, each in its own
-    partition. A revised record is a further row and a withdrawn one stays. ``per`` names page
-    columns, such as ``start_date``, that are stored too and tell records apart. The state holds
-    one digest per row.
+    Failed pages go to ``failed_pages`` likewise. A revised record is a further row and a withdrawn
+    one stays. ``per`` names page columns, such as ``start_date``, that are stored too and tell
+    records apart. Neither that nor ``time_pattern`` may change over the life of the tables.
+
+    Each task drops its own repeats before the shuffle, so a flood of copies is no hot key. The
+    stream keeps no state: a batch is compared with the stored digests of its creation days, and a
+    replay, or even a lost checkpoint, adds no doubles.
     """
-    failed = F.col("fault").isNotNull()
     rows = decode_pages(pages).select(
         *per,
-        F.when(failed, F.struct(*_FAILED_PAGE.names)).alias("page"),
-        F.explode_outer(F.array_distinct("records")).alias("record"),
-    )
-    is_alert = F.col("record").isNotNull()
-    kept = rows.where(is_alert | F.col("page").isNotNull())
-    page_key = (F.col("page")[name].cast("string") for name in PAGE_KEY)
-    identity = F.when(is_alert, digest(*per, *(f"record.{name}" for name in ALERT_FIELDS)))
-    landed = kept.select(
-        *per,
-        "record",
-        "page",
-        F.when(is_alert, "alert").otherwise("failed_page").alias("kind"),
-        F.coalesce(identity, digest(*page_key)).alias("digest"),
+        F.when(F.col("fault").isNotNull(), F.struct(*_FAILED_PAGE.names)).alias("page"),
+        F.explode_outer("records").alias("record"),
     )
-    new = landed.dropDuplicates(["digest"]).drop("digest")
-    return append_to(new, storage, schedule, LANDED, partition_by=["kind"])
+
+    def land(batch: DataFrame) -> None:
+        distinct = materialize(batch.distinct(), storage.spark)
+        alerts = distinct.dropna(subset="record").select(*per, "record.*")
+        day = F.coalesce(date_key(parse_time("crt_dt", time_pattern)), F.lit("undated"))
+        keys = {"day": day, "digest": _digest_of([*per, *ALERT_FIELDS])}
+        append_missing(alerts.withColumns(keys), storage.child(ALERTS))
+
+        failed = distinct.dropna(subset="page").select("page.*").dropDuplicates(list(PAGE_KEY))
+        keys = {"day": F.col("start_date"), "digest": _digest_of(PAGE_KEY)}
+        append_missing(failed.withColumns(keys), storage.child(FAILED_PAGES))
+
+    return for_each_batch(rows, land, schedule, "landing", read_once=True)
 
 
 def read_alerts(storage: Storage, per: Sequence[str] = ()) -> DataFrame:
     """The records that :func:`land_new_alerts` has landed, with the same ``per`` columns."""
-    schema = StructType([API_PAGES[name] for name in per]).add("record", ALERT)
-    return _read_kind(storage, "alert", schema).select(*per, "record.*")
+    schema = StructType([*(API_PAGES[name] for name in per), *ALERT.fields])
+    return read_distinct(storage.child(ALERTS), schema)
 
 
 def read_failed_pages(storage: Storage) -> DataFrame:
     """The quarantined responses, with their status, payload and ``fault``."""
-    schema = StructType().add("page", _FAILED_PAGE)
-    return _read_kind(storage, "failed_page", schema).select("page.*")
+    return read_distinct(storage.child(FAILED_PAGES), _FAILED_PAGE)
 
 
-def _read_kind(storage: Storage, kind: str, schema: StructType) -> DataFrame:
-    return read_appended(storage, LANDED, schema.add("kind", "string")).where(F.col("kind") == kind)
+def _digest_of(names: Sequence[str]) -> Column:
+    return digest(*(F.col(name).cast("string") for name in names))

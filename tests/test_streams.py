@@ -11,6 +11,7 @@ from regionfeed.queries.definitions import sql_definitions
 from regionfeed.schema import LANDED_ALERTS, NOTIFICATIONS
 from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table, stream_table
+from regionfeed.storage import Storage
 from regionfeed.streaming import boards, catalog, fetches, landing, snapshots
 from regionfeed.streaming.runtime import Schedule, drain, read_appended
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     published,
     rows,
     settings,
+    shuffles,
     snapshot_file,
 )
 
@@ -175,6 +177,38 @@ def test_failed_pages_are_quarantined_with_status_and_payload(spark, storage, tm
     assert rows(failed, "status", "payload") == [(200, "<html>"), (503, "busy")]
 
 
+def test_copies_of_one_record_collapse_before_the_shuffle(spark, storage, tmp_path):
+    copy = alert("copy")
+    for file in range(4):
+        bodies = [[copy, alert(f"{file}-{n}"), alert(f"{file}+{n}")] for n in range(100)]
+        add_file(tmp_path, "api_pages", [page(envelope(b), file, n) for n, b in enumerate(bodies)])
+    pages = stream_table(spark, str(tmp_path), "api_pages")
+    with shuffles(spark) as stages:
+        drain(landing.land_new_alerts(pages, storage, Schedule(str(tmp_path / "checkpoint"), None)))
+    assert landing.read_alerts(storage).count() == 801
+    assert 801 <= max(stages) <= 804
+
+
+def test_a_landing_that_stopped_halfway_is_completed(spark, storage, tmp_path, monkeypatch):
+    alerts = [alert("1"), alert("2", "2025/9/2 0:0:0"), alert(None, None)]
+    inbox, move = Inbox(spark, tmp_path, "api_pages"), Storage.move
+
+    def land(stream, schedule):
+        return landing.land_new_alerts(stream, storage, schedule)
+
+    def refuse_one_day(self, source: str, target: str) -> None:
+        if target.startswith(NEXT_DAY):
+            raise OSError("stopped")
+        move(self, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Storage, "move", refuse_one_day)
+        inbox.run(land, [page(envelope(alerts))])
+    assert rows(landing.read_alerts(storage), "sn") == [("1",), (None,)]
+    inbox.run(land)
+    assert rows(landing.read_alerts(storage), "sn") == [("1",), ("2",), (None,)]
+
+
 def test_the_state_of_the_snapshot_stream_holds_no_text(spark, store, tmp_path):
     Inbox(spark, tmp_path, "alerts").run(
         lambda stream, schedule: snapshots.maintain_snapshots(stream, store, schedule),
