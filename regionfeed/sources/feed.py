@@ -92,7 +92,7 @@ def _scan(
     fetch_id: int | None = None,
 ) -> DataFrame:
     """All pages of the listings, in the form in which ``save`` stores the responses."""
-    fetch_id = time.time_ns() // 1000 if fetch_id is None else fetch_id
+    fetch_id = new_fetch_id() if fetch_id is None else fetch_id
     listing = [F.col("feed_id").cast("long"), "url", "start_date"]
     first_page = [F.lit(1).alias("first"), F.lit(1).alias("last")]
     first_pages = save(_fetch(listings.select(*listing, *first_page).distinct(), client, fetch_id))
@@ -107,6 +107,11 @@ def _scan(
     return pages
 
 
+def new_fetch_id() -> int:
+    """An id that is higher for later fetches: microseconds since 1970."""
+    return time.time_ns() // 1000
+
+
 def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = iter(rows)
     while batch := list(islice(rows, _PAGES_PER_BATCH)):

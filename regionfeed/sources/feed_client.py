@@ -3,7 +3,8 @@
 import json
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from http.client import HTTPException
@@ -39,6 +40,15 @@ class Page(NamedTuple):
     pages_listed: int
 
 
+class PageRange(NamedTuple):
+    """What to :meth:`FeedClient.read`."""
+
+    start_date: str
+    first: int
+    last: int | None
+    as_of: datetime | None
+
+
 Transport = Callable[[PageRequest], tuple[int, str | None]]
 
 
@@ -111,6 +121,21 @@ class FeedClient:
             for start in range(first, pages_listed + 1, step)
         ]
 
+    def share_out(
+        self, url: str, listings: Iterable[tuple[str, datetime | None]]
+    ) -> list[list[PageRange]]:
+        """Ask each ``(start_date, as_of)`` for its length, and deal the pages to the connections."""
+
+        def plan(listing: tuple[str, datetime | None]) -> list[PageRange]:
+            start_date, as_of = listing
+            n_pages = max(1, self.get(url, start_date, 1, as_of).pages_listed)
+            return [PageRange(start_date, *pages, as_of) for pages in self.page_ranges(1, n_pages)]
+
+        with ThreadPoolExecutor(self.max_connections) as pool:
+            ranges = [pages for planned in pool.map(plan, listings) for pages in planned]
+        n_tasks = max(1, min(len(ranges), self.max_connections))
+        return [ranges[task::n_tasks] for task in range(n_tasks)]
+
     def _send(self, page: PageRequest) -> tuple[int | None, str | None]:
         status = payload = None
         for attempt in range(self.attempts):

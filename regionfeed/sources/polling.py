@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Protocol
@@ -109,29 +108,21 @@ class Poller(DataSourceStreamReader):
         after, until = (datetime.fromisoformat(offset["tick"]) for offset in (start, end))
         awake = {self._tick(moment) for moment in self.clock.moments_awake(until)}
         ticks = sorted(tick for tick in awake if after < tick <= until)
-        with ThreadPoolExecutor(self.client.max_connections) as pool:
-            ranges = [pages for planned in pool.map(self._plan, ticks) for pages in planned]
-        n_tasks = max(1, min(len(ranges), self.client.max_connections))
-        return [InputPartition(ranges[task::n_tasks]) for task in range(n_tasks)]
+        shares = self.client.share_out(self.url, [(f"{tick:%Y%m%d}", tick) for tick in ticks])
+        return [InputPartition(share) for share in shares]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         rows = (
             {
                 "feed_id": self.feed_id,
-                "start_date": f"{tick:%Y%m%d}",
-                "fetch_id": int(f"{tick:%Y%m%d%H%M%S}"),
+                "start_date": pages.start_date,
+                "fetch_id": int(f"{pages.as_of:%Y%m%d%H%M%S}"),
                 **page._asdict(),
             }
-            for tick, first, last in partition.value
-            for page in self.client.read(self.url, f"{tick:%Y%m%d}", first, last, tick)
+            for pages in partition.value
+            for page in self.client.read(self.url, *pages)
         )
         return to_batches(rows, to_arrow_schema(API_PAGES))
 
     def _tick(self, moment: datetime) -> datetime:
         return moment - (moment - _NEVER) % self.interval
-
-    def _plan(self, tick: datetime) -> list[tuple[datetime, int, int | None]]:
-        pages_listed = self.client.get(self.url, f"{tick:%Y%m%d}", 1, tick).pages_listed
-        return [
-            (tick, first, last) for first, last in self.client.page_ranges(1, max(1, pages_listed))
-        ]
