@@ -10,8 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from regionfeed.plans.backfill import run_backfill
+from regionfeed.plans.bundles import bundle_archive, bundle_index
 from regionfeed.plans.daily import run_daily, run_guarded_daily
+from regionfeed.plans.history import SOURCES, load_history, read_history
 from regionfeed.plans.live import run_live
+from regionfeed.plans.retention import expire_files
 from regionfeed.plans.tree import run_region_trees
 from regionfeed.queries import find_query, query_names
 from regionfeed.schema import FEED_TIME_ZONE, PAGE_SIZE, POLL_MINUTES, Dialect
@@ -68,9 +71,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _tree(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    storage = Storage(spark, args.root, _storage_options(args))
     pages = load_table(spark, args.data_dir, "api_pages")
-    return run_region_trees(pages, storage, args.dates, dialect=_dialect(args))
+    return run_region_trees(pages, _storage(spark, args), args.dates, dialect=_dialect(args))
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    storage = _storage(spark, args)
+    load_history(storage, **{name: load_table(spark, args.data_dir, name) for name in args.sources})
+    return read_history(storage, args.since)
+
+
+def _bundle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    storage, lines = _storage(spark, args), load_table(spark, args.data_dir, "snapshot_lines")
+    return bundle_index(storage, bundle_archive(lines, storage, args.dates))
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = load_table(spark, args.data_dir, "snapshot_lines")
+    catalog = load_table(spark, args.data_dir, "link_catalog")
+    return expire_files(lines, catalog, _storage(spark, args)).groupBy("action").sum("n_bytes")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -102,6 +121,10 @@ def _storage_options(args: argparse.Namespace) -> dict[str, str]:
     return s3_options(*keys, args.aws_region) if keys and args.root.startswith("s3a://") else {}
 
 
+def _storage(spark: SparkSession, args: argparse.Namespace) -> Storage:
+    return Storage(spark, args.root, _storage_options(args))
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> SnapshotStore:
     open_writer = None
     if args.items_folder:
@@ -126,13 +149,14 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> SnapshotStore:
 
 def _parser() -> argparse.ArgumentParser:
     shared = partial(argparse.ArgumentParser, add_help=False)
-    tables, dates, output, feed = shared(), shared(), shared(), shared()
+    tables, dates, root, feed = shared(), shared(), shared(), shared()
     tables.add_argument("--data-dir", required=True, help="folder of the landed tables")
     dates.add_argument(
         "--dates", nargs="+", metavar="yyyyMMdd", help="default: all, or today if live"
     )
-    output.add_argument("--root", required=True, help="output folder, such as s3a://bucket")
-    output.add_argument("--aws-region", default="ap-northeast-2")
+    root.add_argument("--root", required=True, help="output folder, such as s3a://bucket")
+    root.add_argument("--aws-region", default="ap-northeast-2")
+    output = shared(parents=[root])
     output.add_argument("--separator", default=Dialect.separator, help="between recipients")
     output.add_argument("--all-label", default=Dialect.all_label, help="a whole region's name")
     output.add_argument("--time-pattern", help="of creation times, such as dd.MM.yyyy HH:mm")
@@ -176,6 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", metavar="yyyyMMdd")
     backfill.add_argument("--last", metavar="yyyyMMdd")
     command(_tree, "write JSON trees from logged responses", tables, output, dates)
+    history = command(_history, "add landed records to the history by creation day", tables, root)
+    history.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
+    history.add_argument("--since", metavar="yyyyMMdd", help="show the records from this day on")
+    command(_bundle, "bundle archived files and index them by byte range", tables, root, dates)
+    command(_expire, "write the archive without its expired files", tables, root)
     query = command(_query, "run a ready-made query", tables)
     query.add_argument("name", choices=query_names(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new Parquet folder for the result; default: show it")

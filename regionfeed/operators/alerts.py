@@ -4,21 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import alert_identity
-from regionfeed.functions.times import parse_date_key, parse_seconds, parse_time
+from regionfeed.functions.times import parse_seconds, parse_time
+from regionfeed.operators.dates import date_of
 from regionfeed.operators.relational import evaluate_once, newest
 from regionfeed.schema import ALERT_FIELDS, LANDING_ORDER
 
+CREATED_DAY = "created_day"
+
+
+def with_created_day(alerts: DataFrame) -> DataFrame:
+    """Add ``created_day``, the column to divide stored alerts by. It is null for an invalid time."""
+    return alerts.withColumn(CREATED_DAY, parse_time("crt_dt").cast("date"))
+
 
 def since_date(alerts: DataFrame, start_date: str) -> DataFrame:
     """The rows created on or after the ``yyyyMMdd`` date, with their parsed time ``created_at``.
 
-    Rows without a valid time are left out.
+    Rows without a valid time are left out. Of a table that is divided by ``created_day``, neither
+    their files nor those of earlier days are opened.
     """
-    midnight = parse_date_key(F.lit(start_date)).cast("timestamp_ntz")
-    # A valid time starts with its year, so this much can be pushed down to the files.
-    recent = alerts.where(F.col("crt_dt") >= start_date[:4])
+    first_day = date_of(start_date)
+    day = F.lit(first_day.isoformat()).cast("date")
+    if (CREATED_DAY, "date") in alerts.dtypes:
+        alerts = alerts.where(F.col(CREATED_DAY) >= day)
+    # Leaving out a padding zero only makes a time sort later, so any file can skip by this bound.
+    recent = alerts.where(F.col("crt_dt") >= first_day.isoformat().replace("-", "/"))
     timed = evaluate_once(recent, "created_at", parse_time("crt_dt"))
-    return timed.where(F.col("created_at") >= midnight)
+    return timed.where(F.col("created_at") >= day.cast("timestamp_ntz"))
 
 
 def distinct_records(landed: DataFrame, *columns: str) -> DataFrame:

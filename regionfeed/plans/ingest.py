@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regionfeed.operators.alerts import CREATED_DAY, with_created_day
 from regionfeed.operators.merges import FETCH_ORDER, merge_alerts, merge_entries
 from regionfeed.operators.pages import unpack_pages
 from regionfeed.operators.records import (
@@ -69,6 +70,16 @@ def _file_lines(
     return lines
 
 
+def store_by_creation_day(landed: DataFrame, storage: Storage) -> None:
+    """Write the landed rows as a new Parquet table with a folder for each ``created_day``.
+
+    Invalid times get a folder of their own. Of this table, ``since_date`` opens only the days
+    that it needs.
+    """
+    dated = with_created_day(landed).hint("rebalance", F.col(CREATED_DAY))
+    storage.writer(dated).partitionBy(CREATED_DAY).parquet(storage.root)
+
+
 def validate_records(landed: DataFrame, storage: Storage) -> DataFrame:
     """Put each landed record, with its problems, into the table ``clean`` or ``quarantine``.
 

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionfeed.analytics.archive import audit_files, lost_messages
 from regionfeed.analytics.catalog import audit_links, link_history
@@ -14,6 +15,8 @@ from regionfeed.plans.archive import (
     reconcile_catalog,
     restore_alerts,
 )
+from regionfeed.plans.bundles import bundle_archive, bundle_index, fetch_lines
+from regionfeed.plans.retention import expire_files
 from regionfeed.queries.workspace import BASE_URL, new_storage
 from regionfeed.schema import FEED_LINKS
 from regionfeed.sinks.key_value import FolderWriter, read_folder_items, sync_catalog
@@ -45,6 +48,20 @@ def compact_archive_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_by_month(load_table(spark, data_dir, "snapshot_lines"), new_storage(spark))
 
 
+def snapshot_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte range of each line in its date's bundle, with a digest of what lies there."""
+    storage = new_storage(spark)
+    bundle_archive(load_table(spark, data_dir, "snapshot_lines"), storage)
+    lines = fetch_lines(storage, bundle_index(storage))
+    return lines.withColumn("line_sha256", F.sha2("raw_line", 256)).drop("raw_line")
+
+
+def snapshot_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published file has expired, or why it has to stay."""
+    catalog = load_table(spark, data_dir, "link_catalog")
+    return expire_files(load_table(spark, data_dir, "snapshot_lines"), catalog, new_storage(spark))
+
+
 def catalog_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's latest message of the day, as a service that follows the catalog finds it."""
     catalog = load_table(spark, data_dir, "link_catalog")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regionfeed.analytics import feeds
+from regionfeed.analytics.publication import publication_lag
 from regionfeed.operators.pages import cut_pages, distinct_pages, unpack_pages
 from regionfeed.schema import API_PAGES
 from regionfeed.sources.tables import load_table
@@ -47,3 +48,9 @@ def poll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the feeds really send."""
     return feeds.field_drift(load_table(spark, data_dir, "api_pages"))
+
+
+def alert_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each fetched alert took from its creation to a catalog refresh."""
+    pages = load_table(spark, data_dir, "api_pages")
+    return publication_lag(pages, load_table(spark, data_dir, "link_updates"))

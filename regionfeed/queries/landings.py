@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from regionfeed.analytics import landings, recipients
+from regionfeed.analytics import landings, recipients, senders
 from regionfeed.operators.merges import chunk_entries, store_rows
-from regionfeed.plans import ingest
+from regionfeed.plans import history, ingest
 from regionfeed.queries.workspace import new_storage
 from regionfeed.sources.tables import load_table
 
@@ -41,6 +41,14 @@ def alert_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_history_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record of all collectors, read back from a store by creation day."""
+    storage = new_storage(spark)
+    sources = {name: load_table(spark, data_dir, name) for name in history.SOURCES}
+    history.load_history(storage, **sources)
+    return history.read_history(storage)
+
+
 def merge_alerts_into_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored timelines after new, late and revised alerts have taken their places."""
     entries = chunk_entries(load_table(spark, data_dir, "timeline_chunks"))
@@ -73,3 +81,10 @@ def unknown_region_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipients.repair_unknown_regions(
         load_table(spark, data_dir, "alerts"), load_table(spark, data_dir, "districts")
     )
+
+
+def alert_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authority that sent each alert, and the districts that it reached beyond its own."""
+    return senders.identify_senders(
+        load_table(spark, data_dir, "alerts"), load_table(spark, data_dir, "districts")
+    )

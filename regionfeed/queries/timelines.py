@@ -27,10 +27,9 @@ _DELIVERY_COLUMNS = ("record_id", "piece_no", "regions", *REGION_PAIR, *MESSAGE_
 def alerts_since_date(
     spark: SparkSession, data_dir: str, start_date: str = "20250915"
 ) -> DataFrame:
-    """The landed rows created on or after a date."""
-    return since_date(
-        load_table(spark, data_dir, "alerts").select("record_id", *ALERT_FIELDS), start_date
-    )
+    """The landed rows created on or after a date. A table divided by creation day is pruned."""
+    recent = since_date(load_table(spark, data_dir, "alerts"), start_date)
+    return recent.select("record_id", *ALERT_FIELDS, "created_at")
 
 
 def region_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -81,6 +82,9 @@ LANDED_ALERTS = _struct(
     start_date=StringType(),
     landed_at=TimestampNTZType(),
 )
+ALERT_HISTORY = _struct(
+    **_texts(ALERT_FIELDS), created_day=DateType(), sources=ArrayType(StringType())
+)
 API_PAGES = _struct(
     feed_id=LongType(),
     start_date=StringType(),

@@ -18,6 +18,8 @@ from pyspark.sql.types import StringType, StructType
 from regionfeed.operators.relational import distinct_values, no_rows
 from regionfeed.storage import Storage
 
+# The name that Spark gives to the partition of the rows whose key is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMITS = "_commits"
 _WHOLE_TABLE = ""
 
@@ -106,7 +108,8 @@ class Table:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         touched = [_WHOLE_TABLE]
         if self.partition_by:
-            touched = distinct_values(self._with_partition(changes), self.partition_by)
+            key = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+            touched = distinct_values(self._with_partition(changes), key)
         if touched:
             stored = self.read(touched, changes.schema)
             self.replace_partitions(combine(stored, changes), touched)
