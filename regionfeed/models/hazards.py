@@ -1,17 +1,28 @@
-"""Group districts with a similar mix of disaster categories."""
+"""Group districts with a similar mix of disaster categories.
 
-from pyspark.ml.functions import array_to_vector
+Categories are free text, so a profile may have any number of them. K-means needs only the distances
+between profiles, though. Spark sums up their inner products, whose number the directory bounds.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionfeed.models.kmeans import best_kmeans
+from regionfeed.models.kmeans import kmeans_of_inner_products
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.operators.coverage import once_per_district
+from regionfeed.operators.relational import broadcast_if_small, lookup_table
 from regionfeed.schema import RECIPIENTS
 from regionfeed.scratch import in_scratch_scope, materialize
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
+_CATEGORIES_PER_STEP = 1024
+
 
 @in_scratch_scope
 def cluster_districts(
@@ -20,22 +31,20 @@ def cluster_districts(
     storage: Storage,
     n_clusters: int = 5,
     starts: int = 6,
-    max_categories: int = 200,
 ) -> DataFrame:
     """Cluster the districts that have alerts by each category's share of them.
 
     A cluster is named after its smallest ``district_id``, and ``distance`` is how far a district's
     shares lie from the cluster's mean. The means are written to the table ``cluster_profiles``.
-
-    Categories are free text, so k-means sees the ``max_categories`` most frequent ones on their
-    own and the rest as one. Means and distances are always over all of them.
+    There are fewer than ``n_clusters`` only if there are fewer distinct profiles.
     """
     shares = materialize(_shares(landed, districts))
-    profiles = materialize(_profiles(shares, max_categories))
-    assigned = profiles.withColumn("cluster", F.lit(0))
-    if not profiles.isEmpty():
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = best_kmeans(points, n_clusters, starts, maxIter=200, tol=1e-9).transform(points)
+    profiles = materialize(_number_profiles(shares))
+    weights = np.bincount(profiles.select("profile").toArrow()[0].to_numpy())
+    products = _inner_products(shares, profiles, len(weights))
+    clusters = kmeans_of_inner_products(products, weights, n_clusters, starts)
+    numbered = pa.table({"profile": np.arange(len(clusters)), "cluster": clusters})
+    assigned = profiles.join(storage.spark.createDataFrame(numbered), "profile")
 
     cluster = Window.partitionBy("cluster")
     members = materialize(
@@ -64,20 +73,37 @@ def _shares(landed: DataFrame, districts: DataFrame) -> DataFrame:
     """Per district and category that it has: the district's ``n_alerts``, and the ``share``."""
     alerts = current_alerts(landed, RECIPIENTS, "dst_se_nm").where(F.col("dst_se_nm").isNotNull())
     counts = once_per_district(alerts, districts).groupBy("district_id", "dst_se_nm").count()
-    n_alerts = F.sum("count").over(Window.partitionBy("district_id"))
-    shares = counts.withColumns({"n_alerts": n_alerts, "share": F.col("count") / n_alerts})
-    return shares.drop("count")
-
-
-def _profiles(shares: DataFrame, max_categories: int) -> DataFrame:
-    """Per district, a ``profile`` with the shares of the same categories for all."""
-    weights = shares.groupBy("dst_se_nm").agg(F.sum("share").alias("weight"))
-    frequent = weights.orderBy(F.desc("weight"), "dst_se_nm").limit(max_categories).collect()
-    categories = sorted(row.dst_se_nm for row in frequent)
-    place = F.array_position(F.lit(categories).cast("array<string>"), F.col("dst_se_nm"))
-    # Place 0 pools the categories that are not listed.
-    places = range(len(categories) + 1)
-    profile = F.array(*(F.sum(F.when(place == n, F.col("share")).otherwise(0.0)) for n in places))
-    profiles = shares.groupBy("district_id", "n_alerts").agg(profile.alias("profile"))
-    # A fixed order makes the seeded starts, and so the clusters, repeatable.
-    return profiles.orderBy("district_id")
+    counts = materialize(counts)
+    totals = lookup_table(counts.groupBy("district_id").agg(F.sum("count").alias("n_alerts")))
+    share = F.col("count") / F.col("n_alerts")
+    return counts.join(totals, "district_id").withColumn("share", share).drop("count")
+
+
+def _number_profiles(shares: DataFrame) -> DataFrame:
+    """Per district, the number of its ``profile``, and the ``first`` district with the same one."""
+    content = F.bit_xor(F.xxhash64("dst_se_nm", "share")).alias("content")
+    districts = shares.groupBy("district_id", "n_alerts").agg(content)
+    firsts = districts.withColumn("first", F.min("district_id").over(Window.partitionBy("content")))
+    return firsts.withColumn("profile", F.dense_rank().over(Window.orderBy("first")) - 1)
+
+
+def _inner_products(shares: DataFrame, profiles: DataFrame, size: int) -> np.ndarray:
+    """The matrix of all profiles' products. Each task sums it over its own categories."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            for start in range(0, len(batch), _CATEGORIES_PER_STEP):
+                lists = batch["held"][start : start + _CATEGORIES_PER_STEP]
+                profile, share = lists.flatten().flatten()
+                dense = np.zeros((len(lists), size))
+                dense[pc.list_parent_indices(lists), profile] = share
+                total += dense.T @ dense
+        yield pa.record_batch({"cell": np.flatnonzero(total), "product": total[total != 0]})
+
+    distinct = profiles.where("district_id = first").select("district_id", "profile")
+    by_category = shares.join(broadcast_if_small(distinct), "district_id").groupBy("dst_se_nm")
+    held = by_category.agg(F.collect_list(F.struct("profile", "share")).alias("held"))
+    partial = held.select("held").mapInArrow(multiply, "cell long, product double")
+    cells, sums = partial.groupBy("cell").sum("product").toArrow().columns
+    return np.bincount(cells, sums, size * size).reshape(size, size)

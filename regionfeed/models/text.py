@@ -1,101 +1,35 @@
-"""Learn an alert's category and urgency from its text.
+"""Learn an alert's category and urgency from its text, both by naive Bayes."""
 
-Both use naive Bayes over hashed words. It trains in one pass with partial aggregation, gives the
-same model however the data is partitioned, and its size does not depend on the vocabulary.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionfeed.functions.messages import is_urgent, level_rank
 from regionfeed.functions.text import nfc, words
 from regionfeed.functions.times import midnight_of
+from regionfeed.models.naive_bayes import WordClassifier
 from regionfeed.operators.alerts import current_alerts
 from regionfeed.scratch import in_scratch_scope, materialize
 from regionfeed.sinks.table import Table
 from regionfeed.storage import Storage
 
-_N_FEATURES = 1 << 15
-_SMOOTHING = 0.1
-# Words that come together are not independent evidence, so naive Bayes is far too sure of itself.
-# Dividing its log-odds by this keeps their order and keeps scores away from exactly 0 and 1.
-_TEMPERATURE = 4.0
-
-
-@dataclass(frozen=True)
-class WordClassifier:
-    """Predicts a text ``label`` from the array column ``words``."""
-
-    model: PipelineModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "WordClassifier":
-        stages = [
-            StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc"),
-            NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=_SMOOTHING),
-        ]
-        return cls(Pipeline(stages=stages).fit(_hash_words(examples)))
-
-    @classmethod
-    def load(cls, path: str) -> "WordClassifier":
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        self.model.save(path)
-
-    @property
-    def labels(self) -> list[str]:
-        return self.model.stages[0].labels
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one for each of :attr:`labels`."""
-        scored = self.model.stages[1].transform(_hash_words(rows))
-        scored = scored.withColumn("_evidence", vector_to_array("rawPrediction"))
-        best = F.array_max("_evidence")
-        weighed = scored.withColumn(
-            "_odds", F.transform("_evidence", lambda e: F.exp((e - best) / _TEMPERATURE))
-        )
-        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-        return weighed.select(
-            *rows.columns, F.transform("_odds", lambda odds: odds / total).alias("probabilities")
-        )
-
-
-def predict_categories(classifier: WordClassifier | None, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` and ``confidence`` from ``msg_cn``; nulls without a classifier."""
-    if classifier is None:
-        nothing = F.lit(None)
-        return rows.withColumns(
-            {"predicted_category": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-    scored = classifier.score(_with_text_words(rows))
-    confidence = F.array_max("probabilities")
-    predicted = F.element_at(
-        F.lit(classifier.labels), F.array_position("probabilities", confidence).cast("int")
-    )
-    return scored.select(
-        *rows.columns, predicted.alias("predicted_category"), confidence.alias("confidence")
-    )
+
+def predict_categories(classifier: WordClassifier, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_category`` and ``confidence`` from ``msg_cn``; nulls without examples."""
+    predicted = classifier.predict(_with_text_words(rows))
+    return predicted.withColumnRenamed("predicted", "predicted_category")
 
 
-def score_urgency(classifier: WordClassifier | None, rows: DataFrame) -> DataFrame:
+def score_urgency(classifier: WordClassifier, rows: DataFrame) -> DataFrame:
     """Add ``score``, from 0 to 1, from ``msg_cn`` and ``dst_se_nm``.
 
     It is 0.5 unless the classifier has seen both urgent alerts and others.
     """
-    if classifier is None or len(classifier.labels) < 2:
+    if classifier.labels.count() < 2:
         return rows.withColumn("score", F.lit(0.5))
-    scored = classifier.score(_with_urgency_words(rows))
-    return scored.select(
-        *rows.columns, F.col("probabilities")[classifier.labels.index("true")].alias("score")
-    )
+    confidence = F.col("confidence")
+    score = F.when(F.col("predicted") == "true", confidence).otherwise(1 - confidence)
+    return classifier.predict(_with_urgency_words(rows)).select(*rows.columns, score.alias("score"))
 
 
 @in_scratch_scope
@@ -106,7 +40,8 @@ def classify_categories(landed: DataFrame, cutoff_date: str, storage: Storage) -
     ``quality``.
     """
     alerts = _alerts_with_text(landed, F.nullif(F.trim("dst_se_nm"), F.lit("")), cutoff_date)
-    classifier = _train(_with_text_words(alerts.where("is_example")), storage)
+    examples = _with_text_words(alerts.where("is_example"))
+    classifier = WordClassifier.fit(examples, storage.child("model"))
     predicted = predict_categories(classifier, alerts.where(~F.col("is_example")))
     result = materialize(predicted.select("sn", "label", "predicted_category", "confidence"))
 
@@ -126,7 +61,8 @@ def rank_by_urgency(landed: DataFrame, cutoff_date: str, storage: Storage) -> Da
     alerts = _alerts_with_text(
         landed, F.when(level_rank().isNotNull(), is_urgent().cast("string")), cutoff_date
     )
-    classifier = _train(_with_urgency_words(alerts.where("is_example")), storage)
+    examples = _with_urgency_words(alerts.where("is_example"))
+    classifier = WordClassifier.fit(examples, storage.child("model"))
     scored = score_urgency(classifier, alerts.where(~F.col("is_example")))
     result = materialize(
         scored.select("sn", F.col("label").cast("boolean").alias("is_urgent"), "score")
@@ -158,14 +94,6 @@ def _alerts_with_text(landed: DataFrame, label: Column, cutoff_date: str) -> Dat
     )
 
 
-def _train(examples: DataFrame, storage: Storage) -> WordClassifier | None:
-    if examples.isEmpty():
-        return None
-    classifier = WordClassifier.fit(examples)
-    classifier.save(storage.path("model"))
-    return classifier
-
-
 def _with_text_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", words(nfc("msg_cn")))
 
@@ -173,10 +101,3 @@ def _with_text_words(rows: DataFrame) -> DataFrame:
 def _with_urgency_words(rows: DataFrame) -> DataFrame:
     category = F.concat(F.lit("category:"), F.coalesce(F.trim("dst_se_nm"), F.lit("")))
     return rows.withColumn("words", F.array_append(words(nfc("msg_cn")), category))
-
-
-def _hash_words(rows: DataFrame) -> DataFrame:
-    # Presence rather than counts, so one very long text cannot outweigh a thousand short ones.
-    return HashingTF(
-        inputCol="words", outputCol="_features", numFeatures=_N_FEATURES, binary=True
-    ).transform(rows)

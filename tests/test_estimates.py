@@ -16,21 +16,18 @@ from regionfeed.analytics.sketches import (
     frequent_terms,
 )
 from regionfeed.functions.times import parse_time
+from regionfeed.limits import BROADCAST_BYTES
 from regionfeed.models.forecast import forecast_volumes
 from regionfeed.models.hazards import cluster_districts
-from regionfeed.models.text import (
-    WordClassifier,
-    classify_categories,
-    predict_categories,
-    rank_by_urgency,
-)
+from regionfeed.models.naive_bayes import WordClassifier
+from regionfeed.models.text import classify_categories, predict_categories, rank_by_urgency
 from regionfeed.models.topics import discover_topics
 from regionfeed.queries import reports
 from regionfeed.queries.definitions import with_views
 from regionfeed.schema import DISTRICTS
 from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table
-from tests.support import alert, frame, freeze, landed, rows, run_sql
+from tests.support import alert, frame, landed, rows, run_sql, settings
 
 CUTOFF = "20251001"
 FIRST_FORECAST_DAY = date(2025, 10, 18)
@@ -153,7 +150,7 @@ def test_categories_are_learned_from_earlier_alerts_only(spark, sample, storage)
     )
     assert rows(relabelled.drop("label")) == rows(predicted.drop("label"))
 
-    saved = WordClassifier.load(storage.path("model"))
+    saved = WordClassifier.load(storage.child("model"))
     text = frame(
         spark, "msg_cn string", [(unicodedata.normalize("NFD", "태풍이 다가와 비바람이 거세지고"),)]
     )
@@ -304,8 +301,32 @@ def test_a_subject_in_one_percent_of_the_alerts_is_found(spark, sample_dir):
     assert set(topic[1]) == {"escaped", "emu", "roaming", "near", "the", "lake"}
 
 
-def test_pooling_rare_categories_leaves_distances_exact(spark, storage):
-    districts = frame(spark, DISTRICTS, [(1, "A", "B", 1), (2, "A", "C", 1)])
-    alerts = [alert("1", dst_se_nm="x"), alert("2", to="A C", dst_se_nm="y")]
-    clustered = cluster_districts(landed(spark, *alerts), districts, storage, max_categories=0)
-    assert rows(clustered, "cluster_id", "distance") == [(1, freeze(0.5**0.5))] * 2
+def spelt(number: int) -> str:
+    """A made-up word for each number."""
+    return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def test_a_subject_in_a_thousandth_of_the_alerts_keeps_its_words(spark):
+    # These alert texts are made up for the test.
+    texts = ["Escaped emu"] * 3 + ["Siren drill", "Missing hiker"] * 1500
+    alerts = [alert(str(n), msg_cn=text, dst_se_nm="기타") for n, text in enumerate(texts)]
+    topics = discover_topics(landed(spark, *alerts), n_topics=3, starts=1)
+    assert rows(topics.where("topic_id = 3")) == [(sn, 3, ("emu", "escaped")) for sn in "012"]
+
+
+def test_profiles_that_differ_only_in_rare_categories_are_told_apart(spark, storage):
+    districts = frame(spark, DISTRICTS, [(n, "A", str(n), 1) for n in range(6)])
+    everyone = ",".join(f"A {n}" for n in range(6))
+    alerts = [alert(str(n), to=everyone, dst_se_nm=str(n)) for n in range(6, 950)]
+    alerts += [alert(str(n), to=f"A {n}", dst_se_nm=str(n)) for n in range(6)]
+    found = rows(cluster_districts(landed(spark, *alerts), districts, storage))
+    assert len({cluster for _, _, cluster, _ in found}) == 5
+    assert sorted(row[-1] for row in found) == pytest.approx([0] * 4 + [0.5**0.5 / 945] * 2)
+
+
+def test_thousands_of_free_text_labels_need_no_broadcast(spark, storage):
+    alerts = [alert(str(n), msg_cn=f"rain {spelt(n)}", dst_se_nm=str(n)) for n in range(5000)]
+    asked = [alert(f"later-{n}", "2025/10/5 0:0:0", msg_cn=spelt(n)) for n in (17, 4242)]
+    with settings(spark, {BROADCAST_BYTES.setting: "0"}):
+        predicted = classify_categories(landed(spark, *alerts, *asked), CUTOFF, storage)
+    assert rows(predicted, "predicted_category") == [("17",), ("4242",)]
