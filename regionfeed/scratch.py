@@ -4,6 +4,7 @@ They survive the loss of any executor, because none of them lives on a machine's
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from regionfeed.storage import Storage
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_writers: dict[SparkSession, list[str]] = {}
+_writers_lock = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -93,17 +96,31 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
 
 
 def _save(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    # Once the table stands, the shuffles behind it only take up the executors' disks.
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _dropping_shuffle_files(rows.sparkSession):
         rows.write.parquet(path)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Once a table stands, the shuffles behind it only take up the executors' disks.
+
+    Streams save tables side by side, so the session gets its own setting back when the last ends.
+    """
+    with _writers_lock:
+        writers = _writers.setdefault(spark, [])
+        writers.append(writers[0] if writers else spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            own_setting = writers.pop()
+            if not writers:
+                spark.conf.set(_DROP_SHUFFLE_FILES, own_setting)
+                del _writers[spark]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and the order within each."""
     checkpoint_root(rows.sparkSession)

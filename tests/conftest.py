@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from regionfeed.storage import Storage
 from tests.odd_tables import write_odd_tables
 from tests.support import BASE_URL, settings
 
+SECONDS_BETWEEN_LOSSES = 0.5
+MOST_LOSSES = 30
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -61,3 +65,22 @@ def storage(spark, tmp_path) -> Storage:
 @pytest.fixture
 def store(spark, tmp_path) -> SnapshotStore:
     return SnapshotStore(spark, str(tmp_path / "snapshots"), BASE_URL)
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, only_executor = environment.mapOutputTracker(), environment.executorId()
+    finished = threading.Event()
+
+    def lose_again_and_again() -> None:
+        for _ in range(MOST_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            tracker.removeOutputsOnExecutor(only_executor)
+
+    saboteur = threading.Thread(target=lose_again_and_again)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -1,35 +1,11 @@
 """Results stay exact when shuffle output vanishes mid-job, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from regionfeed.queries import find_query
 from regionfeed.queries.definitions import sql_definitions
 from tests.support import assert_matches_sql
 
-SECONDS_BETWEEN_LOSSES = 0.5
-MOST_LOSSES = 30
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, only_executor = environment.mapOutputTracker(), environment.executorId()
-    finished = threading.Event()
-
-    def lose_again_and_again() -> None:
-        for _ in range(MOST_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            tracker.removeOutputsOnExecutor(only_executor)
-
-    saboteur = threading.Thread(target=lose_again_and_again)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("name", ["region_timelines", "catalog_history", "snapshot_backfill_job"])
 def test_sliced_groups_and_joined_files(
