@@ -31,7 +31,7 @@ _SPELLED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[A
 _THREE_GROUPS = re.compile(r"(?:\.[0-9]+){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _DIAL_STRING = re.compile(r"[ ().0-9-]+[0-9]")
-_USER_AND_PASSWORD = re.compile(r"[^\s/:@]{1,128}:[^\s/@]{1,256}(?=@)")
+_USER_AND_PASSWORD = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@)")
 _FILLER = r"(?: (?:number|no\.?))?[ :#=]{1,4}"
 _IBAN = re.compile(_FILLER + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
 _ACCOUNT = re.compile(_FILLER + r"([0-9](?:[ -]?[0-9]){5,19})\b")
@@ -180,7 +180,7 @@ def find_personal_data(docs: DataFrame, kinds: Iterable[str] | None = None) -> D
     Offsets count code points, ends exclusive. ``kinds`` chooses among email, ip, card, phone,
     spelled_email, url_credentials, address, iban, account, ssn and secret; all by default.
     Every row stays and is scanned whole, without a shuffle. A null or empty text has no spans,
-    and an existing column ``spans`` is replaced.
+    an empty table gives no rows, and an existing column ``spans`` is replaced.
     """
     scanner = Scanner(kinds)
 
@@ -193,7 +193,8 @@ def find_personal_data(docs: DataFrame, kinds: Iterable[str] | None = None) -> D
 def redact_personal_data(docs: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
     """Replace each span that :func:`find_personal_data` finds by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one placeholder. All other text, null too, stays as it is.
+    Overlapping spans become one placeholder. All other text, null too, stays as it is, and so do
+    all other columns. Every row stays, also a repeated one, and is scanned whole however long.
     """
     scanner = Scanner(kinds)
 

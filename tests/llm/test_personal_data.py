@@ -77,3 +77,9 @@ def test_the_query_digests_the_base_spans(spark, sample_dir):
         expected.append((doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest()))
     result = queries.personal_data_spans(spark, sample_dir)
     assert rows(result.drop("spans")) == sorted(expected, key=repr)
+
+
+def test_credentials_of_any_length_are_masked(spark):
+    texts = [f"postgres://{'u' * 500}:{'p' * 2000}@dbhost/a", "://a:" + "b" * 300_000]
+    masked = redact_personal_data(documents(spark, texts))
+    assert column(masked, "text", "doc_id") == ["postgres://[URL_CREDENTIALS]@dbhost/a", texts[1]]
