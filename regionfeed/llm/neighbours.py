@@ -9,7 +9,8 @@ Partitions and their queries are cut into blocks, so no large or popular one is
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,15 @@ _RESULT_COLUMNS = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A stored table of ``(vec_id, embedding, part)``, and the tree that leads to its parts."""
+    """A stored table of ``(vec_id, embedding, part)``, and the tree that leads to its parts.
+
+    These are the vectors of the most common length. Each other length has one of ``others``.
+    """
 
     vectors: DataFrame
     tree: PartitionTree | None
     dimension: int
+    others: tuple["NeighbourIndex", ...] = ()
 
 
 def build_index(
@@ -46,22 +51,24 @@ def build_index(
 ) -> NeighbourIndex:
     """Index every usable ``(vec_id, embedding)``, fitting a router on ``sample_rows`` at most.
 
-    A row is usable unless its id is null or its vector is null, zero, holds a null or non-finite
-    component, or has another length than most. Of rows that share an id, the smallest vector
-    counts. Other columns are ignored.
+    A row is usable unless its id is null or its vector is null, zero, or holds a null or non-finite
+    component. Only vectors of one length have an inner product, so each length is indexed and
+    searched on its own. Of rows that share an id, the smallest vector counts. Other columns are
+    ignored, and an empty table gives an index in which nothing is found.
 
     A router makes one partition for every ``sample_rows_per_part`` of its sample. A partition of
     more than ``sample_rows`` rows gets a router of its own, unless it is mostly copies, so their
     number grows with the corpus. The index is saved in the caller's scratch scope.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
-    usual = lengths.orderBy(F.desc("count"), "dimension").first()
-    dimension = usual.dimension if usual else 0
-    usable = _one_per_id(_usable(vectors), dimension)
-    if not usual:
-        return NeighbourIndex(usable.withColumn("part", F.lit("")), None, dimension)
-    tree, filed = grow_tree(usable, sample_rows, sample_rows_per_part)
-    return NeighbourIndex(filed, tree, dimension)
+    usable = materialize(_one_per_id(_usable(vectors)))
+    length, indexes = F.size("embedding"), []
+    for dimension, _ in sorted(usable.groupBy(length).count().collect(), key=lambda n: -n[1]):
+        alike = usable.where(length == dimension)
+        tree, filed = grow_tree(alike, sample_rows, sample_rows_per_part)
+        indexes.append(NeighbourIndex(filed, tree, dimension))
+    if not indexes:
+        return NeighbourIndex(usable.withColumn("part", F.lit("")), None, 0)
+    return replace(indexes[0], others=tuple(indexes[1:]))
 
 
 def search(
@@ -78,14 +85,29 @@ def search(
     The row with the query's own id is no candidate. Ranks count from 1, ties go to the smaller
     id, and there are fewer than ``k`` only if the index has fewer. The score is the inner product
     in double precision. Recall is measured on at most ``measured_queries`` of the queries.
+    A ``target_recall`` of 1 probes every partition instead, and so is exact for all of them.
     """
+    settings = k, target_recall, measured_queries, block_rows
+    found = (_search_one_length(one, queries, *settings) for one in (index, *index.others))
+    return reduce(DataFrame.union, found)
+
+
+def _search_one_length(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int,
+    target_recall: float,
+    measured_queries: int,
+    block_rows: int,
+) -> DataFrame:
     spark = queries.sparkSession
     with scratch_scope(spark) as keep:
-        usable = materialize(_one_per_id(_usable(queries), index.dimension))
+        has_length = F.size("embedding") == index.dimension
+        usable = materialize(_one_per_id(_usable(queries)).where(has_length))
         sample = sample_of(usable, measured_queries)
         if not len(sample):
             return spark.createDataFrame([], _RESULT_COLUMNS)
-        bar = probing_bar(index, sample, k, target_recall)
+        bar = probing_bar(index, sample, k, target_recall) if target_recall < 1 else -np.inf
         routed = materialize(index.tree.probe(usable, bar, min_rows=k + 1))
         tiles = _tiles(index, routed, block_rows).groupBy("part", "query_block", "vector_block")
 
@@ -120,9 +142,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
-    fitting = vectors.where(F.size("embedding") == dimension)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _tiles(index: NeighbourIndex, routed: DataFrame, block_rows: int) -> DataFrame:

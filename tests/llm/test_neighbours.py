@@ -97,6 +97,20 @@ def test_probing_goes_on_until_there_are_enough_candidates(spark, deep_index, mi
     assert len(counts) == 20 and min(min_rows, 3000) <= min(counts) <= max(counts) <= 3000
 
 
+def test_probing_every_partition_equals_brute_force(spark, deep_index):
+    vectors, index = deep_index
+    asked = table(spark, vectors).where("vec_id % 100 = 1")
+    found = found_by_query(search(index, asked, 60, target_recall=1))
+    assert found == {n: brute_force.nearest(vectors, n, 60) for n in range(1, 3000, 100)}
+
+
+def test_each_length_of_vector_is_searched_on_its_own(spark):
+    short, long = {1: [1.0], 2: [-2.0]}, {3: [1.0, 0.0], 4: [1.0, 1.0], 5: [0.0, 2.0]}
+    vectors = table(spark, short | long)
+    expected = {n: brute_force.nearest(alike, n, 20) for alike in (short, long) for n in alike}
+    assert found_by_query(search(build_index(vectors), vectors, 20)) == expected
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     vectors = {n: [0.1, 0.7, 0.3] if n % 3 == 0 else [-1.0, n / 1000, 0.0] for n in range(900)}
     asked = table(spark, vectors).where("vec_id IN (0, 9, 897)")
