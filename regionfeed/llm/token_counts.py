@@ -2,7 +2,8 @@
 
 Texts are digested and joined to the stored counts. Of the misses, one text per digest is encoded,
 and its count is appended to the cache. The cache holds a folder for each tokenizer version and in
-it one for each run. A run's folder appears whole, so runs may stop or overlap.
+it one for each run. A run's folder appears whole, so runs may stop or overlap. With a warm
+cache, a Bloom filter of the misses keeps the other texts out of the shuffle.
 """
 
 import uuid
@@ -21,6 +22,7 @@ from regionfeed.scratch import materialize, materialize_and_count, scratch_scope
 from regionfeed.storage import Storage
 
 _CACHE_COLUMNS = "digest binary, n_tokens long"
+_FILTER_WORDS = 1 << 21
 
 
 def count_tokens(
@@ -57,7 +59,9 @@ def count_tokens(
         )
         counts = looked_up.where(~is_miss).select("digest", "n_tokens", F.lit(True))
         if n_misses:
-            misses = keyed.join(looked_up.where(is_miss), ["digest", "row_key"], "semi")
+            missing = looked_up.where(is_miss)
+            suspects = _perhaps_among(keyed, missing) if cache.list() else keyed
+            misses = suspects.join(missing, ["digest", "row_key"], "semi")
             added = _append(cache, _encode(misses, tokenizer))
             counts = counts.union(added.select("digest", "n_tokens", F.lit(False)))
         joined = keys.join(counts.toDF("digest", "n_tokens", "was_cached"), "digest")
@@ -73,6 +77,18 @@ def _stored_counts(cache: Storage) -> DataFrame:
     return stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
+def _perhaps_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` passes a Bloom filter of ``wanted``, chosen without a shuffle.
+
+    The filter is a table of at most ``_FILTER_WORDS`` words, and a key sets three bits of one.
+    """
+    word = F.pmod(F.shiftright("row_key", 18), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(row_key >> {at} & 63))" for at in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def _encode(misses: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     def count(texts: pa.Array) -> dict:
         return {"n_tokens": pc.binary_length(tokenizer.encode(texts)).to_numpy() // ID_BYTES}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from regionfeed.llm import queries
+from regionfeed.llm import queries, token_counts
 from regionfeed.llm.token_counts import count_tokens
 from regionfeed.llm.tokens import JsonEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, sample_texts, with_columns_named
@@ -74,3 +74,19 @@ def test_each_tokenizer_has_its_own_counts(spark, tmp_path):
     for file, ids in expected.items():
         counts = count_tokens(documents(spark, [text]), file, str(tmp_path))
         assert rows(counts, "n_tokens", "was_cached") == [(len(ids), False)]
+
+
+def test_a_warm_cache_keeps_its_hits_out_of_the_shuffle(spark, path, tmp_path, monkeypatch):
+    texts, n_passed = [f"text {n}" for n in range(2000)], []
+    perhaps_among = token_counts._perhaps_among
+
+    def filter_and_count(*tables):
+        passed = perhaps_among(*tables)
+        n_passed.append(passed.count())
+        return passed
+
+    monkeypatch.setattr(token_counts, "_perhaps_among", filter_and_count)
+    count_tokens(documents(spark, texts[:1980]), path, str(tmp_path))
+    counts = count_tokens(documents(spark, texts), path, str(tmp_path))
+    assert column(counts, "was_cached", "doc_id") == [True] * 1980 + [False] * 20
+    assert n_passed == [20]
