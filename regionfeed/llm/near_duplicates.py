@@ -8,13 +8,13 @@
    collisions, checks pairs with T or more on their full sets, and reports a spanning forest.
 4. A large neighbourhood is first linked in overlapping blocks, at linear cost. Members with too
    much text of their own to match anyone are then set aside, which clears out those that only
-   share boilerplate. The rest that is still outside the largest group meets all other members.
+   share boilerplate. If many remain outside the largest group, the same is asked of whole groups.
+   The rest that is still outside the largest group meets all other members.
 
 No step emits the pairs of a group, and no candidate is dropped for the size of its list.
 """
 
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,6 +36,7 @@ from regionfeed.llm.texts import (
     with_fields,
 )
 from regionfeed.operators.components import connected_components
+from regionfeed.operators.relational import lookup_table
 from regionfeed.scratch import materialize, materialize_and_count, scratch_scope
 
 # A document weighs at least this many bytes in a block, which bounds the block's rows too.
@@ -81,7 +82,8 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
     Texts that are null or have no words are linked with nothing. Neither is a row with a null id;
     it is kept, with a null component. Rows that share an id must be copies and get the same
-    result. Other columns are ignored, and an empty table gives no rows.
+    result. A very long text is compared whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
@@ -107,12 +109,15 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that :func:`group_near_duplicates` keeps, a repeated row once."""
-    dropped = group_near_duplicates(docs, settings).where(~F.col("kept")).select("doc_id")
-    kept = docs.join(_hashed(dropped), "doc_id", "anti").select(docs["*"])
-    copy = f"_{uuid.uuid4().hex}"
-    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    numbered = kept.withColumn(copy, F.row_number().over(same_id))
-    return numbered.where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy)
+    judged = group_near_duplicates(docs, settings).dropna(subset="doc_id")
+    ids = judged.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+    unusual, n_repeated = materialize_and_count(ids, F.col("kept"))
+    kept = docs.join(_hashed(unusual.select("doc_id")), "doc_id", "anti").select(docs["*"])
+    if not n_repeated:
+        return kept
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.join(lookup_table(unusual.where("kept").select("doc_id")), "doc_id", "semi")
+    return kept.union(repeated.dropDuplicates(["doc_id"]).select("row.*"))
 
 
 def _hashed(ids: DataFrame) -> DataFrame:
@@ -183,21 +188,30 @@ def _components(distinct_sets: DataFrame, texts: DataFrame, settings: MinHash) -
     crowd = involved.join(_hashed(crowded.select("doc_id")), "doc_id", "semi")
     hopeful = crowded.join(too_distinctive(crowd, settings), "doc_id", "anti")
     labelled = materialize(_with_labels(hopeful, components))
+    layout, n_wide = materialize_and_count(_layout(labelled, settings), F.col("outer") > 1)
+    if n_wide:
+        labelled = materialize(_within_reach(labelled, involved, settings))
+        layout = materialize(_layout(labelled, settings))
     links, n_links = materialize_and_count(
-        _link_tiles(_outsider_tiles(labelled, settings), involved, settings)
+        _link_tiles(_outsider_tiles(labelled, layout), involved, settings)
     )
     return connected_components(links.union(components)) if n_links else components
 
 
-def too_distinctive(texts: DataFrame, settings: MinHash) -> DataFrame:
-    """The ids of texts that would miss the threshold even against all the others together."""
+def _with_shingles(texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Replace ``text`` with its distinct ``shingles`` and their number ``n``."""
 
     def list_shingles(batch: pa.Array) -> dict:
         sets = _shingle_sets(batch, settings.shingle_words)
         return {"shingles": [own.view(np.int64) for own in sets]}
 
     listed = with_fields(texts, per_text(list_shingles, "shingles array<long>", F.col("text")))
-    sized = listed.withColumn("n", F.size("shingles").cast("long"))
+    return listed.withColumn("n", F.size("shingles").cast("long")).drop("text")
+
+
+def too_distinctive(texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The ids of texts that would miss the threshold even against all the others together."""
+    sized = _with_shingles(texts, settings)
     held = sized.select("doc_id", "n", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.min("n").alias("n")
@@ -207,6 +221,26 @@ def too_distinctive(texts: DataFrame, settings: MinHash) -> DataFrame:
     return own.where(100 * most_in_common < settings.min_percent * F.col("n")).select("doc_id")
 
 
+def _within_reach(labelled: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The members that an exact bound does not cut off from every other group.
+
+    With a member of another group, one can only have in common those of its shingles that several
+    groups hold, and that member is no smaller than the smallest of the neighbourhood.
+    """
+    members = labelled.select("doc_id", "label").distinct()
+    once = texts.join(_hashed(members), "doc_id").dropDuplicates(["doc_id"])
+    sized = materialize(_with_shingles(once, settings))
+    held = sized.select("doc_id", "label", "n", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    shared = held.join(materialize(holders.where("is_shared").select("shingle")), "shingle", "semi")
+    common, n, percent = F.col("count"), F.col("n"), settings.min_percent
+    counts = shared.groupBy("doc_id", "n").count().where(100 * common >= percent * n)
+    hopeful = materialize(labelled.join(counts, "doc_id"))
+    smallest = materialize(hopeful.groupBy("pivot").agg(F.min(n).alias("smallest")))
+    can_link = 100 * common >= percent * (n + F.col("smallest") - common)
+    return hopeful.join(smallest, "pivot").where(can_link).select(*labelled.columns)
+
+
 def _neighbourhoods(distinct_sets: DataFrame, settings: MinHash) -> DataFrame:
     """``(pivot, doc_id, weight)``: each document under the first of every list in its prefix."""
     postings = distinct_sets.select(
@@ -237,24 +271,28 @@ def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _outsider_tiles(labelled: DataFrame, settings: MinHash) -> DataFrame:
-    """Pairs of blocks in which each member outside the largest group meets every other member."""
+def _layout(labelled: DataFrame, settings: MinHash) -> DataFrame:
+    """Per neighbourhood of several groups: the ``main`` one, and the blocks in and outside it."""
     groups = labelled.groupBy("pivot", "label").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "label"))
     totals = groups.groupBy("pivot").agg(largest.alias("main"), F.sum("weight").alias("total"))
     outside, block = F.col("total") - F.col("main.weight"), settings.block_bytes
-    layout = totals.where(outside > 0).select(
+    return totals.where(outside > 0).select(
         "pivot",
         F.col("main.label").alias("main"),
         F.ceil(outside / block).alias("outer"),
         F.ceil(F.col("main.weight") / block).alias("inner"),
     )
+
+
+def _outsider_tiles(labelled: DataFrame, layout: DataFrame) -> DataFrame:
+    """Pairs of blocks in which each member outside the largest group meets every other member."""
     # Blocks of outsiders are numbered first, and a tile is a pair of blocks, the smaller first.
     outer, inner = F.col("outer"), F.col("inner")
     is_outsider = F.col("label") != F.col("main")
     own = F.when(is_outsider, _random_block(outer)).otherwise(outer + _random_block(inner))
     partners = F.sequence(F.lit(0), outer + F.when(is_outsider, inner).otherwise(0) - 1)
-    met = labelled.join(materialize(layout), "pivot").withColumn("partner", F.explode(partners))
+    met = labelled.join(layout, "pivot").withColumn("partner", F.explode(partners))
     tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")
     return met.select("pivot", "doc_id", "label", tile.alias("tile"))
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from regionfeed.llm import queries
+from regionfeed.llm import near_duplicates, queries
 from regionfeed.llm.near_duplicates import (
     MinHash,
     drop_near_duplicates,
@@ -61,6 +61,21 @@ def test_sharing_less_than_the_threshold_rules_a_text_out_without_any_pairs(spar
     assert column(too_distinctive(docs, MinHash()), "doc_id") == [2, 3]
 
 
+def test_two_families_with_common_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    boilerplate, families = prose(0, 84), [prose(1, 16), prose(2, 16)]
+    texts = {n: f"{boilerplate} {families[n % 2]} own{n}" for n in range(1200)}
+    link_tiles, n_sent = near_duplicates._link_tiles, []
+
+    def count_and_link(tiles, *rest):
+        n_sent.append(tiles.count())
+        return link_tiles(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", count_and_link)
+    result = group_near_duplicates(documents(spark, texts), MinHash(block_bytes=1 << 17))
+    assert groups(result) == brute_force.near_duplicates(texts)
+    assert n_sent[0] < 10 * len(texts) and sum(n_sent[1:]) == 0
+
+
 def test_odd_texts(spark):
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "a b", "A\tB", "b a", "É", "é", "a b c d e"]))
     docs = with_columns_named(documents(spark, texts), "digest", "label", "kept")
