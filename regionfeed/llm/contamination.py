@@ -40,7 +40,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     min_percent: int = 5,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 48 << 20,
 ) -> DataFrame:
     """Add to ``docs`` what each ``text`` shares with the ``(item_id, text)`` of ``benchmark``.
 
@@ -56,20 +56,23 @@ def find_contamination(
     Every row stays and is searched whole. A null or empty text has no words, on either side. An
     item id counts once however often it is given, and a null one hits but is not listed. At most
     ``block_bytes`` of the benchmark, plus one item, are broadcast at a time; the hits of all
-    blocks but the last are saved, in the caller's scratch scope.
+    blocks but the last are saved, in the caller's scratch scope. An empty benchmark hits nothing,
+    and no documents give no rows.
     """
     blocks = (_windows(block, window) for block in _blocks(benchmark, block_bytes))
-    last = next(blocks)
+    broadcast, last = docs.sparkSession.sparkContext.broadcast, next(blocks)
     following = next(blocks, None)
     started = _without_hits(docs)
     if following:
         with scratch_scope(docs.sparkSession) as keep:
             hits = []
             while following:
-                hits.append(materialize(_hits(docs, last)))
+                shared = broadcast(last)
+                hits.append(materialize(_hits(docs, shared)))
+                shared.destroy()
                 last, following = following, next(blocks, None)
             started = _with_hits(docs, keep(_gathered(hits)))
-    found = _search(started, last)
+    found = _search(started, broadcast(last))
     n_hit = F.col("n_hit")
     is_contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
     return found.withColumn("contaminated", is_contaminated)
@@ -80,9 +83,9 @@ def remove_contaminated_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", without_spans(F.col("text"), F.col("spans")))
 
 
-def _search(docs: DataFrame, windows: dict) -> DataFrame:
+def _search(docs: DataFrame, windows: Broadcast) -> DataFrame:
     """Add what one block hits to the ``spans`` and ``items`` that ``docs`` have so far."""
-    search = partial(_search_shard, docs.sparkSession.sparkContext.broadcast(windows))
+    search = partial(_search_shard, windows)
     so_far = F.col("spans"), F.col("items")
     return with_fields(docs, per_text(search, _FIELDS, text_or_empty(), *so_far))
 
@@ -103,7 +106,7 @@ def _without_hits(docs: DataFrame) -> DataFrame:
     return docs.withColumns(_no_hits())
 
 
-def _hits(docs: DataFrame, windows: dict) -> DataFrame:
+def _hits(docs: DataFrame, windows: Broadcast) -> DataFrame:
     """``digest``, ``spans`` and ``items`` of each distinct text that one block hits."""
     found = _search(_without_hits(docs.select("text")), windows).where(F.col("n_hit") > 0)
     return found.select(_digest().alias("digest"), "spans", "items").dropDuplicates(["digest"])
@@ -137,7 +140,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str,
 
 
 def _windows(block: list[tuple[str, str]], window: int) -> dict:
-    """The block's words, and the end, length and item of each window."""
+    """The block's words, the end and length of each window, and where each item ends."""
     words = Words.of(pa.array([text for _, text in block], pa.string()), _SEPARATORS)
     owners = words.owners()
     lengths = np.minimum(words.counts, window)[owners]
@@ -146,9 +149,10 @@ def _windows(block: list[tuple[str, str]], window: int) -> dict:
     return {
         "vocabulary": words.vocabulary,
         "words": words.ids,
-        "ends": ends[is_whole],
-        "lengths": lengths[is_whole],
-        "items": np.array([item_id for item_id, _ in block], object)[owners[is_whole]],
+        "ends": ends[is_whole].astype(np.int32),
+        "lengths": lengths[is_whole].astype(np.int32),
+        "item_ends": words.first_word[1:],
+        "items": np.array([item_id for item_id, _ in block], object),
     }
 
 
@@ -173,7 +177,8 @@ def _search_shard(shared: Broadcast, texts: pa.Array, spans: pa.Array, items: pa
     owners = np.searchsorted(text_starts, positions, side="right") - 1
 
     items_of_range = [set() for _ in ranges]
-    for number, item in zip(range_of_hit.ravel(), windows["items"][hits]):
+    hit_items = windows["items"][np.searchsorted(windows["item_ends"], windows["ends"][hits])]
+    for number, item in zip(range_of_hit.ravel(), hit_items):
         items_of_range[number].add(item)
     all_items = [set(earlier) for earlier in items.to_pylist()]
     for owner, number in np.unique(np.column_stack([owners, range_of_row]), axis=0):

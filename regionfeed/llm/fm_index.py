@@ -76,15 +76,21 @@ class FmIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each phrase ``symbols[end - length : end]``, the range of rows that begin with it.
 
-        The range is empty if the phrase does not occur.
+        The range is empty if the phrase does not occur. A phrase with a symbol outside the text's
+        range takes no step at all, and phrases with a common ending share their steps through it.
         """
+        n_unknown = np.append(0, np.cumsum((symbols <= 0) | (symbols > self._largest)))
+        alive = np.flatnonzero(n_unknown[ends] == n_unknown[ends - lengths])
         bounds = np.zeros((2, len(ends)), np.int64)
-        bounds[1] = self._size
+        bounds[1, alive] = self._size
         for step in range(1, int(lengths.max(initial=0)) + 1):
-            alive = np.flatnonzero((lengths >= step) & (bounds[0] < bounds[1]))
+            alive = alive[(lengths[alive] >= step) & (bounds[0, alive] < bounds[1, alive])]
             wanted = symbols[ends[alive] - step]
-            is_known = (wanted > 0) & (wanted <= self._largest)
-            bounds[:, alive] = self._preceding.sorted_rank(wanted, bounds[:, alive]) * is_known
+            # Endings of one length have the same rows or none in common.
+            endings = bounds[0, alive] * (self._largest + 1) + wanted
+            _, firsts, same = np.unique(endings, return_index=True, return_inverse=True)
+            narrowed = self._preceding.sorted_rank(wanted[firsts], bounds[:, alive[firsts]])
+            bounds[:, alive] = narrowed[:, same]
         return bounds[0], bounds[1]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
