@@ -5,45 +5,59 @@ touches it, so "essex" holds no "sex". One strict term blocks the URL, and so do
 terms whose weights reach the threshold.
 """
 
-import re
+import csv
+import json
+import math
+import string
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from pathlib import Path
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from regionfeed.llm.texts import per_text, text_or_empty, with_fields
 
 ALLOW, BLOCK = "allow", "block"
+# Words of adult, gambling, pill, piracy and spam sites, by how much innocent use they also have.
+DEFAULT_TERMS = Path(__file__).with_name("url_terms.csv")
+# Against the default threshold, two words in common use block, or a rare one with any other.
+_WEIGHTS = {"none": math.inf, "rare": 1.5, "common": 1.0, "usual": 0.5}
 
-# Words of adult, gambling, pill and spam sites. A strict one is hardly ever innocent.
-STRICT_TERMS = ("porn", "porno", "pornhub", "xxx", "hentai", "camgirls", "viagra", "cialis")
-SOFT_TERMS = {
-    **dict.fromkeys(["adult", "sex", "nude", "escort", "erotic", "webcam", "dating"], 1.0),
-    **dict.fromkeys(["casino", "poker", "slots", "roulette", "jackpot", "betting"], 1.5),
-    **dict.fromkeys(["bet", "bets", "pills", "pharmacy", "spam", "warez", "keygen"], 1.5),
-    **dict.fromkeys(["ads", "track", "tracker", "payday", "loans", "replica", "crack"], 1.0),
-    **dict.fromkeys(["free", "cheap", "win", "bonus", "hot", "click", "farm"], 0.5),
-}
-
-_HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
-_FIELDS = """host string, path string, rule string, strict_terms array<string>,
-    soft_terms array<string>, soft_weight double, verdict string"""
+_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_TERMS = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Lower-case terms. Soft ones block once at least two of them weigh ``threshold`` together."""
 
-    strict: tuple[str, ...] = STRICT_TERMS
-    soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
+    strict: tuple[str, ...]
+    soft: Mapping[str, float]
     threshold: float = 2.0
 
+    @classmethod
+    def from_file(cls, path: str | Path = DEFAULT_TERMS) -> "Vocabulary":
+        """Read a CSV file of ``terms`` with their ``innocent_use``: none, rare, common or usual.
+
+        That is a judgement of the language, not a measurement. Terms without any are strict, and
+        the others weigh less the more they have. A number in its place is taken as the weight.
+        """
+        with open(path, encoding="utf-8", newline="") as file:
+            weights = {
+                term: _WEIGHTS.get(row["innocent_use"]) or float(row["innocent_use"])
+                for row in csv.DictReader(file)
+                for term in row["terms"].lower().split()
+            }
+        soft = {term: weight for term, weight in weights.items() if weight < math.inf}
+        return cls(tuple(term for term in weights if term not in soft), soft)
+
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str] | None = None, vocabulary: Vocabulary = Vocabulary()
+    pages: DataFrame, rules: Mapping[str, str] | None = None, vocabulary: Vocabulary | None = None
 ) -> DataFrame:
     """Add the ``host``, ``path``, ``rule``, terms found and ``verdict`` of each row's ``url``.
 
@@ -52,40 +66,40 @@ def judge_urls(
     ``example.com/en/``, to allow or block. A rule fits its host and all subdomains, the longest
     wins (the one with the longer host if they tie), and it overrides the vocabulary.
 
-    Every row stays. A null URL or one without ``://`` has an empty host and path. Existing
-    columns with the names of the results are replaced.
+    Every row stays, also a repeated one, and a URL is searched whole however long. A null URL or
+    one without ``://`` has an empty host and path. Existing columns with the names of the results
+    are replaced, and an empty table gives no rows.
     """
-    by_host = _rules_by_host(rules or {})
-    automaton = ahocorasick.Automaton()
+    rules, vocabulary = rules or {}, vocabulary or Vocabulary.from_file()
+    url = text_or_empty("url")
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    folded = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    searched = with_fields(pages, _terms_in(url, vocabulary))
+    parsed = searched.withColumns({"host": folded, "path": path})
+
+    weighs_enough = (F.size("soft_terms") > 1) & (F.col("soft_weight") >= vocabulary.threshold)
+    by_terms = F.when((F.size("strict_terms") > 0) | weighs_enough, BLOCK).otherwise(ALLOW)
+    return parsed.withColumn("rule", _longest_rule(rules)).withColumns(
+        {"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_terms)}
+    )
+
+
+def _terms_in(url: Column, vocabulary: Vocabulary) -> Column:
+    automaton, strict = ahocorasick.Automaton(), set(vocabulary.strict)
     for term in (*vocabulary.strict, *vocabulary.soft):
         automaton.add_word(term, term)
     automaton.make_automaton()
 
-    def judge(url: str) -> dict:
-        found = _HOST_AND_PATH.search(url)
-        host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
-        terms = _whole_terms(automaton, unquote(url).lower())
-        strict = [term for term in terms if term in vocabulary.strict]
-        soft = [term for term in terms if term in vocabulary.soft]
-        weight = float(sum(vocabulary.soft[term] for term in soft))
-        rejected = strict or (len(soft) > 1 and weight >= vocabulary.threshold)
-        rule = _longest_rule(by_host, host, path)
-        verdict = rules[rule] if rule else BLOCK if rejected else ALLOW
-        return dict(
-            host=host,
-            path=path,
-            rule=rule,
-            strict_terms=strict,
-            soft_terms=soft,
-            soft_weight=weight,
-            verdict=verdict,
-        )
-
-    def judge_all(urls: pa.Array) -> dict:
-        judged = [judge(url) for url in urls.to_pylist()]
-        return {name: [row[name] for row in judged] for name in judged[0]}
-
-    return with_fields(pages, per_text(judge_all, _FIELDS, text_or_empty("url")))
+    def find(urls: pa.Array) -> dict:
+        found = [_whole_terms(automaton, unquote(url).lower()) for url in urls.to_pylist()]
+        soft = [[term for term in terms if term in vocabulary.soft] for terms in found]
+        return {
+            "strict_terms": [[term for term in terms if term in strict] for terms in found],
+            "soft_terms": soft,
+            "soft_weight": [sum(map(vocabulary.soft.get, terms)) for terms in soft],
+        }
+
+    return per_text(find, _TERMS, url)
 
 
 def _whole_terms(automaton: ahocorasick.Automaton, url: str) -> list[str]:
@@ -100,24 +114,19 @@ def _whole_terms(automaton: ahocorasick.Automaton, url: str) -> list[str]:
     )
 
 
-def _rules_by_host(rules: Mapping[str, str]) -> dict[str, list[str]]:
-    by_host: dict[str, list[str]] = {}
-    for rule, verdict in rules.items():
+def _longest_rule(rules: Mapping[str, str]) -> Column:
+    """The ``name`` and ``verdict`` of the rule for the row's ``host`` and ``path``, or null."""
+    listed = []
+    for name, verdict in rules.items():
         if verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"The verdict of {rule} must be {ALLOW} or {BLOCK}, not {verdict}")
-        host, slash, path = rule.partition("/")
-        by_host.setdefault(host, []).append(slash + path)
-    return by_host
-
-
-def _longest_rule(by_host: Mapping[str, list[str]], host: str, path: str) -> str | None:
-    labels = host.split(".")
-    # A registered name has at most 127 labels, and so has a rule's.
-    parents = (".".join(labels[-count:]) for count in range(min(len(labels), 127), 0, -1))
-    fitting = (
-        parent + prefix
-        for parent in parents
-        for prefix in by_host.get(parent, ())
-        if path.startswith(prefix)
+            raise ValueError(f"The verdict of {name} must be {ALLOW} or {BLOCK}, not {verdict}")
+        host, slash, path = name.partition("/")
+        listed.append({"name": name, "verdict": verdict, "host": f".{host}", "path": slash + path})
+    listed.sort(key=lambda rule: (len(rule["name"]), len(rule["host"])), reverse=True)
+    schema = "array<struct<name: string, verdict: string, host: string, path: string>>"
+    dotted = F.concat(F.lit("."), "host")
+    fitting = F.filter(
+        F.from_json(F.lit(json.dumps(listed)), schema),
+        lambda rule: dotted.endswith(rule["host"]) & F.col("path").startswith(rule["path"]),
     )
-    return max(fitting, key=len, default=None)
+    return F.get(fitting, 0)

@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations
+from urllib.parse import unquote
 
 import numpy as np
 
@@ -174,3 +175,21 @@ def log10_likelihood(transitions: np.ndarray, emitted: list[np.ndarray]) -> floa
         for chances in emitted:
             states = np.logaddexp.reduce(states[:, None] + moves) + np.log(chances)
     return float(np.logaddexp.reduce(states) / math.log(10))
+
+
+def url_verdict(url: str | None, rules: dict[str, str], vocabulary) -> tuple:
+    """Host, path, rule, verdict, terms and soft weight, by trying every rule and every term."""
+    rest = (url or "").partition("://")[2].split("?")[0].split("#")[0]
+    host = fold(rest.split("/")[0])
+    path = rest[len(host) :]
+    fitting = [
+        rule
+        for rule in rules
+        if f".{host}".endswith(f".{rule.split('/')[0]}") and path.startswith(rule[rule.index("/") :])
+    ]
+    rule = max(fitting, key=len, default=None)
+    words = set(re.findall(r"[^\W\d_]+", unquote(url or "").lower()))
+    strict, soft = sorted(words & set(vocabulary.strict)), sorted(words & set(vocabulary.soft))
+    weight = sum(vocabulary.soft[term] for term in soft)
+    by_terms = "block" if strict or (len(soft) > 1 and weight >= vocabulary.threshold) else "allow"
+    return host, path, rule, rules.get(rule, by_terms), ",".join(strict + soft), weight

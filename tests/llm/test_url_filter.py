@@ -1,9 +1,14 @@
 """Rules and vocabulary, URL by URL. All addresses are made up for the tests."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from regionfeed.llm import queries
 from regionfeed.llm.url_filter import Vocabulary, judge_urls
+from tests.llm import brute_force
 from tests.llm.corpus import read_table, with_columns_named
 from tests.support import frame, rows
 
@@ -56,9 +61,32 @@ def test_no_rows_and_a_wrong_verdict(spark):
         judged(spark, [], rules={"com/": "maybe"})
 
 
-def test_the_query_judges_every_page(spark, sample_dir):
-    found = rows(queries.url_verdicts(spark, sample_dir), "page_id", "host", "path", "rule")
-    assert len(found) == len(read_table(sample_dir, "pages"))
-    for _, host, path, rule in found:
-        fitting = [r for r in queries.URL_RULES if f".{r}" in f".{host}{path}"]
-        assert rule == max(fitting, key=len, default=None)
+def test_of_two_rules_of_one_length_the_longer_host_wins(spark):
+    rules = {"org/docs/": "block", "docs.org/": "allow"}
+    found = judged(spark, ["http://docs.org/docs/"], "rule", "verdict", rules=rules)
+    assert list(found.values()) == [("docs.org/", "allow")]
+
+
+def test_a_vocabulary_from_a_file(tmp_path):
+    (tmp_path / "terms.csv").write_text("terms,innocent_use\nA b,none\nc,rare\nd,0.25\n")
+    expected = Vocabulary(("a", "b"), {"c": 1.5, "d": 0.25})
+    assert Vocabulary.from_file(tmp_path / "terms.csv") == expected
+
+
+def test_the_query_equals_brute_force_where_rules_and_both_kinds_of_terms_decide(
+    spark, sample_dir, tmp_path
+):
+    vocabulary, draw = Vocabulary.from_file(), random.Random(1)
+    parts = [*vocabulary.strict[:3], *list(vocabulary.soft)[::4], "essex", "%78xx", "BONUS", "/en/"]
+    hosts = ["www.example.com", "a.example.com", "b.example.net", "c.example.org", "example"]
+    urls = [row["url"] for row in read_table(sample_dir, "pages")] + [None, "", "xxx"] * 2
+    for _ in range(600):
+        path = draw.choice(["-", "/", "", "?"]).join(draw.choices(parts, k=draw.randrange(4)))
+        urls.append(f"https://{draw.choice(hosts)}{draw.choice(['/en/', '/es/', '/'])}{path}")
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+
+    expected = [brute_force.url_verdict(url, queries.URL_RULES, vocabulary) for url in urls]
+    found = sorted(rows(queries.url_verdicts(spark, str(tmp_path))))
+    assert [row[1:] for row in found] == expected
+    assert {row[-1] >= 2 for row in found if row[3:5] == (None, "block")} == {True, False}
+    assert {row[3] for row in found} >= {None, "com/", "net/es/", "example.com/en/"}
