@@ -79,6 +79,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
         return keep(placed.select("row.*", sequence_id.alias("sequence_id"), "offset"))
 
 
+def pack_with_ids(
+    pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()
+) -> DataFrame:
+    """:func:`pack_pieces` for the result of :func:`cut_pieces`, whose bulky ``ids`` move only once.
+
+    They wait in a table, in the caller's scratch scope, while the lengths are packed.
+    """
+    stored = materialize(pieces.withColumn("number", F.monotonically_increasing_id()))
+    lengths = stored.select("number", "doc_id", "piece", "length")
+    places = pack_pieces(lengths, capacity, evolution).select("number", "sequence_id", "offset")
+    return stored.join(places.hint("shuffle_hash"), "number").drop("number")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each sequence: its ``ids`` in order, and its pieces, for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))

@@ -65,7 +65,9 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
 
     Every passage of every ``text`` is read, without a shuffle. A null or empty text is one empty
     passage and gets a score like any other. Without a model, all scores are 1, so that nothing is
-    rejected without evidence. Existing columns with the names of the results are replaced.
+    rejected without evidence. Existing columns with the names of the results are replaced. Of
+    passages that are heeded equally, the first is the ``top_passage``. Repeated rows all stay, and
+    an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> dict:

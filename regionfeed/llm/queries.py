@@ -90,13 +90,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
-    return packing_plan(load(spark, data_dir, "documents"))
+    pieces = token_pieces(load(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` with the production settings, reporting a CRC-32 for each piece's ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """Cut ``docs`` with the production settings, adding a CRC-32 of each piece's ids."""
     pieces = cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards are near equal in bytes, and copies stay together."""
+    """Each document's shard and slot. Shards are near equal in bytes, and copies stay together.
+
+    Null and empty texts are copies of each other.
+    """
     text = text_or_empty()
     measured = load(spark, data_dir, "documents").select(
         "doc_id",

@@ -45,7 +45,7 @@ def assign_shards(
 
     A null size or key counts as 0, and a size as at least 1. With few groups, the last shards
     stay empty. Every row stays, and existing columns ``shard`` and ``slot`` are replaced.
-    ``rows`` is read three times, so it should be a stored table.
+    An empty table gives no rows. ``rows`` is read three times, so it should be a stored table.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

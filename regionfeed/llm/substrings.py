@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     and ``n_removed_words``; existing columns of these names are replaced.
 
     Every row stays. Null and short texts are unchanged, and so are rows with a null id, which
-    take no part. Rows that share an id must be copies; they count as one document.
+    take no part. Rows that share an id must be copies; they count as one document. A very long
+    text is searched whole, and an empty table gives no rows.
     """
     spans = find_repeated_passages(docs, min_words)
     joined = docs.drop("spans").join(spans, "doc_id", "left")

@@ -3,14 +3,17 @@
 The junk, the benchmark item and the e-mail address are made up for the tests.
 """
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from regionfeed.llm.queries import load
+from regionfeed.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER, load
+from regionfeed.llm.tokens import tokenizer_path
 from regionfeed.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns_named
+from tests.llm.corpus import ODD_TEXTS, documents, prose, read_table, with_columns_named
 from tests.support import column, rows
 
 N_CLEAN, JUNK, COPY, NEAR_COPY, LEAK, PERSONAL = 120, range(120, 160), 160, 161, 162, 163
@@ -54,6 +57,23 @@ def test_each_stage_does_its_own_job_only(spark, data_dir):
 def test_the_whole_run_packs_what_is_left(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     assert set(column(packed, "doc_id")) == {*range(N_CLEAN), PERSONAL}
+    assert packed.where("octet_length(ids) != 4 * length OR crc32(ids) != ids_crc32").isEmpty()
+
+
+def test_the_written_sequences_decode_to_the_masked_texts(spark, data_dir, tmp_path):
+    corpus_pipeline.write_training_data(spark, data_dir, str(tmp_path))
+    pieces, tokenizer = {}, Tokenizer.from_file(tokenizer_path(TOKENIZER))
+    for sequence in read_table(tmp_path, "sequences"):
+        ids = np.frombuffer(sequence["ids"], "<u4").tolist()
+        assert len(ids) == sum(piece["length"] for piece in sequence["pieces"]) <= 1024
+        for piece in sequence["pieces"]:
+            pieces[piece["doc_id"], piece["piece"]] = ids[piece["offset"] :][: piece["length"]]
+
+    texts = {row["doc_id"]: row["text"] for row in read_table(tmp_path, "documents")}
+    assert texts[PERSONAL].endswith("[EMAIL]") and len(texts) == N_CLEAN + 1
+    for doc_id, text in texts.items():
+        *ids, end = (n for key in sorted(pieces) if key[0] == doc_id for n in pieces[key])
+        assert (tokenizer.decode(ids), end) == (text, END_OF_DOCUMENT_ID)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

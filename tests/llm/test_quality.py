@@ -1,7 +1,11 @@
 """The classifier learns from document labels alone, and attends to the passage that matters."""
 
+import shutil
+import zlib
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from regionfeed.llm import queries
@@ -53,6 +57,20 @@ def test_one_bad_passage_decides_a_much_longer_document_than_any_seen(spark, mod
     assert rows(scored.where("doc_id > 0"), "n_passages", "top_passage") == [(40, 17), (40, 39)]
 
 
+def test_scores_equal_a_plain_forward_pass_and_ties_go_to_the_first_passage(spark, model):
+    texts, w = [with_junk(n, 1 + n, n // 2 if n % 2 else None) for n in range(8)], model.weights
+    expected = []
+    for text in texts:
+        inputs = (encode_passages(pa.array([text]))[0].astype(float) - model.centre) / model.spread
+        hidden = [(passage @ w["encode"] + w["encode_bias"]).clip(0) for passage in inputs]
+        gated = [np.tanh(one @ w["value"]) / (1 + np.exp(-one @ w["gate"])) for one in hidden]
+        pooled = np.average(hidden, axis=0, weights=np.exp(np.array(gated) @ w["attend"]))
+        expected.append(1 / (1 + np.exp(-pooled @ w["score"] - w["score_bias"][0])))
+    docs = documents(spark, texts)
+    assert column(score_quality(docs, model), "score", "doc_id") == pytest.approx(expected)
+    assert set(column(score_quality(docs, None), "top_passage")) == {0}
+
+
 def test_a_texts_features_do_not_depend_on_its_neighbours():
     texts = [prose(0, 300), "", "  a b a b a b ", "x", " ", prose(1, 5)]
     together, offsets = encode_passages(pa.array(texts))
@@ -86,3 +104,13 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     guesses = rows(scored, "doc_id", "predicted")
     outcomes = [labels[doc_id] == guess for doc_id, guess in guesses if doc_id in labels]
     assert len(outcomes) > 50 and np.mean(outcomes) >= 0.95
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
+    labels = read_table(sample_dir, "labels")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    original, flipped = (queries.quality_model(spark, str(at)) for at in (sample_dir, tmp_path))
+    assert all(map(np.array_equal, original.weights.values(), flipped.weights.values()))

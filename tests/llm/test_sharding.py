@@ -14,7 +14,7 @@ from regionfeed.llm import queries
 from regionfeed.llm.sharding import assign_shards, write_shards
 from tests.llm import brute_force
 from tests.llm.corpus import sample_texts, with_columns_named
-from tests.support import frame, rows, settings
+from tests.support import column, frame, rows, settings
 
 COLUMNS = "id long, key long, size long"
 
@@ -96,3 +96,9 @@ def test_the_query_keeps_copies_together(spark, sample_dir):
     placed = {(texts[doc_id], shard) for doc_id, shard in rows(result, "doc_id", "shard")}
     assert len(placed) == len(set(texts.values()))
     assert {shard for _, shard in placed} == set(range(40))
+    shards = result.groupBy("shard").agg(F.sum("size"), F.sort_array(F.collect_list("slot")))
+    _, sizes, slots = zip(*rows(shards))
+    assert all(own == tuple(range(len(own))) for own in slots)
+    by_key = queries.load(spark, sample_dir, "documents").groupBy(F.xxhash64("text").alias("key"))
+    groups = column(by_key.agg(F.sum(F.octet_length("text") + 16).alias("size")), "size", "key")
+    assert max(sizes) == brute_force.smallest_largest_shard(groups, 40)
