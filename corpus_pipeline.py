@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works
 on all that the stage before it kept. All but the last return the columns of ``documents``. Null
-and empty texts, repeated rows and empty tables pass as the operators describe.
+and empty texts, repeated rows and empty tables pass as the operators describe. Every stage reads
+texts whole, however long, settles ties by the smaller id, and ignores further columns of any name.
+Without labels, or with an empty benchmark, the stage in question drops nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 
 from regionfeed.llm.contamination import find_contamination
 from regionfeed.llm.near_duplicates import drop_near_duplicates
+from regionfeed.llm.packing import assemble_sequences, pack_with_ids
 from regionfeed.llm.personal_data import redact_personal_data
 from regionfeed.llm.quality import score_quality
-from regionfeed.llm.queries import MIN_QUALITY, load, packing_plan, quality_model
+from regionfeed.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, load, quality_model, token_pieces
 from regionfeed.scratch import materialize, scratch_scope
 
 
@@ -45,8 +48,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its sequence and its offset there."""
-    return packing_plan(docs)
+    """One row for each piece of a document, with its token ``ids``, sequence and offset there."""
+    return pack_with_ids(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -60,11 +63,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result and reading it back."""
-    docs = load(spark, sf_dir, "documents")
     with scratch_scope(spark) as keep:
-        for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(STAGES[-1][1](spark, docs, sf_dir))
+        return keep(STAGES[-1][1](spark, _cleaned(spark, sf_dir), sf_dir))
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the cleaned ``documents`` and their token ``sequences`` as new tables in ``output``."""
+    with scratch_scope(spark):
+        docs = _cleaned(spark, sf_dir)
+        docs.write.parquet(f"{output}/documents.parquet")
+        sequences = assemble_sequences(pack_into_sequences(spark, docs, sf_dir))
+        sequences.write.parquet(f"{output}/sequences.parquet")
+
+
+def _cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = load(spark, sf_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
