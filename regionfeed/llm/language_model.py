@@ -26,6 +26,7 @@ from regionfeed.llm.texts import (
     mix,
     numbers,
     one_row,
+    pack,
     slices,
     text_or_empty,
     unpack,
@@ -39,7 +40,9 @@ _FIRST_STAY = 0.99
 _FIRST_LIKENESS = 5.0
 _SHARD = """shard long, doc_ids array<long>, lengths array<long>,
     words array<string>, endings array<int>, counts array<int>, tokens binary"""
-_TOKEN = "<u4"
+_SHARD_BYTES = 4 << 20
+_TOKEN, _SLOT, _COUNT = "<u4", "<i4", "<i8"
+_PARCEL = "shard long, slots binary, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -72,7 +75,7 @@ def encode_texts(docs: DataFrame) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _SHARD_BYTES):
                 words = Words.of(batch["text"][rows])
                 yield one_row(
                     shard=secrets.randbits(63),
@@ -161,8 +164,8 @@ def score_texts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score`` of each encoded row.
 
     ``score`` is the exact log10 probability of the whole text under the model, in which all unknown
-    words with one ending are the same word. ``unigram_score`` is that under the smoothed word counts
-    alone. Both are finite for every text, and an empty table gives no rows.
+    words with one ending are the same word. ``unigram_score`` is that under the smoothed counts of
+    words alone. Both are finite for every text, and an empty table gives no rows.
     """
     spark, smoothing = encoded.sparkSession, model.smoothing
     n_texts = int(model.ending_tokens[END])
@@ -175,7 +178,8 @@ def score_texts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         endings, n_tokens = _list(shard, "endings"), _list(shard, "lengths") + 1
         known = shard["known"].flatten()
         counts = np.zeros(len(endings), np.int64)
-        counts[known.field("slot")] = known.field("n")
+        slots = np.frombuffer(unpack(known.field("slots"))[0], _SLOT)
+        counts[slots] = np.frombuffer(unpack(known.field("counts"))[0], _COUNT)
         log_counts = np.log10(counts + smoothing)
 
         def per_text(values: np.ndarray) -> np.ndarray:
@@ -200,14 +204,27 @@ def score_texts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     with scratch_scope(spark) as keep:
         slots = encoded.select("shard", F.posexplode("words").alias("slot", "word"))
         looked_up = slots.join(model.words.select("word", "n").hint("shuffle_hash"), "word")
-        known = F.collect_list(F.struct("slot", "n")).alias("known")
-        lists = materialize(looked_up.repartition("shard").groupBy("shard").agg(known))
+        parcels = looked_up.drop("word").mapInArrow(_parcels, _PARCEL)
+        known = F.collect_list(F.struct("slots", "counts")).alias("known")
+        lists = materialize(parcels.repartition("shard").groupBy("shard").agg(known))
         shards = encoded.drop("words", "counts").join(lists, "shard", "left")
         scores = keep(shards.mapInArrow(score, _SCORES))
     shared.destroy()
     return scores
 
 
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts that a batch holds for each shard, packed into one row for their way back."""
+    for batch in batches:
+        batch = batch.sort_by("shard")
+        shards, firsts = np.unique(batch["shard"], return_index=True)
+        slots, counts = (
+            pack(values, np.append(firsts, len(batch)) * values.itemsize).cast(pa.binary())
+            for values in (batch["slot"].to_numpy(), batch["n"].to_numpy())
+        )
+        yield pa.record_batch({"shard": shards, "slots": slots, "counts": counts})
+
+
 def _list(shard: pa.RecordBatch, name: str) -> np.ndarray:
     return shard[name].flatten().to_numpy()
 
