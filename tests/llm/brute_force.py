@@ -185,7 +185,8 @@ def url_verdict(url: str | None, rules: dict[str, str], vocabulary) -> tuple:
     fitting = [
         rule
         for rule in rules
-        if f".{host}".endswith(f".{rule.split('/')[0]}") and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith(f".{rule.split('/')[0]}")
+        and path.startswith(rule[rule.index("/") :])
     ]
     rule = max(fitting, key=len, default=None)
     words = set(re.findall(r"[^\W\d_]+", unquote(url or "").lower()))

@@ -21,7 +21,8 @@ def tree_of(matrix: np.ndarray) -> tuple[MaximaTree, np.ndarray]:
 def topical(random: np.random.Generator, n_rows: int, density: float) -> np.ndarray:
     """Sparse rows that each draw on one of four sets of 50 terms."""
     on_topic = random.integers(4, size=(n_rows, 1)) == np.arange(200) // 50
-    return random.integers(1, 9, (n_rows, 200)) * (random.random((n_rows, 200)) < density) * on_topic
+    is_held = on_topic & (random.random((n_rows, 200)) < density)
+    return random.integers(1, 9, (n_rows, 200)) * is_held
 
 
 @pytest.mark.parametrize("n_items, n_documents", [(1, 1), (9, 64), (70, 3000)])
