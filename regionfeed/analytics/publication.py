@@ -28,10 +28,9 @@ def publication_lag(
     ``outcome`` is on_time, late, or unpublished if no such write followed. Writes are matched with
     fetches rather than with alerts, and no text is shuffled.
     """
-    decoded = decode_pages(pages, ["sn", "crt_dt"]).withColumn("stop_reason", stop_reason(page_size))
-    pages = materialize(
-        decoded.select(*PAGE_KEY, "fetched_at", "stop_reason", "total_count", "records")
-    )
+    decoded = decode_pages(pages, ["sn", "crt_dt"])
+    reason = stop_reason(page_size).alias("stop_reason")
+    pages = materialize(decoded.select(*PAGE_KEY, "fetched_at", reason, "total_count", "records"))
     read = pages.join(lookup_table(_fetches(pages, updates)), list(FETCH_KEY)).where(is_read())
     records = read.select("*", F.inline("records")).withColumn("created_at", parse_time("crt_dt"))
     first = F.min(F.struct("seen_at", "fetch_id", "created_at", "published_at", "run_id"))
@@ -52,7 +51,8 @@ def publication_lag(
 def _fetches(pages: DataFrame, updates: DataFrame) -> DataFrame:
     """Per fetch: its ``last_page``, its end ``seen_at``, and the write of a link that followed."""
     stops = lookup_table(find_stops(pages).select(*FETCH_KEY, "stop_page", "last_page"))
-    asked = pages.join(stops, list(FETCH_KEY)).where(F.col("page_no").between(1, F.col("stop_page")))
+    is_asked = F.col("page_no").between(1, F.col("stop_page"))
+    asked = pages.join(stops, list(FETCH_KEY)).where(is_asked)
     ended = asked.groupBy(*FETCH_KEY, "last_page").agg(F.max("fetched_at").alias("seen_at"))
     names = {"snapshot_date": "start_date", "updated_at": "published_at"}
     writes = updates.dropna(subset=["link", "updated_at"]).withColumnsRenamed(names)

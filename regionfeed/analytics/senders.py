@@ -55,7 +55,7 @@ def identify_senders(landed: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def _own_districts(districts: DataFrame) -> DataFrame:
-    """Each district twice: under the ``sender`` name and ``authority`` of its province and office."""
+    """Each district twice: with the ``sender`` and ``authority`` of its province and office."""
 
     def signed(name: Column, district_id: Column) -> Column:
         authority = F.struct("primary_region", district_id.cast("long").alias("district_id"))

@@ -8,8 +8,10 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regionfeed.plans.backfill import run_backfill
+from regionfeed.operators.dates import between_dates
+from regionfeed.plans.backfill import catch_up, run_backfill
 from regionfeed.plans.bundles import bundle_archive, bundle_index
 from regionfeed.plans.daily import run_daily, run_guarded_daily
 from regionfeed.plans.history import SOURCES, load_history, read_history
@@ -18,11 +20,13 @@ from regionfeed.plans.retention import expire_files
 from regionfeed.plans.tree import run_region_trees
 from regionfeed.queries import find_query, query_names
 from regionfeed.schema import FEED_TIME_ZONE, PAGE_SIZE, POLL_MINUTES, Dialect
+from regionfeed.scratch import scratch_scope
 from regionfeed.session import build_session
 from regionfeed.sinks.key_value import DynamoDbWriter, FolderWriter
 from regionfeed.sinks.snapshot_store import SnapshotStore, s3_options
 from regionfeed.sources.feed import listings_of
 from regionfeed.sources.feed_client import FeedClient
+from regionfeed.sources.feed_table import query_feed
 from regionfeed.sources.polling import WallClock, poll_paged_api
 from regionfeed.sources.tables import load_table
 from regionfeed.storage import Storage
@@ -51,6 +55,12 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summary
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    with scratch_scope(spark):
+        pages = query_feed(spark, args.url, _client(args), args.first, args.last, args.where)
+        pages.write.mode("append").parquet(f"{args.data_dir}/api_pages.parquet")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     pages = poll_paged_api(spark, args.url, _client(args), timedelta(minutes=args.minutes))
     schedule = Schedule(args.checkpoint, f"{args.minutes} minutes")
@@ -63,10 +73,12 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store = _store(spark, args)
-    run_backfill(
-        load_table(spark, args.data_dir, "alerts"), store, args.run_id, args.first, args.last
-    )
+    store, alerts = _store(spark, args), load_table(spark, args.data_dir, "alerts")
+    if args.landed_since:
+        is_new = F.col("landed_at") >= F.lit(args.landed_since).cast("timestamp_ntz")
+        catch_up(between_dates(alerts, args.first, args.last), is_new, store, args.run_id)
+    else:
+        run_backfill(alerts, store, args.run_id, args.first, args.last)
     return store.catalog()
 
 
@@ -188,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_live, "fetch a feed once and publish it", feed, store, dates)
+    fetch = command(_fetch, "add a feed's responses to the landed api_pages", feed, tables)
+    fetch.add_argument("--first", required=True, metavar="yyyyMMdd")
+    fetch.add_argument("--last", required=True, metavar="yyyyMMdd")
+    fetch.add_argument("--where", default="true", help="such as \"start_date LIKE '%%01'\"")
     refresh = command(_refresh, "poll a feed and keep today's snapshot current", feed, store)
     refresh.add_argument(
         "--checkpoint", required=True, help="shared folder for the stream's position"
@@ -199,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-id", type=int, required=True, help="repeat it to resume")
     backfill.add_argument("--first", metavar="yyyyMMdd")
     backfill.add_argument("--last", metavar="yyyyMMdd")
+    backfill.add_argument("--landed-since", metavar="TIME", help="only merge in what landed since")
     command(_tree, "write JSON trees from logged responses", tables, output, dates)
     history = command(_history, "add landed records to the history by creation day", tables, root)
     history.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)

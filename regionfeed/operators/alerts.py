@@ -13,7 +13,7 @@ CREATED_DAY = "created_day"
 
 
 def with_created_day(alerts: DataFrame) -> DataFrame:
-    """Add ``created_day``, the column to divide stored alerts by. It is null for an invalid time."""
+    """Add ``created_day``, the column to divide stored alerts by; null for an invalid time."""
     return alerts.withColumn(CREATED_DAY, parse_time("crt_dt").cast("date"))
 
 

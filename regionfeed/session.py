@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages shrink twentyfold in Parquet, so even a small file holds work for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

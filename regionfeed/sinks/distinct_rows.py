@@ -1,8 +1,9 @@
 """An append-only Parquet folder that holds each distinct row once, however often it is offered.
 
-Rows are told apart by a ``digest`` and filed under a ``day`` that follows from their content, so a
-row can only be in its own day's folder and only the digests there are read. The folder itself is
-all the state there is: an append that stopped halfway, or is repeated, adds just what is missing.
+Rows are told apart by a ``digest`` and filed under a ``period``, such as a day, that follows from
+their content. A row can thus only be in one subfolder, and only the digests there are read. The
+folder is all the state there is: an append that stopped halfway, or is repeated, adds what is
+missing and no more.
 """
 
 from posixpath import basename
@@ -21,24 +22,24 @@ from regionfeed.storage import Storage, in_parallel
 
 
 def append_missing(rows: DataFrame, storage: Storage) -> None:
-    """Append those of ``rows``, which are distinct and cheap to read, whose digest is not stored."""
-    days = distinct_values(rows, "day")
-    if not days:
+    """Append those of ``rows``, which are distinct and cheap to read, whose digest is new."""
+    periods = distinct_values(rows, "period")
+    if not periods:
         return
-    if known_days := set(days) & set(storage.list()):
-        stored = storage.reader().schema("digest binary").parquet(*map(storage.path, known_days))
+    if known := set(periods) & set(storage.list()):
+        stored = storage.reader().schema("digest binary").parquet(*map(storage.path, known))
         # The stored digests are the larger side, so they are narrowed down where they lie.
         repeats = stored.join(broadcast_if_small(rows.select("digest")), "digest", "semi")
         rows = rows.join(lookup_table(repeats), "digest", "anti")
     with storage.staging() as staging:
-        writer = storage.writer(rows.hint("rebalance", F.col("day"))).partitionBy("day")
+        writer = storage.writer(rows.hint("rebalance", F.col("period"))).partitionBy("period")
         writer.parquet(storage.path(f"{staging}/new"))
 
-        def move_in(day: str) -> None:
-            for path in storage.file_sizes(f"{staging}/new/day={day}"):
-                storage.move(path, f"{day}/{basename(path)}")
+        def move_in(period: str) -> None:
+            for path in storage.file_sizes(f"{staging}/new/period={period}"):
+                storage.move(path, f"{period}/{basename(path)}")
 
-        in_parallel(move_in, days)
+        in_parallel(move_in, periods)
 
 
 def read_distinct(storage: Storage, schema: StructType) -> DataFrame:

@@ -124,7 +124,7 @@ class FeedClient:
     def share_out(
         self, url: str, listings: Iterable[tuple[str, datetime | None]]
     ) -> list[list[PageRange]]:
-        """Ask each ``(start_date, as_of)`` for its length, and deal the pages to the connections."""
+        """Ask each ``(start_date, as_of)`` for its length, and deal its pages to the tasks."""
 
         def plan(listing: tuple[str, datetime | None]) -> list[PageRange]:
             start_date, as_of = listing

@@ -11,7 +11,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from regionfeed.operators.dates import dates_between
+from regionfeed.operators.dates import date_range
 from regionfeed.schema import API_PAGES
 from regionfeed.scratch import materialize
 from regionfeed.sources.feed import new_fetch_id, to_batches
@@ -48,7 +48,7 @@ def query_feed(
     rest is applied to the responses. The result is saved, because a feed moves and nothing
     downstream may ask it a second time.
     """
-    scan = FeedScan(url, client, dates_between(first_date, last_date), feed_id, new_fetch_id())
+    scan = FeedScan(url, client, date_range(first_date, last_date), feed_id, new_fetch_id())
     source_name = f"paged_feed_{uuid.uuid4().hex}"
 
     # The settings are captured rather than passed as options, which would show up in plans.

@@ -85,7 +85,7 @@ class Storage:
         return self._fs.getFileStatus(self._locate(name)).getLen()
 
     def file_sizes(self, folder: str) -> dict[str, int]:
-        """The path and bytes of each file in a folder, without hidden ones; none if it is absent."""
+        """The path and bytes of each file in a folder but hidden ones; none if it is absent."""
         files = self._fs.listStatus(self._locate(folder)) if self.exists(folder) else []
         sizes = {file.getPath().getName(): file.getLen() for file in files}
         return {f"{folder}/{name}": sizes[name] for name in sizes if not name.startswith(_HIDDEN)}

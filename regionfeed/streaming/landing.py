@@ -29,7 +29,7 @@ def land_new_alerts(
 ) -> StreamingQuery:
     """Append each distinct record of the good pages once to ``alerts``, by creation day.
 
-    Failed pages go to ``failed_pages`` likewise. A revised record is a further row and a withdrawn
+    Failed pages go to ``failed_pages``, by month. A revised record is a further row and a withdrawn
     one stays. ``per`` names page columns, such as ``start_date``, that are stored too and tell
     records apart. Neither that nor ``time_pattern`` may change over the life of the tables.
 
@@ -47,11 +47,11 @@ def land_new_alerts(
         distinct = materialize(batch.distinct(), storage.spark)
         alerts = distinct.dropna(subset="record").select(*per, "record.*")
         day = F.coalesce(date_key(parse_time("crt_dt", time_pattern)), F.lit("undated"))
-        keys = {"day": day, "digest": _digest_of([*per, *ALERT_FIELDS])}
+        keys = {"period": day, "digest": _digest_of([*per, *ALERT_FIELDS])}
         append_missing(alerts.withColumns(keys), storage.child(ALERTS))
 
         failed = distinct.dropna(subset="page").select("page.*").dropDuplicates(list(PAGE_KEY))
-        keys = {"day": F.col("start_date"), "digest": _digest_of(PAGE_KEY)}
+        keys = {"period": F.substring("start_date", 1, 6), "digest": _digest_of(PAGE_KEY)}
         append_missing(failed.withColumns(keys), storage.child(FAILED_PAGES))
 
     return for_each_batch(rows, land, schedule, "landing", read_once=True)

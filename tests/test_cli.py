@@ -1,5 +1,6 @@
 """The command line."""
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -55,3 +56,24 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
         ["query", "delivery_total", "--data-dir", odd_dir, "--output", str(tmp_path / "total")]
     )
     assert pq.read_table(tmp_path / "total").column_names == ["total"]
+
+
+def test_fetch_lands_only_the_wanted_dates(tmp_path, spark, monkeypatch):
+    monkeypatch.setenv(cli.SERVICE_KEY_VARIABLE, SERVICE_KEY)
+    monkeypatch.setattr(cli, "FeedClient", partial(FeedClient, transport=FakeFeed([alert("1")])))
+    dates = ["--first", "20250815", "--last", "20251015", "--where", "start_date LIKE '%01'"]
+    cli.main(["fetch", "--url", URL, "--data-dir", str(tmp_path), *dates])
+    fetched = pq.read_table(tmp_path / "api_pages.parquet")["start_date"].to_pylist()
+    assert sorted(fetched) == [DAY, "20251001"]
+
+
+def test_a_backfill_catches_up_with_a_revision(store, to_store, tmp_path):
+    backfill = ["backfill", "--data-dir", str(tmp_path), "--run-id", "1", *to_store]
+    since = ["--landed-since", "2025-09-02 00:00"]
+    add_file(tmp_path, "alerts", [alert("moves"), alert("stays", "2025/9/1 1:0:0")])
+    add_file(tmp_path, "alerts", [alert("late", landed_at=datetime(2025, 9, 2))])
+    cli.main(backfill + since)
+    assert published(store) == [("A", "B", ["stays", "late", "moves"])]
+    add_file(tmp_path, "alerts", [alert("moves", "never", "C D", landed_at=datetime(2025, 9, 3))])
+    cli.main(backfill + since)
+    assert published(store) == [("A", "B", ["stays", "late"]), ("C", "D", ["moves"])]

@@ -67,7 +67,8 @@ def alert_fields(record: list) -> tuple:
 def random_value(draw: random.Random, depth: int) -> str:
     kind = draw.randrange(4 if depth else 2)
     if kind == 0:
-        return json.dumps(draw.choice([*MARK_LIKE, "", "가:1.0", "x"]), ensure_ascii=draw.random() < 0.5)
+        text = draw.choice([*MARK_LIKE, "", "가:1.0", "x"])
+        return json.dumps(text, ensure_ascii=draw.random() < 0.5)
     if kind == 1:
         return draw.choice(["7", "-0", "1.50", "2E+3", "9" * 25, "true", "null", '"plain"'])
     if kind == 2:
@@ -163,7 +164,8 @@ def test_damaged_pages_decode_as_with_the_standard_library(spark):
 
 
 def test_a_repeated_key_counts_once_with_its_last_value(spark):
-    records = ['{"SN":"a","X":{"k":1,"k":2}}', '{"SN":"a","SN":"b"}', '{"X":1,"\ufdd0s":1.0,"X":[]}']
+    records = ['{"SN":"a","X":{"k":1,"k":2}}', '{"SN":"a","SN":"b"}']
+    records += ['{"X":1,"\ufdd0s":1.0,"X":[]}']
     drift = field_drift(pages(spark, [f'{{"body":[{record},7]}}' for record in records]))
     assert rows(drift, "field_name", "json_type", "n_records") == [
         ("SN", "string", 2),
@@ -172,4 +174,5 @@ def test_a_repeated_key_counts_once_with_its_last_value(spark):
         ("\ufdd0s", "number", 1),
     ]
     schema = StructType.fromDDL("X map<string, int>")
-    assert rows(parse_typed_lines(lines(spark, records[:1]), schema), "record.x") == [((("k", 2),),)]
+    parsed = parse_typed_lines(lines(spark, records[:1]), schema)
+    assert rows(parsed, "record.x") == [((("k", 2),),)]
