@@ -203,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command(_fetch, "add a feed's responses to the landed api_pages", feed, tables)
     fetch.add_argument("--first", required=True, metavar="yyyyMMdd")
     fetch.add_argument("--last", required=True, metavar="yyyyMMdd")
+    fetch.add_argument("--time-zone", default=FEED_TIME_ZONE)
     fetch.add_argument("--where", default="true", help="such as \"start_date LIKE '%%01'\"")
     refresh = command(_refresh, "poll a feed and keep today's snapshot current", feed, store)
     refresh.add_argument(

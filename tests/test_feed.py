@@ -132,7 +132,7 @@ def test_a_failing_page_is_delivered_and_reported(spark, caplog):
 def polled_ticks(clock, after: datetime) -> list[datetime]:
     poller = Poller(URL, FakeFeed([]).client(), TEN_MINUTES, clock, feed_id=1)
     planned = poller.partitions({"tick": after.isoformat()}, poller.latestOffset())
-    return sorted(tick for partition in planned for tick, _, _ in partition.value)
+    return sorted(pages.as_of for partition in planned for pages in partition.value)
 
 
 def test_real_time_polls_the_current_tick_only():

@@ -111,10 +111,10 @@ def test_a_backfill_resumes_without_redoing_finished_dates(spark, store, monkeyp
     alerts = landed(spark, *(alert(date, start_date=date) for date in dates))
     publish = store.publish
 
-    def stop_at_next_day(deliveries, wave, run_id):
+    def stop_at_next_day(deliveries, wave, run_id, started_at):
         if NEXT_DAY in wave:
             raise OSError("stopped")
-        return publish(deliveries, wave, run_id)
+        return publish(deliveries, wave, run_id, started_at)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(store, "publish", stop_at_next_day)
