@@ -26,7 +26,7 @@ def publication_lag(
     An alert is ``seen_at`` the end of the earliest-ending fetch that lists it with a valid time,
     and ``published_at`` the first write of a link for its feed and date from then on. Its
     ``outcome`` is on_time, late, or unpublished if no such write followed. Writes are matched with
-    fetches rather than with alerts, and no text is shuffled.
+    fetches rather than with alerts, and no message is shuffled.
     """
     decoded = decode_pages(pages, ["sn", "crt_dt"])
     reason = stop_reason(page_size).alias("stop_reason")
