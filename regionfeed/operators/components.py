@@ -4,8 +4,13 @@ Every node takes its smallest neighbour as its parent. Each pass moves nodes up
 grandparents and all other edges up to the parents of their ends, until only stars are left (Liu
 and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", SOSA 2019). A chain
 halves in each pass. No step gathers a node's edges, so a huge component is no hot task.
+
+A star whose root no moved link touches is a whole component. It is retired, so that a few long
+chains do not drag all the small components through their passes.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,31 +24,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their component; every other node is its own label. ``edges`` is read twice, and every pass
     is saved, so call this inside a scratch scope.
     """
-    links = _point_down(edges.toDF("a", "b"))
+    links, retired = _point_down(edges.toDF("a", "b").withColumn("moved", F.lit(True))), []
     while True:
         # Saved, because adaptive execution splits a hot key only in a join of two shuffles.
-        parents = materialize(links.groupBy("a").agg(F.min("b").alias("parent")))
+        parents = materialize(_parents(links))
         moved, n_moved = materialize_and_count(_move_up(links, parents), F.col("moved"))
         if not n_moved:
-            return parents.toDF("node", "component")
-        links = _point_down(moved)
+            break
+        retired.append(moved.where("retired").select("a", "b"))
+        links = _point_down(moved.where(~F.col("retired")))
+    stars = parents.dropna().toDF("node", "component")
+    return materialize(reduce(DataFrame.union, retired, stars).distinct()) if retired else stars
 
 
 def _point_down(edges: DataFrame) -> DataFrame:
     """The edges but loops, each from its larger node ``a`` to its smaller node ``b``."""
-    oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "moved")
     return oriented.where(F.col("a") != F.col("b"))
 
 
+def _parents(links: DataFrame) -> DataFrame:
+    """Each node ``a`` with its ``parent``. Roots have none, and are listed if a link moved there."""
+    own = F.struct("a", F.col("b").alias("parent"))
+    reached = F.struct(F.col("b").alias("a"), F.lit(None).alias("parent"))
+    ends = F.when(F.col("moved"), F.array(own, reached)).otherwise(F.array(own))
+    return links.select(F.inline(ends)).groupBy("a").agg(F.min("parent").alias("parent"))
+
+
 def _move_up(links: DataFrame, parents: DataFrame) -> DataFrame:
     """One pass over the links. ``moved`` marks those that did not lead to a root already.
 
-    A link becomes one link, so their number never grows, and repeats are not worth a shuffle.
+    ``retired`` marks those whose root is not listed. A link becomes one link, so their number
+    never grows, and repeats are not worth a shuffle.
     """
-    both = links.join(parents, "a").join(parents.toDF("b", "b_parent"), "b", "left")
+    targets = parents.toDF("b", "b_parent").withColumn("is_listed", F.lit(True))
+    both = links.join(parents, "a").join(targets, "b", "left")
     leads_to_parent = F.col("b") == F.col("parent")
     return both.select(
         F.when(leads_to_parent, F.col("a")).otherwise(F.col("parent")).alias("a"),
         F.coalesce("b_parent", "b").alias("b"),
         (~leads_to_parent | F.col("b_parent").isNotNull()).alias("moved"),
+        F.col("is_listed").isNull().alias("retired"),
     )

@@ -19,7 +19,7 @@ from regionfeed.operators.ordering import (
 from regionfeed.operators.relational import broadcast_if_small, lookup_table, newest
 from regionfeed.queries import find_query
 from regionfeed.schema import TIMELINE_CHUNKS
-from tests.support import DAY, add_file, alert, frame, message, rows, settings
+from tests.support import DAY, add_file, alert, frame, message, rows, settings, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +122,34 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     }
 
 
+def test_components_that_finish_in_different_passes_equal_a_flood_fill(spark):
+    draw = random.Random(6)
+    edges = [(draw.randrange(-3000, 3000), draw.randrange(-3000, 3000)) for _ in range(3100)]
+    edges += [*edges[:500], (None, 1), (None, None)]
+    neighbours, labels = defaultdict(set), {}
+    for a, b in edges[:-2]:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    for smallest in sorted(neighbours):
+        front = {smallest} - labels.keys()
+        while front:
+            labels |= dict.fromkeys(front, smallest)
+            front = {other for node in front for other in neighbours[node] if other not in labels}
+    expected = [(node, label) for node, label in labels.items() if node != label]
+    labelled = connected_components(frame(spark, "a long, b long", edges))
+    assert rows(labelled) == sorted(expected, key=repr)
+
+
+def test_finished_components_sit_out_the_passes_of_a_long_chain(spark):
+    pairs = [(n, n + 1) for n in range(1000, 5000, 2)]
+    edges = frame(spark, "a long, b long", [*pairs, *pairwise(range(64))])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as sizes:
+        labelled = connected_components(edges)
+    assert labelled.count() == len(pairs) + 63
+    # The chain takes seven passes of five shuffles. The pairs are in two, and in the result.
+    assert sum(size >= len(pairs) for size in sizes) <= 11 < sum(size > 0 for size in sizes) / 2
+
+
 @pytest.mark.parametrize("name", ["daily_region_timelines", "region_tree_documents"])
 def test_no_row_of_a_paged_result_grows_with_a_busy_region(spark, tmp_path, name):
     add_file(tmp_path, "alerts", [alert(str(n), to=f"A {n % 3 and n}") for n in range(900)])
