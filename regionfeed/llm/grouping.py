@@ -62,11 +62,16 @@ class Island:
         return self._best_fit(child)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve a few bins, the emptier the likelier, and place their items anew."""
+        """Dissolve a few bins, the emptier the likelier, and place their items anew.
+
+        The larger their share of the packing, the more their order strays from largest first;
+        else a small packing would only ever mutate into best-fit decreasing.
+        """
         loads = self._loads(packing)
         urgency = (self.capacity - loads + 0.1) / self._random.exponential(size=len(loads))
         dissolved = np.isin(packing, np.argsort(-urgency)[:_DISSOLVED_BINS], kind="table")
-        return self._best_fit(self._trade_up(np.where(dissolved, _UNPLACED, packing)))
+        noise = self._random.random() * _DISSOLVED_BINS / len(loads)
+        return self._best_fit(self._trade_up(np.where(dissolved, _UNPLACED, packing)), noise)
 
     def _trade_up(self, packing: np.ndarray) -> np.ndarray:
         """Let displaced items take the places of smaller ones, which are easier to fit."""

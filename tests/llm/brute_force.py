@@ -124,6 +124,20 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> int:
     return int(bins_by_room.sum())
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """The optimum, from the fewest bins and then the emptiest last bin of every subset."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(sizes)):
+        before = ((best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1)
+        best.append(
+            min(
+                (bins, load + size) if load + size <= capacity else (bins + 1, size)
+                for (bins, load), size in before
+            )
+        )
+    return best[-1][0]
+
+
 def smallest_largest_shard(sizes: list[int], n_shards: int) -> int:
     """By dynamic programming over all contiguous splits."""
     totals = np.concatenate([[0], np.cumsum(sizes)])

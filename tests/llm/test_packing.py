@@ -35,6 +35,31 @@ def triplets(count: int) -> list[int]:
     return sorted([*first.tolist(), *second.tolist(), *(1000 - first - second).tolist()])
 
 
+def misleading_sizes(count: int) -> list[tuple[list[int], int]]:
+    """Lists of sizes with the fewest bins of 100 that hold them, which best-fit misses."""
+    draw, cases = np.random.default_rng(3), []
+    while len(cases) < count:
+        sizes = draw.integers(18, 56, 11).tolist()
+        greedy = brute_force.best_fit_decreasing(sizes, 100)
+        if sum(sizes) <= 100 * (greedy - 1):
+            fewest = brute_force.fewest_bins(sizes, 100)
+            cases += [(sizes, fewest)] * (fewest < greedy)
+    return cases
+
+
+def test_an_island_reaches_the_exhaustive_optimum_where_best_fit_does_not():
+    for sizes, fewest in misleading_sizes(60):
+        island = Island(np.array(sizes), 100, seed=[0])
+        best, *_ = island.evolve(island.founders(6), size=6, children=300)
+        assert island.fewest_possible <= fewest == best.max() + 1
+
+
+def test_packing_reaches_the_exhaustive_optimum_where_best_fit_does_not(spark):
+    for sizes, fewest in misleading_sizes(2):
+        pieces = frame(spark, PIECES, [(n, 0, size) for n, size in enumerate(sizes)])
+        assert count_sequences(pack_pieces(pieces, 100), 100) == fewest
+
+
 def test_offspring_are_whole_valid_packings():
     island = Island(np.random.default_rng(1).integers(1, 101, 300), 100, seed=[0])
     receiver, *donors = island.founders(6)
@@ -80,12 +105,13 @@ def test_odd_documents_come_back_from_their_sequences(spark, library_ids):
         assert in_order == [*library_ids(text), 2]
 
 
-def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
+def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, tmp_path):
     pieces = frame(spark, PIECES, [(1, 0, 6), (1, 0, 6), (None, None, 4), (None, None, 4)])
     packed = pack_pieces(with_columns_named(pieces, "offset", "lot", "row", "order"), 10)
     assert count_sequences(packed, 10) == 2
     assert rows(packed, "lot", "row", F.col("`a.b`")) == [("mine",) * 3] * 4
-    assert rows(queries.packing_plan(documents(spark, []))) == []
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.packed_sequences(spark, str(tmp_path))) == []
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])
