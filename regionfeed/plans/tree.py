@@ -22,7 +22,8 @@ from regionfeed.operators.relational import distinct_values, lookup_table
 from regionfeed.schema import BLOCK_INDEX, MESSAGE_FIELDS, PAGE_SIZE, REGION_PAIR, Dialect
 from regionfeed.scratch import materialize, scratch_scope
 from regionfeed.sinks.indexed_files import DATE, file_path, stored_index
-from regionfeed.sinks.stretches import Framing, write_sorted
+from regionfeed.sinks.placement import Framing
+from regionfeed.sinks.stretches import write_sorted
 from regionfeed.sinks.table import Table
 from regionfeed.sources.byte_ranges import read_ranges
 from regionfeed.storage import Storage
