@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionfeed.operators.dates import between_dates
+from regionfeed.plans.adoption import adopt_snapshots
 from regionfeed.plans.backfill import catch_up, run_backfill
 from regionfeed.plans.bundles import bundle_archive, bundle_index
 from regionfeed.plans.daily import run_daily, run_guarded_daily
@@ -82,6 +83,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.catalog()
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return adopt_snapshots(_store(spark, args), args.dates)
+
+
 def _tree(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     pages = load_table(spark, args.data_dir, "api_pages")
     return run_region_trees(pages, _storage(spark, args), args.dates, dialect=_dialect(args))
@@ -217,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", metavar="yyyyMMdd")
     backfill.add_argument("--last", metavar="yyyyMMdd")
     backfill.add_argument("--landed-since", metavar="TIME", help="only merge in what landed since")
+    command(_adopt, "index and link the snapshots that another program wrote", store, dates)
     command(_tree, "write JSON trees from logged responses", tables, output, dates)
     history = command(_history, "add landed records to the history by creation day", tables, root)
     history.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
