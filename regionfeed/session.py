@@ -15,6 +15,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh compiles more than the default of 100 classes, so the next would find none again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars. A class loader per session asks the driver for every name that the compiler
+    # tries, and keeps streams from sharing compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
