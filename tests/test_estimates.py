@@ -330,3 +330,27 @@ def test_thousands_of_free_text_labels_need_no_broadcast(spark, storage):
     with settings(spark, {BROADCAST_BYTES.setting: "0"}):
         predicted = classify_categories(landed(spark, *alerts, *asked), CUTOFF, storage)
     assert rows(predicted, "predicted_category") == [("17",), ("4242",)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_task_weighs_a_bounded_number_of_texts_and_labels(
+    spark, storage, monkeypatch, broadcast_bytes
+):
+    examples = [(f"label {n}", ["shared", f"word {n}"]) for n in range(20)]
+    model = WordClassifier.fit(frame(spark, "label string, words array<string>", examples), storage)
+    texts = [(n, ["shared", f"word {n % 20}", f"new {n}"]) for n in range(600)]
+    evidence, shares = WordClassifier._evidence, []
+
+    def watched(classifier, texts):
+        weighed = evidence(classifier, texts)
+        shares.extend(size for _, size in rows(weighed.groupBy(F.spark_partition_id()).count()))
+        return weighed
+
+    monkeypatch.setattr(WordClassifier, "_evidence", watched)
+    limits = {"spark.regionfeed.weighedPairs": "1000", BROADCAST_BYTES.setting: broadcast_bytes}
+    with settings(spark, limits):
+        predicted = model.predict(frame(spark, "id long, words array<string>", texts))
+        assert set(rows(predicted, "id", "predicted")) == {
+            (n, f"label {n % 20}") for n in range(600)
+        }
+    assert sum(shares) == 600 * 20 and max(shares) < 1500
