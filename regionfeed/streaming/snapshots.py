@@ -62,7 +62,8 @@ def _newest_versions(batch: DataFrame) -> DataFrame:
     is_state = F.col("newest").isNotNull()
     rows = newest(batch.where(~is_state).drop("newest", "days"), ["identity"], LANDING_ORDER)
     joined = rows.join(batch.where(is_state).select("identity", "newest", "days"), "identity")
-    return joined.where(F.struct(*LANDING_ORDER) == F.col("newest")).drop("newest")
+    # No row is newer than the state. An equality would join on it too, and shuffle the rows again.
+    return joined.where(F.struct(*LANDING_ORDER) >= F.col("newest")).drop("newest")
 
 
 def _apply_changes(changes: DataFrame, store: SnapshotStore) -> None:

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from regionfeed.limits import BATCH_BYTES
 from regionfeed.queries.definitions import sql_definitions
 from regionfeed.schema import LANDED_ALERTS, NOTIFICATIONS
+from regionfeed.scratch import materialize
 from regionfeed.sinks.table import Table
 from regionfeed.sources.tables import load_table, stream_table
 from regionfeed.storage import Storage
@@ -21,6 +23,7 @@ from tests.support import (
     alert,
     assert_matches_sql,
     envelope,
+    landed,
     page,
     published,
     rows,
@@ -234,3 +237,21 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, storage, tmp_path):
     drain(query)
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
     assert rows(landing.read_alerts(storage), "sn") == [("0",), ("1",), ("2",)]
+
+
+def test_a_batch_is_shuffled_once_to_find_its_newest_versions(spark):
+    first = [alert(str(n), msg_cn="first") for n in range(200)]
+    revised = [alert(str(n), msg_cn="revised") for n in range(50)]
+
+    def versions(records):
+        columns = {"identity": F.col("sn"), "snapshot_date": F.lit(DAY)}
+        return landed(spark, *records).withColumns(columns)
+
+    state = snapshots.track_alerts(versions(first + revised))
+    batch = versions(first + revised[:20]).unionByName(state, allowMissingColumns=True)
+    batch = materialize(batch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as stages:
+        found = rows(snapshots._newest_versions(batch), "sn", "msg_cn")
+    assert set(found) == {(a["sn"], a["msg_cn"]) for a in revised[:20] + first[50:]}
+    # Once the rows, and once the state.
+    assert len([size for size in stages if size]) == 2
